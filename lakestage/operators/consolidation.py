@@ -14,7 +14,7 @@ from lakestage.operators.uploads import first_sighting, read_by_name, type_evide
 from lakestage.sources.scratch import materialize
 
 _UPLOAD_ORDER = ["object_key", "records_before"]
-_ROW_INDEX = "offset + record_no - records_before - 1 AS row_index"
+_ROW_INDEX = "offset + record_no - records_before - 1"
 
 
 def merge_schemas(evidence: DataFrame, table: str) -> DataFrame:
@@ -54,7 +54,8 @@ def first_records(uploads: DataFrame, names: Sequence[str], count: int) -> DataF
     )
     offset = F.sum("records").over(Window.orderBy(*_UPLOAD_ORDER)) - F.col("records")
     located = first_uploads.withColumn("offset", offset)
-    records = read_by_name(located, names, _ROW_INDEX, "object_key", long_records="cut")
+    index = f"{_ROW_INDEX} AS row_index"
+    records = read_by_name(located, names, index, "object_key", long_records="cut")
     return records.where(F.col("row_index") < count)
 
 
@@ -62,7 +63,7 @@ def index_records(uploads: DataFrame, names: Sequence[str], *keep: str) -> DataF
     """Like ``read_by_name``, but led by ``row_index``, which counts from 0 by key and position."""
     sizes = uploads.select(*_UPLOAD_ORDER, F.size(record_texts(F.col("content"))).alias("records"))
     located = uploads.join(_offsets(materialize(sizes)), _UPLOAD_ORDER)
-    return read_by_name(located, names, _ROW_INDEX, *keep)
+    return read_by_name(located, names, f"{_ROW_INDEX} AS row_index", *keep)
 
 
 class Consolidation:
@@ -96,20 +97,22 @@ class Consolidation:
 
     def indexed_rows(self) -> DataFrame:
         """The typed records, led by ``row_index``, which counts from 0 by key and position."""
-        return self._indexed(self._uploads.join(self._offsets, _UPLOAD_ORDER))
+        indexed = self._indexed(self._uploads.join(self._offsets, _UPLOAD_ORDER))
+        return indexed.toDF("row_index", *self.types)
 
     def head(self, count: int = 5) -> DataFrame:
         """The first of the indexed rows. Only the files that hold them are read."""
         first = self._offsets.where(F.col("offset") < count)
         keys = [row.object_key for row in first.collect()]
         located = self._uploads.where(F.col("object_key").isin(keys)).join(first, _UPLOAD_ORDER)
-        return self._indexed(located).orderBy(1).limit(count)
+        return self._indexed(located).orderBy(1).limit(count).toDF("row_index", *self.types)
 
     @cached_property
     def _offsets(self) -> DataFrame:
         return _offsets(self._evidence.where(F.col("position") == 0))
 
     def _indexed(self, located: DataFrame) -> DataFrame:
+        # The index gets its name last, as the uploads may have a row_index of their own.
         return apply_types(read_by_name(located, list(self.types), _ROW_INDEX), self.types)
 
 

@@ -192,9 +192,13 @@ class Dataset:
         """Like ``replace``, but with exactly one CSV file for each value of ``file_name``."""
         self._require_flat_csv()
         with self._writing():
-            swap, written = self._write_beside(rows, file_name)
+            swap = self._begin_swap(rows.schema)
+            # Rebalancing gathers a small file's rows in one task and splits a large one's over many.
+            named = rows.withColumn(single_files.FILE_NAME, file_name)
+            counted = _Counted(named.hint("rebalance", single_files.FILE_NAME))
+            single_files.write_files(counted.rows, swap.incoming)
             swap.commit_all()
-            return written
+            return counted.count()
 
     def replace_partitions(self, rows: DataFrame) -> int:
         """Replace the partitions that occur in ``rows``, and leave the others' files untouched."""
@@ -223,16 +227,15 @@ class Dataset:
         if self.file_format is not CSV or self.partition_by:
             raise ValueError(f"Only an unpartitioned CSV dataset takes whole files, not {self}")
 
-    def _write_beside(
-        self, rows: DataFrame, file_name: Column | None = None
-    ) -> tuple[swaps.Swap, int]:
+    def _begin_swap(self, schema: StructType) -> swaps.Swap:
         swap = swaps.Swap(self.lake.storage, self.path)
+        self.lake.storage.write_text(f"{swap.incoming}/{_SCHEMA_FILE}", schema.json())
+        return swap
+
+    def _write_beside(self, rows: DataFrame) -> tuple[swaps.Swap, int]:
+        swap = self._begin_swap(rows.schema)
         counted = _Counted(rows)
-        if file_name is None:
-            self.file_format.write(counted.rows, swap.incoming, self.partition_by)
-        else:
-            single_files.write_files(counted.rows, swap.incoming, file_name)
-        self.lake.storage.write_text(f"{swap.incoming}/{_SCHEMA_FILE}", rows.schema.json())
+        self.file_format.write(counted.rows, swap.incoming, self.partition_by)
         return swap, counted.count()
 
     def _commit_part(self, swap: swaps.Swap, leaving: list[str], entering: list[str]) -> None:
@@ -286,7 +289,10 @@ def source_files(located_rows: DataFrame) -> list[str]:
 
 
 class _Counted:
-    """Rows that are counted while they are written, which saves a second pass."""
+    """Rows that are counted while they are written, which saves a second pass.
+
+    The count is taken in the writing stage itself, where a retried task is counted only once.
+    """
 
     def __init__(self, rows: DataFrame):
         self._observation = Observation()

@@ -13,17 +13,18 @@ from pyspark.sql import functions as F
 
 from lakestage.sources import task_files
 from lakestage.sources.datasets import Dataset, Lake
+from lakestage.sources.scratch import materialize
 
 PIECE_BYTES = 4 * 1024 * 1024
 
-_EMPTY_SEGMENT = "%%--"
+_NOTHING = "%%--"
 # Applied in this order: percent signs, colons, hidden folders (with "." and ".."), empty segments.
 _ESCAPES = (
     (r"%", "%%25"),
     (r":", "%%3A"),
     (r"(?<![^/])_(?=.*/)", "%%5F"),
     (r"(?<![^/])\.(?=.*/|\.?\z)|\.(?=_COPYING_)", "%%2E"),
-    (r"(?<![^/])(?![^/])", _EMPTY_SEGMENT),
+    (r"(?<![^/])(?![^/])", _NOTHING),
 )
 
 
@@ -37,7 +38,9 @@ def store_objects(objects: DataFrame, lake: Lake) -> int:
     path = F.col("object_key")
     for pattern, replacement in _ESCAPES:
         path = F.regexp_replace(path, f"(?s){pattern}", replacement)
-    files = objects.select(path.alias("path"), F.col("content").cast("binary"))
+    files = objects.join(_keys_that_are_folders(objects), "object_key", "left").select(
+        F.concat_ws("", path, "suffix").alias("path"), F.col("content").cast("binary")
+    )
     written = files.mapInArrow(partial(task_files.write_objects, root=lake.root), "files bigint")
     return written.agg(F.sum("files")).first()[0] or 0
 
@@ -132,10 +135,19 @@ class DataFiles:
         )
 
 
+def _keys_that_are_folders(objects: DataFrame) -> DataFrame:
+    """Keys such as ``a/b`` beside ``a/b/c``, with a ``suffix`` that sets their files apart."""
+    segments = F.split("object_key", "/")
+    ancestors = F.transform(segments, lambda _, n: F.array_join(F.slice(segments, 1, n), "/"))
+    folders = objects.select(F.explode(ancestors).alias("object_key")).distinct()
+    clashing = objects.join(folders, "object_key", "left_semi")
+    return materialize(clashing.select("object_key", F.lit(_NOTHING).alias("suffix")))
+
+
 def _percent_decoded(uri: Column) -> Column:
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
 
 def _object_key(path: Column) -> Column:
-    encoded = F.url_encode(F.replace(path, F.lit(_EMPTY_SEGMENT)))
+    encoded = F.url_encode(F.replace(path, F.lit(_NOTHING)))
     return F.url_decode(F.regexp_replace(encoded, "%25%25(25|3A|5F|2E)", "%$1"))

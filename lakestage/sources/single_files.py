@@ -4,44 +4,37 @@ import csv
 import io
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakestage.sources import scratch, task_files
 from lakestage.sources.formats import CSV
 from lakestage.sources.storage import Storage
 
-_FILE_NAME = "target_file_name"
+FILE_NAME = "target_file_name"
 
 
 def write_file(rows: DataFrame, folder: str, file_name: str) -> None:
     """Write all rows to one CSV file. Without rows it holds just the header."""
     storage = Storage(rows.sparkSession, folder)
-    if not _write_and_join(rows.withColumn(_FILE_NAME, F.lit(file_name)), folder):
+    if not write_files(rows.withColumn(FILE_NAME, F.lit(file_name)), folder):
         storage.write_text(f"{folder}/{file_name}", _header(rows.columns))
 
 
-def write_files(rows: DataFrame, folder: str, file_name: Column) -> int:
-    """Write one CSV file for each value of ``file_name``, and return their number.
+def write_files(named_rows: DataFrame, folder: str) -> int:
+    """Write one CSV file for each value of the column ``FILE_NAME``, and return their number.
 
-    The names may hold ASCII letters, digits, dots, hyphens and underscores. Rebalancing gathers
-    the rows of a small file in one task and splits those of a large one over many.
+    All executors write headerless parts, and then one task per file only copies their bytes. The
+    names may hold ASCII letters, digits, dots and hyphens.
     """
-    return _write_and_join(
-        rows.withColumn(_FILE_NAME, file_name).hint("rebalance", _FILE_NAME), folder
-    )
-
-
-def _write_and_join(named_rows: DataFrame, folder: str) -> int:
-    """All executors write headerless parts; then one task per file only copies their bytes."""
     spark = named_rows.sparkSession
     parts = scratch.new_path(spark, "parts")
-    CSV.write(named_rows, parts, _FILE_NAME, header=False)
+    CSV.write(named_rows, parts, FILE_NAME, header=False)
     join = partial(
         task_files.join_parts,
         parts=parts,
         folder=Storage(spark, folder).qualified(folder),
-        header=_header(named_rows.drop(_FILE_NAME).columns).encode(),
+        header=_header(named_rows.drop(FILE_NAME).columns).encode(),
     )
     written = (
         spark.read.load(parts, format="binaryFile", recursiveFileLookup=True)
