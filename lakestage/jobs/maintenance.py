@@ -36,7 +36,7 @@ def compact(dataset: Dataset, file_bytes: int = COMPACTED_FILE_BYTES) -> int:
     records = read_by_name(uploads, column_names(uploads))
     written = dataset.replace_files(
         records.coalesce(math.ceil(files.size_bytes / file_bytes)),
-        [row.uri for row in files.listing().select("uri").collect()],
+        [row.path for row in files.listing().select("path").collect()],
     )
     logger.info("Compacted %d files of %s, with %d records", files.count, dataset, written)
     return written

@@ -134,4 +134,9 @@ def _comparisons(a: Column, b: Column) -> dict[str, Column]:
         "ssn": any_two("ssn", _is_typo),
         **dict.fromkeys(("gender", "mother", "street", "zip", "phone"), F.lit(False)),
     }
-    return {f"{trait}_compared": outcome(trait, close) for trait, close in closeness.items()}
+    outcomes = {trait: outcome(trait, is_close) for trait, is_close in closeness.items()}
+    # Twins agree on everything that a household shares, so such agreement has a weight of its own
+    # for each outcome of the first name.
+    for trait in ("born", "last", "mother", "street"):
+        outcomes[f"first_and_{trait}"] = F.concat(outcomes["first"], F.lit(" "), outcomes[trait])
+    return {f"{trait}_compared": compared for trait, compared in outcomes.items()}

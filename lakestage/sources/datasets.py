@@ -5,7 +5,6 @@ import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from urllib.parse import unquote
 from uuid import uuid4
 
 from py4j.protocol import Py4JError
@@ -16,8 +15,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from lakestage.errors import DatasetError
-from lakestage.sources import scratch, single_files, swaps
+from lakestage.sources import large_files, scratch, single_files, swaps
 from lakestage.sources.formats import CSV, FileFormat
+from lakestage.sources.pieces import file_path_below
 from lakestage.sources.storage import Storage
 
 SOURCE_FILE = "_source_file"
@@ -112,11 +112,21 @@ class Dataset:
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """All rows. A CSV file whose header differs from the others fails the scan."""
+        return self.read_located(schema).drop(SOURCE_FILE)
+
+    def read_located(self, schema: StructType | None = None) -> DataFrame:
+        """All rows, each with the relative path of its file in the column ``SOURCE_FILE``."""
         with self.reading():
             schema = schema or self.declared_schema()
-            return self.lake.spark.read.load(
-                self.path, self.file_format.source, schema, **self.read_options(schema is not None)
-            )
+            options = self.read_options(typed=schema is not None)
+            scan = self.lake.spark.read.load(self.path, self.file_format.source, schema, **options)
+            if self._is_flat_csv():
+                return large_files.locate_rows(scan, self.path, SOURCE_FILE)
+            return scan.withColumn(SOURCE_FILE, file_path_below(self.path))
+
+    def read_files(self, files: Sequence[str]) -> DataFrame:
+        """The rows of some of the dataset's files. The other files are not opened."""
+        return self.read_located().where(F.col(SOURCE_FILE).isin(*files)).drop(SOURCE_FILE)
 
     def read_options(self, typed: bool) -> dict[str, object]:
         """Options for a scan. With declared types, a value that does not fit is an error."""
@@ -126,14 +136,6 @@ class Dataset:
             "recursiveFileLookup": self.partition_by is None,
         }
 
-    def read_located(self) -> DataFrame:
-        """All rows, each with the URI of its file in the column ``SOURCE_FILE``."""
-        return self.read().withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
-
-    def read_files(self, uris: Sequence[str]) -> DataFrame:
-        """The rows of some of the dataset's files. The other files are not opened."""
-        return self.read_located().where(F.col(SOURCE_FILE).isin(*uris)).drop(SOURCE_FILE)
-
     def read_stream(self, schema: StructType, files_per_batch: int) -> DataFrame:
         """The dataset's present and future files as a stream."""
         with self.reading():
@@ -193,7 +195,7 @@ class Dataset:
         self._require_flat_csv()
         with self._writing():
             swap = self._begin_swap(rows.schema)
-            # Rebalancing gathers a small file's rows in one task and splits a large one's over many.
+            # Rebalancing gives a small file one part, and a large one many.
             named = rows.withColumn(single_files.FILE_NAME, file_name)
             counted = _Counted(named.hint("rebalance", single_files.FILE_NAME))
             single_files.write_files(counted.rows, swap.incoming)
@@ -211,20 +213,24 @@ class Dataset:
             self._commit_part(swap, leaving, entering)
             return written
 
-    def replace_files(self, rows: DataFrame, uris: Sequence[str]) -> int:
-        """Replace the files with these URIs by ``rows``. Files that arrived meanwhile stay."""
+    def replace_files(self, rows: DataFrame, files: Sequence[str]) -> int:
+        """Replace some of the dataset's files by ``rows``. Files that arrived meanwhile stay."""
+        if any({"", ".", ".."} & set(name.split("/")) for name in files):
+            raise ValueError(f"Only files inside dataset {self} can be replaced")
         with self._writing():
-            leaving = [self._relative_path(uri) for uri in uris]
             swap, written = self._write_beside(self._compatible(rows))
-            self._commit_part(swap, leaving, self.lake.storage.files(swap.incoming))
+            self._commit_part(swap, files, self.lake.storage.files(swap.incoming))
             return written
 
     def recover(self) -> None:
         """Finish a replacement that was cut short. Every write does this first."""
         swaps.finish_pending(self.lake.storage, self.path)
 
+    def _is_flat_csv(self) -> bool:
+        return self.file_format is CSV and self.partition_by is None
+
     def _require_flat_csv(self) -> None:
-        if self.file_format is not CSV or self.partition_by:
+        if not self._is_flat_csv():
             raise ValueError(f"Only an unpartitioned CSV dataset takes whole files, not {self}")
 
     def _begin_swap(self, schema: StructType) -> swaps.Swap:
@@ -238,7 +244,7 @@ class Dataset:
         self.file_format.write(counted.rows, swap.incoming, self.partition_by)
         return swap, counted.count()
 
-    def _commit_part(self, swap: swaps.Swap, leaving: list[str], entering: list[str]) -> None:
+    def _commit_part(self, swap: swaps.Swap, leaving: Sequence[str], entering: list[str]) -> None:
         """Exchange some entries with the schema file. A folder without one does not get one."""
         if self.declared_schema() is not None:
             swap.commit([*leaving, _SCHEMA_FILE], [*entering, _SCHEMA_FILE])
@@ -258,12 +264,6 @@ class Dataset:
             f"but the new rows are {schema.simpleString()}"
         )
 
-    def _relative_path(self, uri: str) -> str:
-        path = unquote(uri).replace(":///", ":/", 1)
-        if not path.startswith(f"{self.path}/"):
-            raise ValueError(f"{uri} is not a file of dataset {self}")
-        return path.removeprefix(f"{self.path}/")
-
     def _is_stream_sink(self) -> bool:
         return self.lake.storage.exists(f"{self.path}/{_STREAM_LOG}")
 
@@ -284,8 +284,8 @@ class Dataset:
 
 
 def source_files(located_rows: DataFrame) -> list[str]:
-    """The URIs of the files that hold these rows of ``Dataset.read_located``."""
-    return [uri for (uri,) in located_rows.select(SOURCE_FILE).distinct().collect()]
+    """The files that hold these rows of ``Dataset.read_located``."""
+    return [name for (name,) in located_rows.select(SOURCE_FILE).distinct().collect()]
 
 
 class _Counted:

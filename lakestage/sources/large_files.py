@@ -1,0 +1,48 @@
+"""Keeping a CSV scan parallel when a few files hold much of the dataset."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lakestage.functions.csv_text import header_of, records_of
+from lakestage.functions.text import blank_to_null, text_array
+from lakestage.session import size_setting
+from lakestage.sources.pieces import PIECE_BYTES, cut_into_pieces, file_path_below, scan_files
+from lakestage.sources.storage import Storage
+
+# A file counts as large if Spark would give it to more tasks than this, were it splittable.
+_SPLITS_PER_FILE = 2
+
+
+def locate_rows(scan: DataFrame, folder: str, path_column: str) -> DataFrame:
+    """The rows of a CSV ``scan`` of ``folder``, each with the relative path of its file.
+
+    Ordinary files stay with Spark's reader. Large ones, such as a single-file export, are taken
+    out of the scan and read in pieces.
+    """
+    spark = scan.sparkSession
+    limit = _SPLITS_PER_FILE * size_setting(spark, "spark.sql.files.maxPartitionBytes")
+    located = scan.withColumn(path_column, file_path_below(folder))
+    if Storage(spark, folder).size(folder) <= limit:
+        return located
+    large = scan_files(spark, folder).where((F.col("length") > limit) & _is_plain(F.col("path")))
+    large_bytes = large.agg(F.sum("length")).first()[0]
+    if not large_bytes:
+        return located
+
+    content = F.col("content")
+    records = F.when(header_of(content) == text_array(scan.columns), records_of(content)).otherwise(
+        F.raise_error(F.format_string("The header of %s does not conform to the schema", "path"))
+    )
+    values = [
+        blank_to_null(F.get("fields", position)).cast(field.dataType)
+        for position, field in enumerate(scan.schema)
+    ]
+    pieces = cut_into_pieces(large, folder, large_bytes, min(PIECE_BYTES, limit))
+    from_pieces = pieces.select("path", F.explode(records).alias("fields")).select(*values, "path")
+    is_large = (F.col("_metadata.file_size") > limit) & _is_plain(F.col("_metadata.file_name"))
+    return located.where(~is_large).union(from_pieces)
+
+
+def _is_plain(name: Column) -> Column:
+    """Whether the name shows the file to be uncompressed, so that its bytes can be cut."""
+    return name.rlike(r"(?i)\.csv\z")

@@ -5,18 +5,16 @@ systems do, so the few characters that Hadoop would refuse, hide or resolve are
 No key can therefore lead outside the root, and every key reads back as it was.
 """
 
-import math
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakestage.sources import task_files
 from lakestage.sources.datasets import Dataset, Lake
+from lakestage.sources.pieces import PIECE_BYTES, cut_into_pieces, scan_files
 from lakestage.sources.scratch import materialize
 
-PIECE_BYTES = 4 * 1024 * 1024
-
 _NOTHING = "%%--"
 # Applied in this order: percent signs, colons, hidden folders (with "." and ".."), empty segments.
 _ESCAPES = (
@@ -41,7 +39,7 @@ def store_objects(objects: DataFrame, lake: Lake) -> int:
     files = objects.join(_keys_that_are_folders(objects), "object_key", "left").select(
         F.concat_ws("", path, "suffix").alias("path"), F.col("content").cast("binary")
     )
-    written = files.mapInArrow(partial(task_files.write_objects, root=lake.root), "files bigint")
+    written = files.mapInArrow(partial(task_files.write_objects, folder=lake.root), "files bigint")
     return written.agg(F.sum("files")).first()[0] or 0
 
 
@@ -49,18 +47,13 @@ class DataFiles:
     """The visible, non-empty files of a CSV dataset, at any depth, as they were when listed."""
 
     def __init__(self, dataset: Dataset, piece_bytes: int = PIECE_BYTES):
-        self._root = dataset.lake.root
+        self._folder = dataset.path
         self._piece_bytes = piece_bytes
+        key = F.concat(F.lit(dataset.prefix), _unescaped(F.col("path")))
+        self._object_key = key.alias("object_key")
         with dataset.reading():
-            scan = dataset.lake.spark.read.load(
-                dataset.path, format="binaryFile", recursiveFileLookup=True
-            )
-            # Filters on names that come from _metadata skip files without opening them.
-            uri = F.col("_metadata.file_path")
-            path = F.substr(_percent_decoded(uri), F.lit(len(self._root) + 2))
-            self._files = scan.withColumns({"uri": uri, "path": path}).where(
-                (F.col("length") > 0) & is_visible(_object_key(F.col("path")))
-            )
+            files = scan_files(dataset.lake.spark, dataset.path)
+            self._files = files.where((F.col("length") > 0) & is_visible(key))
             self.count, self.size_bytes, self._largest = self._files.agg(
                 F.count("*"), F.sum("length"), F.max("length")
             ).first()
@@ -68,10 +61,10 @@ class DataFiles:
                 raise FileNotFoundError(f"there is no data file under {dataset.path}")
 
     def listing(self) -> DataFrame:
-        """``object_key``, ``uri``, ``size_bytes`` and ``last_modified``, without reading a file."""
+        """Each file's key, relative path, size and time. No file is opened."""
         return self._files.select(
-            _object_key(F.col("path")).alias("object_key"),
-            "uri",
+            self._object_key,
+            "path",
             F.col("length").alias("size_bytes"),
             F.col("modificationTime").alias("last_modified"),
         )
@@ -79,60 +72,18 @@ class DataFiles:
     def read(self) -> DataFrame:
         """The files as uploads: ``object_key``, ``records_before`` and ``content``.
 
-        A large file comes as several rows. Each holds the header and about ``piece_bytes`` of whole
-        records, and ``records_before`` counts the file's records in earlier pieces.
+        A file above ``piece_bytes`` comes as several rows, each of which repeats its header.
         """
         is_small = F.col("length") <= self._piece_bytes
         pieces = self._files.where(is_small).select(
-            "path", F.lit(0).cast("bigint").alias("records_before"), "content"
+            "path", F.lit(0).cast("bigint").alias("records_before"), F.col("content").cast("string")
         )
         if self._largest > self._piece_bytes:
-            pieces = pieces.unionByName(self._cut_into_pieces(self._files.where(~is_small)))
-        return pieces.select(
-            _object_key(F.col("path")).alias("object_key"),
-            "records_before",
-            F.col("content").cast("string"),
-        )
-
-    def _cut_into_pieces(self, files: DataFrame) -> DataFrame:
-        """Read large files in parallel, although their values may hold line breaks.
-
-        A line break ends a record if an even number of quotes precede it in the file. Tasks count
-        the quotes of fixed blocks, and a window over those counts tells where each piece begins.
-        """
-        tasks = math.ceil(self.size_bytes / self._piece_bytes / 16)
-        tasks = max(tasks, files.sparkSession.sparkContext.defaultParallelism)
-        starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(self._piece_bytes))
-        cases = (
-            files.select("path", "length", F.explode(starts).alias("start"))
-            .repartition(tasks, "path", "start")
-            .mapInArrow(
-                partial(task_files.find_record_ends, root=self._root, block_bytes=self._piece_bytes),
-                "path string, start bigint, length bigint, begins_quoted boolean, "
-                "quotes bigint, ends bigint, first_end bigint, last_end bigint",
+            large = self._files.where(~is_small)
+            pieces = pieces.union(
+                cut_into_pieces(large, self._folder, self.size_bytes, self._piece_bytes)
             )
-        )
-        earlier = Window.partitionBy("path").orderBy("start")
-        earlier = earlier.rangeBetween(Window.unboundedPreceding, -1)
-        quotes_before = F.sum(F.when(F.col("begins_quoted"), F.col("quotes"))).over(earlier)
-        is_last = F.col("start") + self._piece_bytes >= F.col("length")
-        return (
-            cases.withColumn("is_quoted", F.zeroifnull(quotes_before) % 2 == 1)
-            .where(F.col("begins_quoted") == F.col("is_quoted"))
-            .select(
-                "path",
-                F.zeroifnull(F.min("first_end").over(earlier)).alias("header_bytes"),
-                F.zeroifnull(F.max("last_end").over(earlier)).alias("start"),
-                F.when(is_last, F.col("length")).otherwise(F.col("last_end")).alias("end"),
-                F.greatest(F.sum("ends").over(earlier) - 1, F.lit(0)).alias("records_before"),
-            )
-            .where(F.col("end").isNotNull())
-            .repartition(tasks, "path", "start")
-            .mapInArrow(
-                partial(task_files.read_pieces, root=self._root),
-                "path string, records_before bigint, content binary",
-            )
-        )
+        return pieces.select(self._object_key, "records_before", "content")
 
 
 def _keys_that_are_folders(objects: DataFrame) -> DataFrame:
@@ -144,10 +95,6 @@ def _keys_that_are_folders(objects: DataFrame) -> DataFrame:
     return materialize(clashing.select("object_key", F.lit(_NOTHING).alias("suffix")))
 
 
-def _percent_decoded(uri: Column) -> Column:
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-
-
-def _object_key(path: Column) -> Column:
+def _unescaped(path: Column) -> Column:
     encoded = F.url_encode(F.replace(path, F.lit(_NOTHING)))
     return F.url_decode(F.regexp_replace(encoded, "%25%25(25|3A|5F|2E)", "%$1"))

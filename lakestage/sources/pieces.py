@@ -1,0 +1,76 @@
+"""Reading large CSV files in parallel, although their values may hold line breaks.
+
+Spark gives such a file to a single task. But a line break ends a record exactly if an even number
+of quotes precede it. So tasks count the quotes of fixed blocks, a window over those counts tells
+where records begin, and other tasks then read the pieces in between.
+"""
+
+import math
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from lakestage.sources import task_files
+
+PIECE_BYTES = 8 * 1024 * 1024
+
+_PIECES_PER_TASK = 8
+
+
+def file_path_below(folder: str) -> Column:
+    """In a scan of ``folder``, the relative path of a row's file. A filter on it skips files."""
+    uri = F.col("_metadata.file_path")
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.substr(decoded, F.lit(len(folder) + 2))
+
+
+def scan_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per file at any depth: ``path``, ``length``, ``modificationTime`` and ``content``.
+
+    A file is opened only if its ``content`` is used.
+    """
+    files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
+    return files.withColumn("path", file_path_below(folder))
+
+
+def cut_into_pieces(files: DataFrame, folder: str, total_bytes: int, piece_bytes: int) -> DataFrame:
+    """Rows of ``path``, ``records_before`` and ``content`` for some rows of ``scan_files``.
+
+    Each piece is valid CSV: the file's header, then about ``piece_bytes`` of whole records.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(total_bytes / piece_bytes / _PIECES_PER_TASK))
+    starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(piece_bytes))
+    cases = (
+        files.select("path", "length", F.explode(starts).alias("start"))
+        .repartition(tasks, "path", "start")
+        .mapInArrow(
+            partial(task_files.find_record_ends, folder=folder, block_bytes=piece_bytes),
+            "path string, start bigint, length bigint, begins_quoted boolean, "
+            "quotes bigint, ends bigint, first_end bigint, last_end bigint",
+        )
+    )
+    in_file = Window.partitionBy("path").orderBy("start")
+    earlier = in_file.rangeBetween(Window.unboundedPreceding, -1)
+    # Both cases of a block carry its quotes, so only one of them is counted.
+    quotes_before = F.sum(F.when(F.col("begins_quoted"), F.col("quotes"))).over(earlier)
+    is_last = F.col("start") + piece_bytes >= F.col("length")
+    return (
+        cases.withColumn("is_quoted", F.zeroifnull(quotes_before) % 2 == 1)
+        .where(F.col("begins_quoted") == F.col("is_quoted"))
+        .select(
+            "path",
+            F.zeroifnull(F.min("first_end").over(earlier)).alias("header_bytes"),
+            F.zeroifnull(F.max("last_end").over(earlier)).alias("start"),
+            F.when(is_last, F.col("length")).otherwise(F.col("last_end")).alias("end"),
+            F.greatest(F.sum("ends").over(earlier) - 1, F.lit(0)).alias("records_before"),
+        )
+        .where(F.col("end").isNotNull())
+        .repartition(tasks, "path", "start")
+        .mapInArrow(
+            partial(task_files.read_pieces, folder=folder),
+            "path string, records_before bigint, content binary",
+        )
+        .withColumn("content", F.col("content").cast("string"))
+    )

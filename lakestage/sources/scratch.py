@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakestage.sources.storage import Storage, TemporaryFolder
 
-_run_folders: dict[str, TemporaryFolder] = {}
+_run_folders: dict[tuple[str, str], TemporaryFolder] = {}
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -28,9 +28,10 @@ def shared_root(spark: SparkSession) -> str:
 def new_path(spark: SparkSession, label: str) -> str:
     """An unused path that lasts until the application ends."""
     root = shared_root(spark)
-    if root not in _run_folders:
-        _run_folders[root] = Storage(spark, root).make_temporary_folder(root, "lakestage")
-    return f"{_run_folders[root].path}/{label}-{uuid4().hex[:12]}"
+    run = (spark.sparkContext.applicationId, root)
+    if run not in _run_folders:
+        _run_folders[run] = Storage(spark, root).make_temporary_folder(root, "lakestage")
+    return f"{_run_folders[run].path}/{label}-{uuid4().hex[:12]}"
 
 
 def release(path: str) -> bool:

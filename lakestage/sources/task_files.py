@@ -27,9 +27,9 @@ _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 _COPY_BYTES = 8 * 1024 * 1024
 
 
-def write_objects(batches: Batches, root: str) -> Iterator[pa.RecordBatch]:
-    """Store each row's ``content`` as the file ``path`` below ``root``; yields the ``files``."""
-    file_system, base = _open_folder(root)
+def write_objects(batches: Batches, folder: str) -> Batches:
+    """Store each row's ``content`` as the file ``path`` below ``folder``; yields the ``files``."""
+    file_system, base = _open_folder(folder)
     written = 0
     for row in _rows(batches):
         with _new_file(file_system, f"{base}/{row['path']}") as target:
@@ -38,7 +38,7 @@ def write_objects(batches: Batches, root: str) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"files": [written]})
 
 
-def join_parts(batches: Batches, parts: str, folder: str, header: bytes) -> Iterator[pa.RecordBatch]:
+def join_parts(batches: Batches, parts: str, folder: str, header: bytes) -> Batches:
     """Copy runs of rows with one ``file_name`` into that file; yields the number of ``files``."""
     source_system, source_base = _open_folder(parts)
     target_system, target_base = _open_folder(folder)
@@ -53,13 +53,13 @@ def join_parts(batches: Batches, parts: str, folder: str, header: bytes) -> Iter
     yield pa.record_batch({"files": [written]})
 
 
-def find_record_ends(batches: Batches, root: str, block_bytes: int) -> Iterator[pa.RecordBatch]:
+def find_record_ends(batches: Batches, folder: str, block_bytes: int) -> Batches:
     """Tell where CSV records end in the block of ``path`` that begins at ``start``.
 
     A task cannot know whether its block begins inside quotes, so it yields one row for each case.
     ``ends`` counts the records that end in the block, and ``quotes`` its quote characters.
     """
-    file_system, base = _open_folder(root)
+    file_system, base = _open_folder(folder)
     for row in _rows(batches):
         with file_system.open_input_file(f"{base}/{row['path']}") as source:
             quotes, line_ends = _quotes_and_line_ends(source, row["start"], block_bytes)
@@ -79,9 +79,9 @@ def find_record_ends(batches: Batches, root: str, block_bytes: int) -> Iterator[
         )
 
 
-def read_pieces(batches: Batches, root: str) -> Iterator[pa.RecordBatch]:
+def read_pieces(batches: Batches, folder: str) -> Batches:
     """Yield the bytes of ``path`` from ``start`` to ``end``, after its first ``header_bytes``."""
-    file_system, base = _open_folder(root)
+    file_system, base = _open_folder(folder)
     for row in _rows(batches):
         with file_system.open_input_file(f"{base}/{row['path']}") as source:
             content = source.read_at(row["header_bytes"], 0)

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakestage import DatasetError, Lake
+from lakestage.session import overridden
 from lakestage.sources import catalog, scratch
-from lakestage.sources.datasets import source_files
+from lakestage.sources.datasets import SOURCE_FILE, source_files
 from lakestage.sources.formats import CSV, PARQUET
 from lakestage.sources.storage import Storage
 from tests.support import bag, contents_of, folder_of, parse_csv, put_files, table
@@ -54,6 +55,19 @@ def test_a_single_file_has_one_header(spark, lake):
     assert sorted(records) == [["1", "odd"], ["2", "even"], ["3", "odd"], ["4", "even"]]
 
 
+def test_a_large_file_is_read_by_many_tasks(spark, lake):
+    schema = "n bigint, t timestamp_ntz, note string"
+    rows = [(n, datetime(2024, 3, 10, 2, 30, 0, n), '"a",\n' * (n % 5) or None) for n in range(500)]
+    dataset = lake.dataset("d", "lopsided")
+    dataset.append(table(spark, schema, rows[:3]))
+    dataset.append(table(spark, schema, rows[3:]), single_file=True)
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        located = dataset.read_located().withColumn("task", F.spark_partition_id()).collect()
+    assert bag(row[:3] for row in located) == bag(rows)
+    assert len({row.task for row in located if row.n >= 3}) >= 4
+    assert {row[SOURCE_FILE] for row in located} <= set(dataset.files())
+
+
 def test_files_from_elsewhere_read_as_text(lake):
     files = {"1.csv": "\N{BYTE ORDER MARK}a,b\r\n007,NA\r\n3\r\n", "deep/2.csv": 'a,b\n"x\ny","",9'}
     dataset = put_files(lake.dataset("d", "foreign"), {**files, "_SUCCESS": "x"})
