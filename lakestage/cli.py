@@ -28,7 +28,13 @@ Command = Callable[[SparkSession, argparse.Namespace], None]
 def stage(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stage a bronze CSV dataset and append it to silver."""
     job = StagingJob(
-        spark, args.job_name, args.environment, args.read_root, args.write_root, args.source, args.target
+        spark,
+        args.job_name,
+        args.environment,
+        args.read_root,
+        args.write_root,
+        source=args.source,
+        target=args.target,
     )
     if args.mode == "interactive":
         print(*job.run_interactive().preview, sep="\n")
@@ -92,13 +98,14 @@ def build_parser() -> argparse.ArgumentParser:
     def add(
         command: Command, source: str | None = None, target: str | None = None
     ) -> argparse.ArgumentParser:
-        options = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
+        purpose = command.__doc__
+        options = commands.add_parser(command.__name__, help=purpose, description=purpose)
         options.set_defaults(command=command)
         options.add_argument("--job-name", default=f"lakestage-{command.__name__}")
         options.add_argument("--environment", default="dev")
         for root, role, dataset in (("read", "source", source), ("write", "target", target)):
             if dataset:
-                options.add_argument(f"--{root}-root", required=True, help=f"the lake of the {role}")
+                options.add_argument(f"--{root}-root", required=True, help=f"the {role}'s lake")
                 options.add_argument(
                     f"--{role}", type=_dataset_name, default=dataset, help="default: %(default)s"
                 )

@@ -38,7 +38,7 @@ def address_losses(doses: DataFrame) -> DataFrame:
     """Per combination of missing address fields: its records, clients and share of all records."""
     fields = registry.ADDRESS.fields
     # Rows are grouped by one bit per field; the names are spelled out only for the few groups.
-    gaps = sum(F.when(field_text(name).isNull(), 1 << bit).otherwise(0) for bit, name in enumerate(fields))
+    gaps = sum(field_text(name).isNull().cast("int") * 2**bit for bit, name in enumerate(fields))
     names = [F.when(F.getbit("gaps", F.lit(bit)) == 1, name) for bit, name in enumerate(fields)]
     missing_fields = F.when(F.col("gaps") == 0, "none").otherwise(F.concat_ws(",", *names))
     return (
@@ -66,8 +66,9 @@ def find_leaks(doses: DataFrame) -> DataFrame:
     return (
         doses.where(F.col("remarks").rlike("[0-9]"))
         .withColumn("bare_remarks", _without_separators(F.col("remarks")))
-        .select(*registry.ID_COLUMNS, "received_at", F.explode(F.array(*leaking)).alias("column_name"))
+        .withColumn("column_name", F.explode(F.array(*leaking)))
         .where(F.col("column_name").isNotNull())
+        .select(*registry.ID_COLUMNS, "received_at", "column_name")
     )
 
 

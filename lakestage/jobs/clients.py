@@ -48,7 +48,7 @@ def address_history(doses: DataFrame) -> DataFrame:
 
 
 def link_ids(doses: DataFrame) -> DataFrame:
-    """Group client ids that share an SSN, or a name and birth date, through chains of any length."""
+    """Group client ids that share an SSN, or a name and birth date, directly or through others."""
     first_name, last_name = _name("client_first_name"), _name("client_last_name")
     identities = materialize(
         doses.where(F.col("client_id").isNotNull())

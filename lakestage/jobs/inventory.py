@@ -1,4 +1,4 @@
-"""Taking stock of an object store, given as rows of ``object_key``, ``last_modified``, ``content``."""
+"""Taking stock of an object table of ``object_key``, ``last_modified`` and ``content``."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ def list_objects(objects: DataFrame, prefix: str) -> DataFrame:
 
 
 def summarize_datasets(objects: DataFrame) -> DataFrame:
-    """Per dataset: its objects, bytes, latest upload, data files, CSV records and header layouts."""
+    """Per dataset: objects, bytes, latest upload, data files, CSV records and header layouts."""
     data = F.when(is_data_file(), F.col("content")).otherwise("")
     described = objects.where(in_dataset()).select(
         key_segment(0).alias("domain"),

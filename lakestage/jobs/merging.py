@@ -48,9 +48,9 @@ def merge_latest(
 class CurrentDoses:
     """A silver dataset with the latest staged version of each dose.
 
-    At equal ``received_at`` an update beats the first load. Silver remembers which rows are updates,
-    so the outcome is the same however deliveries are cut, ordered or repeated. Rows without an
-    ``immunization_id`` cannot be merged and go to ``unidentified``, in one partition per delivery.
+    At equal ``received_at`` an update beats the first load. Silver remembers which rows are
+    updates, so the outcome is the same however deliveries are cut, ordered or repeated. Rows
+    without an ``immunization_id`` go to ``unidentified``, in one partition per delivery.
     """
 
     silver: Dataset
@@ -58,7 +58,7 @@ class CurrentDoses:
 
     @classmethod
     def in_lake(cls, lake: Lake) -> "CurrentDoses":
-        """Both are Parquet, so that a merge reads only the ids of the files that it leaves alone."""
+        """Both are Parquet, so a merge reads only the ids of the files that it leaves alone."""
         return cls(
             lake.dataset(registry.SILVER, "Immunization_Current", PARQUET),
             lake.dataset(registry.SILVER, "Immunization_Unidentified", PARQUET, "delivery"),
@@ -88,9 +88,7 @@ class CurrentDoses:
         set_aside = self.unidentified.replace_partitions(
             with_stored_columns(without_id, self.unidentified).hint("rebalance")
         )
-        logger.info(
-            "Merged %s into %s: %d rows written, %d set aside", delivery, self.silver, written, set_aside
-        )
+        logger.info("Merged %s: %d rows written, %d set aside", delivery, written, set_aside)
 
 
 def with_stored_columns(rows: DataFrame, dataset: Dataset) -> DataFrame:

@@ -24,8 +24,8 @@ def refresh_months(earlier: DataFrame, delivery: DataFrame, silver: Dataset) ->
     A month is rebuilt from bronze and not added to, so a refresh can be repeated.
     """
     months = sorted(month for (month,) in delivery.select(dose_month()).distinct().collect())
-    doses = union_by_name(earlier, delivery).where(F.array_contains(text_array(months), dose_month()))
-    silver.replace_partitions(_staged_by_month(doses))
+    is_touched = F.array_contains(text_array(months), dose_month())
+    silver.replace_partitions(_staged_by_month(union_by_name(earlier, delivery).where(is_touched)))
     return months
 
 

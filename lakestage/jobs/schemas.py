@@ -74,7 +74,7 @@ def check_headers(objects: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def name_header_fields(objects: DataFrame, prefix: str) -> DataFrame:
-    """Per header field of each file: a name that is unique in the file, and how often it is filled."""
+    """Per header field of each file: a name that is unique there, and how often it is filled."""
     headed = with_header(uploads_under(objects, prefix))
     columns = explode_columns(headed.withColumn("names", unique_names(F.col("header"))), "cut")
     return columns.select(

@@ -31,8 +31,8 @@ class StagingReport:
 class StagingJob:
     """Reads a bronze dataset below ``read_root`` and appends to a silver one below ``write_root``.
 
-    A failed read or write raises a ``DatasetError`` that names the dataset. A rerun appends its rows
-    again; ``jobs.loads`` and ``jobs.merging`` offer loads that can be repeated safely.
+    A failed read or write raises a ``DatasetError`` that names the dataset. A rerun appends its
+    rows again; ``jobs.loads`` and ``jobs.merging`` offer loads that can be repeated safely.
     """
 
     def __init__(
@@ -93,7 +93,8 @@ def stage_uploads(uploads: DataFrame, silver: Dataset) -> int:
     The header is the registry's known columns followed by any others that the uploads bring, so it
     does not depend on which files a run happens to see. Returns the number of records.
     """
-    passing = [name for name in column_names(uploads) if name.lower() not in registry.DROPPED_COLUMNS]
+    seen = column_names(uploads)
+    passing = [name for name in seen if name.lower() not in registry.DROPPED_COLUMNS]
     names = list(dict.fromkeys([*registry.UPLOAD_COLUMNS, *passing]))
     records = read_by_name(uploads, names, "object_key", "record_no")
     return silver.append(registry.STAGING_RULES.stage(with_distinct_names(records)))

@@ -45,11 +45,11 @@ class CountyModel:
         predictions = (
             self._rules.join(clues, "inner").groupBy("place").agg(best.alias("predicted_county"))
         )
-        county = missing_to_null(F.col("county"))
         return (
             Lookup(predictions, ["place"])
             .join(placed)
-            .withColumns({"county": county, "filled_county": F.coalesce(county, "predicted_county")})
+            .withColumn("county", missing_to_null(F.col("county")))
+            .withColumn("filled_county", F.coalesce("county", "predicted_county"))
             .drop("place")
         )
 
@@ -60,7 +60,7 @@ def _place() -> Column:
 
 
 def _clues() -> Column:
-    """One row per clue of a ``place``. The last is shared by all, so every place has a prediction."""
+    """One row per clue of a ``place``. All places share the last, so each has a prediction."""
     written_zip = F.col("place.zip_code").cast("string")
     zip_code = five_digit_zip(F.regexp_replace(written_zip, "[ -]", ""))
     city, state, street = (label(F.col("place")[name]) for name in ("city", "state", "street_name"))

@@ -56,7 +56,7 @@ def find_duplicates(model: PairModel, threshold: float = 0.5) -> DataFrame:
     """One row per registration of a person who has several.
 
     ``person_id`` is the person's smallest client id and ``registrations`` their number.
-    ``best_match_id`` and ``probability`` give the registration's strongest link, for a clerk to check.
+    ``best_match_id`` and ``probability`` give its strongest link, for a clerk to check.
     """
     scored = model.score(materialize(candidate_pairs(model.profiles)))
     matches = materialize(scored).where(F.col("probability") > threshold)
@@ -90,8 +90,9 @@ def _blocks(number: int, traits: tuple[str, ...]) -> Column:
     """A hash for each combination of a client's values of these traits."""
 
     def extended(hashes: Column, trait: str) -> Column:
-        return F.flatten(
-            F.transform(hashes, lambda seed: F.transform(trait, lambda value: F.xxhash64(seed, value)))
-        )
+        def with_each_value(seed: Column) -> Column:
+            return F.transform(trait, lambda value: F.xxhash64(seed, value))
+
+        return F.flatten(F.transform(hashes, with_each_value))
 
     return reduce(extended, traits, F.array(F.lit(number)))

@@ -28,7 +28,7 @@ _FIELD = ["layout", "position"]
 
 
 class ColumnMatcher:
-    """A naive Bayes model of what each declared column's values look like, learnt from sound rows."""
+    """A naive Bayes model of each declared column's values, learnt from sound ``examples``."""
 
     def __init__(self, examples: DataFrame, declared: Sequence[str]):
         self._declared = list(declared)
@@ -79,7 +79,8 @@ class ColumnMatcher:
         return (
             explode_columns(described, long_records="skip")
             .where(is_repeat | ~F.array_contains(declared, name))
-            .select("object_key", *_FIELD, name.alias("raw_name"), "candidates", values.alias("values"))
+            .withColumns({"raw_name": name, "values": values})
+            .select("object_key", *_FIELD, "raw_name", "candidates", "values")
         )
 
     def _weigh(self, fields: DataFrame) -> DataFrame:
@@ -134,10 +135,9 @@ def _assign(weighed: DataFrame) -> DataFrame:
     )
 
     def grant(granted: Column, new: Column) -> Column:
-        taken = F.exists(
-            granted,
-            lambda old: (old["position"] == new["position"]) | (old["candidate"] == new["candidate"]),
-        )
+        field_taken = F.array_contains(granted["position"], new["position"])
+        candidate_taken = F.array_contains(granted["candidate"], new["candidate"])
+        taken = field_taken | candidate_taken
         return F.when(taken, granted).otherwise(F.concat(granted, F.array(new)))
 
     granted = F.aggregate("claims", F.slice("claims", 1, 0), grant)

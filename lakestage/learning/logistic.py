@@ -51,7 +51,7 @@ class CategoricalModel:
         # so the weights are applied as an expression.
         weights = F.from_json(F.lit(json.dumps(self.weights)), "array<double>")
         active = F.unwrap_udt("_features")
-        terms = F.zip_with(active["indices"], active["values"], lambda at, value: weights[at] * value)
+        terms = F.zip_with(active["indices"], active["values"], lambda at, n: weights[at] * n)
         log_odds = F.aggregate(terms, F.lit(self.intercept), lambda total, term: total + term)
         probability = 1 / (1 + F.exp(-log_odds))
         return self._hasher.transform(rows).withColumn("probability", probability).drop("_features")

@@ -70,7 +70,7 @@ def client_profiles(doses: DataFrame) -> DataFrame:
 class PairModel:
     """Compares two clients' profiles trait by trait, and weighs the outcomes as clerks did.
 
-    ``verdicts`` has ``client_id_a``, ``client_id_b`` and ``same_person``, which is null if undecided.
+    ``verdicts`` has ``client_id_a``, ``client_id_b`` and ``same_person``, null if undecided.
     Every comparison is symmetric, and the ids serve only to find the profiles.
     """
 

@@ -18,7 +18,9 @@ class ReactionModel:
     def __init__(self, training: DataFrame):
         features = _features()
         examples = training.withColumns({**features, "reacted": had_reaction()})
-        self._model = CategoricalModel(examples, list(features), "reacted", penalty=8, buckets=2**14)
+        self._model = CategoricalModel(
+            examples, list(features), "reacted", penalty=8, buckets=2**14
+        )
 
     def score(self, doses: DataFrame) -> DataFrame:
         """Add ``probability``, which does not look at the record's own reaction."""

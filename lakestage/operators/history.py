@@ -43,9 +43,8 @@ def _changes_within_hours(observed: DataFrame) -> DataFrame:
         .withColumn("hour", hour)
         .withColumn("repeats", F.col("value").eqNullSafe(F.lag("value").over(in_hour)))
         .where(~F.col("repeats"))
-        .withColumns(
-            {"change_no": F.row_number().over(in_hour), "next_in_hour": F.lead("time").over(in_hour)}
-        )
+        .withColumn("change_no", F.row_number().over(in_hour))
+        .withColumn("next_in_hour", F.lead("time").over(in_hour))
     )
 
 
@@ -61,7 +60,7 @@ def _links_between_hours(changes: DataFrame) -> DataFrame:
     by_hour = Window.partitionBy("key").orderBy("hour")
     continues = F.col("opening").eqNullSafe(F.lag("closing").over(by_hour))
     runs = F.col("changes") - F.col("continues").cast("int")
-    first_start = F.when(F.col("continues"), F.col("second_change")).otherwise(F.col("first_change"))
+    start = F.when(F.col("continues"), F.col("second_change")).otherwise(F.col("first_change"))
     # Read backwards, the later hours are a growing frame, which Spark updates row by row.
     later = by_hour.orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
     return hours.withColumn("continues", continues).select(
@@ -69,5 +68,5 @@ def _links_between_hours(changes: DataFrame) -> DataFrame:
         "hour",
         "continues",
         (F.sum(runs).over(by_hour) - runs).alias("earlier_runs"),
-        F.min(first_start).over(later).alias("next_after_hour"),
+        F.min(start).over(later).alias("next_after_hour"),
     )

@@ -25,9 +25,8 @@ class Inference:
 def infer_types(rows: DataFrame) -> Inference:
     """Find the types in one pass. Only one row per column is collected."""
     kind = kind_of(F.col("value"))
-    summary = summarize_columns(
-        rows, rows.columns, F.bit_or(kind).alias("kinds"), F.count_if(kind != MISSING).alias("filled")
-    )
+    evidence = (F.bit_or(kind).alias("kinds"), F.count_if(kind != MISSING).alias("filled"))
+    summary = summarize_columns(rows, rows.columns, *evidence)
     data_type = type_for(F.col("kinds"), F.col("filled") == F.col("row_count"))
     found = {row.column_name: row for row in summary.withColumn("data_type", data_type).collect()}
     return Inference(
@@ -50,7 +49,7 @@ def apply_types(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 
 def print_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Turn the named columns back into text, printed as pandas would: ``12``, ``12.0``, ``True``."""
+    """Turn the named columns into text as pandas prints it: ``12``, ``12.0``, ``True``."""
     return convert_columns(
         rows,
         {

@@ -15,7 +15,9 @@ def with_offsets(rows: DataFrame, order: Sequence[str], size: str) -> DataFrame:
     The rows are cut into sorted ranges and stored, so that a retry sees the same ranges. One total
     per range is collected, and each range then sums on from where the ranges before it end.
     """
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranged = materialize(
+        rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    )
     totals = dict(ranged.groupBy("_range").agg(F.sum(size)).collect())
     sizes = [totals.get(number, 0) for number in range(max(totals, default=0))]
     range_start = F.lit(list(accumulate(sizes, initial=0)))[F.col("_range")]

@@ -91,7 +91,7 @@ def frequent_values(rows: DataFrame, names: Sequence[str], share: float = 0.01)
 
 
 def completeness_by(rows: DataFrame, group_name: str, group: Column) -> DataFrame:
-    """Per group and column: blanks, markers, the filled share, and that share in the whole table."""
+    """Per group and column: blanks, markers, the filled share, and that share overall."""
     value = F.col("value")
     counts = (
         cells(rows, rows.columns, group.alias(group_name))

@@ -31,7 +31,7 @@ def sample_per_group(rows: DataFrame, group: str, size: int, seed: int) -> DataF
 def _earliest_waits(seed: Column, copies: Column, size: int) -> Column:
     """The ``size`` shortest exponential waiting times of a row's copies, without listing them all.
 
-    While ``n`` copies are still waiting, the next one comes after an exponential time of rate ``n``.
+    While ``n`` copies are waiting, the next one comes after an exponential time of rate ``n``.
     """
 
     def gap(turn: Column) -> Column:

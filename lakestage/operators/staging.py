@@ -19,7 +19,7 @@ from lakestage.operators.inference import apply_types, print_columns, typed_valu
 class StagingRules:
     """What staging does to a dataset. Columns that it does not name pass through in order.
 
-    ``lenient`` names the fields that print as ``nan`` under the inferred rules when they are missing.
+    ``lenient`` names the fields that the inferred rules print as ``nan`` when they are missing.
     """
 
     derived: Mapping[str, Template]

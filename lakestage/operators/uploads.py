@@ -63,7 +63,7 @@ def explode_records(uploads: DataFrame) -> DataFrame:
 
 
 def named_fields(records: DataFrame, names: Sequence[str], *keep: str) -> DataFrame:
-    """The ``keep`` columns, then the field at each of the ``positions``; null if empty or absent."""
+    """The ``keep`` expressions, then the fields at ``positions``; null if empty or absent."""
     fields = [
         f"nullif(get(fields, positions[{number}]), '') AS {quoted(name)}"
         for number, name in enumerate(names)
@@ -129,14 +129,14 @@ def explode_columns(uploads: DataFrame, long_records: LongRecords) -> DataFrame:
         parsed, table = with_costly_column(parsed, "kept", kept), F.col("kept")
 
     def describe(name: Column, position: Column) -> Column:
-        values = F.transform(table, lambda fields: F.get(fields, position))
-        return F.struct(position.alias("position"), name.alias("column_name"), values.alias("values"))
+        return F.struct(position, name, F.transform(table, lambda fields: F.get(fields, position)))
 
-    return parsed.select(*uploads.drop("content").columns, F.inline(F.transform("header", describe)))
+    described = F.inline(F.transform("header", describe)).alias("position", "column_name", "values")
+    return parsed.select(*uploads.drop("content").columns, described)
 
 
 def type_evidence(uploads: DataFrame, long_records: LongRecords) -> DataFrame:
-    """Per upload and column name: its ``records``, the ``filled`` ones, and the values' ``kinds``."""
+    """Per upload and column name: ``records``, the ``filled`` ones, and the values' ``kinds``."""
     columns = explode_columns(with_header(uploads), long_records)
     is_first = F.array_position("header", F.col("column_name")) == F.col("position") + 1
     present = F.array_remove(F.transform("values", kind_of), MISSING)

@@ -31,20 +31,23 @@ def compare_versions(
 ) -> DataFrame:
     """Classify each delivered key as ``new``, ``unchanged``, ``stale`` or ``changed``.
 
-    The latest version on each side is compared, with null equal to null and to empty text. A version
-    is stale if it differs from the stored one but is older.
+    The latest version on each side is compared, with null equal to null and to empty text. A
+    version is stale if it differs from the stored one but is older.
     """
 
     def latest(rows: DataFrame, side: str) -> DataFrame:
         keyed = rows.select(*map(quoted, [key, time, *compared])).where(column(key).isNotNull())
         return latest_versions(blanks_to_null(keyed), [key], [time]).select(
-            quoted(key), column(time).alias(f"{side}_at"), F.struct(*map(quoted, compared)).alias(side)
+            quoted(key),
+            column(time).alias(f"{side}_at"),
+            F.struct(*map(quoted, compared)).alias(side),
         )
 
     old, new = F.col("stored"), F.col("delivered")
-    changed = [F.when(old.isNotNull() & ~old[name].eqNullSafe(new[name]), name) for name in compared]
+    is_stored = old.isNotNull()
+    changed = [F.when(is_stored & ~old[name].eqNullSafe(new[name]), name) for name in compared]
     outcome = (
-        F.when(old.isNull(), "new")
+        F.when(~is_stored, "new")
         .when(F.size("changed_columns") == 0, "unchanged")
         .when(F.col("delivered_at") < F.col("stored_at"), "stale")
         .otherwise("changed")
@@ -53,7 +56,8 @@ def compare_versions(
         latest(delivered, "delivered")
         .join(latest(stored, "stored"), key, "left")
         .withColumn("changed_columns", F.array_compact(F.array(*changed)))
-        .select(quoted(key), outcome.alias("outcome"), "changed_columns", "stored_at", "delivered_at")
+        .withColumn("outcome", outcome)
+        .select(quoted(key), "outcome", "changed_columns", "stored_at", "delivered_at")
     )
 
 
@@ -62,11 +66,12 @@ def audit_versions(rows: DataFrame, key: str, time: str) -> DataFrame:
 
     Repeated keys are found from two columns first, so that only their rows are compared in full.
     """
+    first, last = f"first_{time}", f"last_{time}"
     content = [name for name in rows.columns if name not in (key, time)]
     counts = rows.groupBy(quoted(key)).agg(
         F.count("*").alias("records"),
-        F.min(quoted(time)).alias(f"first_{time}"),
-        F.max(quoted(time)).alias(f"last_{time}"),
+        F.min(quoted(time)).alias(first),
+        F.max(quoted(time)).alias(last),
     )
     repeated = Lookup(counts.where(column(key).isNotNull() & (F.col("records") > 1)), [key])
     versions = repeated.join(rows.drop(time), "left_semi").distinct()
@@ -82,5 +87,5 @@ def audit_versions(rows: DataFrame, key: str, time: str) -> DataFrame:
         F.max("versions").alias("versions"), F.sort_array(differing).alias("differing_columns")
     )
     return repeated.table.join(per_key, key).select(
-        *map(quoted, [key, "records", "versions", "differing_columns", f"first_{time}", f"last_{time}"])
+        *map(quoted, [key, "records", "versions", "differing_columns", first, last])
     )

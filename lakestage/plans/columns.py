@@ -60,7 +60,8 @@ def derive_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Restore five-digit ZIP codes in place, note which changed, and tag rows with their source."""
     doses = read_table(spark, tables_dir, "immunizations")
     restored = registry.five_digit_zip(F.col("zip_code"))
-    return doses.select(*registry.ID_COLUMNS, "city", "state", "zip_code", "received_at").withColumns(
+    places = doses.select(*registry.ID_COLUMNS, "city", "state", "zip_code", "received_at")
+    return places.withColumns(
         {
             "zip_code": restored,
             "zip_changed": ~restored.eqNullSafe(F.col("zip_code")),
@@ -90,7 +91,9 @@ def union_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-UNION_BY_NAME_SQL = "SELECT * FROM immunizations UNION ALL BY NAME SELECT * FROM immunization_updates"
+UNION_BY_NAME_SQL = """
+SELECT * FROM immunizations UNION ALL BY NAME SELECT * FROM immunization_updates
+"""
 
 
 def concat_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,7 +170,9 @@ def format_address(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "immunizations").select(*registry.ID_COLUMNS, address)
 
 
-FORMAT_ADDRESS_SQL = f"SELECT immunization_id, client_id, {sql.address()} AS Address FROM immunizations"
+FORMAT_ADDRESS_SQL = f"""
+SELECT immunization_id, client_id, {sql.address()} AS Address FROM immunizations
+"""
 
 
 def format_address_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:

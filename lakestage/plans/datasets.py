@@ -100,9 +100,10 @@ def scan_catalog_table(
     bronze = Lake.scratch(spark).dataset(registry.BRONZE, registry.IMMUNIZATION)
     bronze.append(doses.where(~is_late))
     catalog.register(bronze)
-    logger.info("%s begins with %s", bronze, catalog.scan(spark, str(bronze)).select("status").head())
+    shown = (*registry.ID_COLUMNS, "client_first_name", "status")
+    logger.info("%s holds %s", bronze, catalog.scan(spark, str(bronze)).select(*shown).head())
     bronze.append(doses.where(is_late))
-    return catalog.scan(spark, str(bronze)).select(*registry.ID_COLUMNS, "client_first_name", "status")
+    return catalog.scan(spark, str(bronze)).select(*shown)
 
 
 SCAN_CATALOG_TABLE_SQL = f"""

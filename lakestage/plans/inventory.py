@@ -69,11 +69,13 @@ def crawl_lake_schemas(spark: SparkSession, tables_dir: str) -> DataFrame:
 CRAWL_LAKE_SCHEMAS_SQL = f"""
 WITH {sql.uploads()},
 sightings AS (
-    SELECT table_name, object_key, unnest(header) AS column_name, unnest(range(len(header))) AS place
+    SELECT table_name, object_key,
+        unnest(header) AS column_name, unnest(range(len(header))) AS place
     FROM files WHERE len(segments) >= 3),
 names AS (
     SELECT table_name, column_name,
-        row_number() OVER (PARTITION BY table_name ORDER BY min((object_key, place)))::INT AS ordinal
+        row_number() OVER (PARTITION BY table_name ORDER BY min((object_key, place)))::INT
+            AS ordinal
     FROM sightings WHERE column_name <> '' GROUP BY table_name, column_name),
 sound AS (SELECT * FROM records WHERE len(segments) >= 3 AND len(fields) <= len(header)),
 cells AS (
@@ -111,7 +113,8 @@ QUALIFY count(*) OVER (PARTITION BY column_name) > 1
 def header_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each file's header against its declared schema, before a read by position swaps values."""
     return schemas.check_headers(
-        read_table(spark, tables_dir, "lake_objects"), read_table(spark, tables_dir, "catalog_columns")
+        read_table(spark, tables_dir, "lake_objects"),
+        read_table(spark, tables_dir, "catalog_columns"),
     )
 
 

@@ -69,7 +69,7 @@ def score_client_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def find_duplicate_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All registrations that belong to one person, despite typos, aliases, new surnames and moves."""
+    """The registrations of one person, despite typos, aliases, new surnames and moves."""
     queue, model = _queue_and_model(spark, tables_dir)
     duplicates = materialize(find_duplicates(model))
     judged = judge_pairs(queue.where("held_out"), duplicates)
@@ -80,9 +80,8 @@ def find_duplicate_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def match_renamed_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Map the inbox's renamed, blank and repeated header fields to the declared columns."""
-    declared = declared_columns(read_table(spark, tables_dir, "catalog_columns"), registry.INBOX_TABLE)
-    matcher = ColumnMatcher(
-        read_table(spark, tables_dir, "immunizations"), [entry.column_name for entry in declared]
-    )
+    catalog = read_table(spark, tables_dir, "catalog_columns")
+    declared = [entry.column_name for entry in declared_columns(catalog, registry.INBOX_TABLE)]
+    matcher = ColumnMatcher(read_table(spark, tables_dir, "immunizations"), declared)
     objects = read_table(spark, tables_dir, "lake_objects")
     return matcher.match(uploads_under(objects, registry.INBOX_PREFIX))

@@ -14,7 +14,7 @@ from lakestage.sources.tables import read_table
 
 
 def upsert_staged(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge a delivery of corrections and new doses into silver, keeping each dose's latest version."""
+    """Merge corrections and new doses into silver, keeping the latest version of each dose."""
     current = CurrentDoses.in_lake(Lake.scratch(spark))
     current.load(read_table(spark, tables_dir, "immunizations"))
     current.merge(read_table(spark, tables_dir, "immunization_updates"), delivery="updates")
@@ -32,7 +32,8 @@ _TIE_BREAKERS = (
 UPSERT_STAGED_SQL = f"""
 SELECT * EXCLUDE (is_update)
 FROM (
-    SELECT {sql.STAGED_COLUMNS}, NULL::VARCHAR AS funding_source, false AS is_update FROM immunizations
+    SELECT {sql.STAGED_COLUMNS}, NULL::VARCHAR AS funding_source, false AS is_update
+    FROM immunizations
     UNION ALL
     SELECT {sql.STAGED_COLUMNS}, nullif(funding_source, ''), true FROM immunization_updates)
 WHERE immunization_id IS NOT NULL
@@ -46,7 +47,8 @@ def refresh_month_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store silver by vaccination month, rebuild the months that a delivery touches, and count."""
     doses = read_table(spark, tables_dir, "immunizations")
     delivery = read_table(spark, tables_dir, "immunization_updates")
-    silver = Lake.scratch(spark).dataset(registry.SILVER, registry.STAGED, PARQUET, partitions.MONTH)
+    lake = Lake.scratch(spark)
+    silver = lake.dataset(registry.SILVER, registry.STAGED, PARQUET, partitions.MONTH)
     partitions.store_by_month(doses, silver)
     return partitions.summarize_months(silver, partitions.refresh_months(doses, delivery, silver))
 

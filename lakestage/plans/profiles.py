@@ -25,7 +25,8 @@ def count_non_null(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 COUNT_NON_NULL_SQL = f"""
 UNPIVOT (
-    SELECT {sql.each(sql.DOSE_COLUMNS, lambda name: f"count({sql.present(name)})")} FROM immunizations)
+    SELECT {sql.each(sql.DOSE_COLUMNS, lambda name: f"count({sql.present(name)})")}
+    FROM immunizations)
 ON COLUMNS(*) INTO NAME column_name VALUE non_null
 """
 
@@ -91,4 +92,4 @@ def sample_preview_by_facility(spark: SparkSession, tables_dir: str, seed: int =
     drawn = sample_per_group(
         doses.select(registry.facility().alias("facility"), *shown), "facility", size=5, seed=seed
     )
-    return drawn.select("facility", "sample_no", F.col("group_rows").alias("facility_records"), *shown)
+    return drawn.selectExpr("facility", "sample_no", "group_rows AS facility_records", *shown)

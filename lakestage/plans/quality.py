@@ -163,7 +163,8 @@ WITH repeated AS (
         min(received_at) AS first_received_at, max(received_at) AS last_received_at
     FROM immunizations WHERE immunization_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1),
 contents AS (
-    SELECT DISTINCT * EXCLUDE (received_at) FROM immunizations SEMI JOIN repeated USING (immunization_id)),
+    SELECT DISTINCT * EXCLUDE (received_at)
+    FROM immunizations SEMI JOIN repeated USING (immunization_id)),
 compared AS (
     SELECT kept_0 AS immunization_id, column_name, count(*) AS versions,
         count(DISTINCT [value]) > 1 AS differs

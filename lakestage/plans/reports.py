@@ -35,7 +35,8 @@ WITH observed AS (
     FROM immunizations WHERE client_id IS NOT NULL GROUP BY 1, 2 HAVING Address IS NOT NULL),
 moves AS (
     SELECT * FROM observed
-    QUALIFY Address IS DISTINCT FROM lag(Address) OVER (PARTITION BY client_id ORDER BY received_at))
+    QUALIFY Address IS DISTINCT FROM
+        lag(Address) OVER (PARTITION BY client_id ORDER BY received_at))
 SELECT client_id, row_number() OVER history AS version_no, Address, received_at AS valid_from,
     lead(received_at) OVER history AS valid_to, valid_to IS NULL AS is_current
 FROM moves

@@ -141,4 +141,6 @@ ROW_INDEX = "row_number() OVER (ORDER BY object_key, record_no) - 1"
 FACILITY = "coalesce(nullif(administered_at, ''), 'unknown')"
 DOSE_MONTH = f"coalesce(strftime({day('vaccination_date')}, '%Y-%m'), 'unknown')"
 DERIVED = f"{full_name()} AS client_full_name, {address()} AS Address"
-STAGED_COLUMNS = f"immunization_id, client_id, {each(PASSING_COLUMNS, filled)}, received_at, {DERIVED}"
+STAGED_COLUMNS = (
+    f"immunization_id, client_id, {each(PASSING_COLUMNS, filled)}, received_at, {DERIVED}"
+)

@@ -40,10 +40,11 @@ def stage_immunization_inferred(spark: SparkSession, tables_dir: str) -> DataFra
     return job.target.read()
 
 
+_PRINTED = (*registry.STAGING_RULES.fields, *registry.PASSING_COLUMNS)
 STAGE_IMMUNIZATION_INFERRED_SQL = f"""
 SELECT immunization_id, client_id, {sql.each(registry.PASSING_COLUMNS, sql.lenient)}, received_at,
     {sql.full_name(sql.lenient)} AS client_full_name, {sql.address(sql.lenient)} AS Address
-FROM {sql.with_printed("immunizations", [*registry.STAGING_RULES.fields, *registry.PASSING_COLUMNS])}
+FROM {sql.with_printed("immunizations", _PRINTED)}
 """
 
 

@@ -16,7 +16,8 @@ logger = logging.getLogger(__name__)
 
 def _report(checked: Checked, name: str) -> DataFrame:
     """Quarantine and count the rejected inputs, log the table's schema, and return the table."""
-    quarantine = Lake.scratch(checked.rejected.sparkSession).dataset(registry.QUARANTINE, name, PARQUET)
+    lake = Lake.scratch(checked.rejected.sparkSession)
+    quarantine = lake.dataset(registry.QUARANTINE, name, PARQUET)
     rejected = quarantine.append(checked.rejected)
     logger.info("%s: %d inputs were rejected and are in %s", name, rejected, quarantine.path)
     logger.info("%s: %s", name, checked.accepted.schema.treeString())

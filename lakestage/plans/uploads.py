@@ -85,7 +85,8 @@ def consolidate_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
 CONSOLIDATE_PREFIX_SQL = f"""
 WITH {sql.uploads(registry.IMMUNIZATION_PREFIX)},
 combined AS MATERIALIZED (
-    SELECT {sql.each(registry.UPLOAD_COLUMNS, sql.field)}, {sql.ROW_INDEX} AS row_index FROM records)
+    SELECT {sql.each(registry.UPLOAD_COLUMNS, sql.field)}, {sql.ROW_INDEX} AS row_index
+    FROM records)
 SELECT {sql.each(registry.UPLOAD_COLUMNS, "printed_{}".format)}, row_index
 FROM {sql.with_printed("combined", registry.UPLOAD_COLUMNS)}
 """
@@ -100,7 +101,8 @@ def assign_row_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 ASSIGN_ROW_INDEX_SQL = f"""
 WITH {sql.uploads(registry.IMMUNIZATION_PREFIX)}
-SELECT {sql.ROW_INDEX} AS row_index, object_key, record_no, {sql.each(registry.ID_COLUMNS, sql.field)}
+SELECT {sql.ROW_INDEX} AS row_index, object_key, record_no,
+    {sql.each(registry.ID_COLUMNS, sql.field)}
 FROM records
 """
 

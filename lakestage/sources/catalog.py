@@ -23,9 +23,9 @@ def register(dataset: Dataset) -> None:
         spark.sql(f"DROP TABLE {name}")
     options = dataset.read_options(typed=dataset.declared_schema() is not None)
     settings = {key: str(value) for key, value in {**options, "path": dataset.path}.items()}
-    partitioning = f"PARTITIONED BY ({quoted(dataset.partition_by)})" if dataset.partition_by else ""
+    layout = f"PARTITIONED BY ({quoted(dataset.partition_by)})" if dataset.partition_by else ""
     spark.sql(
-        f"CREATE TABLE {name} ({schema.toDDL()}) USING {dataset.file_format.source} {partitioning} "
+        f"CREATE TABLE {name} ({schema.toDDL()}) USING {dataset.file_format.source} {layout} "
         f"OPTIONS ({', '.join(f'{key} = :{key}' for key in settings)})",
         args=settings,
     )

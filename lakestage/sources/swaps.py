@@ -13,6 +13,7 @@ import logging
 import posixpath
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from itertools import dropwhile
 from uuid import uuid4
 
 from lakestage.sources import scratch
@@ -66,10 +67,9 @@ def finish_pending(storage: Storage, dataset_path: str) -> None:
     if not is_pending(storage, dataset_path):
         return
     note = json.loads(storage.read_text(_pending_note(dataset_path)))
-    moves = note["moves"]
     # Renames happen in order, and each target is free until its turn has come.
-    made = next((n for n, (_, target) in enumerate(moves) if not storage.exists(target)), len(moves))
-    _complete(storage, dataset_path, note["folder"], moves[made:])
+    remaining = list(dropwhile(lambda move: storage.exists(move[1]), note["moves"]))
+    _complete(storage, dataset_path, note["folder"], remaining)
 
 
 def _complete(storage: Storage, dataset_path: str, folder: str, moves: Sequence) -> None:

@@ -1,9 +1,9 @@
 """Continuous staging of a stream of bronze dose records.
 
-Each function starts a query that keeps its progress in ``checkpoint`` and can be stopped and started
-again at any moment. By default a query stops when it has caught up; with an ``interval`` such as
-``"1 minute"`` it keeps running. Records can be more than a year late, so no query has a watermark,
-and state lives in RocksDB, where it is bounded by disk and not by memory.
+Each function starts a query that keeps its progress in ``checkpoint`` and can be restarted at any
+moment. By default a query stops when it has caught up; with an ``interval`` such as ``"1 minute"``
+it keeps running. Records can be more than a year late, so no query has a watermark, and state lives
+in RocksDB, where it is bounded by disk and not by memory.
 """
 
 from pyspark.sql import DataFrame, SparkSession

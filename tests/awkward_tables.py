@@ -131,7 +131,7 @@ def _objects(chance: random.Random) -> pa.Table:
         shortened = [record[: chance.choice([3, 99, 99])] for record in records]
         return _csv(chance, [header, *shortened, *(extra or [])])
 
-    names = list(registry.UPLOAD_COLUMNS)
+    names, staff = list(registry.UPLOAD_COLUMNS), registry.EMPLOYEE_SCHEMA.names
     main, inbox = registry.IMMUNIZATION_PREFIX, registry.INBOX_PREFIX
     contents = {
         f"{main}A header only.csv": upload(names[::-1], 0),
@@ -142,12 +142,13 @@ def _objects(chance: random.Random) -> pa.Table:
         f"{main}é/🙂%%5F.csv": upload(names, 9),
         f"{main}_notes=1.csv": "not,data\n1,2,3\n",
         f"{main}folder/": "",
+        f"{main}folder": upload(names, 1),
         f"{main}blank lines.csv": "\r\n\n",
         f"{inbox}sound.csv": upload(names, 5, [names, [""] * 9, [""] * 60, [*names, ""], [" "]]),
         f"{inbox}repeats.csv": upload(["a", "a", "a.1", "", "Unnamed: 3", "Unnamed: 3", "a"], 4),
-        f"{inbox}renamed.csv": upload(["ZIP" if name == "zip_code" else name for name in names], 30),
+        f"{inbox}renamed.csv": upload([name.replace("zip_code", "ZIP") for name in names], 30),
         f"{inbox}lacking.csv": upload(names[1:], 2),
-        "bronzehealth/Employees/1.csv": upload(registry.EMPLOYEE_SCHEMA.names, 30, [TEXTS, [""] * 6]),
+        "bronzehealth/Employees/1.csv": upload(staff, 30, [TEXTS, [""] * 6]),
         "bronzehealth/Exams/1.csv": "name,score,attempts,qualify,retake\nIda, 7 ,+1,yes,TRUE\n",
         "bronzehealth/Exams/2.csv": "attempts,name,score,score\n2.5,NA,4D,1\n3, Raj ,1e1,x",
         "bronzehealth/Immunization.csv": "stray\n1\n",
@@ -196,7 +197,7 @@ def _pairs(chance: random.Random) -> pa.Table:
 
 
 def _employees() -> pa.Table:
-    salaries = [None, "", "-1", "+0620", " 7 ", "5,250", "4100.50", "2147483647", "2147483648", "1\n"]
+    salaries = [None, "", "-1", "+0620", " 7 ", "5,250", "4.50", "1\n", str(2**31 - 1), str(2**31)]
     cells = [["Ana", "", None, "007", " F", salary] for salary in salaries]
     cells += [None, [], ["a"] * 5, ["1"] * 7, cells[2]]
     return pa.table({"row_id": range(len(cells)), "cells": cells})

@@ -21,7 +21,7 @@ def numbers(spark, *values):
 
 
 def failing(rows):
-    return rows.repartition(2).withColumn("n", F.when(F.col("n") < 9, F.col("n")).otherwise(F.raise_error("no")))
+    return rows.repartition(2).withColumn("n", F.expr("if(n < 9, n, raise_error('no'))"))
 
 
 @pytest.mark.parametrize("single_file", [False, True])
@@ -33,7 +33,8 @@ def test_any_text_survives_csv(spark, lake, single_file):
         return "".join(chance.choices(signs, k=chance.randint(1, 4)))
 
     moment = datetime(2024, 3, 10, 2, 30, 0, 1)
-    rows = [(text(), moment, text()) for _ in range(3000)] + [(None, None, None), ("NULL", None, "x")]
+    rows = [(text(), moment, text()) for _ in range(3000)]
+    rows += [(None, None, None), ("NULL", None, "x")]
     dataset = lake.dataset("d", "texts")
     stored = table(spark, "a string, t timestamp_ntz, b string", rows)
     assert dataset.append(stored, single_file) == len(rows)
@@ -85,7 +86,9 @@ def test_an_absent_dataset_is_named(lake):
         lake.dataset("d", "absent").read()
 
 
-@pytest.mark.parametrize("name", ["", ".", "..", "a/b", "../a", "/a", "a\\b", "_a", "a*", "s3:", "a\n"])
+@pytest.mark.parametrize(
+    "name", ["", ".", "..", "a/b", "../a", "/a", "a\\b", "_a", "a*", "s3:", "a\n"]
+)
 def test_names_cannot_lead_outside_the_root(lake, name):
     for segments in ((name, "x"), ("x", name)):
         with pytest.raises(ValueError, match="folder name"):

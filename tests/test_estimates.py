@@ -20,7 +20,7 @@ def test_distinct_estimates_are_close(spark, tables_dir):
 
 def test_distinct_estimates_at_the_extremes(spark):
     rows = spark.range(200_000).selectExpr("id", "'' AS blank", "CAST(NULL AS STRING) AS nothing")
-    estimates = {row.column_name: row.distinct_estimate for row in estimate_distinct(rows).collect()}
+    estimates = dict(estimate_distinct(rows).drop("non_null").collect())
     assert 190_000 <= estimates.pop("id") <= 200_000
     assert estimates == {"blank": 1, "nothing": 0}
 
@@ -34,7 +34,8 @@ def test_frequent_values_miss_nothing_and_invent_nothing(spark, tables_dir):
     )
     exact = {(name, value): count for name, value, count in counted.fetchall()}
     reported = profiles.approx_frequent_values(spark, tables_dir).collect()
-    assert {key for key, count in exact.items() if count > 0.01 * row_count} <= {row[:2] for row in reported}
+    frequent = {key for key, count in exact.items() if count > 0.01 * row_count}
+    assert frequent <= {row[:2] for row in reported}
     for row in reported:
         assert row.row_count == row_count
         assert exact[row[:2]] >= 0.005 * row_count
@@ -50,8 +51,8 @@ def test_a_barely_frequent_value_is_found_among_unique_ones(spark):
 
 def test_the_preview_has_input_rows_of_every_facility(spark, tables_dir):
     shown = ["immunization_id", "client_id", "client_first_name", "status"]
-    stored = connect(tables_dir).sql(f"SELECT {sql.FACILITY}, {', '.join(shown)} FROM immunizations")
-    records = stored.fetchall()
+    statement = f"SELECT {sql.FACILITY}, {', '.join(shown)} FROM immunizations"
+    records = connect(tables_dir).sql(statement).fetchall()
     sample = profiles.sample_preview_by_facility(spark, tables_dir)
     assert bag(sample.select("facility", *shown)) <= bag(records)
     assert bag(sample.select("facility", "sample_no", "facility_records")) == bag(

@@ -66,8 +66,9 @@ def test_one_repeated_digit_is_a_filler(spark):
 def test_doubles_print_shortest_and_without_exponent(spark):
     chance = random.Random(1)
     numbers = [0.0, -0.0, 12.0, 1e7, 5000007196.0, 2.0**53, 2e23, 1e23, 1e-7, 0.002, 12345678.5]
-    numbers += [float(f"{chance.randrange(-10**9, 10**9)}e{chance.randint(-30, 30)}") for _ in range(2000)]
-    numbers += [chance.uniform(-1e9, 1e9) for _ in range(2000)]
+    for _ in range(2000):
+        numbers.append(float(f"{chance.randrange(-(10**9), 10**9)}e{chance.randint(-30, 30)}"))
+        numbers.append(chance.uniform(-1e9, 1e9))
     expected = [np.format_float_positional(number, trim="0") for number in numbers]
     assert evaluate(spark, values.print_double, numbers, "double") == expected
 
@@ -126,15 +127,16 @@ def test_splitting_recovers_what_the_csv_module_wrote(spark, files, quoting, end
 
     split = evaluate(
         spark,
-        lambda content: F.concat(F.array(csv_text.header_of(content)), csv_text.records_of(content)),
+        lambda text: F.concat(F.array(csv_text.header_of(text)), csv_text.records_of(text)),
         [written(records) for records in files],
     )
     assert split == [records or [[]] for records in files]
 
 
 def test_splitting_copes_with_huge_fields_and_stray_quotes(spark):
-    contents = ['\N{BYTE ORDER MARK}"a",b\n"' + 'x"",\n' * 30_000 + '",1', 'a,b\n5/8" needle,1\nx,2\n']
-    assert evaluate(spark, csv_text.records_of, contents) == [parse_csv(text)[1:] for text in contents]
+    huge = '\N{BYTE ORDER MARK}"a",b\n"' + 'x"",\n' * 30_000 + '",1'
+    files = [huge, 'a,b\n5/8" needle,1\nx,2\n']
+    assert evaluate(spark, csv_text.records_of, files) == [parse_csv(text)[1:] for text in files]
 
 
 def test_unique_names_follow_the_rule_one_name_at_a_time(spark):
@@ -151,7 +153,8 @@ def test_unique_names_follow_the_rule_one_name_at_a_time(spark):
 
     chance = random.Random(3)
     names = ["a", "a", "a.1", "a.2", "a.1.1", "", "", "Unnamed: 1", "Unnamed: 1.1", "A"]
-    headers = [["a", "a", "a.1"], *[chance.choices(names, k=chance.randint(1, 8)) for _ in range(500)]]
+    headers = [["a", "a", "a.1"]]
+    headers += [chance.choices(names, k=chance.randint(1, 8)) for _ in range(500)]
     resolved = evaluate(spark, csv_text.unique_names, headers, "array<string>")
     assert resolved[0] == ["a", "a.2", "a.1"]
     assert resolved == [one_at_a_time(header) for header in headers]

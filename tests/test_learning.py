@@ -44,7 +44,8 @@ def with_table_changed(spark, tables_dir, folder, name, change):
 
 def test_the_area_under_the_curve_counts_ties_as_half(spark):
     chance = random.Random(9)
-    rows = [(chance.random() < score, score) for score in chance.choices([0.0, 0.3, 0.6, 1.0], k=300)]
+    scores = chance.choices([0.0, 0.3, 0.6, 1.0], k=300)
+    rows = [(chance.random() < score, score) for score in scores]
     scored = table(spark, "label boolean, probability double", [*rows, (None, 0.5)])
     assert metrics.area_under_roc(scored, "label") == pytest.approx(area_by_ranks(*zip(*rows)))
     assert metrics.area_under_roc(scored.where("label"), "label") is None
@@ -64,10 +65,12 @@ def test_counties_beat_the_commonest_of_each_zip_code(spark, tables_dir, records
 
 
 def test_the_city_decides_where_the_zip_code_is_a_filler(spark):
-    places = [("00000", "East", "E")] * 5 + [("00000", "West", "W")] * 6 + [("02134", None, "E")] * 4
+    places = [("00000", "East", "E")] * 5 + [("00000", "West", "W")] * 6
+    places += [("02134", None, "E")] * 4
     fields = ("zip_code", "city", "county")
     model = CountyModel(doses(spark, *[dict(zip(fields, place)) for place in places]))
-    asked = [("00000", " east", "N/A"), ("00000", "West", None), ("2134", "New", "W"), (None, None, "")]
+    asked = [("00000", " east", "N/A"), ("00000", "West", None), ("2134", "New", "W")]
+    asked += [(None, None, "")]
     filled = model.fill(doses(spark, *[dict(zip(fields, place)) for place in asked]))
     assert bag(filled.select("city", "predicted_county", "filled_county")) == bag(
         [(" east", "E", "E"), ("West", "W", "W"), ("New", "E", "W"), (None, "E", "E")]
@@ -102,7 +105,10 @@ def test_training_on_one_outcome_gives_a_base_rate(spark):
 def test_held_out_labels_change_no_prediction(
     spark, tables_dir, tmp_path, plan, name, label, spoiled, prediction
 ):
-    held_out = "received_at >= '2024-07-01'" if name == "immunizations" else "queued_at >= '2024-10-01'"
+    held_out = {
+        "immunizations": "received_at >= '2024-07-01'",
+        "reviewed_pairs": "queued_at >= '2024-10-01'",
+    }[name]
 
     def spoil(rows):
         return rows.withColumn(label, F.when(F.expr(held_out), spoiled).otherwise(F.col(label)))
@@ -148,15 +154,16 @@ class TestPairs:
 
     def test_swapping_the_clients_changes_no_score(self, spark, model, queue):
         pairs = queue.select("review_id", "client_id_a", "client_id_b")
-        pairs = pairs.union(table(spark, "n bigint, a bigint, b bigint", [(-1, 1, -5), (-2, -5, -6)]))
+        strangers = table(spark, "n bigint, a bigint, b bigint", [(-1, 1, -5), (-2, -5, -6)])
+        pairs = pairs.union(strangers)
         swapped = pairs.toDF("review_id", "client_id_b", "client_id_a")
-        scores = [bag(model.score(one).select("review_id", "probability")) for one in (pairs, swapped)]
-        assert scores[0] == scores[1]
-        assert all(0 <= probability <= 1 for _, probability in scores[0])
+        scores = bag(model.score(pairs).select("review_id", "probability"))
+        assert scores == bag(model.score(swapped).select("review_id", "probability"))
+        assert all(0 <= probability <= 1 for _, probability in scores)
 
     def test_duplicates_are_found_and_twins_kept_apart(self, model, queue):
         duplicates = find_duplicates(model)
-        family = duplicates.where("client_id <= 4").select("client_id", "person_id", "registrations")
+        family = duplicates.where("client_id <= 4").drop("best_match_id", "probability")
         assert bag(family) == bag([(1, 1, 3), (2, 1, 3), (3, 1, 3)])
         judged = judge_pairs(queue.where("held_out"), duplicates)
         assert min(metrics.precision_and_recall(judged, "same_person", "grouped")) > 0.85

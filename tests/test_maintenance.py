@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from lakestage import registry
+from lakestage import Lake, registry
 from lakestage.jobs import partitions
 from lakestage.jobs.exports import export_by_county
 from lakestage.jobs.maintenance import purge, remove_repeats
@@ -40,18 +40,19 @@ def test_a_merge_adds_new_columns(spark, lake, file_format):
     assert bag(dataset.read()) == bag([(1, 1, None), (2, 2, "new")])
 
 
-def test_the_order_and_repetition_of_deliveries_do_not_matter(spark, tmp_path, lake):
+def test_the_order_and_repetition_of_deliveries_do_not_matter(spark, tmp_path):
     deliveries = {
         "tie": [version(2, "b"), version(1, "lost id", None)],
         "lesser tie and stale": [version(2, "a"), version(1, "stale")],
     }
     for number, order in enumerate(permutations(deliveries)):
-        current = CurrentDoses.in_lake(type(lake)(spark, str(tmp_path / str(number))))
+        current = CurrentDoses.in_lake(Lake(spark, str(tmp_path / str(number))))
         current.load(doses(spark, version(2, "z")))
         for name in [*order, order[0]]:
             current.merge(doses(spark, *deliveries[name]), name)
         assert bag(current.read().select("remarks")) == bag([("b",)])
-        assert bag(current.unidentified.read().select("remarks", "delivery")) == bag([("lost id", "tie")])
+        set_aside = current.unidentified.read().select("remarks", "delivery")
+        assert bag(set_aside) == bag([("lost id", "tie")])
 
 
 def test_a_failed_merge_leaves_the_old_version(spark, lake):
@@ -71,13 +72,16 @@ def test_a_refresh_touches_only_delivered_months_and_can_be_repeated(spark, lake
     january = {name for name in silver.files() if name.startswith("month=2024-01/")}
     for _ in range(2):
         rewritten = partitions.refresh_months(earlier, delivery, silver)
-        summary = partitions.summarize_months(silver, rewritten).select("month", "records", "rewritten")
-        assert bag(summary) == bag([("2024-01", 1, False), ("2024-02", 2, True), ("unknown", 1, True)])
+        summary = partitions.summarize_months(silver, rewritten)
+        assert bag(summary.select("month", "records", "rewritten")) == bag(
+            [("2024-01", 1, False), ("2024-02", 2, True), ("unknown", 1, True)]
+        )
         assert january and january < set(silver.files())
 
 
 def test_a_doubled_dataset_is_repaired_from_its_own_rows(spark, lake):
-    staged = registry.STAGING_RULES.stage(doses(spark, version(1, None), version(1, "a"), version(1, "A")))
+    versions = doses(spark, version(1, None), version(1, "a"), version(1, "A"))
+    staged = registry.STAGING_RULES.stage(versions)
     silver = lake.dataset("d", "silver")
     silver.append(staged)
     silver.append(staged)
@@ -104,6 +108,6 @@ def test_each_county_gets_one_file_inside_the_export(spark, lake):
         manifest = export_by_county(doses(spark, *[{"county": name} for name in counties]), export)
     records = {"../..": 1, "a/b": 2, "A/B": 1, "a b": 1, "unknown": 3}
     assert bag(manifest.select("county", "records")) == bag(records.items())
-    files = {name.lower(): parse_csv(content.decode()) for name, content in contents_of(export).items()}
+    files = {name.lower(): parse_csv(data.decode()) for name, data in contents_of(export).items()}
     assert sorted(len(lines) - 1 for lines in files.values()) == sorted(records.values())
     assert all("/" not in name and lines[0][-1] == "Address" for name, lines in files.items())

@@ -28,8 +28,8 @@ def test_a_strict_drop_names_every_absent_column(spark):
 
 def test_a_union_matches_exact_names_and_widens_types(spark):
     one = table(spark, "a string, b int, c int, `x.y` int", [("word", 1, 1, 1)])
-    other = table(spark, "c double, b bigint, a int, A2 int", [(0.5, 2, 3, 4)]).toDF("c", "b", "a", "A")
-    stacked = columns.union_by_name(one, other)
+    other = table(spark, "c double, b bigint, a int, d int", [(0.5, 2, 3, 4)])
+    stacked = columns.union_by_name(one, other.toDF("c", "b", "a", "A"))
     assert stacked.dtypes == [
         ("a", "string"),
         ("b", "bigint"),
@@ -76,7 +76,8 @@ def test_python_lists_widen_and_lose_their_nans(spark):
 @pytest.mark.usefixtures("as_on_large_data")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_large_lookup_joins_like_a_plain_join(spark, how):
-    rows = table(spark, "n int, k int", enumerate([1] * 30 + [None] * 20 + [2] * 10 + list(range(9))))
+    keys = [1] * 30 + [None] * 20 + [2] * 10 + list(range(9))
+    rows = table(spark, "n int, k int", enumerate(keys))
     entries = table(spark, "k int, v string", [(k, f"v{k}") for k in (1, 3, 5, 99, None)])
     joined = Lookup(entries, ["k"], hot_keys=3).join(rows, how)
     assert "SortMergeJoin" in physical_plan(joined)
@@ -138,7 +139,7 @@ def test_samples_give_every_copy_of_a_row_the_same_chance(spark):
     drawn = sample_per_group(rows, "g", size=5, seed=1).collect()
     assert {row.group_rows for row in drawn} == {len(values)}
     assert Counter(row.sample_no for row in drawn) == dict.fromkeys(range(1, 6), 2000)
-    assert all(n <= values.count(v) for (_, v), n in Counter((row.g, row.v) for row in drawn).items())
+    assert bag(row[:2] for row in drawn) <= bag(rows)
     for value, count in Counter(row.v for row in drawn).items():
         assert count / len(drawn) == pytest.approx(values.count(value) / len(values), abs=0.015)
 

@@ -23,7 +23,7 @@ PLANS = [
     and not name.startswith("_")
     and "tables_dir" in inspect.signature(plan).parameters
 ]
-NEED_A_DATA_FILE = {"read_dataset_csv", "read_csv_inferred", "consolidate_prefix", "compact_dataset"}
+NEED_FILES = {"read_dataset_csv", "read_csv_inferred", "consolidate_prefix", "compact_dataset"}
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
@@ -60,7 +60,7 @@ def test_on_awkward_tables(spark, awkward_dir, plan, statement):
 
 @pytest.mark.parametrize(("plan", "statement"), PLANS)
 def test_on_empty_tables(spark, empty_dir, plan, statement):
-    if plan.__name__ in NEED_A_DATA_FILE:
+    if plan.__name__ in NEED_FILES:
         with pytest.raises(DatasetError, match="bronzehealth"):
             plan(spark, empty_dir)
     else:

@@ -143,7 +143,8 @@ class TestCommandLine:
         return ["--read-root", job.source.lake.root, "--write-root", job.target.lake.root]
 
     def test_stage_twice_then_dedupe_and_purge(self, spark, job, roots):
-        job.source.append(doses(spark, {}, {"client_id": 11, "patient_program_close_reason": "Opted out"}))
+        leaver = {"client_id": 11, "patient_program_close_reason": "Opted out"}
+        job.source.append(doses(spark, {}, leaver))
         staging = ["stage", "--job-name", "nightly", "--environment", "test", *roots]
         assert (main(staging), main([*staging, "--single-file"])) == (0, 0)
         assert job.target.read().count() == 4

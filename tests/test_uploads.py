@@ -14,7 +14,16 @@ from lakestage.operators.consolidation import Consolidation, first_records
 from lakestage.operators.uploads import explode_records, read_by_name, read_with_header, with_header
 from lakestage.sources.formats import PARQUET
 from lakestage.sources.objects import DataFiles, store_objects
-from tests.support import bag, contents_of, objects, parse_csv, physical_plan, put_files, table, uploads
+from tests.support import (
+    bag,
+    contents_of,
+    objects,
+    parse_csv,
+    physical_plan,
+    put_files,
+    table,
+    uploads,
+)
 
 DRIFTING = {
     "b.csv": "price,id\n2.5,3\n",
@@ -25,9 +34,11 @@ DRIFTING = {
 
 
 def test_every_key_stays_inside_the_root_and_reads_back(spark, lake, tmp_path):
-    names = ["../../../up", "_in/.hidden/a", "a//b", "12:30 100%.csv", "é+[1]*", "%%2E", "x._COPYING_"]
+    names = ["../../../up", "_in/.hidden/a", "a//b", "12:30 100%.csv", "é+[1]*", "%%2E"]
+    names += ["x._COPYING_", "a"]
     contents = {f"d/set/{name}": f"a\n{name}\n" for name in names}
-    ignored = {"d/set/_SUCCESS": "x", "d/set/_a=b": "x", "d/set/..": "x", "d/set/e": "", "d/set2/f": "x"}
+    ignored = dict.fromkeys(["d/set/_SUCCESS", "d/set/_a=b", "d/set/..", "d/set2/f"], "x")
+    ignored["d/set/empty"] = ""
     assert store_objects(objects(spark, contents | ignored), lake) == len(contents | ignored)
     assert [path.name for path in tmp_path.iterdir()] == ["a lake+1"]
     files = DataFiles(lake.dataset("d", "set"))
@@ -73,7 +84,7 @@ def test_consolidation_agrees_with_pandas(lake, piece_bytes):
 
     dataset = put_files(lake.dataset("d", "drift"), DRIFTING)
     combined = Consolidation(DataFiles(dataset, piece_bytes).read())
-    assert combined.types == {"id": "bigint", "note": "string", "price": "double", "flag": "boolean"}
+    assert list(combined.types.values()) == ["bigint", "string", "double", "boolean"]
     assert combined.indexed_rows().columns == list(expected.columns)
     assert bag(combined.indexed_rows()) == bag(records)
     assert [list(row) for row in combined.head(4).collect()] == records[:4]
