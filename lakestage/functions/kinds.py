@@ -7,7 +7,7 @@ is needed to type it, so the evidence of files and partitions merges in an ordin
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lakestage.functions.text import is_blank, is_marker
+from lakestage.functions.text import missing_to_null
 from lakestage.functions.values import parse_boolean, parse_decimal, parse_integer
 
 MISSING, INTEGER, DECIMAL, BOOLEAN, TEXT = 0, 1, 2, 4, 8
@@ -22,7 +22,7 @@ def kind_of(text: Column) -> Column:
     )
     # Spaces, signs, points and digits all sort before the colon, so words skip both patterns.
     return (
-        F.when(is_blank(text) | is_marker(text), MISSING)
+        F.when(missing_to_null(text).isNull(), MISSING)
         .when(text < ":", numeric_kind)
         .when(parse_boolean(text).isNotNull(), BOOLEAN)
         .otherwise(TEXT)

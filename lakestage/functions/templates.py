@@ -6,14 +6,14 @@ from string import Formatter
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lakestage.functions.text import blank_to_null, column
+from lakestage.functions.text import as_text, blank_to_null
 
 FieldText = Callable[[str], Column]
 
 
 def field_text(name: str) -> Column:
     """A column as text, and null if it is empty."""
-    return blank_to_null(column(name).cast("string"))
+    return blank_to_null(as_text(name))
 
 
 class Template:
@@ -33,16 +33,18 @@ class Template:
 
     def render_present(self, text_of: FieldText = field_text) -> Column:
         """The pieces that have at least one field, or null if there is no such piece."""
-        pieces = [
-            F.when(
-                F.coalesce(*map(text_of, _fields(piece))).isNotNull(),
-                F.concat_ws("", *_parts(piece, text_of)),
-            )
-            for piece in self.pieces
-        ]
+        pieces = [_if_present(piece, text_of) for piece in self.pieces]
         return blank_to_null(F.concat_ws(" ", *pieces))
 
 
+def _if_present(piece: str, text_of: FieldText) -> Column:
+    fields = _fields(piece)
+    if len(fields) <= 1:
+        return F.concat(*_parts(piece, text_of))
+    has_any = F.coalesce(*map(text_of, fields)).isNotNull()
+    return F.when(has_any, F.concat_ws("", *_parts(piece, text_of)))
+
+
 def _fields(pattern: str) -> list[str]:
     return [name for _, name, _, _ in Formatter().parse(pattern) if name]
 

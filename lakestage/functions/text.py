@@ -41,21 +41,16 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def as_text(name: str) -> Column:
+    """The column of that name, cast to text."""
+    return F.expr(f"CAST({quoted(name)} AS STRING)")
+
+
 def text_array(values: Iterable[str]) -> Column:
     """A constant ``array<string>``, sent to the JVM in one piece rather than value by value."""
     return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
 
 
-def is_blank(text: Column) -> Column:
-    """Whether the text is null or empty. Spaces are a value."""
-    return text.isNull() | (text == "")
-
-
-def is_marker(text: Column) -> Column:
-    """Whether the text is one of the missing-value markers; null for null."""
-    return F.array_contains(text_array(MISSING_MARKERS), text)
-
-
 def blank_to_null(text: Column) -> Column:
     """Null for empty text, which a CSV file cannot tell from null either."""
     return F.when(text != "", text)
@@ -63,7 +58,7 @@ def blank_to_null(text: Column) -> Column:
 
 def missing_to_null(text: Column, markers: Iterable[str] = MISSING_MARKERS) -> Column:
     """Null for empty text and for missing-value markers."""
-    return F.when(~F.array_contains(text_array(["", *markers]), text), text)
+    return F.when(~text.isin("", *markers), text)
 
 
 def or_unknown(text: Column) -> Column:

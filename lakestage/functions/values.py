@@ -4,6 +4,8 @@ Spark's own casts accept too much: ``4D`` becomes the double 4.0, ``yes`` become
 ``2024-3-7`` a date. Each parser here checks the spelling first and gives null for anything else.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -66,19 +68,27 @@ def month_of(day: Column) -> Column:
 
 def print_double(value: Column) -> Column:
     """The shortest decimal that reads back as the same double, never with an exponent."""
+    return _applied_once(_print_double, value)
+
+
+def _print_double(value: Column) -> Column:
     size = F.abs(value)
     whole = (size < 2.0**53) & (value == F.rint(value))
-    # A one-element array names the scientific form, so that it is worked out only once.
-    spelled_out = F.transform(F.array(_shortest_scientific(size)), _without_exponent)[0]
+    spelled_out = _applied_once(_without_exponent, _shortest_scientific(size))
     sign = F.when(value < 0, "-").otherwise("")
     return (
-        F.when((size == 0) | size.between(0.001, 9_999_999), value.cast("string"))
+        F.when((size == 0) | (size >= 1e-3) & (size < 1e7), value.cast("string"))
         .when(whole, F.concat(value.try_cast("bigint").cast("string"), F.lit(".0")))
         .when(size < float("inf"), F.concat(sign, spelled_out))
         .when(size == float("inf"), F.concat(sign, F.lit("inf")))
     )
 
 
+def _applied_once(function: Callable[[Column], Column], argument: Column) -> Column:
+    """``function(argument)``, without copying the argument's expression to each of its uses."""
+    return F.transform(F.array(argument), function)[0]
+
+
 def _shortest_scientific(size: Column) -> Column:
     *shorter, longest = (F.format_string(f"%.{decimals}e", size) for decimals in (14, 15, 16))
     return F.coalesce(*[F.when(text.try_cast("double") == size, text) for text in shorter], longest)

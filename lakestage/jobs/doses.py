@@ -7,6 +7,7 @@ from lakestage import registry
 from lakestage.functions.text import UNKNOWN, label
 from lakestage.operators.quantiles import quantiles_by
 from lakestage.operators.skew import with_group_totals
+from lakestage.sources.scratch import materialize
 
 
 def rollup(doses: DataFrame) -> DataFrame:
@@ -63,7 +64,7 @@ def series(doses: DataFrame) -> DataFrame:
 
 def reaction_rates_by_lot(doses: DataFrame) -> DataFrame:
     """Each lot's share of doses with a reaction, beside that of all lots of its vaccine."""
-    lots = (
+    lots = materialize(
         _given(doses)
         .groupBy(
             label(F.col("vaccine_name")).alias("vaccine"),

@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from lakestage import registry
-from lakestage.functions.text import column, missing_to_null
+from lakestage.functions.text import as_text, missing_to_null
 from lakestage.operators.columns import drop_columns, require_columns, with_distinct_names
 from lakestage.operators.inference import infer_types
 from lakestage.operators.staging import StagingRules
@@ -105,8 +105,6 @@ def stage_partial(doses: DataFrame) -> DataFrame:
 
     Markers such as ``N/A`` are left out of an address. In a name they stay, as ``NA`` is a surname.
     """
-    address = registry.ADDRESS.render_present(
-        lambda name: missing_to_null(column(name).cast("string"))
-    )
+    address = registry.ADDRESS.render_present(lambda name: missing_to_null(as_text(name)))
     derived = {"client_full_name": registry.FULL_NAME.render_present(), "Address": address}
     return drop_columns(doses.withColumns(derived), registry.DROPPED_COLUMNS)

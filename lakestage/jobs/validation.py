@@ -7,12 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakestage.functions.text import column, missing_to_null
+from lakestage.functions.text import as_text, column, missing_to_null
 from lakestage.functions.values import parse_as
 from lakestage.jobs.schemas import declared_columns
-from lakestage.operators.columns import conform, text_schema
+from lakestage.operators.columns import conform, text_schema, with_costly_column
 from lakestage.operators.inference import apply_types
-from lakestage.operators.profile import at_position, summarize_columns
+from lakestage.operators.profile import at_position, count_present, summarize_columns
 from lakestage.sources.datasets import Dataset
 
 logger = logging.getLogger(__name__)
@@ -26,30 +26,28 @@ def validate_values(rows: DataFrame, catalog: DataFrame, table: str) -> DataFram
     A column that the rows lack is missing throughout. Types outside ``CHECKED_TYPES`` accept all.
     """
     declared = declared_columns(catalog, table)
-    names = [entry.column_name for entry in declared]
-    data_type = at_position([entry.data_type for entry in declared])
+    types = {entry.column_name: entry.data_type for entry in declared}
+    names = list(types)
     required = at_position([str(entry.required) for entry in declared]).cast("boolean")
-
-    value = F.col("value")
-    is_missing = missing_to_null(value).isNull()
-    is_invalid = F.when(is_missing, False)
-    for name in CHECKED_TYPES:
-        is_invalid = is_invalid.when(data_type == name, parse_as(value, name).isNull())
-    summary = summarize_columns(
-        conform(rows, text_schema(names)),
-        names,
-        F.count_if(~is_missing).alias("present"),
-        F.count_if(is_invalid).alias("invalid"),
-        F.min(F.when(is_invalid, value)).alias("first_invalid"),
-    )
+    invalid = dict.fromkeys(names, F.lit(None).cast("string"))
+    for name in names:
+        if types[name] in CHECKED_TYPES:
+            text = column(name)
+            invalid[name] = F.when(parse_as(text, types[name]).isNull(), missing_to_null(text))
+    measures = {
+        "present": count_present,
+        "invalid": lambda name: F.count(invalid[name]),
+        "first_invalid": lambda name: F.min(invalid[name]),
+    }
+    summary = summarize_columns(conform(rows, text_schema(names)), names, measures)
     missing = F.col("row_count") - F.col("present")
     return summary.select(
         "column_name",
-        data_type.alias("data_type"),
+        at_position(list(types.values())).alias("data_type"),
         required.alias("required"),
         missing.alias("missing"),
-        "invalid",
-        "first_invalid",
+        F.col("invalid").cast("bigint"),
+        F.col("first_invalid").cast("string"),
         ((F.col("invalid") == 0) & (~required | (missing == 0))).alias("passed"),
     )
 
@@ -71,7 +69,7 @@ class TypedLoad:
 
         The quarantine keeps the original text, with the names of the ``bad_columns``.
         """
-        checked = rows.withColumn("bad_columns", self._bad_columns())
+        checked = with_costly_column(rows, "bad_columns", self._bad_columns())
         is_sound = F.size("bad_columns") == 0
         refused = self.quarantine.append(checked.where(~is_sound))
         loaded = self.table.append(
@@ -89,7 +87,7 @@ class TypedLoad:
     def _bad_columns(self) -> Column:
         faults = []
         for name in sorted({*self.types, *self.required}):
-            text = column(name).cast("string")
+            text = as_text(name)
             is_bad = F.when(missing_to_null(text).isNull(), name in self.required).otherwise(
                 parse_as(text, self.types.get(name, "string")).isNull()
             )

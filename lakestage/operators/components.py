@@ -1,10 +1,12 @@
 """Groups of ids that are linked directly or through others."""
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakestage.operators.skew import with_group_totals
-from lakestage.sources.scratch import ScratchTable
+from lakestage.sources.scratch import ScratchTable, materialize
 
 
 def links_to_smallest(members: DataFrame) -> DataFrame:
@@ -13,7 +15,7 @@ def links_to_smallest(members: DataFrame) -> DataFrame:
     This connects the same nodes as all pairs would, with one link per node instead.
     """
     smallest = {"low": (F.min, F.col("node"))}
-    linked = with_group_totals(members.distinct(), ["key"], "node", smallest)
+    linked = with_group_totals(materialize(members.distinct()), ["key"], "node", smallest)
     return _proper(linked.select(F.col("node").alias("high"), "low"))
 
 
@@ -22,10 +24,17 @@ def group_nodes(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
     ``links`` has the columns ``high`` and ``low``, with the greater node first.
     """
-    pointing = nodes.join(_stars(links).toDF("node", "group_id"), "node", "left")
-    labelled = pointing.withColumn("group_id", F.coalesce("group_id", "node"))
-    sized = with_group_totals(labelled, ["group_id"], "node", {"group_size": (F.sum, F.lit(1))})
-    return sized.select(*nodes.columns, "group_id", "group_size")
+    totals = {"leaves": (F.sum, F.lit(1)), "first_leaf": (F.min, F.col("high"))}
+    # A star's centre has no link of its own, so its first leaf speaks for both.
+    spoken_for = F.when(F.col("high") == F.col("first_leaf"), F.array("high", "low"))
+    linked = with_group_totals(_stars(links), ["low"], "high", totals).select(
+        F.explode(spoken_for.otherwise(F.array("high"))).alias("node"), "low", "leaves"
+    )
+    return nodes.join(linked, "node", "left").select(
+        *nodes.columns,
+        F.coalesce("low", "node").alias("group_id"),
+        (F.zeroifnull("leaves") + 1).alias("group_size"),
+    )
 
 
 def _stars(links: DataFrame) -> DataFrame:
@@ -35,8 +44,9 @@ def _stars(links: DataFrame) -> DataFrame:
     (2014). The number of links never grows, and a chain takes logarithmically many passes.
     """
     current = ScratchTable(_proper(links.select("high", "low")))
+    steps = cycle([_small_star, _large_star])
     while not _is_settled(current.rows):
-        earlier, current = current, ScratchTable(_small_star(_large_star(current.rows)))
+        earlier, current = current, ScratchTable(next(steps)(current.rows))
         earlier.release()
     return current.rows
 

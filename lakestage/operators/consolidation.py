@@ -6,8 +6,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakestage.functions.csv_text import record_texts
+from lakestage.functions.csv_text import has_records, record_texts
 from lakestage.functions.kinds import type_for
+from lakestage.functions.text import missing_to_null
 from lakestage.operators.inference import apply_types
 from lakestage.operators.ordering import with_offsets
 from lakestage.operators.uploads import first_sighting, read_by_name, type_evidence
@@ -45,17 +46,20 @@ def first_records(uploads: DataFrame, names: Sequence[str], count: int) -> DataF
     """The first ``count`` records by key and position: ``row_index``, ``object_key`` and ``names``.
 
     They lie within the first ``count`` uploads that have a record, so only those are parsed.
+    Missing-value markers are null.
     """
-    first_uploads = (
-        uploads.withColumn("records", F.size(record_texts(F.col("content"))))
-        .where(F.col("records") > 0)
-        .orderBy(*_UPLOAD_ORDER)
-        .limit(count)
-    )
+    content = F.col("content")
+    first_uploads = uploads.where(has_records(content)).orderBy(*_UPLOAD_ORDER).limit(count)
+    sized = first_uploads.withColumn("records", F.size(record_texts(content)))
     offset = F.sum("records").over(Window.orderBy(*_UPLOAD_ORDER)) - F.col("records")
-    located = first_uploads.withColumn("offset", offset)
-    index = f"{_ROW_INDEX} AS row_index"
-    records = read_by_name(located, names, index, "object_key", long_records="cut")
+    records = read_by_name(
+        sized.withColumn("offset", offset),
+        names,
+        f"{_ROW_INDEX} AS row_index",
+        "object_key",
+        long_records="cut",
+        clean=missing_to_null,
+    )
     return records.where(F.col("row_index") < count)
 
 
@@ -93,11 +97,12 @@ class Consolidation:
 
     def rows(self) -> DataFrame:
         """The typed records, in no particular order."""
-        return apply_types(self.text(list(self.types)), self.types)
+        return self._typed(self._uploads)
 
     def indexed_rows(self) -> DataFrame:
         """The typed records, led by ``row_index``, which counts from 0 by key and position."""
-        indexed = self._indexed(self._uploads.join(self._offsets, _UPLOAD_ORDER))
+        indexed = self._typed(self._uploads.join(self._offsets, _UPLOAD_ORDER), _ROW_INDEX)
+        # The index gets its name last, as the uploads may have a row_index of their own.
         return indexed.toDF("row_index", *self.types)
 
     def head(self, count: int = 5) -> DataFrame:
@@ -105,15 +110,17 @@ class Consolidation:
         first = self._offsets.where(F.col("offset") < count)
         keys = [row.object_key for row in first.collect()]
         located = self._uploads.where(F.col("object_key").isin(keys)).join(first, _UPLOAD_ORDER)
-        return self._indexed(located).orderBy(1).limit(count).toDF("row_index", *self.types)
+        indexed = self._typed(located, _ROW_INDEX)
+        return indexed.orderBy(1).limit(count).toDF("row_index", *self.types)
 
     @cached_property
     def _offsets(self) -> DataFrame:
         return _offsets(self._evidence.where(F.col("position") == 0))
 
-    def _indexed(self, located: DataFrame) -> DataFrame:
-        # The index gets its name last, as the uploads may have a row_index of their own.
-        return apply_types(read_by_name(located, list(self.types), _ROW_INDEX), self.types)
+    def _typed(self, uploads: DataFrame, *keep: str) -> DataFrame:
+        records = read_by_name(uploads, list(self.types), *keep, clean=missing_to_null)
+        converted = {name: kind for name, kind in self.types.items() if kind != "string"}
+        return apply_types(records, converted)
 
 
 def _offsets(sizes: DataFrame) -> DataFrame:

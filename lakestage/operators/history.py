@@ -4,27 +4,38 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakestage.functions.text import column
+from lakestage.operators.skew import Lookup
 
+CROWDED_ROWS = 5_000
 
-def value_history(rows: DataFrame, key: str, time: str, value: str) -> DataFrame:
+
+def value_history(
+    rows: DataFrame, key: str, time: str, value: str, crowded_rows: int = CROWDED_ROWS
+) -> DataFrame:
     """One row per run of equal values of a key: ``version_no``, ``valid_from`` and ``valid_to``.
 
     Rows with a null in any of the three columns are ignored, and of several values at one instant
-    the greatest counts. Runs are found within each key and hour. Only a one-row summary of each
-    hour meets the key's other hours, so no window grows with the number of a key's rows.
+    the greatest counts. An ordinary key is one window. A key with more than ``crowded_rows`` rows
+    has a window per hour, and only a one-row summary of each hour meets the key's other hours.
     """
-    observed = rows.select(
-        column(key).alias("key"), column(time).alias("time"), column(value).alias("value")
-    ).dropna()
-    changes = _changes_within_hours(observed)
-    continued = F.col("continues").cast("int")
+    named = rows.select(column(key), column(time), column(value)).toDF("key", "time", "value")
+    counts = named.groupBy("key").count()
+    crowded = Lookup(counts.where(F.col("count") > crowded_rows), ["key"])
+    hour = F.unix_date(F.col("time").cast("date")).cast("bigint") * 24 + F.hour("time")
+
+    def changes(how: str) -> DataFrame:
+        observed = crowded.join(named.dropna(), how)
+        return _changes_within_hours(observed.withColumn("hour", F.when(F.col("count") > 0, hour)))
+
+    links = Lookup(_links_between_hours(changes("inner")), ["key", "hour"])
+    run_no = F.col("change_no") - F.zeroifnull(F.col("continues").cast("int"))
     valid_to = F.coalesce("next_in_hour", "next_after_hour")
     return (
-        changes.join(_links_between_hours(changes), ["key", "hour"])
-        .where(F.col("change_no") > continued)
+        links.join(changes("left"))
+        .where(run_no > 0)
         .select(
             F.col("key").alias(key),
-            (F.col("earlier_runs") + F.col("change_no") - continued).alias("version_no"),
+            (F.zeroifnull("earlier_runs") + run_no).alias("version_no"),
             F.col("value").alias(value),
             F.col("time").alias("valid_from"),
             valid_to.alias("valid_to"),
@@ -35,12 +46,10 @@ def value_history(rows: DataFrame, key: str, time: str, value: str) -> DataFrame
 
 def _changes_within_hours(observed: DataFrame) -> DataFrame:
     """The first observation of each key and hour, and each later one that brings a new value."""
-    hour = F.unix_date(F.col("time").cast("date")).cast("bigint") * 24 + F.hour("time")
     in_hour = Window.partitionBy("key", "hour").orderBy("time")
     return (
-        observed.groupBy("key", "time")
+        observed.groupBy("key", "hour", "time")
         .agg(F.max("value").alias("value"))
-        .withColumn("hour", hour)
         .withColumn("repeats", F.col("value").eqNullSafe(F.lag("value").over(in_hour)))
         .where(~F.col("repeats"))
         .withColumn("change_no", F.row_number().over(in_hour))

@@ -11,7 +11,7 @@ from lakestage.functions.kinds import MISSING, kind_of, type_for
 from lakestage.functions.text import missing_to_null
 from lakestage.functions.values import parse_as, print_value
 from lakestage.operators.columns import convert_columns, text_columns
-from lakestage.operators.profile import summarize_columns
+from lakestage.operators.profile import cells
 
 
 @dataclass(frozen=True)
@@ -24,15 +24,16 @@ class Inference:
 
 def infer_types(rows: DataFrame) -> Inference:
     """Find the types in one pass. Only one row per column is collected."""
-    kind = kind_of(F.col("value"))
-    evidence = (F.bit_or(kind).alias("kinds"), F.count_if(kind != MISSING).alias("filled"))
-    summary = summarize_columns(rows, rows.columns, *evidence)
-    data_type = type_for(F.col("kinds"), F.col("filled") == F.col("row_count"))
-    found = {row.column_name: row for row in summary.withColumn("data_type", data_type).collect()}
-    return Inference(
-        types={name: found[name].data_type for name in text_columns(rows)},
-        non_missing={name: found[name].filled for name in rows.columns},
+    # Turning columns into rows keeps the plan small, as the patterns appear in it only once.
+    kinds = cells(rows, rows.columns).select("position", kind_of(F.col("value")).alias("kind"))
+    filled = F.count_if(F.col("kind") != MISSING)
+    summary = kinds.groupBy("position").agg(
+        type_for(F.bit_or("kind"), filled == F.count("*")), filled
     )
+    types, counts = dict.fromkeys(rows.columns, "bigint"), dict.fromkeys(rows.columns, 0)
+    for position, data_type, count in summary.collect():
+        types[rows.columns[position]], counts[rows.columns[position]] = data_type, count
+    return Inference({name: types[name] for name in text_columns(rows)}, counts)
 
 
 def typed_value(text: Column, data_type: str) -> Column:

@@ -1,54 +1,60 @@
-"""Per-column statistics of a table of any width, each in one pass with map-side aggregation."""
+"""Per-column statistics of a table, each in one pass with map-side aggregation."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakestage.functions.text import is_blank, is_marker, missing_to_null, quoted, text_array
+from lakestage.functions.text import MISSING_MARKERS, quoted, text_array
+from lakestage.sources.scratch import materialize
 
+# Gives an aggregate over the column of that name.
+Measure = Callable[[str], Column]
 
-def cells(rows: DataFrame, names: Sequence[str], *keep: Column | str) -> DataFrame:
+
+def cells(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row per row and named column: the column's ``position`` and its ``value`` as text."""
     values = ", ".join(f"CAST({quoted(name)} AS STRING)" for name in names)
-    array = F.expr(f"CAST(array({values}) AS ARRAY<STRING>)")
-    return rows.select(*keep, F.posexplode(array).alias("position", "value"))
+    return rows.selectExpr(f"posexplode(array({values})::ARRAY<STRING>) AS (position, value)")
 
 
 def at_position(texts: Sequence[str]) -> Column:
-    """The text that belongs to a cell's column, such as its name or its type."""
+    """The text that belongs to the column at ``position``, such as its name or its type."""
     return text_array(texts)[F.col("position")]
 
 
-def summarize_columns(rows: DataFrame, names: Sequence[str], *aggregates: Column) -> DataFrame:
-    """One row per named column: ``position``, ``row_count``, the aggregates and ``column_name``.
+def summarize_columns(
+    rows: DataFrame, names: Sequence[str], measures: Mapping[str, Measure], *group: Column
+) -> DataFrame:
+    """One row per group and name: ``column_name``, ``position``, ``row_count`` and the measures.
 
-    The aggregates range over ``cells`` and must ignore a null ``value``: one such cell is added per
-    column, so that the columns of an empty table are reported too.
+    Without a group, an empty table still gives its rows.
     """
-    padding = rows.sparkSession.range(len(names), numPartitions=1).select(
-        F.col("id").cast("int"), F.lit(None).cast("string")
-    )
+    lists = [F.array(*map(measure, names)).alias(title) for title, measure in measures.items()]
     return (
-        cells(rows, names)
-        .union(padding)
-        .groupBy("position")
-        .agg((F.count("*") - 1).alias("row_count"), *aggregates)
-        .withColumn("column_name", at_position(names))
+        rows.groupBy(*group)
+        .agg(F.count("*").alias("row_count"), *lists)
+        .select("*", F.posexplode(text_array(names)).alias("position", "column_name"))
+        .withColumns({title: F.col(title)[F.col("position")] for title in measures})
     )
 
 
+def count_present(name: str) -> Column:
+    """The number of values that are not null, NaN, empty or a missing-value marker."""
+    return _count_other_than(name, ("", *MISSING_MARKERS))
+
+
 def count_non_missing(rows: DataFrame) -> DataFrame:
-    """Per column, the number of values that are not null, NaN, empty or a missing-value marker."""
-    present = F.count(missing_to_null(F.col("value"))).alias("non_null")
-    return summarize_columns(rows, rows.columns, present).select("column_name", "non_null")
+    """``count_present`` of every column."""
+    counts = summarize_columns(rows, rows.columns, {"non_null": count_present})
+    return counts.select("column_name", "non_null")
 
 
 def describe_columns(rows: DataFrame) -> DataFrame:
     """Each column's position, stored type, nullability and number of values that are not null."""
     nullable = [str(field.nullable) for field in rows.schema]
-    return summarize_columns(rows, rows.columns, F.count("value").alias("non_null")).select(
+    return summarize_columns(rows, rows.columns, {"non_null": _count_values}).select(
         "column_name",
         (F.col("position") + 1).alias("ordinal"),
         at_position([data_type for _, data_type in rows.dtypes]).alias("data_type"),
@@ -63,15 +69,16 @@ def estimate_distinct(rows: DataFrame, log_buckets: int = 14) -> DataFrame:
 
     Each task keeps one HyperLogLog sketch per column. The default has a standard error of 0.8%.
     """
-    # The sketch would skip empty text, which is a value here, so it is given hashes.
-    hashed = F.when(F.col("value").isNotNull(), F.xxhash64("value"))
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(hashed, log_buckets))
-    return summarize_columns(
-        rows,
-        rows.columns,
-        F.count("value").alias("non_null"),
-        F.least(estimate, F.count("value")).alias("distinct_estimate"),
-    ).select("column_name", "non_null", "distinct_estimate")
+
+    def estimate(name: str) -> Column:
+        # The sketch would skip empty text, which is a value here, so it is given hashes.
+        hashed = f"if({quoted(name)} IS NULL, NULL, xxhash64({quoted(name)}))"
+        return F.expr(f"hll_sketch_estimate(hll_sketch_agg({hashed}, {log_buckets}))")
+
+    measures = {"non_null": _count_values, "estimate": estimate}
+    return summarize_columns(rows, rows.columns, measures).select(
+        "column_name", "non_null", F.least("estimate", "non_null").alias("distinct_estimate")
+    )
 
 
 def frequent_values(rows: DataFrame, names: Sequence[str], share: float = 0.01) -> DataFrame:
@@ -80,39 +87,44 @@ def frequent_values(rows: DataFrame, names: Sequence[str], share: float = 0.01)
     A frequent-items sketch of ``m`` counters is never off by more than ``3.5 / m`` of the rows. It
     is sized for an error below a quarter of ``share``, and the cut lies at three quarters.
     """
-    most_values = math.ceil(2 / share)
-    counters = math.ceil(16 / share)
-    top = F.expr(f"approx_top_k(value, {most_values}, {counters}) FILTER (WHERE value IS NOT NULL)")
+    most_values, counters = math.ceil(2 / share), math.ceil(15 / share)
+
+    def top(name: str) -> Column:
+        return F.expr(f"approx_top_k(string({quoted(name)}), {most_values}, {counters})")
+
+    is_frequent = F.col("count_estimate") > 0.75 * share * F.col("row_count")
     return (
-        summarize_columns(rows, names, top.alias("top"))
+        summarize_columns(rows, names, {"top": top})
         .select("column_name", F.inline("top").alias("value", "count_estimate"), "row_count")
-        .where(F.col("count_estimate") > 0.75 * share * F.col("row_count"))
+        .where(F.col("value").isNotNull() & is_frequent)
     )
 
 
 def completeness_by(rows: DataFrame, group_name: str, group: Column) -> DataFrame:
     """Per group and column: blanks, markers, the filled share, and that share overall."""
-    value = F.col("value")
-    counts = (
-        cells(rows, rows.columns, group.alias(group_name))
-        .groupBy(group_name, "position")
-        .agg(
-            F.count("*").alias("records"),
-            F.count_if(is_blank(value)).alias("blank"),
-            F.count_if(is_marker(value)).alias("markers"),
-        )
-    )
-    filled = F.col("records") - F.col("blank") - F.col("markers")
-    # One row per column, made from the same shuffle as the counts.
-    overall = counts.groupBy("position").agg(
-        (F.sum(filled) / F.sum("records")).alias("overall_share")
+    measures = {"written": lambda name: _count_other_than(name, [""]), "filled": count_present}
+    counts = summarize_columns(rows, rows.columns, measures, group.alias(group_name))
+    counts = materialize(counts.withColumnRenamed("row_count", "records"))
+    records, written, filled = F.col("records"), F.col("written"), F.col("filled")
+    one_per_column = counts.groupBy("column_name").agg(
+        (F.sum(filled) / F.sum(records)).alias("overall_share")
     )
-    return counts.join(F.broadcast(overall), "position").select(
+    return counts.join(F.broadcast(one_per_column), "column_name").select(
         group_name,
-        at_position(rows.columns).alias("column_name"),
-        "records",
-        "blank",
-        "markers",
-        (filled / F.col("records")).alias("filled_share"),
+        "column_name",
+        records,
+        (records - written).alias("blank"),
+        (written - filled).alias("markers"),
+        (filled / records).alias("filled_share"),
         "overall_share",
     )
+
+
+def _count_values(name: str) -> Column:
+    return F.count(quoted(name))
+
+
+def _count_other_than(name: str, texts: Sequence[str]) -> Column:
+    # One SQL string per column is much quicker to plan than a call per text and column.
+    listed = ", ".join(f"'{text}'" for text in texts)
+    return F.expr(f"count(if(string({quoted(name)}) IN ({listed}), NULL, {quoted(name)}))")

@@ -56,6 +56,7 @@ def with_group_totals(
     ``totals`` maps each new column to ``F.sum``, ``F.min`` or ``F.max`` and its argument. A group
     is cut into up to ``SALTS`` slices by ``spread_by``, which should vary within it. The slices are
     aggregated, a window adds up those few rows, and each slice joins its own copy of the result.
+    The keys must not be null, and ``rows`` are read twice, so costly ones should be stored first.
     """
     sliced = rows.withColumn("_slice", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
     per_slice = sliced.groupBy(*keys, "_slice").agg(

@@ -5,7 +5,7 @@ or a piece of a large one after that many earlier records. Parsing needs no shuf
 is the same however many files or header layouts there are.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from lakestage.functions.csv_text import header_of, records_of
 from lakestage.functions.kinds import MISSING, kind_of
-from lakestage.functions.text import quoted, text_array
+from lakestage.functions.text import blank_to_null, quoted, text_array
 from lakestage.operators.columns import require, with_costly_column
 from lakestage.sources.objects import is_visible
 
 # What to do with a record that has more fields than its header.
 LongRecords = Literal["fail", "skip", "cut"]
+# Turns the texts that count as missing into null.
+Cleaner = Callable[[Column], Column]
 
 
 def is_data_file() -> Column:
@@ -62,22 +64,26 @@ def explode_records(uploads: DataFrame) -> DataFrame:
     return uploads.select("*", exploded).withColumn("record_no", record_no).drop("content")
 
 
-def named_fields(records: DataFrame, names: Sequence[str], *keep: str) -> DataFrame:
-    """The ``keep`` expressions, then the fields at ``positions``; null if empty or absent."""
-    fields = [
-        f"nullif(get(fields, positions[{number}]), '') AS {quoted(name)}"
-        for number, name in enumerate(names)
-    ]
-    return records.selectExpr(*keep, *fields)
+def named_fields(
+    records: DataFrame, names: Sequence[str], *keep: str, clean: Cleaner = blank_to_null
+) -> DataFrame:
+    """The ``keep`` expressions, then the cleaned fields at ``positions``; null if absent."""
+    aligned = F.transform("positions", lambda position: clean(F.get("fields", position)))
+    fields = [f"get(aligned, {number}) AS {quoted(name)}" for number, name in enumerate(names)]
+    return records.withColumn("aligned", aligned).selectExpr(*keep, *fields)
 
 
 def read_by_name(
-    uploads: DataFrame, names: Sequence[str], *keep: str, long_records: LongRecords = "fail"
+    uploads: DataFrame,
+    names: Sequence[str],
+    *keep: str,
+    long_records: LongRecords = "fail",
+    clean: Cleaner = blank_to_null,
 ) -> DataFrame:
     """One text row per record, with its fields aligned to ``names`` by each file's own header.
 
-    Of a repeated header name the first counts. ``keep`` may name ``record_no`` and any column of
-    the uploads other than their content.
+    Of a repeated header name the first counts. ``keep`` holds SQL expressions over ``record_no``
+    and the uploads' columns other than their content.
     """
     located = with_positions(with_header(uploads), names).withColumn("width", F.size("header"))
     records = explode_records(located)
@@ -86,7 +92,7 @@ def read_by_name(
         records = require(records, fits, _too_long(F.col("record_no")))
     elif long_records == "skip":
         records = records.where(fits)
-    return named_fields(records, names, *keep)
+    return named_fields(records, names, *keep, clean=clean)
 
 
 def read_with_header(uploads: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakestage.functions.text import column, quoted
+from lakestage.functions.text import column, quoted, text_array
 from lakestage.operators.columns import blanks_to_null
-from lakestage.operators.profile import at_position, cells
 from lakestage.operators.skew import Lookup
 
 
@@ -67,7 +66,7 @@ def audit_versions(rows: DataFrame, key: str, time: str) -> DataFrame:
     Repeated keys are found from two columns first, so that only their rows are compared in full.
     """
     first, last = f"first_{time}", f"last_{time}"
-    content = [name for name in rows.columns if name not in (key, time)]
+    content = sorted(name for name in rows.columns if name not in (key, time))
     counts = rows.groupBy(quoted(key)).agg(
         F.count("*").alias("records"),
         F.min(quoted(time)).alias(first),
@@ -75,16 +74,14 @@ def audit_versions(rows: DataFrame, key: str, time: str) -> DataFrame:
     )
     repeated = Lookup(counts.where(column(key).isNotNull() & (F.col("records") > 1)), [key])
     versions = repeated.join(rows.drop(time), "left_semi").distinct()
-    per_column = (
-        cells(versions, content, quoted(key))
-        .groupBy(quoted(key), "position", "value")
-        .count()
-        .groupBy(quoted(key), "position")
-        .agg(F.sum("count").alias("versions"), (F.count("*") > 1).alias("differs"))
-    )
-    differing = F.collect_list(F.when(F.col("differs"), at_position(content)))
-    per_key = per_column.groupBy(quoted(key)).agg(
-        F.max("versions").alias("versions"), F.sort_array(differing).alias("differing_columns")
+    # Inside an array, null is an ordinary value for min and max.
+    differs = ", ".join(f"min(array({one})) != max(array({one}))" for one in map(quoted, content))
+    per_key = (
+        versions.groupBy(quoted(key))
+        .agg(F.count("*").alias("versions"), F.expr(f"array({differs})").alias("differs"))
+        .withColumn(
+            "differing_columns", F.filter(text_array(content), lambda _, at: F.col("differs")[at])
+        )
     )
     return repeated.table.join(per_key, key).select(
         *map(quoted, [key, "records", "versions", "differing_columns", first, last])

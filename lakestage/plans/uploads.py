@@ -111,7 +111,7 @@ def head_ordered(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first five uploaded dose records in input order, which may span files."""
     objects = read_table(spark, tables_dir, "lake_objects")
     first = first_records(uploads_under(objects, registry.IMMUNIZATION_PREFIX), _HEAD_COLUMNS, 5)
-    return apply_types(first, dict.fromkeys(_HEAD_COLUMNS, "string")).orderBy("row_index")
+    return first.orderBy("row_index")
 
 
 HEAD_ORDERED_SQL = f"""

@@ -9,7 +9,9 @@ from pyspark.sql import SparkSession
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Recording the Python call site of every expression triples the time to plan wide tables.
+    # The JVM does not compile longer methods, which wide projections can generate.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Recording the Python call site of every expression slows down the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -102,7 +102,8 @@ def test_offsets_run_on_across_partitions(spark):
     assert "SinglePartition" not in physical_plan(found)
 
 
-def test_histories_are_stitched_across_hours(spark):
+@pytest.mark.parametrize("crowded_rows", [0, 100, 1000])
+def test_histories_are_the_same_whichever_keys_are_cut_by_hour(spark, crowded_rows):
     chance = random.Random(6)
     start = datetime(2024, 3, 9, 22)
     rows = [
@@ -117,7 +118,7 @@ def test_histories_are_stitched_across_hours(spark):
             expected.append((key, number, greatest[begin], begin, end, end is None))
     ignored = [(None, start, "a"), (0, start, None)]
     observed = table(spark, "k int, t timestamp_ntz, v string", rows + ignored)
-    assert bag(value_history(observed, "k", "t", "v")) == bag(expected)
+    assert bag(value_history(observed, "k", "t", "v", crowded_rows)) == bag(expected)
 
 
 def test_groups_follow_long_chains_and_crowded_keys(spark):
