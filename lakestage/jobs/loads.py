@@ -45,14 +45,9 @@ class MonthlyLoads:
 
     def write(self, loads: Sequence[str]) -> None:
         """Stage these loads in one scan, replacing whatever silver holds of them."""
-        if not loads:
-            return
-        received_at = F.col("received_at")
-        first, last = (F.lit(load).cast("timestamp_ntz") for load in (min(loads), max(loads)))
-        # The range says no more than the list does, but the scan can skip files by it.
-        in_range = (received_at >= first) & (received_at < last + F.expr("INTERVAL 1 MONTH"))
-        rows = self._staged.where(in_range & F.col(LOAD_MONTH).isin(*loads))
-        self._silver.replace_partitions(rows.hint("rebalance", LOAD_MONTH))
+        if loads:
+            rows = self._staged.where(F.col(LOAD_MONTH).isin(*loads))
+            self._silver.replace_partitions(rows.hint("rebalance", LOAD_MONTH))
 
     def record(self, load: str) -> None:
         entry = {"finished_at": datetime.now(UTC).isoformat()}

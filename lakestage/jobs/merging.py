@@ -22,9 +22,9 @@ def merge_latest(
 ) -> int:
     """Merge rows into a dataset, keeping per non-null key the greatest by ``order``.
 
-    Files cover ranges of keys, and only those that hold a delivered key are rewritten, so the cost
-    follows the delivery and not the dataset. New columns are added. Merging the same rows again
-    changes nothing. Returns the number of rows in the files that were written.
+    Ties are settled by the other columns in their stored order, and new columns are added last.
+    Files cover ranges of keys, and only those that hold a delivered key are rewritten. Merging the
+    same rows again changes nothing. Returns the number of rows in the files that were written.
     """
 
     def latest(candidates: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def merge_latest(
     dataset.recover()
     if not dataset.exists():
         return dataset.replace(latest(rows))
-    delivery = ScratchTable(latest_versions(rows, keys, order))
+    delivery = ScratchTable(latest_versions(_with_stored_columns(rows, dataset), keys, order))
     touched = source_files(dataset.read_located().join(delivery.rows, list(keys), "left_semi"))
     merged = latest(union_by_name(dataset.read_files(touched), delivery.rows))
     if dataset.accepts(merged.schema):
@@ -86,12 +86,12 @@ class CurrentDoses:
         )
         without_id = staged.where(~has_id).withColumn("delivery", F.lit(delivery))
         set_aside = self.unidentified.replace_partitions(
-            with_stored_columns(without_id, self.unidentified).hint("rebalance")
+            _with_stored_columns(without_id, self.unidentified).hint("rebalance")
         )
         logger.info("Merged %s: %d rows written, %d set aside", delivery, written, set_aside)
 
 
-def with_stored_columns(rows: DataFrame, dataset: Dataset) -> DataFrame:
+def _with_stored_columns(rows: DataFrame, dataset: Dataset) -> DataFrame:
     """The rows with the dataset's columns first, null where they lack one, and then their own."""
     dataset.recover()
     return union_by_name(dataset.read().limit(0), rows) if dataset.exists() else rows

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lakestage.functions.text import column
 from lakestage.operators.skew import Lookup
+from lakestage.sources.scratch import materialize
 
 CROWDED_ROWS = 5_000
 
@@ -24,14 +25,17 @@ def value_history(
     hour = F.unix_date(F.col("time").cast("date")).cast("bigint") * 24 + F.hour("time")
 
     def changes(how: str) -> DataFrame:
+        """Of the crowded keys (``inner``) or of all (``left``). Other keys' ``hour`` is null."""
         observed = crowded.join(named.dropna(), how)
-        return _changes_within_hours(observed.withColumn("hour", F.when(F.col("count") > 0, hour)))
+        is_crowded = F.col("count").isNotNull()
+        return _changes_within_hours(observed.withColumn("hour", F.when(is_crowded, hour)))
 
-    links = Lookup(_links_between_hours(changes("inner")), ["key", "hour"])
+    links = materialize(_links_between_hours(changes("inner")))
     run_no = F.col("change_no") - F.zeroifnull(F.col("continues").cast("int"))
     valid_to = F.coalesce("next_in_hour", "next_after_hour")
     return (
-        links.join(changes("left"))
+        changes("left")
+        .join(links, ["key", "hour"], "left")
         .where(run_no > 0)
         .select(
             F.col("key").alias(key),

@@ -11,6 +11,7 @@ from lakestage.session import size_setting
 from lakestage.sources.scratch import ScratchTable, materialize
 
 HOT_KEYS = 10_000
+FEWEST_HOT_ROWS = 1_000
 SALTS = 4096
 
 
@@ -30,12 +31,14 @@ class Lookup:
 
         A table within the session's broadcast limit is broadcast. Of a larger one, only the entries
         for the ``hot_keys`` most frequent keys are, and the other rows are shuffled. Each key among
-        those holds less than one ``hot_keys``-th of the rows.
+        those has under ``FEWEST_HOT_ROWS`` rows, or under one ``hot_keys``-th of all.
         """
         if self._fits_broadcast:
             return rows.join(F.broadcast(self.table), self._keys, how)
-        counts = rows.groupBy(*self._keys).count()
+        counts = rows.groupBy(*self._keys).count().where(F.col("count") >= FEWEST_HOT_ROWS)
         hot = materialize(counts.orderBy(F.desc("count")).limit(self._hot_keys).drop("count"))
+        if hot.isEmpty():
+            return rows.join(self.table, self._keys, how)
         hot_entries = self.table.join(F.broadcast(hot), self._keys, "left_semi")
         is_hot = reduce(and_, [rows[key].eqNullSafe(hot[key]) for key in self._keys])
         hot_rows = rows.join(F.broadcast(hot), is_hot, "left_semi")

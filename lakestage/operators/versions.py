@@ -74,8 +74,9 @@ def audit_versions(rows: DataFrame, key: str, time: str) -> DataFrame:
     )
     repeated = Lookup(counts.where(column(key).isNotNull() & (F.col("records") > 1)), [key])
     versions = repeated.join(rows.drop(time), "left_semi").distinct()
-    # Inside an array, null is an ordinary value for min and max.
-    differs = ", ".join(f"min(array({one})) != max(array({one}))" for one in map(quoted, content))
+    # A field's values are compared by 64-bit hash, null included, so the state has a fixed width.
+    hashes = [f"xxhash64({quoted(name)})" for name in content]
+    differs = ", ".join(f"min({hashed}) != max({hashed})" for hashed in hashes)
     per_key = (
         versions.groupBy(quoted(key))
         .agg(F.count("*").alias("versions"), F.expr(f"array({differs})").alias("differs"))

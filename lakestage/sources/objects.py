@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 from lakestage.sources import task_files
 from lakestage.sources.datasets import Dataset, Lake
 from lakestage.sources.pieces import PIECE_BYTES, cut_into_pieces, scan_files
-from lakestage.sources.scratch import materialize
+
+# Spark would start a task for every 32 files, however small they are.
+_FILES_PER_TASK = 2_000
+_BYTES_PER_TASK = 64 * 1024 * 1024
 
 _NOTHING = "%%--"
 # Applied in this order: percent signs, colons, hidden folders (with "." and ".."), empty segments.
@@ -36,9 +39,11 @@ def store_objects(objects: DataFrame, lake: Lake) -> int:
     path = F.col("object_key")
     for pattern, replacement in _ESCAPES:
         path = F.regexp_replace(path, f"(?s){pattern}", replacement)
-    files = objects.join(_keys_that_are_folders(objects), "object_key", "left").select(
-        F.concat_ws("", path, "suffix").alias("path"), F.col("content").cast("binary")
-    )
+    clashing = _keys_that_are_folders(objects)
+    if not clashing.isEmpty():
+        objects = objects.join(clashing, "object_key", "left")
+        path = F.concat_ws("", path, "suffix")
+    files = objects.select(path.alias("path"), F.col("content").cast("binary"))
     written = files.mapInArrow(partial(task_files.write_objects, folder=lake.root), "files bigint")
     return written.agg(F.sum("files")).first()[0] or 0
 
@@ -49,20 +54,21 @@ class DataFiles:
     def __init__(self, dataset: Dataset, piece_bytes: int = PIECE_BYTES):
         self._folder = dataset.path
         self._piece_bytes = piece_bytes
+        self._cores = dataset.lake.spark.sparkContext.defaultParallelism
         key = F.concat(F.lit(dataset.prefix), _unescaped(F.col("path")))
         self._object_key = key.alias("object_key")
         with dataset.reading():
             files = scan_files(dataset.lake.spark, dataset.path)
             self._files = files.where((F.col("length") > 0) & is_visible(key))
-            self.count, self.size_bytes, self._largest = self._files.agg(
-                F.count("*"), F.sum("length"), F.max("length")
-            ).first()
+            lengths = self._files.select("length").coalesce(self._cores)
+            totals = lengths.agg(F.count("*"), F.sum("length"), F.max("length"))
+            self.count, self.size_bytes, self._largest = totals.first()
             if not self.count:
                 raise FileNotFoundError(f"there is no data file under {dataset.path}")
 
     def listing(self) -> DataFrame:
         """Each file's key, relative path, size and time. No file is opened."""
-        return self._files.select(
+        return self._files.coalesce(self._cores).select(
             self._object_key,
             "path",
             F.col("length").alias("size_bytes"),
@@ -75,7 +81,9 @@ class DataFiles:
         A file above ``piece_bytes`` comes as several rows, each of which repeats its header.
         """
         is_small = F.col("length") <= self._piece_bytes
-        pieces = self._files.where(is_small).select(
+        tasks = max(self._cores, self.count // _FILES_PER_TASK, self.size_bytes // _BYTES_PER_TASK)
+        small = self._files.where(is_small).coalesce(tasks)
+        pieces = small.select(
             "path", F.lit(0).cast("bigint").alias("records_before"), F.col("content").cast("string")
         )
         if self._largest > self._piece_bytes:
@@ -92,7 +100,7 @@ def _keys_that_are_folders(objects: DataFrame) -> DataFrame:
     ancestors = F.transform(segments, lambda _, n: F.array_join(F.slice(segments, 1, n), "/"))
     folders = objects.select(F.explode(ancestors).alias("object_key")).distinct()
     clashing = objects.join(folders, "object_key", "left_semi")
-    return materialize(clashing.select("object_key", F.lit(_NOTHING).alias("suffix")))
+    return clashing.select("object_key", F.lit(_NOTHING).alias("suffix"))
 
 
 def _unescaped(path: Column) -> Column:

@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+from collections import defaultdict
 
 import pandas as pd
 import pytest
@@ -148,9 +149,19 @@ class TestPairs:
         everyone = read_table(spark, tables_dir, "immunizations").union(doses(spark, *family))
         return PairModel(everyone, queue.where("NOT held_out"))
 
-    def test_scores_separate_held_out_verdicts(self, model, queue):
+    def test_scores_keep_up_with_counting_shared_fields(self, model, queue, records):
+        fields = ["client_first_name", "client_last_name", "client_birth_date", "client_ssn"]
+        cells = records.melt("client_id", fields).dropna()
+        known = defaultdict(set)
+        for client, field, value in cells[~cells.value.isin(["", *MISSING_MARKERS])].values:
+            known[client].add((field, value))
         judged = model.score(queue.where("held_out AND same_person IS NOT NULL")).toPandas()
-        assert area_by_ranks(judged.same_person, judged.probability) > 0.93
+        shared = [
+            len({field for field, _ in known[a] & known[b]})
+            for a, b in zip(judged.client_id_a, judged.client_id_b)
+        ]
+        area = area_by_ranks(judged.same_person, judged.probability)
+        assert area > max(0.93, area_by_ranks(judged.same_person, shared) - 0.02)
 
     def test_swapping_the_clients_changes_no_score(self, spark, model, queue):
         pairs = queue.select("review_id", "client_id_a", "client_id_b")

@@ -40,6 +40,14 @@ def test_a_merge_adds_new_columns(spark, lake, file_format):
     assert bag(dataset.read()) == bag([(1, 1, None), (2, 2, "new")])
 
 
+def test_ties_follow_the_stored_column_order_and_not_the_delivered_one(spark, lake):
+    dataset = lake.dataset("d", "keyed", PARQUET)
+    merge_latest(dataset, table(spark, "k int, v int, a int, b int", [(1, 0, 0, 0)]), ["k"], ["v"])
+    tied = table(spark, "k int, v int, b int, a int", [(1, 1, 9, 1), (1, 1, 1, 9)])
+    merge_latest(dataset, tied, ["k"], ["v"])
+    assert dataset.read().first().asDict() == {"k": 1, "v": 1, "a": 9, "b": 1}
+
+
 def test_the_order_and_repetition_of_deliveries_do_not_matter(spark, tmp_path):
     deliveries = {
         "tie": [version(2, "b"), version(1, "lost id", None)],

@@ -76,11 +76,11 @@ def test_python_lists_widen_and_lose_their_nans(spark):
 @pytest.mark.usefixtures("as_on_large_data")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_large_lookup_joins_like_a_plain_join(spark, how):
-    keys = [1] * 30 + [None] * 20 + [2] * 10 + list(range(9))
+    keys = [1] * 3000 + [None] * 2000 + [2] * 1500 + [3] * 1000 + list(range(9))
     rows = table(spark, "n int, k int", enumerate(keys))
     entries = table(spark, "k int, v string", [(k, f"v{k}") for k in (1, 3, 5, 99, None)])
     joined = Lookup(entries, ["k"], hot_keys=3).join(rows, how)
-    assert "SortMergeJoin" in physical_plan(joined)
+    assert all(join in physical_plan(joined) for join in ("BroadcastHashJoin", "SortMergeJoin"))
     assert bag(joined) == bag(rows.join(entries, "k", how))
 
 
