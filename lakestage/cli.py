@@ -4,21 +4,22 @@ import argparse
 import importlib
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import SparkSession
 
 from lakestage import registry
 from lakestage.errors import DatasetError, MissingColumnsError
-from lakestage.jobs import maintenance
+from lakestage.jobs import consolidating, maintenance
 from lakestage.jobs.exports import export_by_county
+from lakestage.jobs.loads import LOAD_MONTH, MonthlyLoads
+from lakestage.jobs.merging import CurrentDoses
 from lakestage.jobs.staging import StagingJob
-from lakestage.operators.columns import with_distinct_names
-from lakestage.operators.consolidation import Consolidation
 from lakestage.session import start_session
 from lakestage.sources import catalog
 from lakestage.sources.datasets import Dataset, Lake
 from lakestage.sources.formats import PARQUET
-from lakestage.sources.objects import DataFiles
+from lakestage.streaming import jobs as streaming
 
 logger = logging.getLogger(__name__)
 
@@ -44,19 +45,40 @@ def stage(spark: SparkSession, args: argparse.Namespace) -> None:
         job.run(args.single_file)
 
 
+def loads(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Stage the monthly loads that silver lacks. It can be stopped and started again."""
+    silver = Lake(spark, args.write_root).dataset(*args.target, partition_by=LOAD_MONTH)
+    MonthlyLoads(_source(spark, args).read(), silver).run(before=args.before)
+
+
+def stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Stage each bronze file that has not been staged yet, once or continuously."""
+    bronze = _source(spark, args)
+    doses = bronze.read_stream(bronze.read().schema, args.files_per_batch)
+    job = streaming.stage_without_resends if args.drop_resends else streaming.stage
+    job(doses, _target(spark, args), args.checkpoint, args.interval).awaitTermination()
+
+
+def merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Stage a delivery and merge it into a dataset of the latest version of each dose."""
+    current = CurrentDoses.in_lake(Lake(spark, args.write_root), *args.target)
+    if args.delivery:
+        current.merge(_source(spark, args).read(), args.delivery)
+    else:
+        current.load(_source(spark, args).read())
+
+
 def consolidate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Combine a dataset's drifting CSV files into a typed, indexed Parquet dataset."""
-    combined = Consolidation(DataFiles(_source(spark, args)).read())
     target = Lake(spark, args.write_root).dataset(*args.target, PARQUET)
-    records = target.replace(with_distinct_names(combined.indexed_rows()))
-    logger.info("Wrote %d records to %s", records, target)
-    combined.head().show(truncate=False)
+    consolidating.consolidate(_source(spark, args), target)
+    consolidating.preview(target).show(truncate=False)
 
 
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stage a bronze dataset as one CSV file per county, and print the manifest."""
-    target = Lake(spark, args.write_root).dataset(*args.target)
-    for entry in export_by_county(_source(spark, args).read(), target).toLocalIterator():
+    manifest = export_by_county(_source(spark, args).read(), _target(spark, args))
+    for entry in manifest.toLocalIterator():
         print(entry.asDict())
 
 
@@ -66,18 +88,23 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def dedupe(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Replace a CSV dataset by its own distinct rows."""
+    """Replace a dataset by its own distinct rows."""
     maintenance.remove_repeats(_source(spark, args))
 
 
 def purge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Remove from the target all clients who have opted out according to the source."""
-    target = Lake(spark, args.write_root).dataset(*args.target)
-    maintenance.purge(target, maintenance.opted_out_clients(_source(spark, args).read()))
+    opted_out = maintenance.opted_out_clients(_source(spark, args).read())
+    maintenance.purge(_target(spark, args), opted_out)
+
+
+def recover(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Finish the replacement of a dataset's files after the job that began it has died."""
+    _source(spark, args).recover()
 
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Register a CSV dataset in the catalog and show the start of a statement's result."""
+    """Register a dataset in the catalog and show the start of a statement's result."""
     catalog.register(_source(spark, args))
     spark.sql(args.statement).show(truncate=False)
 
@@ -115,11 +142,23 @@ def build_parser() -> argparse.ArgumentParser:
     staging = add(stage, bronze, silver)
     staging.add_argument("--mode", choices=["text", "inferred", "interactive"], default="text")
     staging.add_argument("--single-file", action="store_true", help="append exactly one file")
-    add(consolidate, bronze, f"{registry.SILVER}.Immunization_Consolidated")
+    add(loads, bronze, f"{registry.SILVER}.Immunization_Loads").add_argument(
+        "--before", default=f"{date.today():%Y-%m}", help="the first month that is not complete"
+    )
+    streamed = add(stream, bronze, f"{registry.SILVER}.Immunization_Streamed")
+    streamed.add_argument("--checkpoint", required=True, help="where progress is kept")
+    streamed.add_argument("--interval", help='keep running, with a batch every "1 minute" or so')
+    streamed.add_argument("--files-per-batch", type=int, default=10_000)
+    streamed.add_argument("--drop-resends", action="store_true", help="keep each version once")
+    add(merge, bronze, f"{registry.SILVER}.{registry.CURRENT}").add_argument(
+        "--delivery", help="the delivery's name; leave it out to load the history"
+    )
+    add(consolidate, bronze, f"{registry.SILVER}.{registry.CONSOLIDATED}")
     add(export, bronze, "exports.Immunization_By_County")
     add(compact, bronze)
     add(dedupe, silver)
     add(purge, bronze, silver)
+    add(recover, silver)
     add(sql, bronze).add_argument("statement")
     planning = add(plan)
     planning.add_argument("plan", type=_plan, help="module and name, such as reports.doses_rollup")
@@ -142,7 +181,11 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _source(spark: SparkSession, args: argparse.Namespace) -> Dataset:
-    return Lake(spark, args.read_root).dataset(*args.source)
+    return Lake(spark, args.read_root).open(*args.source)
+
+
+def _target(spark: SparkSession, args: argparse.Namespace) -> Dataset:
+    return Lake(spark, args.write_root).open(*args.target)
 
 
 def _dataset_name(text: str) -> tuple[str, str]:

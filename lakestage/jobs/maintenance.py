@@ -6,6 +6,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakestage.operators.columns import conform
 from lakestage.operators.skew import Lookup
 from lakestage.operators.uploads import column_names, read_by_name
 from lakestage.sources.datasets import Dataset, source_files
@@ -30,10 +31,14 @@ def compact(dataset: Dataset, file_bytes: int = COMPACTED_FILE_BYTES) -> int:
     The header holds every name seen, and values stay as they are. Nothing is shuffled: each task
     turns a run of old files into a new one. Returns the number of records.
     """
+    dataset.require_flat_csv()
     dataset.recover()
     files = DataFiles(dataset)
     uploads = files.read()
     records = read_by_name(uploads, column_names(uploads))
+    declared = dataset.declared_schema()
+    if declared and declared.names == records.columns:
+        records = conform(records, declared)
     written = dataset.replace_files(
         records.coalesce(math.ceil(files.size_bytes / file_bytes)),
         [row.path for row in files.listing().select("path").collect()],

@@ -57,11 +57,13 @@ class CurrentDoses:
     unidentified: Dataset
 
     @classmethod
-    def in_lake(cls, lake: Lake) -> "CurrentDoses":
+    def in_lake(
+        cls, lake: Lake, domain: str = registry.SILVER, name: str = registry.CURRENT
+    ) -> "CurrentDoses":
         """Both are Parquet, so a merge reads only the ids of the files that it leaves alone."""
         return cls(
-            lake.dataset(registry.SILVER, "Immunization_Current", PARQUET),
-            lake.dataset(registry.SILVER, "Immunization_Unidentified", PARQUET, "delivery"),
+            lake.dataset(domain, name, PARQUET),
+            lake.dataset(domain, f"{name}_Unidentified", PARQUET, partition_by="delivery"),
         )
 
     def load(self, doses: DataFrame) -> None:

@@ -58,21 +58,21 @@ def find_duplicates(model: PairModel, threshold: float = 0.5) -> DataFrame:
     ``person_id`` is the person's smallest client id and ``registrations`` their number.
     ``best_match_id`` and ``probability`` give its strongest link, for a clerk to check.
     """
-    scored = model.score(materialize(candidate_pairs(model.profiles)))
-    matches = materialize(scored).where(F.col("probability") > threshold)
-    links = matches.selectExpr("client_id_b AS high", "client_id_a AS low", "probability")
-    best = (
-        links.union(links.select("low", "high", "probability"))
-        .toDF("node", "best_match_id", "probability")
-        .groupBy("node")
-        .agg(F.max(F.struct("probability", "best_match_id")).alias("best"))
+    scored = model.score(materialize(candidate_pairs(model.profiles))).selectExpr(
+        "client_id_b AS high",
+        "client_id_a AS low",
+        "probability",
+        "size(profile_b.any_first) > 0 AS high_is_named",
+        "size(profile_a.any_first) > 0 AS low_is_named",
     )
-    return group_nodes(best, links).select(
+    matches = materialize(scored).where(F.col("probability") > threshold)
+    links = materialize(_without_bridges(matches))
+    return group_nodes(_best_matches(_seen_from(links, links)), links).select(
         F.col("node").alias("client_id"),
         F.col("group_id").alias("person_id"),
         F.col("group_size").alias("registrations"),
-        "best.best_match_id",
-        "best.probability",
+        "best_match_id",
+        "probability",
     )
 
 
@@ -86,6 +86,29 @@ def judge_pairs(pairs: DataFrame, duplicates: DataFrame) -> DataFrame:
     return judged.select(*pairs.columns, (F.col("a") == F.col("b")).alias("grouped"))
 
 
+def _without_bridges(matches: DataFrame) -> DataFrame:
+    """A client without a first name fits both of two twins, so it keeps only its best match."""
+    high_is_named, low_is_named = F.col("high_is_named"), F.col("low_is_named")
+    chosen = _best_matches(_seen_from(matches.where(~high_is_named), matches.where(~low_is_named)))
+    ends = ("node", "best_match_id")
+    return (
+        matches.where(high_is_named & low_is_named)
+        .select("high", "low", "probability")
+        .union(chosen.select(F.greatest(*ends), F.least(*ends), "probability"))
+    )
+
+
+def _seen_from(high_ends: DataFrame, low_ends: DataFrame) -> DataFrame:
+    """Links as ``node`` and ``partner``: some from their high end, and some from their low end."""
+    from_high = high_ends.selectExpr("high AS node", "low AS partner", "probability")
+    return from_high.union(low_ends.select("low", "high", "probability"))
+
+
+def _best_matches(partners: DataFrame) -> DataFrame:
+    best = F.max(F.struct("probability", F.col("partner").alias("best_match_id")))
+    return partners.groupBy("node").agg(best.alias("best")).select("node", "best.*")
+
+
 def _blocks(number: int, traits: tuple[str, ...]) -> Column:
     """A hash for each combination of a client's values of these traits."""
 

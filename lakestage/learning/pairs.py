@@ -87,14 +87,17 @@ class PairModel:
         return self._profiles.table
 
     def score(self, pairs: DataFrame) -> DataFrame:
-        """Add the ``probability`` that the two are one person. Unknown clients are scored too."""
+        """Add ``profile_a``, ``profile_b`` and the ``probability`` that they are of one person.
+
+        A client without records has a null profile and is scored too.
+        """
         return self._model.score(self._compare(pairs)).drop(*self._comparisons)
 
     def _compare(self, pairs: DataFrame) -> DataFrame:
         for side in ("a", "b"):
             keyed = pairs.withColumn("client_id", F.col(f"client_id_{side}"))
             pairs = self._profiles.join(keyed).withColumnRenamed("profile", f"profile_{side}")
-        return pairs.withColumns(self._comparisons).drop("client_id", "profile_a", "profile_b")
+        return pairs.withColumns(self._comparisons).drop("client_id")
 
 
 def sorted_letters(text: Column) -> Column:

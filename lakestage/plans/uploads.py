@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakestage import registry
+from lakestage.jobs.consolidating import consolidate, preview
 from lakestage.jobs.maintenance import compact
 from lakestage.operators.columns import conform, text_schema
 from lakestage.operators.consolidation import Consolidation, first_records, index_records
@@ -13,6 +14,7 @@ from lakestage.operators.inference import apply_types, print_columns
 from lakestage.operators.uploads import read_by_name, read_with_header, uploads_under
 from lakestage.plans import sql
 from lakestage.sources.datasets import Dataset, Lake
+from lakestage.sources.formats import PARQUET
 from lakestage.sources.objects import DataFiles, store_objects
 from lakestage.sources.tables import read_table
 
@@ -76,9 +78,10 @@ def consolidate_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
     The inferred types depend on the data, so the registry's columns are returned printed as text.
     """
     bronze = _bronze_dataset(spark, tables_dir, registry.IMMUNIZATION)
-    combined = Consolidation(DataFiles(bronze).read())
-    logger.info("%s has types %s and begins %s", bronze, combined.types, combined.head().collect())
-    printed = print_columns(combined.indexed_rows(), registry.UPLOAD_COLUMNS)
+    typed = Lake.scratch(spark).dataset(registry.SILVER, registry.CONSOLIDATED, PARQUET)
+    combined = consolidate(bronze, typed)
+    logger.info("%s begins with %s", typed, preview(typed).collect())
+    printed = print_columns(combined, registry.UPLOAD_COLUMNS)
     return conform(printed, text_schema(registry.UPLOAD_COLUMNS).add("row_index", "long"))
 
 

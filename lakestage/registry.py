@@ -18,6 +18,8 @@ QUARANTINE = "quarantine"
 IMMUNIZATION = "Immunization"
 INBOX = "Immunization_Inbox"
 STAGED = "Immunization_Staged"
+CONSOLIDATED = "Immunization_Consolidated"
+CURRENT = "Immunization_Current"
 
 IMMUNIZATION_TABLE = f"{BRONZE}.{IMMUNIZATION}"
 IMMUNIZATION_PREFIX = f"{BRONZE}/{IMMUNIZATION}/"

@@ -1,27 +1,37 @@
 """Datasets as tables of the session catalog, named ``domain.dataset`` in SQL."""
 
+import json
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lakestage.errors import DatasetError
 from lakestage.functions.text import quoted
+from lakestage.sources import scratch
 from lakestage.sources.datasets import Dataset
+from lakestage.sources.storage import Storage
 
 
 def register(dataset: Dataset) -> None:
-    """Make the dataset an external table, in place of an earlier external table of its name."""
+    """Make the dataset an external table with its present schema.
+
+    The name is taken over only from an earlier registration of the same folder, or of a folder in
+    scratch space. Any other table of that name is somebody's, and makes this fail.
+    """
     spark = dataset.lake.spark
     name = f"{quoted(dataset.domain)}.{quoted(dataset.name)}"
-    schema = dataset.read().schema
+    declared = dataset.declared_schema()
+    schema = declared or dataset.read().schema
     spark.sql(
         f"CREATE DATABASE IF NOT EXISTS {quoted(dataset.domain)} LOCATION :folder",
         args={"folder": f"{dataset.lake.root}/{dataset.domain}/_managed"},
     )
     if spark.catalog.tableExists(name):
-        # Dropping an external table forgets only its name; a managed one would lose its files.
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+        if not _may_take_over(dataset, _describe(spark, name)):
             raise DatasetError(f"Could not register dataset {dataset}: the name is taken")
+        # The table is external, so this forgets its name and leaves its files.
         spark.sql(f"DROP TABLE {name}")
-    options = dataset.read_options(typed=dataset.declared_schema() is not None)
+    options = dataset.read_options(typed=declared is not None)
     settings = {key: str(value) for key, value in {**options, "path": dataset.path}.items()}
     layout = f"PARTITIONED BY ({quoted(dataset.partition_by)})" if dataset.partition_by else ""
     spark.sql(
@@ -35,7 +45,20 @@ def register(dataset: Dataset) -> None:
 
 def scan(spark: SparkSession, table_name: str) -> DataFrame:
     """A catalog table as it is now. Spark would otherwise reuse the file list of its last scan."""
-    if any(field.isPartition for field in spark.catalog.listColumns(table_name)):
+    if _describe(spark, table_name).get("partition_columns"):
         spark.catalog.recoverPartitions(table_name)
     spark.catalog.refreshTable(table_name)
     return spark.table(table_name)
+
+
+def _describe(spark: SparkSession, table_name: str) -> dict:
+    described = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", args={"name": table_name})
+    return json.loads(described.first()[0])
+
+
+def _may_take_over(dataset: Dataset, table: dict) -> bool:
+    if table["type"] != "EXTERNAL":
+        return False
+    spark, folder = dataset.lake.spark, unquote(table["location"])
+    is_same = Storage(spark, folder).qualified(folder) == dataset.path
+    return is_same or scratch.is_scratch(spark, folder)

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from lakestage.errors import DatasetError
 from lakestage.sources import large_files, scratch, single_files, swaps
-from lakestage.sources.formats import CSV, FileFormat
+from lakestage.sources.formats import CSV, FORMATS, FileFormat
 from lakestage.sources.pieces import file_path_below
 from lakestage.sources.storage import Storage
 
@@ -45,6 +45,14 @@ class Lake:
     ) -> "Dataset":
         return Dataset(self, domain, name, file_format, partition_by)
 
+    def open(self, domain: str, name: str) -> "Dataset":
+        """A dataset with the format and partitioning that it was created with, or else as CSV."""
+        dataset = self.dataset(domain, name)
+        declared = dataset.declaration()
+        if declared is None:
+            return dataset
+        return self.dataset(domain, name, FORMATS[declared["format"]], declared["partition_by"])
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -85,12 +93,15 @@ class Dataset:
         """The relative paths of the dataset's visible files."""
         return self.lake.storage.files(self.path)
 
-    def declared_schema(self) -> StructType | None:
-        """The schema that the dataset was created with, if it was created by this library."""
+    def declaration(self) -> dict | None:
+        """The ``format``, ``partition_by`` and ``schema``, if this library created the dataset."""
         path = f"{self.path}/{_SCHEMA_FILE}"
-        if not self.lake.storage.exists(path):
-            return None
-        return StructType.fromJson(json.loads(self.lake.storage.read_text(path)))
+        storage = self.lake.storage
+        return json.loads(storage.read_text(path)) if storage.exists(path) else None
+
+    def declared_schema(self) -> StructType | None:
+        declared = self.declaration()
+        return StructType.fromJson(declared["schema"]) if declared else None
 
     @contextmanager
     def reading(self) -> Iterator[None]:
@@ -157,7 +168,7 @@ class Dataset:
         """Create the dataset with this schema, or check that it is the declared one."""
         declared = self.declared_schema()
         if declared is None and not self.lake.storage.names(self.path):
-            self.lake.storage.write_text(f"{self.path}/{_SCHEMA_FILE}", schema.json())
+            self._write_declaration(self.path, schema)
         elif declared is not None and _typed_names(declared) != _typed_names(schema):
             raise self._mismatch(schema)
 
@@ -173,7 +184,7 @@ class Dataset:
     def append(self, rows: DataFrame, single_file: bool = False) -> int:
         """Add rows as new files, or as exactly one CSV file. Earlier files are not touched."""
         if single_file:
-            self._require_flat_csv()
+            self.require_flat_csv()
         with self._writing():
             self.declare(rows.schema)
             counted = _Counted(rows)
@@ -192,7 +203,7 @@ class Dataset:
 
     def replace_with_files(self, rows: DataFrame, file_name: Column) -> int:
         """Like ``replace``, but with exactly one CSV file for each value of ``file_name``."""
-        self._require_flat_csv()
+        self.require_flat_csv()
         with self._writing():
             swap = self._begin_swap(rows.schema)
             # Rebalancing gives a small file one part, and a large one many.
@@ -226,16 +237,25 @@ class Dataset:
         """Finish a replacement that was cut short. Every write does this first."""
         swaps.finish_pending(self.lake.storage, self.path)
 
+    def require_flat_csv(self) -> None:
+        """Fail unless this is an unpartitioned CSV dataset, as jobs on whole files need."""
+        if not self._is_flat_csv():
+            raise DatasetError(f"Dataset {self} is not an unpartitioned CSV dataset")
+
     def _is_flat_csv(self) -> bool:
         return self.file_format is CSV and self.partition_by is None
 
-    def _require_flat_csv(self) -> None:
-        if not self._is_flat_csv():
-            raise ValueError(f"Only an unpartitioned CSV dataset takes whole files, not {self}")
+    def _write_declaration(self, folder: str, schema: StructType) -> None:
+        declared = {
+            "format": self.file_format.source,
+            "partition_by": self.partition_by,
+            "schema": schema.jsonValue(),
+        }
+        self.lake.storage.write_text(f"{folder}/{_SCHEMA_FILE}", json.dumps(declared))
 
     def _begin_swap(self, schema: StructType) -> swaps.Swap:
         swap = swaps.Swap(self.lake.storage, self.path)
-        self.lake.storage.write_text(f"{swap.incoming}/{_SCHEMA_FILE}", schema.json())
+        self._write_declaration(swap.incoming, schema)
         return swap
 
     def _write_beside(self, rows: DataFrame) -> tuple[swaps.Swap, int]:

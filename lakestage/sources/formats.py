@@ -66,3 +66,5 @@ CSV = FileFormat(
 )
 
 PARQUET = FileFormat("parquet", matches_by_name=True)
+
+FORMATS = {file_format.source: file_format for file_format in (CSV, PARQUET)}

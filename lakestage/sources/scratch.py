@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakestage.sources.storage import Storage, TemporaryFolder
 
+_RUN_LABEL = "lakestage"
+
 _run_folders: dict[tuple[str, str], TemporaryFolder] = {}
 
 
@@ -30,10 +32,17 @@ def new_path(spark: SparkSession, label: str) -> str:
     root = shared_root(spark)
     run = (spark.sparkContext.applicationId, root)
     if run not in _run_folders:
-        _run_folders[run] = Storage(spark, root).make_temporary_folder(root, "lakestage")
+        _run_folders[run] = Storage(spark, root).make_temporary_folder(root, _RUN_LABEL)
     return f"{_run_folders[run].path}/{label}-{uuid4().hex[:12]}"
 
 
+def is_scratch(spark: SparkSession, path: str) -> bool:
+    """Whether a path lies in the working space of this run or of another."""
+    root = shared_root(spark)
+    runs = f"{Storage(spark, root).qualified(root)}/{_RUN_LABEL}-"
+    return Storage(spark, path).qualified(path).startswith(runs)
+
+
 def release(path: str) -> bool:
     """Free a part of this run's working space early. Any other path is left alone.
 

@@ -22,4 +22,5 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = F
     tasks = max(spark.sparkContext.defaultParallelism, _FEWEST_TASKS)
     split_bytes = size_setting(spark, "spark.sql.files.maxPartitionBytes")
     is_small = Storage(spark, path).size(path) < tasks * split_bytes
-    return rows.repartition(tasks) if is_small else rows
+    # Dealing by position in the file needs no sort to come out the same after a retry.
+    return rows.repartition(tasks, "_metadata.row_index") if is_small else rows

@@ -199,8 +199,8 @@ def test_replacing_files_spares_the_others(spark, lake, file_format, partition_b
 
 
 @pytest.mark.parametrize("partition_by", [None, "kind"])
-def test_a_catalog_table_shows_files_that_came_later(spark, lake, partition_by):
-    dataset = lake.dataset("cataloged", "Log", partition_by=partition_by)
+def test_a_catalog_table_shows_files_that_came_later(spark, partition_by):
+    dataset = Lake.scratch(spark).dataset("cataloged", "Log", partition_by=partition_by)
     dataset.append(numbers(spark, 1))
     catalog.register(dataset)
     assert bag(spark.sql("SELECT n FROM cataloged.Log")) == bag([(1,)])
@@ -208,6 +208,23 @@ def test_a_catalog_table_shows_files_that_came_later(spark, lake, partition_by):
     assert bag(catalog.scan(spark, "cataloged.Log")) == bag(numbers(spark, 1, 2, 3))
 
 
+def test_a_name_stays_with_the_dataset_that_has_it(spark, lake):
+    first, second = (root.dataset("shared", "log") for root in (lake, Lake.scratch(spark)))
+    first.append(numbers(spark, 1))
+    second.append(numbers(spark, 2))
+    catalog.register(first)
+    catalog.register(first)
+    with pytest.raises(DatasetError, match="name is taken"):
+        catalog.register(second)
+    assert bag(spark.table("shared.log")) == bag(numbers(spark, 1))
+
+
+def test_a_dataset_opens_with_the_layout_that_it_was_made_with(spark, lake):
+    made = lake.dataset("d", "typed", PARQUET, partition_by="kind")
+    made.append(numbers(spark, 1))
+    assert (lake.open("d", "typed"), lake.open("d", "other")) == (made, lake.dataset("d", "other"))
+
+
 def test_registering_never_drops_a_managed_table(spark, lake):
     spark.sql("CREATE DATABASE owned")
     numbers(spark, 1).write.saveAsTable("owned.log")

@@ -134,6 +134,7 @@ class TestPairs:
         2: {"client_first_name": "MAIRSOL", "client_birth_date": "04/05/2011"},
         3: {"client_last_name": "Tal", "client_alias_last_name": "Quénneth", "street_name": "Oak"},
         4: {"client_first_name": "Beatrix", "client_ssn": "900-00-4567"},
+        5: {"client_first_name": None},
     }
 
     @pytest.fixture(scope="class")
@@ -174,8 +175,8 @@ class TestPairs:
 
     def test_duplicates_are_found_and_twins_kept_apart(self, model, queue):
         duplicates = find_duplicates(model)
-        family = duplicates.where("client_id <= 4").drop("best_match_id", "probability")
-        assert bag(family) == bag([(1, 1, 3), (2, 1, 3), (3, 1, 3)])
+        person = dict(duplicates.where("client_id <= 5").select("client_id", "person_id").collect())
+        assert [person.get(client, client) for client in (1, 2, 3, 4)] == [1, 1, 1, 4]
         judged = judge_pairs(queue.where("held_out"), duplicates)
         assert min(metrics.precision_and_recall(judged, "same_person", "grouped")) > 0.85
 

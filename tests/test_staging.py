@@ -9,7 +9,6 @@ from lakestage.cli import main
 from lakestage.jobs.loads import LOAD_MONTH, MonthlyLoads
 from lakestage.jobs.staging import StagingJob, stage_uploads
 from lakestage.plans.datasets import sql_preview
-from lakestage.sources.formats import PARQUET
 from tests.support import (
     COMPLETE_ADDRESS,
     bag,
@@ -153,14 +152,26 @@ class TestCommandLine:
         assert bag(job.target.read().select("client_id")) == bag([(10,)])
 
     def test_consolidate_compact_and_query(self, job, roots, capsys):
-        put_files(job.source, {"1.csv": "a,b\n1,x\n", "2.csv": "b,a\ny,2\n"})
-        assert main(["consolidate", *roots, "--target", "d.all"]) == 0
-        combined = job.target.lake.dataset("d", "all", PARQUET)
-        assert bag(combined.read()) == bag([(0, 1, "x"), (1, 2, "y")])
-        assert main(["compact", *roots[:2]]) == 0
-        assert main(["sql", *roots[:2], "SELECT max(b || a) FROM bronzehealth.Immunization"]) == 0
+        files = {"1.csv": "a,b\n1,x\n", "2.csv": "b,a\ny,2\n"}
+        put_files(job.source.lake.dataset("raw", "drift"), files)
+        source = [*roots[:2], "--source", "raw.drift"]
+        assert main(["consolidate", *source, *roots[2:], "--target", "d.all"]) == 0
+        assert bag(job.target.lake.open("d", "all").read()) == bag([(0, 1, "x"), (1, 2, "y")])
+        assert main(["compact", *source]) == 0
+        assert main(["sql", *source, "SELECT max(b || a) FROM raw.drift"]) == 0
         assert "y2" in capsys.readouterr().out
 
+    @pytest.mark.parametrize(
+        ("command", "records"),
+        [("loads", 3), ("stream --checkpoint {}", 3), ("merge --delivery one", 2), ("export", 3)],
+    )
+    def test_a_second_run_adds_nothing(self, spark, job, roots, tmp_path, command, records):
+        job.source.append(doses(spark, {}, {}, {"immunization_id": 2}))
+        arguments = [word.format(tmp_path / "progress") for word in command.split()]
+        for _ in range(2):
+            assert main([*arguments, *roots, "--target", "d.out"]) == 0
+        assert job.target.lake.open("d", "out").read().count() == records
+
     def test_a_plan_stores_its_result(self, spark, tables_dir, tmp_path):
         output = str(tmp_path / "result")
         assert main(["plan", "columns.limit_rows", "--tables", tables_dir, "--output", output]) == 0

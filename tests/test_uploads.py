@@ -2,6 +2,7 @@
 
 import io
 import random
+from datetime import datetime
 
 import pandas as pd
 import pytest
@@ -132,6 +133,15 @@ def test_compaction_keeps_every_record_under_one_header(lake):
     assert neighbour.files() == sorted(DRIFTING)
 
 
+def test_compaction_keeps_declared_types(spark, lake):
+    dataset = lake.dataset("d", "typed")
+    rows = table(spark, "n bigint, t timestamp_ntz", [(1, datetime(2024, 3, 10, 2, 30, 0, 1))])
+    dataset.append(rows)
+    dataset.append(rows)
+    compact(dataset)
+    assert (len(dataset.files()), bag(dataset.read())) == (1, bag(rows.union(rows)))
+
+
 def test_the_number_of_compacted_files_follows_the_size(lake):
     files = {f"{n}.csv": "a,b\n" + "1,2\n" * 24 for n in range(40)}
     dataset = put_files(lake.dataset("d", "many"), files)
