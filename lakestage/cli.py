@@ -174,7 +174,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("lakestage").setLevel(logging.INFO)
     try:
         args.command(start_session(f"{args.job_name} ({args.environment})"), args)
-    except (DatasetError, MissingColumnsError) as error:
+    except (DatasetError, MissingColumnsError, ValueError) as error:
         logger.error("%s failed: %s", args.job_name, error)
         return 1
     return 0

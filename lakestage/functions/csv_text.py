@@ -34,12 +34,6 @@ def header_of(content: Column) -> Column:
     return F.flatten(F.transform(F.array_remove(F.array(first), ""), split_fields))
 
 
-def has_records(content: Column) -> Column:
-    """Whether a record follows the header. Matching stops at that record's end."""
-    line_breaks = r"(?:\r?\n)*+"
-    return _without_byte_order_mark(content).rlike(rf"\A(?:{line_breaks}{_RECORD}){{2}}")
-
-
 def record_texts(content: Column) -> Column:
     """The unsplit records after the header. Empty lines are no records."""
     texts = F.regexp_extract_all(_without_byte_order_mark(content), F.lit(_RECORD), 0)

@@ -6,9 +6,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakestage.functions.csv_text import has_records, record_texts
+from lakestage.functions.csv_text import record_texts
 from lakestage.functions.kinds import type_for
 from lakestage.functions.text import missing_to_null
+from lakestage.operators.columns import with_costly_column
 from lakestage.operators.inference import apply_types
 from lakestage.operators.ordering import with_offsets
 from lakestage.operators.uploads import first_sighting, read_by_name, type_evidence
@@ -48,12 +49,15 @@ def first_records(uploads: DataFrame, names: Sequence[str], count: int) -> DataF
     They lie within the first ``count`` uploads that have a record, so only those are parsed.
     Missing-value markers are null.
     """
-    content = F.col("content")
-    first_uploads = uploads.where(has_records(content)).orderBy(*_UPLOAD_ORDER).limit(count)
-    sized = first_uploads.withColumn("records", F.size(record_texts(content)))
-    offset = F.sum("records").over(Window.orderBy(*_UPLOAD_ORDER)) - F.col("records")
+    sizes = _sizes(uploads).where(F.col("records") > 0)
+    offset, total = F.lit(None).cast("bigint"), 0
+    first = sizes.orderBy(*_UPLOAD_ORDER).limit(count).collect()
+    for key, records_before, size in first:
+        is_upload = (F.col("object_key") == key) & (F.col("records_before") == records_before)
+        offset, total = F.when(is_upload, total).otherwise(offset), total + size
+    first_uploads = uploads.where(F.col("object_key").isin([row.object_key for row in first]))
     records = read_by_name(
-        sized.withColumn("offset", offset),
+        first_uploads.withColumn("offset", offset),
         names,
         f"{_ROW_INDEX} AS row_index",
         "object_key",
@@ -65,8 +69,7 @@ def first_records(uploads: DataFrame, names: Sequence[str], count: int) -> DataF
 
 def index_records(uploads: DataFrame, names: Sequence[str], *keep: str) -> DataFrame:
     """Like ``read_by_name``, but led by ``row_index``, which counts from 0 by key and position."""
-    sizes = uploads.select(*_UPLOAD_ORDER, F.size(record_texts(F.col("content"))).alias("records"))
-    located = uploads.join(_offsets(materialize(sizes)), _UPLOAD_ORDER)
+    located = uploads.join(_offsets(materialize(_sizes(uploads))), _UPLOAD_ORDER)
     return read_by_name(located, names, f"{_ROW_INDEX} AS row_index", *keep)
 
 
@@ -79,8 +82,9 @@ class Consolidation:
 
     def __init__(self, uploads: DataFrame):
         self._uploads = uploads
-        self._evidence = materialize(type_evidence(uploads, long_records="fail"))
-        schema = merge_schemas(self._evidence.withColumn("table", F.lit(0)), "table").collect()
+        evidence = type_evidence(uploads, long_records="fail")
+        self._evidence = materialize(evidence.withColumn("table", F.lit("all")))
+        schema = merge_schemas(self._evidence, "table").collect()
         self.types = {
             row.column_name: row.data_type for row in sorted(schema, key=lambda row: row.ordinal)
         }
@@ -123,6 +127,12 @@ class Consolidation:
         return apply_types(records, converted)
 
 
+def _sizes(uploads: DataFrame) -> DataFrame:
+    """The number of ``records`` of each upload."""
+    counted = with_costly_column(uploads, "records", F.size(record_texts(F.col("content"))))
+    return counted.select(*_UPLOAD_ORDER, "records")
+
+
 def _offsets(sizes: DataFrame) -> DataFrame:
     """The index of the first record of each upload that has one."""
     filled = sizes.where(F.col("records") > 0).select(*_UPLOAD_ORDER, "records")

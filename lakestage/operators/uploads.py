@@ -68,9 +68,12 @@ def named_fields(
     records: DataFrame, names: Sequence[str], *keep: str, clean: Cleaner = blank_to_null
 ) -> DataFrame:
     """The ``keep`` expressions, then the cleaned fields at ``positions``; null if absent."""
-    aligned = F.transform("positions", lambda position: clean(F.get("fields", position)))
-    fields = [f"get(aligned, {number}) AS {quoted(name)}" for number, name in enumerate(names)]
-    return records.withColumn("aligned", aligned).selectExpr(*keep, *fields)
+    cleaned = records.withColumn("cleaned", F.transform("fields", lambda field: clean(field)))
+    fields = [
+        f"get(cleaned, get(positions, {number})) AS {quoted(name)}"
+        for number, name in enumerate(names)
+    ]
+    return cleaned.selectExpr(*keep, *fields)
 
 
 def read_by_name(

@@ -43,8 +43,8 @@ class Swap:
     def commit(self, leaving: Sequence[str], entering: Sequence[str]) -> None:
         """Move ``leaving`` out of the dataset and ``entering`` into it; all are relative paths."""
         moves = [
-            (f"{self._dataset_path}/{name}", f"{self._replaced}/{number}")
-            for number, name in enumerate(leaving)
+            (f"{self._dataset_path}/{name}", f"{self._replaced}/{n}-{posixpath.basename(name)}")
+            for n, name in enumerate(leaving)
         ]
         moves += [(f"{self.incoming}/{name}", f"{self._dataset_path}/{name}") for name in entering]
         self._commit(moves)
