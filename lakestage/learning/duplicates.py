@@ -14,7 +14,6 @@ from lakestage.sources.scratch import materialize
 # still found after a typo, a new surname or a move. Those with a first name set twins apart.
 BLOCKING_KEYS = (
     ("ssn",),
-    ("first_letters", "born"),
     ("first_letters", "born", "any_last"),
     ("first_letters", "born", "zip"),
     ("first_letters", "any_last", "zip"),
@@ -27,6 +26,10 @@ BLOCKING_KEYS = (
     ("born", "phone"),
 )
 
+# A first name and a birth date alone make a block only for a name with at most this many bearers.
+# Among them, the chance that a stranger was born on the same day is about one in a hundred.
+RARE_NAME_CLIENTS = 300
+
 
 def candidate_pairs(profiles: DataFrame) -> DataFrame:
     """Pair each client with the first and the last client of every block that it is in.
@@ -38,7 +41,8 @@ def candidate_pairs(profiles: DataFrame) -> DataFrame:
         "first_letters", F.array_distinct(F.transform("any_first", sorted_letters))
     )
     blocks = F.concat(*[_blocks(number, key) for number, key in enumerate(BLOCKING_KEYS)])
-    members = materialize(traits.select("client_id", F.explode(blocks).alias("block")))
+    keyed = traits.select("client_id", F.explode(blocks).alias("block"))
+    members = materialize(keyed.union(_rare_name_blocks(traits)))
     ends = {"first": (F.min, F.col("client_id")), "last": (F.max, F.col("client_id"))}
     return (
         with_group_totals(members, ["block"], "client_id", ends)
@@ -109,6 +113,17 @@ def _best_matches(partners: DataFrame) -> DataFrame:
     return partners.groupBy("node").agg(best.alias("best")).select("node", "best.*")
 
 
+def _rare_name_blocks(traits: DataFrame) -> DataFrame:
+    """Blocks for those who both moved and changed their surname."""
+    named = traits.select("client_id", "born", F.explode("first_letters").alias("name"))
+    return (
+        with_group_totals(named, ["name"], "client_id", {"bearers": (F.sum, F.lit(1))})
+        .where(F.col("bearers") <= RARE_NAME_CLIENTS)
+        .withColumn("born", F.explode("born"))
+        .select("client_id", F.xxhash64("name", "born").alias("block"))
+    )
+
+
 def _blocks(number: int, traits: tuple[str, ...]) -> Column:
     """A hash for each combination of a client's values of these traits."""
 

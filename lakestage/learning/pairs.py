@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lakestage import registry
 from lakestage.functions.text import MISSING_MARKERS, blank_to_null, missing_to_null, varied_digits
 from lakestage.learning.logistic import CategoricalModel
+from lakestage.operators.components import links_to_smallest
 from lakestage.operators.skew import Lookup
 
 # These two markers are also surnames.
@@ -72,12 +73,20 @@ class PairModel:
 
     ``verdicts`` has ``client_id_a``, ``client_id_b`` and ``same_person``, null if undecided.
     Every comparison is symmetric, and the ids serve only to find the profiles.
+
+    Clerks are never asked about strangers who merely share a first name, so their verdicts alone
+    would make that look like proof. Namesakes who share neither birth date nor SSN are therefore
+    added as examples of different people.
     """
 
     def __init__(self, doses: DataFrame, verdicts: DataFrame):
         self._profiles = Lookup(client_profiles(doses), ["client_id"])
         self._comparisons = _comparisons(F.col("profile_a"), F.col("profile_b"))
-        examples = self._compare(verdicts.where(F.col("same_person").isNotNull()))
+        judged = verdicts.select("client_id_a", "client_id_b", "same_person").dropna()
+        compared = self._compare(judged.unionByName(self._namesakes(), allowMissingColumns=True))
+        may_be_one = (F.col("born_compared") == "same") | (F.col("ssn_compared") == "same")
+        is_usable = F.col("same_person").isNotNull() | ~may_be_one.eqNullSafe(True)
+        examples = compared.where(is_usable).fillna({"same_person": False})
         self._model = CategoricalModel(
             examples, list(self._comparisons), "same_person", penalty=1, buckets=2**11
         )
@@ -93,6 +102,12 @@ class PairModel:
         """
         return self._model.score(self._compare(pairs)).drop(*self._comparisons)
 
+    def _namesakes(self) -> DataFrame:
+        """Each client with one other of the same first name, or likewise without one."""
+        name = F.coalesce(F.get("profile.first", 0), F.lit(""))
+        members = self.profiles.select(F.col("client_id").alias("node"), name.alias("key"))
+        return links_to_smallest(members).toDF("client_id_a", "client_id_b")
+
     def _compare(self, pairs: DataFrame) -> DataFrame:
         for side in ("a", "b"):
             keyed = pairs.withColumn("client_id", F.col(f"client_id_{side}"))

@@ -1,13 +1,19 @@
 """Groups of ids that are linked directly or through others."""
 
-from itertools import cycle
+from collections.abc import Iterator
+from itertools import cycle, islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakestage.operators.skew import with_group_totals
 from lakestage.sources.scratch import ScratchTable, materialize
 
+# About two million links, at Spark's default size of an Arrow batch.
+_BATCHES_IN_MEMORY = 200
+
 
 def links_to_smallest(members: DataFrame) -> DataFrame:
     """Link each ``node`` to the smallest node with the same ``key``, as ``high`` and ``low``.
@@ -43,10 +49,11 @@ def _stars(links: DataFrame) -> DataFrame:
     Alternates the two steps of Kiveris et al., "Connected Components in MapReduce and Beyond"
     (2014). The number of links never grows, and a chain takes logarithmically many passes.
     """
-    current = ScratchTable(_proper(links.select("high", "low")))
+    current = ScratchTable(_contract_in_tasks(_proper(links.select("high", "low"))))
     steps = cycle([_small_star, _large_star])
     while not _is_settled(current.rows):
-        earlier, current = current, ScratchTable(next(steps)(current.rows))
+        earlier = current
+        current = ScratchTable(_contract_in_tasks(next(steps)(earlier.rows)))
         earlier.release()
     return current.rows
 
@@ -70,6 +77,27 @@ def _small_star(links: DataFrame) -> DataFrame:
     return _proper(with_smallest.select(moved.alias("high"), F.col("smallest").alias("low")))
 
 
+def _contract_in_tasks(links: DataFrame) -> DataFrame:
+    """Turn the links that happen to share a task into stars, which saves passes at no shuffle."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, _BATCHES_IN_MEMORY)):
+            table = pa.Table.from_batches(chunk)
+            ends = np.concatenate([end.to_numpy() for end in table.columns])
+            nodes, numbered = np.unique(ends, return_inverse=True)
+            highs, lows = np.split(numbered, 2)
+            root = np.arange(len(nodes))
+            while (root[highs] != root[lows]).any():
+                lesser, greater = np.sort([root[highs], root[lows]], axis=0)
+                np.minimum.at(root, greater, lesser)
+                while (root != root[root]).any():
+                    root = root[root]
+            is_leaf = nodes != nodes[root]
+            yield pa.record_batch([nodes[is_leaf], nodes[root[is_leaf]]], schema=table.schema)
+
+    return links.mapInArrow(contract, links.schema)
+
+
 def _is_settled(links: DataFrame) -> bool:
     """Whether each node that points at a smaller one has no other link."""
     ends = links.unpivot([], ["high", "low"], "end", "node")

@@ -7,12 +7,15 @@ from typing import TypeVar
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from lakestage.session import overridden
 from lakestage.sources import scratch
 from lakestage.sources.datasets import Lake
 from lakestage.sources.formats import PARQUET
 
 Target = TypeVar("Target")
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def replay(
     rows: DataFrame,
@@ -34,7 +37,11 @@ def replay(
 
     files = backlog.files()
     files_per_batch = math.ceil(len(files) / batches)
+    # Streams cannot merge small partitions, and each partition opens a state store of its own.
+    partitions = min(len(files), int(spark.conf.get(_SHUFFLE_PARTITIONS)))
     for arrivals in (files[:-files_per_batch], files[-files_per_batch:]):
         for name in arrivals:
             lake.storage.move(f"{backlog.path}/{name}", f"{feed.path}/{name}")
-        job(feed.read_stream(rows.schema, files_per_batch), target, checkpoint).awaitTermination()
+        with overridden(spark, {_SHUFFLE_PARTITIONS: str(partitions)}):
+            query = job(feed.read_stream(rows.schema, files_per_batch), target, checkpoint)
+        query.awaitTermination()

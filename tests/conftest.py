@@ -14,7 +14,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = start_session(
         "lakestage-tests",
         {
-            "spark.master": "local[4]",
+            # Four cores, and a second attempt for a failed task.
+            "spark.master": "local[4,2]",
             "spark.driver.memory": "3g",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

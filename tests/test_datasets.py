@@ -3,8 +3,10 @@
 import random
 from datetime import datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from lakestage import DatasetError, Lake
@@ -122,6 +124,28 @@ def test_a_failed_write_changes_nothing(spark, lake, write):
     assert bag(dataset.read()) == bag(numbers(spark, 1, 2))
 
 
+@pytest.mark.parametrize("single_file", [False, True])
+def test_tasks_that_die_half_way_leave_no_rows_behind(spark, lake, single_file):
+    def die_once(batches):
+        for number, batch in enumerate(batches):
+            if number == 1 and TaskContext.get().attemptNumber() == 0:
+                raise OSError("lost")
+            yield batch
+
+    dataset = lake.dataset("d", "retried")
+    rows = spark.range(60_000, numPartitions=2).mapInArrow(die_once, "id bigint")
+    assert dataset.append(rows, single_file) == 60_000
+    assert dataset.read().agg(F.count("*"), F.countDistinct("id")).first() == (60_000, 60_000)
+
+
+def test_a_cluster_must_name_a_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.shared_root(SimpleNamespace(sparkContext=context, conf={}))
+    configured = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///x"})
+    assert scratch.shared_root(configured) == "hdfs:///x"
+
+
 def test_a_dataset_can_be_replaced_from_its_own_rows(spark, lake):
     dataset, neighbour = lake.dataset("d", "log"), lake.dataset("d", "log2")
     dataset.append(numbers(spark, 1, 2, 3))

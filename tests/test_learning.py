@@ -180,6 +180,17 @@ class TestPairs:
         judged = judge_pairs(queue.where("held_out"), duplicates)
         assert min(metrics.precision_and_recall(judged, "same_person", "grouped")) > 0.85
 
+    def test_blocking_reaches_the_matches_that_comparing_everyone_finds(self, model):
+        of_one_decade = model.profiles.where("get(profile.born, 0) LIKE '201%'").select("client_id")
+        everyone = of_one_decade.toDF("client_id_a").crossJoin(of_one_decade.toDF("client_id_b"))
+        scored = model.score(everyone.where("client_id_a < client_id_b"))
+        rows = scored.select(*everyone.columns, "probability").collect()
+        found = bag(row[:2] for row in rows if row.probability > 0.5)
+        assert found.total() > 10
+        assert {client for pair in found for client in pair} <= {
+            client for pair in found & bag(candidate_pairs(model.profiles)) for client in pair
+        }
+
     def test_a_crowded_block_gives_linearly_many_pairs(self, spark):
         crowd = doses(spark, *[{**self.PERSON, "client_id": n} for n in range(300)])
         assert candidate_pairs(client_profiles(crowd)).count() < 2 * 300
