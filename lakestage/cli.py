@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from lakestage import registry
 from lakestage.errors import DatasetError, MissingColumnsError
-from lakestage.jobs import consolidating, maintenance
+from lakestage.jobs import audits, consolidating, maintenance
 from lakestage.jobs.exports import export_by_county
 from lakestage.jobs.loads import LOAD_MONTH, MonthlyLoads
 from lakestage.jobs.merging import CurrentDoses
@@ -59,6 +59,15 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job(doses, _target(spark, args), args.checkpoint, args.interval).awaitTermination()
 
 
+def reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fail, naming the months, unless the target holds exactly the staged rows of the source."""
+    silver = _target(spark, args)
+    months = audits.reconcile(_source(spark, args).read(), silver.read())
+    differing = months.where(~months.agrees).drop("agrees").orderBy("load_month").collect()
+    if differing:
+        raise DatasetError(f"Dataset {silver} differs from its source: {differing}")
+
+
 def merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stage a delivery and merge it into a dataset of the latest version of each dose."""
     current = CurrentDoses.in_lake(Lake(spark, args.write_root), *args.target)
@@ -150,6 +159,7 @@ def build_parser() -> argparse.ArgumentParser:
     streamed.add_argument("--interval", help='keep running, with a batch every "1 minute" or so')
     streamed.add_argument("--files-per-batch", type=int, default=10_000)
     streamed.add_argument("--drop-resends", action="store_true", help="keep each version once")
+    add(reconcile, bronze, silver)
     add(merge, bronze, f"{registry.SILVER}.{registry.CURRENT}").add_argument(
         "--delivery", help="the delivery's name; leave it out to load the history"
     )

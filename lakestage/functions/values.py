@@ -27,7 +27,8 @@ def parse_decimal(text: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """A 64-bit integer or a decimal, as a double."""
-    return F.coalesce(parse_integer(text).cast("double"), parse_decimal(text))
+    is_number = parse_integer(text).isNotNull() | text.rlike(_DECIMAL)
+    return F.when(is_number, text.try_cast("double"))
 
 
 def parse_boolean(text: Column) -> Column:

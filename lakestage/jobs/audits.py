@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from lakestage import registry
 from lakestage.functions.templates import field_text
-from lakestage.functions.text import varied_digits
+from lakestage.functions.text import quoted, varied_digits
+from lakestage.functions.values import month_of
 from lakestage.operators.inference import infer_types
 from lakestage.operators.staging import StagingRules
 
@@ -34,6 +35,32 @@ def compare_rules(doses: DataFrame, rules: StagingRules = registry.STAGING_RULES
     )
 
 
+def reconcile(
+    bronze: DataFrame, silver: DataFrame, rules: StagingRules = registry.STAGING_RULES
+) -> DataFrame:
+    """Per month of arrival, whether silver holds exactly the staged bronze rows, each as often.
+
+    Both sides are reduced to a count and a sum of row hashes, so no rows are joined or shuffled. A
+    rerun shows in the counts, and a changed value in ``agrees`` alone.
+    """
+    expected = rules.stage(bronze)
+    row_hash = F.xxhash64(F.to_json(F.struct(*map(quoted, expected.columns)))).cast("decimal(28)")
+    load_month = month_of(F.col("received_at")).alias("load_month")
+    signed = [
+        rows.select(load_month, F.lit(sign).alias("sign"), (row_hash * sign).alias("checksum"))
+        for rows, sign in ((expected, 1), (silver, -1))
+    ]
+    return (
+        DataFrame.union(*signed)
+        .groupBy("load_month")
+        .agg(
+            F.count_if(F.col("sign") > 0).alias("bronze_records"),
+            F.count_if(F.col("sign") < 0).alias("silver_records"),
+            ((F.sum("sign") == 0) & (F.sum("checksum") == 0)).alias("agrees"),
+        )
+    )
+
+
 def address_losses(doses: DataFrame) -> DataFrame:
     """Per combination of missing address fields: its records, clients and share of all records."""
     fields = registry.ADDRESS.fields

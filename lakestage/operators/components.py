@@ -49,11 +49,11 @@ def _stars(links: DataFrame) -> DataFrame:
     Alternates the two steps of Kiveris et al., "Connected Components in MapReduce and Beyond"
     (2014). The number of links never grows, and a chain takes logarithmically many passes.
     """
-    current = ScratchTable(_contract_in_tasks(_proper(links.select("high", "low"))))
+    current = ScratchTable(_stars_within_tasks(_proper(links.select("high", "low"))))
     steps = cycle([_small_star, _large_star])
     while not _is_settled(current.rows):
         earlier = current
-        current = ScratchTable(_contract_in_tasks(next(steps)(earlier.rows)))
+        current = ScratchTable(_stars_within_tasks(next(steps)(earlier.rows)))
         earlier.release()
     return current.rows
 
@@ -77,10 +77,10 @@ def _small_star(links: DataFrame) -> DataFrame:
     return _proper(with_smallest.select(moved.alias("high"), F.col("smallest").alias("low")))
 
 
-def _contract_in_tasks(links: DataFrame) -> DataFrame:
+def _stars_within_tasks(links: DataFrame) -> DataFrame:
     """Turn the links that happen to share a task into stars, which saves passes at no shuffle."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while chunk := list(islice(batches, _BATCHES_IN_MEMORY)):
             table = pa.Table.from_batches(chunk)
             ends = np.concatenate([end.to_numpy() for end in table.columns])
@@ -95,7 +95,7 @@ def _contract_in_tasks(links: DataFrame) -> DataFrame:
             is_leaf = nodes != nodes[root]
             yield pa.record_batch([nodes[is_leaf], nodes[root[is_leaf]]], schema=table.schema)
 
-    return links.mapInArrow(contract, links.schema)
+    return links.mapInArrow(to_stars, links.schema)
 
 
 def _is_settled(links: DataFrame) -> bool:

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from lakestage import registry
+from lakestage.jobs.audits import reconcile
 from lakestage.jobs.loads import LOAD_MONTH, MonthlyLoads
 from lakestage.jobs.staging import StagingJob, stage_partial, stage_uploads
 from lakestage.operators.uploads import uploads_under
@@ -33,6 +34,21 @@ def stage_immunization(spark: SparkSession, tables_dir: str) -> DataFrame:
 STAGE_IMMUNIZATION_SQL = f"SELECT {sql.STAGED_COLUMNS} FROM immunizations"
 
 
+def reconcile_bronze_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the staging job, then prove month by month that silver holds exactly what it should."""
+    job = _job_on(spark, tables_dir, "immunizations", "stage-and-reconcile")
+    job.run()
+    return reconcile(read_table(spark, tables_dir, "immunizations"), job.target.read())
+
+
+RECONCILE_BRONZE_SILVER_SQL = """
+SELECT strftime(received_at, '%Y-%m') AS load_month, count(*) AS bronze_records,
+    count(*) AS silver_records, true AS agrees
+FROM immunizations
+GROUP BY 1
+"""
+
+
 def stage_immunization_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage with inferred types, missing-value markers, a lenient address and a strict drop."""
     job = _job_on(spark, tables_dir, "immunizations", "stage-immunization-inferred")

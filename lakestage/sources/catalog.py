@@ -20,8 +20,7 @@ def register(dataset: Dataset) -> None:
     """
     spark = dataset.lake.spark
     name = f"{quoted(dataset.domain)}.{quoted(dataset.name)}"
-    declared = dataset.declared_schema()
-    schema = declared or dataset.read().schema
+    schema = dataset.declared_schema() or dataset.read().schema
     spark.sql(
         f"CREATE DATABASE IF NOT EXISTS {quoted(dataset.domain)} LOCATION :folder",
         args={"folder": f"{dataset.lake.root}/{dataset.domain}/_managed"},
@@ -31,7 +30,7 @@ def register(dataset: Dataset) -> None:
             raise DatasetError(f"Could not register dataset {dataset}: the name is taken")
         # The table is external, so this forgets its name and leaves its files.
         spark.sql(f"DROP TABLE {name}")
-    options = dataset.read_options(typed=declared is not None)
+    options = dataset.read_options(schema)
     settings = {key: str(value) for key, value in {**options, "path": dataset.path}.items()}
     layout = f"PARTITIONED BY ({quoted(dataset.partition_by)})" if dataset.partition_by else ""
     spark.sql(

@@ -12,7 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from lakestage.errors import DatasetError
 from lakestage.sources import large_files, scratch, single_files, swaps
@@ -129,7 +129,7 @@ class Dataset:
         """All rows, each with the relative path of its file in the column ``SOURCE_FILE``."""
         with self.reading():
             schema = schema or self.declared_schema()
-            options = self.read_options(typed=schema is not None)
+            options = self.read_options(schema)
             scan = self.lake.spark.read.load(self.path, self.file_format.source, schema, **options)
             if self._is_flat_csv():
                 return large_files.locate_rows(scan, self.path, SOURCE_FILE)
@@ -139,8 +139,9 @@ class Dataset:
         """The rows of some of the dataset's files. The other files are not opened."""
         return self.read_located().where(F.col(SOURCE_FILE).isin(*files)).drop(SOURCE_FILE)
 
-    def read_options(self, typed: bool) -> dict[str, object]:
-        """Options for a scan. With declared types, a value that does not fit is an error."""
+    def read_options(self, schema: StructType | None) -> dict[str, object]:
+        """Options for a scan. Text records are padded or cut, but typed ones must fit exactly."""
+        typed = any(field.dataType != StringType() for field in schema or [])
         return {
             **self.file_format.read_options,
             "mode": "FAILFAST" if typed else "PERMISSIVE",
@@ -150,7 +151,7 @@ class Dataset:
     def read_stream(self, schema: StructType, files_per_batch: int) -> DataFrame:
         """The dataset's present and future files as a stream."""
         with self.reading():
-            options = {**self.read_options(typed=True), "maxFilesPerTrigger": files_per_batch}
+            options = {**self.read_options(schema), "maxFilesPerTrigger": files_per_batch}
             reader = self.lake.spark.readStream
             return reader.load(self.path, self.file_format.source, schema, **options)
 

@@ -42,6 +42,9 @@ class Swap:
 
     def commit(self, leaving: Sequence[str], entering: Sequence[str]) -> None:
         """Move ``leaving`` out of the dataset and ``entering`` into it; all are relative paths."""
+        for name in leaving:
+            if not self._storage.exists(f"{self._dataset_path}/{name}"):
+                raise FileNotFoundError(f"its file {name} is gone; was another job at work on it?")
         moves = [
             (f"{self._dataset_path}/{name}", f"{self._replaced}/{n}-{posixpath.basename(name)}")
             for n, name in enumerate(leaving)

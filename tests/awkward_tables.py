@@ -16,7 +16,7 @@ from tests.support import DOSE_SCHEMA
 
 GAPS = [None, "", "NA", "NULL", "N/A", "nan", " ", "NA ", "Null"]
 TEXTS = ['say "hi"', "a,b", "two\nlines", "cr\r\nlf", " edge ", "back\\", '\\"', "é🙂", "#x", "\0,"]
-NUMBERS = ["12", "007", "+5", " 8 ", "-1", "4.5", "1.", "-.5", "2e3", "3000000000"]
+NUMBERS = ["12", "-0", "007", "+5", " 8 ", "-1", "4.5", "1.", "-.5", "2e3", "3000000000"]
 DATES = ["2024-02-29", "02/29/2024", "2023-12-31", "2024-03-10", "1900-01-01", "1582-10-10"]
 BAD_DATES = ["2024-02-30", "2024-3-7", "13/01/2024", "2024-01-01 ", "2024-01-01\n", "0000-00-00"]
 PHONES = ["(201) 555-0101", "201.555.0102", "2015550103", "555-0104", "1111111111"]
@@ -44,13 +44,14 @@ POOLS = {
     "remarks": [*TEXTS, "call 201 555 0101 or 2015550102", "1111111111", 'long "x",\n' * 5000],
     **dict.fromkeys(registry.PHONE_COLUMNS, PHONES),
 }
+TIE = datetime(2025, 2, 1)
 INTEGER_COLUMNS = ("client_age", "street_number", "po_box", "zip_code")
 # Columns whose values are all numbers or all booleans, as long as gaps are real missing values.
 TYPED_COLUMNS = ("street_number", "po_box", "client_gender")
 
 
-def write_tables(folder: Path, empty: bool = False) -> str:
-    chance = random.Random(7)
+def write_tables(folder: Path, empty: bool = False, seed: int = 7) -> str:
+    chance = random.Random(seed)
     history = _doses(chance, 400, datetime(2023, 11, 30))
     tables = {
         "immunizations": pa.Table.from_pylist(history + history[:40], DOSE_SCHEMA),
@@ -93,6 +94,11 @@ def _doses(chance: random.Random, count: int, start: datetime) -> list[dict]:
 
 
 def _updates(chance: random.Random, history: list[dict]) -> pa.Table:
+    # Versions that only their later columns can tell apart.
+    tied = [
+        {**record, "immunization_id": 800 + n // 4, "client_id": 1, "received_at": TIE}
+        for n, record in enumerate(_doses(chance, 60, TIE))
+    ]
     records = [
         {
             **record,
@@ -100,7 +106,7 @@ def _updates(chance: random.Random, history: list[dict]) -> pa.Table:
             "funding_source": chance.choice(["Public", "Private", "", None]),
             "immunization_id": chance.choice([record["immunization_id"]] * 5 + [900]),
         }
-        for record in history[:60] + _doses(chance, 60, datetime(2024, 1, 1))
+        for record in history[:60] + tied + _doses(chance, 60, datetime(2024, 1, 1))
         if record["vaccination_date"] != "2023-12-31"
     ]
     leading = [*registry.ID_COLUMNS, "received_at", "vaccine_name", "vaccination_date"]

@@ -222,6 +222,16 @@ def test_replacing_files_spares_the_others(spark, lake, file_format, partition_b
     assert bag(dataset.read()) == bag(numbers(spark, 2, 5, 7))
 
 
+def test_only_files_that_the_dataset_has_can_be_replaced(spark, lake):
+    dataset = lake.dataset("d", "files")
+    dataset.append(numbers(spark, 1))
+    with pytest.raises(DatasetError, match="gone.csv is gone"):
+        dataset.replace_files(numbers(spark, 2), [*dataset.files(), "gone.csv"])
+    with pytest.raises(ValueError, match="inside dataset d.files"):
+        dataset.replace_files(numbers(spark, 2), ["../other/1.csv"])
+    assert bag(dataset.read()) == bag(numbers(spark, 1))
+
+
 @pytest.mark.parametrize("partition_by", [None, "kind"])
 def test_a_catalog_table_shows_files_that_came_later(spark, partition_by):
     dataset = Lake.scratch(spark).dataset("cataloged", "Log", partition_by=partition_by)

@@ -6,6 +6,7 @@ import pytest
 
 from lakestage import DatasetError, MissingColumnsError, registry
 from lakestage.cli import main
+from lakestage.jobs.audits import reconcile
 from lakestage.jobs.loads import LOAD_MONTH, MonthlyLoads
 from lakestage.jobs.staging import StagingJob, stage_uploads
 from lakestage.plans.datasets import sql_preview
@@ -122,6 +123,20 @@ def test_loads_resume_wherever_the_stop_falls(spark, lake, monkeypatch, fatal_lo
     assert bag(silver.read().drop(LOAD_MONTH)) == bag(registry.STAGING_RULES.stage(bronze))
 
 
+def test_reconciling_finds_lost_doubled_and_changed_rows(spark):
+    intact, lost, doubled, changed = ({"received_at": datetime(2024, n, 1)} for n in range(1, 5))
+    bronze = doses(spark, intact, intact, lost, doubled, changed)
+    stored = doses(spark, intact, intact, doubled, doubled, {**changed, "remarks": "edited"})
+    assert bag(reconcile(bronze, registry.STAGING_RULES.stage(stored))) == bag(
+        [
+            ("2024-01", 2, 2, True),
+            ("2024-02", 1, 0, False),
+            ("2024-03", 1, 2, False),
+            ("2024-04", 1, 1, False),
+        ]
+    )
+
+
 def test_a_sql_preview_gives_five_input_rows(spark, tables_dir):
     preview = bag(sql_preview(spark, tables_dir))
     stored = connect(tables_dir).sql(
@@ -147,7 +162,9 @@ class TestCommandLine:
         staging = ["stage", "--job-name", "nightly", "--environment", "test", *roots]
         assert (main(staging), main([*staging, "--single-file"])) == (0, 0)
         assert job.target.read().count() == 4
+        assert main(["reconcile", *roots]) == 1
         assert main(["dedupe", "--read-root", job.target.lake.root]) == 0
+        assert main(["reconcile", *roots]) == 0
         assert main(["purge", *roots]) == 0
         assert bag(job.target.read().select("client_id")) == bag([(10,)])
 
