@@ -28,8 +28,9 @@ def remove_repeats(dataset: Dataset) -> int:
 def compact(dataset: Dataset, file_bytes: int = COMPACTED_FILE_BYTES) -> int:
     """Rewrite drifting CSV files as files of about ``file_bytes`` that share one header.
 
-    The header holds every name seen, and values stay as they are. Nothing is shuffled: each task
-    turns a run of old files into a new one. Returns the number of records.
+    The header holds every name seen, and values stay as they are. Each task turns a run of old
+    files into a new one; only a dataset too small to keep all cores busy that way is shuffled.
+    Returns the number of records.
     """
     dataset.require_flat_csv()
     dataset.recover()
@@ -39,8 +40,10 @@ def compact(dataset: Dataset, file_bytes: int = COMPACTED_FILE_BYTES) -> int:
     declared = dataset.declared_schema()
     if declared and declared.names == records.columns:
         records = conform(records, declared)
+    count = math.ceil(files.size_bytes / file_bytes)
+    is_small = count < dataset.lake.spark.sparkContext.defaultParallelism
     written = dataset.replace_files(
-        records.coalesce(math.ceil(files.size_bytes / file_bytes)),
+        records.repartition(count) if is_small else records.coalesce(count),
         [row.path for row in files.listing().select("path").collect()],
     )
     logger.info("Compacted %d files of %s, with %d records", files.count, dataset, written)

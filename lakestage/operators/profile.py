@@ -12,6 +12,8 @@ from lakestage.sources.scratch import materialize
 # Gives an aggregate over the column of that name.
 Measure = Callable[[str], Column]
 
+_TASK_GROUPS = 1024
+
 
 def cells(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row per row and named column: the column's ``position`` and its ``value`` as text."""
@@ -70,14 +72,23 @@ def estimate_distinct(rows: DataFrame, log_buckets: int = 14) -> DataFrame:
     Each task keeps one HyperLogLog sketch per column. The default has a standard error of 0.8%.
     """
 
-    def estimate(name: str) -> Column:
+    def sketch(name: str) -> Column:
         # The sketch would skip empty text, which is a value here, so it is given hashes.
         hashed = f"if({quoted(name)} IS NULL, NULL, xxhash64({quoted(name)}))"
-        return F.expr(f"hll_sketch_estimate(hll_sketch_agg({hashed}, {log_buckets}))")
+        return F.expr(f"hll_sketch_agg({hashed}, {log_buckets})")
 
-    measures = {"non_null": _count_values, "estimate": estimate}
-    return summarize_columns(rows, rows.columns, measures).select(
-        "column_name", "non_null", F.least("estimate", "non_null").alias("distinct_estimate")
+    measures = {"counted": _count_values, "sketch": sketch}
+    merged = (
+        summarize_columns(rows, rows.columns, measures, _task_group())
+        .groupBy("column_name")
+        .agg(F.sum("counted").alias("counted"), F.hll_union_agg("sketch").alias("sketch"))
+    )
+    names = rows.sparkSession.tvf.explode(text_array(rows.columns)).toDF("column_name")
+    non_null = F.zeroifnull("counted")
+    return names.join(merged, "column_name", "left").select(
+        "column_name",
+        non_null.alias("non_null"),
+        F.least(F.hll_sketch_estimate("sketch"), non_null).alias("distinct_estimate"),
     )
 
 
@@ -89,12 +100,15 @@ def frequent_values(rows: DataFrame, names: Sequence[str], share: float = 0.01)
     """
     most_values, counters = math.ceil(2 / share), math.ceil(15 / share)
 
-    def top(name: str) -> Column:
-        return F.expr(f"approx_top_k(string({quoted(name)}), {most_values}, {counters})")
+    def sketch(name: str) -> Column:
+        return F.expr(f"approx_top_k_accumulate(string({quoted(name)}), {counters})")
 
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {most_values})")
     is_frequent = F.col("count_estimate") > 0.75 * share * F.col("row_count")
     return (
-        summarize_columns(rows, names, {"top": top})
+        summarize_columns(rows, names, {"sketch": sketch}, _task_group())
+        .groupBy("column_name")
+        .agg(top.alias("top"), F.sum("row_count").alias("row_count"))
         .select("column_name", F.inline("top").alias("value", "count_estimate"), "row_count")
         .where(F.col("value").isNotNull() & is_frequent)
     )
@@ -120,6 +134,11 @@ def completeness_by(rows: DataFrame, group_name: str, group: Column) -> DataFram
     )
 
 
+def _task_group() -> Column:
+    """Sketches are large, so they are merged within groups of tasks before they meet per column."""
+    return F.pmod(F.spark_partition_id(), F.lit(_TASK_GROUPS))
+
+
 def _count_values(name: str) -> Column:
     return F.count(quoted(name))
 

@@ -19,7 +19,8 @@ def test_distinct_estimates_are_close(spark, tables_dir):
 
 
 def test_distinct_estimates_at_the_extremes(spark):
-    rows = spark.range(200_000).selectExpr("id", "'' AS blank", "CAST(NULL AS STRING) AS nothing")
+    rows = spark.range(200_000, numPartitions=16)
+    rows = rows.selectExpr("id", "'' AS blank", "CAST(NULL AS STRING) AS nothing")
     estimates = dict(estimate_distinct(rows).drop("non_null").collect())
     assert 190_000 <= estimates.pop("id") <= 200_000
     assert estimates == {"blank": 1, "nothing": 0}
