@@ -25,9 +25,9 @@ class CategoricalModel:
         self, examples: DataFrame, features: Sequence[str], label: str, penalty: float, buckets: int
     ):
         self._hasher = FeatureHasher(inputCols=features, outputCol="_features", numFeatures=buckets)
-        counted = ScratchTable(
-            examples.groupBy(*features, F.col(label).cast("double").alias("_label")).count()
-        )
+        distinct = examples.groupBy(*features, F.col(label).cast("double").alias("_label")).count()
+        # Sorting keeps the order of the input out of the floating-point sums.
+        counted = ScratchTable(distinct.sortWithinPartitions(*distinct.columns))
         totals = dict(counted.rows.groupBy("_label").sum("count").collect())
         if len(totals) == 2:
             fitted = LogisticRegression(

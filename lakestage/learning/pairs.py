@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from lakestage import registry
 from lakestage.functions.text import MISSING_MARKERS, blank_to_null, missing_to_null, varied_digits
 from lakestage.learning.logistic import CategoricalModel
-from lakestage.operators.components import links_to_smallest
-from lakestage.operators.skew import Lookup
+from lakestage.operators.skew import Lookup, with_group_totals
 
 # These two markers are also surnames.
 _NO_VALUE = tuple(marker for marker in MISSING_MARKERS if marker not in ("NA", "None"))
@@ -82,11 +81,12 @@ class PairModel:
     def __init__(self, doses: DataFrame, verdicts: DataFrame):
         self._profiles = Lookup(client_profiles(doses), ["client_id"])
         self._comparisons = _comparisons(F.col("profile_a"), F.col("profile_b"))
-        judged = verdicts.select("client_id_a", "client_id_b", "same_person").dropna()
-        compared = self._compare(judged.unionByName(self._namesakes(), allowMissingColumns=True))
-        may_be_one = (F.col("born_compared") == "same") | (F.col("ssn_compared") == "same")
-        is_usable = F.col("same_person").isNotNull() | ~may_be_one.eqNullSafe(True)
-        examples = compared.where(is_usable).fillna({"same_person": False})
+        judged = self._with_profiles(verdicts.where(F.col("same_person").isNotNull()))
+        examples = (
+            judged.select("profile_a", "profile_b", "same_person")
+            .union(_namesakes(self.profiles).withColumn("same_person", F.lit(False)))
+            .withColumns(self._comparisons)
+        )
         self._model = CategoricalModel(
             examples, list(self._comparisons), "same_person", penalty=1, buckets=2**11
         )
@@ -100,19 +100,14 @@ class PairModel:
 
         A client without records has a null profile and is scored too.
         """
-        return self._model.score(self._compare(pairs)).drop(*self._comparisons)
-
-    def _namesakes(self) -> DataFrame:
-        """Each client with one other of the same first name, or likewise without one."""
-        name = F.coalesce(F.get("profile.first", 0), F.lit(""))
-        members = self.profiles.select(F.col("client_id").alias("node"), name.alias("key"))
-        return links_to_smallest(members).toDF("client_id_a", "client_id_b")
+        compared = self._with_profiles(pairs).withColumns(self._comparisons)
+        return self._model.score(compared).drop(*self._comparisons)
 
-    def _compare(self, pairs: DataFrame) -> DataFrame:
+    def _with_profiles(self, pairs: DataFrame) -> DataFrame:
         for side in ("a", "b"):
             keyed = pairs.withColumn("client_id", F.col(f"client_id_{side}"))
             pairs = self._profiles.join(keyed).withColumnRenamed("profile", f"profile_{side}")
-        return pairs.withColumns(self._comparisons).drop("client_id")
+        return pairs.drop("client_id")
 
 
 def sorted_letters(text: Column) -> Column:
@@ -120,6 +115,23 @@ def sorted_letters(text: Column) -> Column:
     return F.array_join(F.sort_array(F.split(text, "")), "")
 
 
+def _namesakes(profiles: DataFrame) -> DataFrame:
+    """Each profile beside one of the same first name, or of none, unless they may be one person."""
+    named = profiles.select(
+        "*",
+        F.coalesce(F.get("profile.first", 0), F.lit("")).alias("name"),
+        F.xxhash64("profile").alias("ticket"),
+    )
+    drawn = {"drawn": (F.min, F.struct("ticket", "profile"))}
+    one, other = F.col("profile"), F.col("drawn.profile")
+    born_alike, ssn_alike = (F.arrays_overlap(one[name], other[name]) for name in ("born", "ssn"))
+    return (
+        with_group_totals(named, ["name"], "client_id", drawn)
+        .where((one != other) & ~born_alike & ~ssn_alike)
+        .select(one.alias("profile_a"), other.alias("profile_b"))
+    )
+
+
 def _folded(text: Column) -> Column:
     """Only the letters and digits, in upper case and without accents."""
     plain = F.translate(text, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))

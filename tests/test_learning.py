@@ -121,6 +121,15 @@ def test_held_out_labels_change_no_prediction(
     assert predictions(spoiled_dir) == pytest.approx(predictions(tables_dir))
 
 
+def test_pair_scores_do_not_depend_on_the_ids(spark, tables_dir, tmp_path):
+    for name in ("immunizations", "reviewed_pairs"):
+        rows = read_table(spark, tables_dir, name)
+        mirrored = {key: -F.col(key) for key in rows.columns if key.startswith("client_id")}
+        rows.withColumns(mirrored).write.parquet(f"{tmp_path}/{name}.parquet")
+    original = bag(learning.score_client_pairs(spark, tables_dir))
+    assert bag(learning.score_client_pairs(spark, str(tmp_path))) == original
+
+
 class TestPairs:
     PERSON = {
         "client_first_name": "Marisol",
