@@ -25,15 +25,16 @@ def links_to_smallest(members: DataFrame) -> DataFrame:
     return _proper(linked.select(F.col("node").alias("high"), "low"))
 
 
-def group_nodes(nodes: DataFrame, links: DataFrame) -> DataFrame:
+def group_nodes(nodes: DataFrame, links: DataFrame, tasks: int | None = None) -> DataFrame:
     """Give each distinct ``node`` a ``group_id``, its group's smallest node, and a ``group_size``.
 
-    ``links`` has the columns ``high`` and ``low``, with the greater node first.
+    ``links`` has the columns ``high`` and ``low``, with the greater node first. A caller who knows
+    how many there are can name the ``tasks`` that they need; fewer tasks take fewer passes.
     """
     totals = {"leaves": (F.sum, F.lit(1)), "first_leaf": (F.min, F.col("high"))}
     # A star's centre has no link of its own, so its first leaf speaks for both.
     spoken_for = F.when(F.col("high") == F.col("first_leaf"), F.array("high", "low"))
-    linked = with_group_totals(_stars(links), ["low"], "high", totals).select(
+    linked = with_group_totals(_stars(links, tasks), ["low"], "high", totals).select(
         F.explode(spoken_for.otherwise(F.array("high"))).alias("node"), "low", "leaves"
     )
     return nodes.join(linked, "node", "left").select(
@@ -43,17 +44,29 @@ def group_nodes(nodes: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def _stars(links: DataFrame) -> DataFrame:
+def merge_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Unite the linked positions, given and returning the smallest position that each reaches."""
+    roots = roots.copy()
+    while (is_apart := roots[left] != roots[right]).any():
+        left, right = left[is_apart], right[is_apart]
+        ends = roots[left], roots[right]
+        np.minimum.at(roots, np.maximum(*ends), np.minimum(*ends))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots
+
+
+def _stars(links: DataFrame, tasks: int | None) -> DataFrame:
     """Rewire links until each node points straight at the smallest node of its group.
 
     Alternates the two steps of Kiveris et al., "Connected Components in MapReduce and Beyond"
     (2014). The number of links never grows, and a chain takes logarithmically many passes.
     """
-    current = ScratchTable(_stars_within_tasks(_proper(links.select("high", "low"))))
+    current = ScratchTable(_stars_within_tasks(_proper(links.select("high", "low")), tasks))
     steps = cycle([_small_star, _large_star])
     while not _is_settled(current.rows):
         earlier = current
-        current = ScratchTable(_stars_within_tasks(next(steps)(earlier.rows)))
+        current = ScratchTable(_stars_within_tasks(next(steps)(earlier.rows), tasks))
         earlier.release()
     return current.rows
 
@@ -77,7 +90,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     return _proper(with_smallest.select(moved.alias("high"), F.col("smallest").alias("low")))
 
 
-def _stars_within_tasks(links: DataFrame) -> DataFrame:
+def _stars_within_tasks(links: DataFrame, tasks: int | None) -> DataFrame:
     """Turn the links that happen to share a task into stars, which saves passes at no shuffle."""
 
     def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,17 +98,11 @@ def _stars_within_tasks(links: DataFrame) -> DataFrame:
             table = pa.Table.from_batches(chunk)
             ends = np.concatenate([end.to_numpy() for end in table.columns])
             nodes, numbered = np.unique(ends, return_inverse=True)
-            highs, lows = np.split(numbered, 2)
-            root = np.arange(len(nodes))
-            while (root[highs] != root[lows]).any():
-                lesser, greater = np.sort([root[highs], root[lows]], axis=0)
-                np.minimum.at(root, greater, lesser)
-                while (root != root[root]).any():
-                    root = root[root]
+            root = merge_roots(np.arange(len(nodes)), *np.split(numbered, 2))
             is_leaf = nodes != nodes[root]
             yield pa.record_batch([nodes[is_leaf], nodes[root[is_leaf]]], schema=table.schema)
 
-    return links.mapInArrow(to_stars, links.schema)
+    return (links.coalesce(tasks) if tasks else links).mapInArrow(to_stars, links.schema)
 
 
 def _is_settled(links: DataFrame) -> bool:
