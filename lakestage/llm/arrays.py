@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -49,6 +50,27 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_edge)
 
 
+def look_up(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """The position of each value among the ``known`` ones, from 1, or 0 if it is not there."""
+    positions = pc.index_in(pa.array(values), value_set=pa.array(known, pa.uint64()))
+    return positions.fill_null(-1).to_numpy() + 1
+
+
+def shared_bitmaps(values: np.ndarray, owners: np.ndarray, rows: int) -> np.ndarray:
+    """Sets as rows of 64-bit words, with a bit of its own for each value that several hold.
+
+    The bits that two rows have in common thus count their common values exactly.
+    """
+    _, which, holders = np.unique(values, return_inverse=True, return_counts=True)
+    is_shared = holders > 1
+    words = int(is_shared.sum()) // 64 + 1
+    kept = is_shared[which]
+    bits = (np.cumsum(is_shared) - 1)[which[kept]]
+    bitmaps = np.zeros(rows * words, np.uint64)
+    np.add.at(bitmaps, owners[kept] * words + (bits >> 6), 1 << (bits & 63).astype(np.uint64))
+    return bitmaps.reshape(rows, words)
+
+
 def pack(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Each list as one binary value, which Spark moves without touching its elements."""
     values = np.ascontiguousarray(values)
@@ -71,14 +93,19 @@ def unpack(column: pa.Array | pa.ChunkedArray, dtype: np.dtype) -> tuple[np.ndar
     return values, (edges - edges[0]) // np.dtype(dtype).itemsize
 
 
+def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
+    """The shard of each hash, which depends on its upper half and rises with it."""
+    shard = ((keys >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
+    return shard.astype(np.min_scalar_type(shards))
+
+
 def deal(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Deal hashes out to shards by their upper half.
+    """Deal hashes out to their shards.
 
     Returns the stable order that groups the keys by shard, the shards that got any, and the
     offsets of their keys in that order.
     """
-    shard = ((keys >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
-    shard = shard.astype(np.min_scalar_type(shards))
+    shard = shard_of(keys, shards)
     order = np.argsort(shard, kind="stable")
     shard = shard[order]
     offsets = run_offsets(shard)

@@ -13,10 +13,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakestage.llm.frames import store
+from lakestage.llm.frames import broadcast_if_few, store
 from lakestage.llm.simhash import BLOCKS, WindowShape, block_flips, block_keys, window_fingerprints
 from lakestage.operators.ordering import with_offsets
-from lakestage.operators.skew import Lookup
 
 SIZE_CLASSES = (
     WindowShape(1, 1),
@@ -72,9 +71,8 @@ def find_leaks(
 
 def without_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose id is not among ``leaks``. Rows with a null id all stay."""
-    leaked = Lookup(leaks.select("doc_id").distinct(), ["doc_id"])
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
-    return leaked.join(rows, "left_anti").select("row.*")
+    leaked = store(leaks.select("doc_id").distinct()).rows
+    return docs.join(broadcast_if_few(leaked), docs["doc_id"] == leaked["doc_id"], "left_anti")
 
 
 def _words() -> Column:

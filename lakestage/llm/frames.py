@@ -7,9 +7,10 @@ from contextlib import AbstractContextManager
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakestage.session import overridden
+from lakestage.session import overridden, size_setting
 from lakestage.sources.scratch import ScratchTable
 
+MAX_BROADCAST_IDS = 2_000_000
 _OVERSAMPLING = 1.5
 
 
@@ -40,6 +41,28 @@ def store(rows: DataFrame) -> ScratchTable:
         return ScratchTable(rows)
 
 
+def broadcast_if_few(ids: DataFrame) -> DataFrame:
+    """Mark a table of ids and small numbers for broadcast, if a count shows that it is short.
+
+    That spares the texts it is joined to a shuffle. A longer table is joined by shuffle, as is any
+    in a session that has turned broadcasts off.
+    """
+    is_allowed = size_setting(ids.sparkSession, "spark.sql.autoBroadcastJoinThreshold") >= 0
+    return F.broadcast(ids) if is_allowed and ids.count() <= MAX_BROADCAST_IDS else ids
+
+
+def one_row_per_id(rows: DataFrame, id_column: str, content: str) -> DataFrame:
+    """Leave out rows without an id, and of those with the same id keep the greatest ``content``.
+
+    The ids are checked first, so that the content is shuffled only if one of them repeats.
+    """
+    rows = rows.where(F.col(id_column).isNotNull())
+    if rows.agg(F.count(id_column) == F.count_distinct(id_column)).first()[0]:
+        return rows
+    keyed = rows.select(id_column, F.struct(content).alias("order"), F.struct("*").alias("row"))
+    return keyed.groupBy(id_column).agg(F.max_by("row", "order").alias("row")).select("row.*")
+
+
 def balanced_sample(examples: DataFrame, max_rows: int) -> DataFrame:
     """At most ``max_rows`` distinct rows of ``text`` and ``label``, shared evenly among the labels.
 

@@ -7,13 +7,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakestage.llm.decontamination import find_leaks
+from lakestage.llm.embeddings import link_similar_vectors
+from lakestage.llm.frames import broadcast_if_few
+from lakestage.llm.jaccard import join_similar_texts
 from lakestage.llm.language import LanguageIdentifier
 from lakestage.llm.license_templates import FAMILY_NAMES
 from lakestage.llm.licenses import find_licenses
 from lakestage.llm.mixing import Mixture
+from lakestage.llm.perplexity import keep_fluent, score_perplexity
+from lakestage.llm.secret_scan import RULES, TAGGED, SecretScanner
 from lakestage.llm.sharding import shuffle_into_shards
+from lakestage.llm.toxicity import ToxicityModel
 from lakestage.sources.tables import read_table
 
+TOXIC_SCORE = 0.7
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_BUDGET = 1.5
 MAX_EPOCHS = 2
@@ -48,6 +55,41 @@ def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def scan_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The secrets in every document, counted by kind. ``base_sha256`` digests the rules' finds."""
+
+    def listed(spans: Column) -> Column:
+        parts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(parts, ",")
+
+    def count(kind: str) -> Column:
+        of_kind = F.filter("secrets", lambda span: span.kind == kind)
+        return F.size(of_kind).cast("long").alias(f"n_{kind}")
+
+    docs = read_table(spark, tables_dir, "documents")
+    by_rule = F.filter("secrets", lambda span: span.kind != TAGGED)
+    scanned = SecretScanner.fit(docs).scan(docs)
+    return scanned.select(
+        "doc_id",
+        *[count(rule.kind) for rule in RULES],
+        F.sha2(listed(by_rule), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+        count(TAGGED),
+    )
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How toxic every document is, learned from two thirds of the labels."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = _in_fold(1, 3)
+    labels = read_table(spark, tables_dir, "labels").where(~held_out).select("doc_id", "toxic")
+    model = ToxicityModel.fit(docs.join(broadcast_if_few(labels), "doc_id"))
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int")
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The words that a mix of one and a half times the corpus takes from every document."""
     docs = read_table(spark, tables_dir, "documents", spread=True)
@@ -74,6 +116,25 @@ def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def rate_fluency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's perplexity under all documents labelled good, and whether it passes."""
+    docs = read_table(spark, tables_dir, "documents")
+    good = read_table(spark, tables_dir, "labels").where(F.col("quality") == 1).select("doc_id")
+    trusted = docs.join(broadcast_if_few(good), "doc_id", "left_semi")
+    return keep_fluent(score_perplexity(docs, trusted))
+
+
+def group_similar_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group and links, among texts that share 85% of their four-word shingles."""
+    docs = read_table(spark, tables_dir, "documents")
+    return join_similar_texts(docs, shingle_words=4, threshold=0.85)
+
+
+def group_similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's group and links, among vectors with a cosine of at least 0.9."""
+    return link_similar_vectors(read_table(spark, tables_dir, "embeddings"), threshold=0.9)
+
+
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The place of every document in a uniform shuffle into shards of equally many rows."""
     content = F.coalesce("text", F.lit("")).cast("binary")

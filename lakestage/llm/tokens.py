@@ -82,6 +82,14 @@ class Tokens:
             hashes[token] = int.from_bytes(digest)
         return hashes
 
+    def characters(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For positions in ``data``, the text that each lies in and its index in code points."""
+        trailing = np.flatnonzero(np.frombuffer(self.data, np.uint8) >> 6 == 0b10)
+        texts = np.searchsorted(self.text_starts, positions, side="right") - 1
+        origins = self.text_starts[texts]
+        skipped = np.searchsorted(trailing, positions) - np.searchsorted(trailing, origins)
+        return texts, positions - origins - skipped
+
     def places(self, gap: int) -> np.ndarray:
         """Each token's index in a row that leaves ``gap`` free places around every text."""
         return np.arange(len(self.starts)) + gap * (owners_of(self.counts) + 1)
