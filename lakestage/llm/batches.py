@@ -37,7 +37,9 @@ def over_texts(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Col
     return piecewise(F.make_valid_utf8(F.coalesce("text", F.lit(""))))
 
 
-def sorted_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+def sorted_groups(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
     """One batch for each run of rows with equal numeric ``keys``.
 
     This costs far less per group than a grouped UDF, which matters when most groups are tiny.

@@ -68,7 +68,9 @@ class ChainTagger:
         observed = np.eye(len(_TAGS))[tags]
         surplus = (observed - _normalised(forward * backward)).reshape(-1, len(_TAGS))
         by_feature = [
-            np.bincount(features.ravel(), np.tile(surplus[:, tag], len(features)), len(self.weights))
+            np.bincount(
+                features.ravel(), np.tile(surplus[:, tag], len(features)), len(self.weights)
+            )
             for tag in (BEGIN, INSIDE)
         ]
         ahead = (emitted * backward)[1:]

@@ -81,7 +81,9 @@ def _words() -> Column:
 
 def _shingles(words: Column, size: int) -> Column:
     starts = F.sequence(F.lit(1), F.greatest(F.size(words) - size + 1, F.lit(1)))
-    return F.array_distinct(F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at, size))))
+    return F.array_distinct(
+        F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at, size)))
+    )
 
 
 def _similarity(shingles: Column, weights: Column) -> Column:
@@ -96,7 +98,7 @@ def _similarity(shingles: Column, weights: Column) -> Column:
 def _describe_items(
     named: DataFrame, shingle_words: int, radius: int, max_index_rows: int
 ) -> DataFrame:
-    """Each distinct item with its ids, size class, shingle ``weights`` and ``part`` of the index."""
+    """Each distinct item with its ids, size class, shingle ``weights`` and index ``part``."""
     length = F.size("item_words")
     size_class = F.coalesce(
         *[
@@ -118,7 +120,9 @@ def _describe_items(
     # An item's offset among the rows of the index is unique, and so serves as its number.
     items = with_offsets(distinct, ["size_class", "item_words"], "index_rows")
     items = items.withColumnRenamed("offset", "item")
-    held = items.select("item", F.explode(_shingles(F.col("item_words"), shingle_words)).alias("key"))
+    held = items.select(
+        "item", F.explode(_shingles(F.col("item_words"), shingle_words)).alias("key")
+    )
     entries = F.sort_array(F.collect_list(F.struct("key", 1 / F.col("count"))))
     weights = (
         held.join(held.groupBy("key").count(), "key")

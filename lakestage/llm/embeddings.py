@@ -1,8 +1,8 @@
 """Near-duplicate embeddings, found with a forest of random-projection trees.
 
 Every node of a tree splits its vectors by a random hyperplane of its own, and vectors close to the
-plane spill into both children. The vectors in each leaf are compared exactly. A node's plane follows
-from its path and the seed, so the forest is never stored and routing needs no shuffle.
+plane spill into both children. The vectors in each leaf are compared exactly. A node's plane
+follows from its path and the seed, so the forest is never stored and routing needs no shuffle.
 """
 
 from collections.abc import Iterator
@@ -51,7 +51,7 @@ class ProjectionForest:
         spill: float,
         seed: int,
     ) -> "ProjectionForest":
-        """As deep as leaves of ``leaf_size`` need, with trees enough for ``recall`` at the threshold."""
+        """Deep enough for leaves of ``leaf_size``, and with trees enough for ``recall``."""
         shrinkage = 2 / (1 + erf(spill / sqrt(2)))
         depth = max(ceil(log(vectors / leaf_size, shrinkage)), _FEWEST_LEVELS)
         # Seen from the mean a pair's angle is wider. If it is far wider, the origin serves better.
@@ -121,7 +121,9 @@ def link_similar_vectors(
         )
     )
     forests = {
-        len(mean): ProjectionForest.sized_for(count, mean, threshold, recall, leaf_size, spill, seed)
+        len(mean): ProjectionForest.sized_for(
+            count, mean, threshold, recall, leaf_size, spill, seed
+        )
         for count, mean in _means(nodes.rows)
     }
 
@@ -132,7 +134,9 @@ def link_similar_vectors(
                 alike = batch.filter(lengths == length)
                 for start in range(0, len(alike), _VECTORS_AT_ONCE):
                     part = alike[start : start + _VECTORS_AT_ONCE]
-                    yield part.append_column("cells", forests[length].leaves(_units(part["payload"])))
+                    yield part.append_column(
+                        "cells", forests[length].leaves(_units(part["payload"]))
+                    )
 
     def find_pairs(payloads: pa.Array, boundary: int | None) -> Pairs:
         units = _units(payloads)

@@ -20,7 +20,7 @@ def uniform(*values: Column | str) -> Column:
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Mapping], fields: str) -> DataFrame:
-    """A small table that is part of the plan itself, with ``fields`` such as ``a int, b string``."""
+    """A small table that is part of the plan, with ``fields`` such as ``a int, b string``."""
     parsed = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{fields}>>")
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
 

@@ -32,7 +32,8 @@ def initial_parameters(features: int, units: int, random: np.random.Generator) -
         "output": (2, 1, units),
     }
     drawn = {name: random.normal(0, shape[-1] ** -0.5, shape) for name, shape in shapes.items()}
-    return {name: np.float32(values) for name, values in {**drawn, "bias": np.zeros(1)}.items()}
+    drawn["bias"] = np.zeros(1)
+    return {name: values.astype(np.float32) for name, values in drawn.items()}
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
@@ -87,7 +88,8 @@ class Pass:
         by_vote = self._attention * by_logit
         by_reading = {"output": by_vote, "attention": by_vote * (self._votes - self._pooled)}
         by_state = np.zeros_like(self._steps[0].earlier)
-        for step, (earlier, update, reset, recalled, proposal) in reversed([*enumerate(self._steps)]):
+        for step in reversed(range(len(self._steps))):
+            earlier, update, reset, recalled, proposal = self._steps[step]
             state = earlier + update * (proposal - earlier)
             for name, gradient in by_reading.items():
                 here = self._both_ends(gradient, step)[:, None]
@@ -103,7 +105,8 @@ class Pass:
             forward, backward = by_fed.swapaxes(1, 2) @ parameters["input"]
             by_input[step] += forward
             by_input[-1 - step] += backward
-            by_state = by_state * (1 - update) + parameters["recurrent"].swapaxes(1, 2) @ by_recalled
+            by_state *= 1 - update
+            by_state += parameters["recurrent"].swapaxes(1, 2) @ by_recalled
         return by_parameter, by_input
 
     @staticmethod

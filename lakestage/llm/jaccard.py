@@ -80,7 +80,9 @@ def join_similar_texts(
     return labelled.select("doc_id", "n_shingles", "component_id", *counts)
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
+) -> DataFrame:
     """Keep only the document with the smallest id of each component of ``join_similar_texts``."""
     docs = one_row_per_id(docs, "doc_id", "text")
     groups = join_similar_texts(docs, shingle_words, threshold, count_links=False)

@@ -50,7 +50,9 @@ def _locate_words(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
     words = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(WORD), 0)
     places = F.transform(
         "words",
-        lambda word, at: F.when(word.isin(vocabulary), F.struct(word.alias("word"), at.alias("at"))),
+        lambda word, at: F.when(
+            word.isin(vocabulary), F.struct(word.alias("word"), at.alias("at"))
+        ),
     )
     return docs.select("doc_id", words.alias("words")).select(
         F.monotonically_increasing_id().alias("row"),

@@ -28,11 +28,11 @@ _TIES_PER_TASK = 2_000_000
 
 @dataclass(frozen=True)
 class CellJoin:
-    """A search for links among members with ``node``, ``copies``, ``cells``, ``weight``, ``payload``.
+    """A search among members with ``node``, ``copies``, ``cells``, ``weight`` and ``payload``.
 
-    ``find_pairs`` gets the payloads of one tile and ``None``, or those of two tiles and the position
-    where the second starts. It yields the positions of the linked pairs, within or across, each
-    once. A tile holds members of about ``tile_weight`` together.
+    ``find_pairs`` gets the payloads of one tile and ``None``, or those of two tiles and the
+    position where the second starts. It yields the positions of the linked pairs, within or across,
+    each once. A tile holds members of about ``tile_weight`` together.
     """
 
     find_pairs: Callable[[pa.Array, int | None], Pairs]

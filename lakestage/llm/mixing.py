@@ -62,7 +62,7 @@ class Mixture:
         self._sources = _plan_sources(self._measured, weights, budget, max_epochs)
 
     def decisions(self) -> DataFrame:
-        """For each row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``copies``."""
+        """Per row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``copies``."""
         return self._sources.join(self._measured).select(
             "doc_id",
             "size",

@@ -156,15 +156,19 @@ class NgramCounts:
                 source.mapInArrow(send, "shard int, records binary")
                 .repartitionById(tasks, (F.col("shard") / self._waves).cast("int"))
                 .sortWithinPartitions("shard")
-                .mapInArrow(merge, f"shard int, length int, words binary, figures binary, {tallies}")
+                .mapInArrow(
+                    merge, f"shard int, length int, words binary, figures binary, {tallies}"
+                )
             )
             writer = counted.write.bucketBy(min(self.shards, _MAX_BUCKETS), "shard")
             with freeing_shuffles(self._spark):
-                writer.saveAsTable(self._name, "parquet", "append", path=self._path, compression="zstd")
+                writer.saveAsTable(
+                    self._name, "parquet", "append", path=self._path, compression="zstd"
+                )
 
 
 class Summary(NamedTuple):
-    """How many n-grams of one length have each low count or any count, and the sum of the counts."""
+    """How many n-grams of one length have each low count or any count, and their total."""
 
     once: int
     twice: int
@@ -220,7 +224,9 @@ def _send(
         yield pa.record_batch({"shard": targets, "records": pack(records, offsets)})
 
 
-def _merge(batches: Iterator[pa.RecordBatch], length: int, figures: int) -> Iterator[pa.RecordBatch]:
+def _merge(
+    batches: Iterator[pa.RecordBatch], length: int, figures: int
+) -> Iterator[pa.RecordBatch]:
     for packets in sorted_groups(batches, ["shard"]):
         records = unpack(packets["records"], np.uint32)[0].reshape(-1, length + figures).T.copy()
         grams = Grams(records[:length], records[length:].view(np.float32)).summed()
@@ -228,7 +234,9 @@ def _merge(batches: Iterator[pa.RecordBatch], length: int, figures: int) -> Iter
         first, second = grams.words[[0, min(1, length - 1)]].astype(np.uint64)
         grams = grams.take(np.argsort(first << 32 | second))
         counts = grams.figures[0].astype(np.int64)
-        tallies = [*((counts == low).sum() for low in (1, 2, 3, 4)), (counts > 0).sum(), counts.sum()]
+        tallies = [
+            *((counts == low).sum() for low in (1, 2, 3, 4)), (counts > 0).sum(), counts.sum()
+        ]
         yield pa.record_batch(
             {
                 "shard": packets["shard"][:1],

@@ -54,7 +54,9 @@ def score_perplexity(
     with NgramCounts(trusted, order, ceil(waves / _SCORING_WAVES_PER_COUNTING_WAVE)) as counts:
         scorer = _Scorer(order, counts.shards, counts.summaries())
         wave_of_row = F.pmod(F.xxhash64("doc_id"), F.lit(waves))
-        parts = [scorer.score(docs.where(wave_of_row == wave), counts.table) for wave in range(waves)]
+        parts = [
+            scorer.score(docs.where(wave_of_row == wave), counts.table) for wave in range(waves)
+        ]
     return reduce(DataFrame.union, parts)
 
 
@@ -165,7 +167,8 @@ class _Scorer:
                 entries = look_up(keys, known[length].keys())
                 found = np.flatnonzero(entries)
                 figures = known[length].figures.take(entries[found] - 1, axis=1)
-                values[found, 0] = figures[0] - summary.discounts[figures[0].clip(max=3).astype(int)]
+                discounts = summary.discounts.take(figures[0].astype(int), mode="clip")
+                values[found, 0] = figures[0] - discounts
                 if length < self.order:
                     values[found, 1] = figures[1]
                     values[found, 2] = self.summaries[length + 1].discounts[1:] @ figures[2:]

@@ -102,7 +102,7 @@ class _SetReader:
     width: int
 
     def describe(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each set's size and digest, and the shingles that it is the first of many nearby to hold."""
+        """Each set's size and digest, and the locally common shingles that it holds first."""
         for ids, shingles, offsets in self._sets(batches):
             digests = [
                 blake2b(shingles[start:end], digest_size=16).digest() if end > start else None
@@ -124,7 +124,7 @@ class _SetReader:
     def send(
         self, batches: Iterator[pa.RecordBatch], common: pa.Table, shards: int
     ) -> Iterator[pa.RecordBatch]:
-        """A packet of shingles per shard. Runs of ``common`` ones are complete, and just ride along."""
+        """A packet of shingles per shard. Runs of ``common`` ones are complete, and ride along."""
         known = common["shingle"].to_numpy().view(np.uint64)
         commonness = _COMMON + _bit_length(common["sightings"].to_numpy())
         homes = common["home"].to_numpy()
@@ -164,7 +164,9 @@ def _count_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         holders = holders[ordered[np.repeat(counts > 1, counts)].astype(np.uint32)]
         counts = counts[counts > 1]
         homes = np.minimum.reduceat(holders, offsets_of(counts)[:-1])
-        counted = _tally(holders, np.repeat(_bit_length(counts - 1), counts), np.repeat(homes, counts))
+        counted = _tally(
+            holders, np.repeat(_bit_length(counts - 1), counts), np.repeat(homes, counts)
+        )
         complete = unpack(packets["runs"], np.int64)[0].reshape(-1, len(_RUN))
         yield pa.record_batch(list(np.concatenate([counted, complete]).T), names=_RUN)
 

@@ -31,7 +31,7 @@ class Level(NamedTuple):
 
 
 class SignatureTree:
-    """A tree over some ``rows``, whose leaves put sets of like size and like tokens side by side."""
+    """A tree over some ``rows``, whose leaves put sets of like size and tokens side by side."""
 
     def __init__(self, bitmaps: np.ndarray, sizes: np.ndarray, rows: np.ndarray, height: int):
         size_class = (4 * np.log2(sizes[rows])).astype(int)

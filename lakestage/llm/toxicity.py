@@ -49,7 +49,7 @@ class Lexicon:
     toxic_share: float
 
     def evidence(self, entries: np.ndarray, own_labels: np.ndarray | None) -> np.ndarray:
-        """How strongly the counts say that a word is offensive; 0 unless more than one example does.
+        """How strongly the counts say that a word is offensive. A single example says nothing.
 
         For the words of training examples, ``own_labels`` takes the example itself out of the
         counts. The network thus learns how far to trust them on texts that were not counted.
@@ -119,7 +119,9 @@ class Windows:
     def passage(self, window: int) -> str:
         """The text of a window."""
         first, end, tokens = self._firsts[window], self._ends[window], self._tokens
-        return tokens.data[tokens.starts[first] : tokens.ends[end - 1]].decode() if end > first else ""
+        if end == first:
+            return ""
+        return tokens.data[tokens.starts[first] : tokens.ends[end - 1]].decode()
 
 
 @dataclass(frozen=True)
