@@ -3,6 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -93,6 +94,22 @@ def unpack(column: pa.Array | pa.ChunkedArray, dtype: np.dtype) -> tuple[np.ndar
     return values, (edges - edges[0]) // np.dtype(dtype).itemsize
 
 
+def squeeze(values: np.ndarray) -> bytes:
+    """Compress non-negative integers, with their bytes regrouped from lowest to highest."""
+    width = max((int(values.max(initial=0)).bit_length() + 7) // 8, 1)
+    narrow = values.astype(np.min_scalar_type(256**width - 1)).reshape(-1, 1)
+    return bytes([width]) + zstandard.compress(narrow.view(np.uint8)[:, :width].T.tobytes(), 1)
+
+
+def unsqueeze(data: bytes) -> np.ndarray:
+    """The integers that ``squeeze`` was given, in a row of the narrowest unsigned type."""
+    planes = np.frombuffer(zstandard.decompress(data[1:]), np.uint8).reshape(data[0], -1)
+    values = np.zeros((planes.shape[1], 1), np.min_scalar_type(256 ** data[0] - 1))
+    for place, plane in enumerate(planes):
+        values.view(np.uint8)[:, place] = plane
+    return values.ravel()
+
+
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     """The shard of each hash, which depends on its upper half and rises with it."""
     shard = ((keys >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)

@@ -1,8 +1,9 @@
 """The counts of a Kneser-Ney model, sharded over a bucketed table.
 
 Words are 32-bit hashes, and 0 marks the edges of a text. An n-gram lives in the shard that its own
-hash names, so a frequent word or context burdens no shard more than another. N-grams travel and
-rest in packed arrays, which takes a fraction of the space and time of a row for each.
+hash names, so a frequent word or context burdens no shard more than another. There it is known by a
+40-bit fingerprint, so that about one unseen n-gram in two million is taken for a seen one, at any
+size of the model. N-grams travel and rest in compressed arrays, not in a row each.
 
 An n-gram of the highest order has one figure: how often it occurs. A shorter one has five: the
 number of different words that precede it, and, about the n-grams that it is the context of, the
@@ -10,35 +11,71 @@ sum of their counts and how many of them have a count of one, of two, and of thr
 """
 
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
+from itertools import pairwise
 from typing import NamedTuple, Self
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakestage.llm.arrays import (
+    ODD_MULTIPLIER,
     deal,
     hash_together,
     offsets_of,
-    pack,
     ranges,
     run_offsets,
+    scramble,
     shard_of,
-    unpack,
+    squeeze,
+    unsqueeze,
 )
 from lakestage.llm.batches import pieces, sorted_groups
-from lakestage.llm.frames import freeing_shuffles, shuffle_partitions
+from lakestage.llm.frames import shuffle_partitions, store
 from lakestage.llm.tokens import NOT_SPACE, Tokens
-from lakestage.sources.scratch import new_path, release
+from lakestage.sources.scratch import ScratchTable, new_path, release
 
-BLOCK_BYTES = 2**22
+BLOCK_BYTES = 6_000_000
 TEXT_BYTES_PER_SHARD = 3_000_000
+FINGERPRINT_BITS = 40
 _MAX_BUCKETS = 100_000
 _FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
-_TALLIES = ("once", "twice", "thrice", "four_times", "distinct", "total")
+_PACKED_GRAMS = "shard long, length long, words binary, figures binary"
+
+
+class Summary(NamedTuple):
+    """How many n-grams of one length have each low count or any count, and their total."""
+
+    once: int
+    twice: int
+    thrice: int
+    four_times: int
+    distinct: int
+    total: int
+
+    @property
+    def discounts(self) -> np.ndarray:
+        """What counts of 0, 1, 2 and more give up (Chen and Goodman, 1998).
+
+        Where there is too little text for the estimate, common values stand in.
+        """
+        tallies = np.array(self[:4], np.float64)
+        if tallies.all():
+            counts = np.arange(1, 4)
+            scale = self.once / (self.once + 2 * self.twice)
+            estimates = counts - (counts + 1) * scale * tallies[1:] / tallies[:-1]
+            if (estimates > 0).all():
+                return np.append(0.0, estimates)
+        return np.array(_FALLBACK_DISCOUNTS)
+
+    @property
+    def as_context(self) -> np.ndarray:
+        """The last four figures of a context that all these n-grams follow."""
+        return np.array([self.total, self.once, self.twice, self.distinct - self.once - self.twice])
 
 
 class Block(NamedTuple):
@@ -64,57 +101,33 @@ class Block(NamedTuple):
         gaps = self.order * np.arange(1, len(self.lengths) + 1)
         return ranges(offsets_of(self.lengths)[:-1] + gaps, self.events)
 
-    def grams(self, length: int) -> list[np.ndarray]:
-        """The words of the n-gram that ends at each place."""
-        return [np.roll(self.row, back) for back in reversed(range(length))]
+    def hashes(self) -> Iterator[np.ndarray]:
+        """For each length from 1 on, the hash of the n-gram that ends at each place."""
+        hashes = np.full(len(self.row), ODD_MULTIPLIER)
+        for _ in range(self.order):
+            hashes = scramble(np.roll(hashes, 1) + self.row)
+            yield hashes
 
 
-class Grams(NamedTuple):
-    """N-grams of one length, as ``words[position, gram]`` and ``figures[figure, gram]``."""
+def addresses(hashes: np.ndarray, shards: int) -> np.ndarray:
+    """Where n-grams are found: the shard in the high bits, and the fingerprint in the low."""
+    return shard_of(hashes, shards).astype(np.int64) << FINGERPRINT_BITS | fingerprints(hashes)
 
-    words: np.ndarray
-    figures: np.ndarray
-
-    @classmethod
-    def stored_in(cls, rows: pa.Table | pa.RecordBatch) -> Iterator[Self]:
-        for index, length in enumerate(rows["length"].to_pylist()):
-            words = np.frombuffer(rows["words"][index].as_buffer(), np.uint32).reshape(length, -1)
-            figures = np.frombuffer(rows["figures"][index].as_buffer(), np.float32)
-            yield cls(words, figures.reshape(-1, words.shape[1]))
-
-    def keys(self) -> np.ndarray:
-        return hash_together(list(self.words))
 
-    def take(self, chosen: np.ndarray) -> "Grams":
-        return Grams(self.words.take(chosen, axis=1), self.figures.take(chosen, axis=1))
-
-    def summed(self) -> "Grams":
-        """Each distinct n-gram once, with the sums of its figures."""
-        keys = self.keys()
-        order = np.argsort(keys)
-        firsts = run_offsets(keys[order])[:-1]
-        sums = np.add.reduceat(self.figures.take(order, axis=1), firsts, axis=1, dtype=np.float64)
-        return Grams(self.words.take(order[firsts], axis=1), sums.astype(np.float32))
-
-    def shortened(self) -> "Grams":
-        """What these n-grams contribute to the figures of their endings and of their contexts."""
-        words, (counts, *_) = self.take(np.flatnonzero(self.figures[0]))
-        figures = np.zeros((5, 2 * len(counts)), np.float32)
-        figures[0, : len(counts)] = 1
-        figures[1:, len(counts) :] = [counts, counts == 1, counts == 2, counts >= 3]
-        return Grams(np.hstack([words[1:], words[:-1]]), figures)
+def fingerprints(hashes: np.ndarray) -> np.ndarray:
+    return hashes.view(np.int64) & 2**FINGERPRINT_BITS - 1
 
 
 class NgramCounts:
     """The counts of every ``text`` of ``trusted``, kept for the duration of a ``with`` block.
 
-    ``table`` has a row per ``shard`` and n-gram ``length``, and is bucketed by shard, so joins
-    never move it. Each length is counted in ``waves`` jobs that cover a share of the shards each.
+    ``table`` has a row per ``shard`` and n-gram ``length``, with the ``gaps`` between its sorted
+    fingerprints and their ``figures``. It is bucketed by shard, so joins never move it. Each length
+    is counted in ``waves`` jobs that cover a share of the shards each.
     """
 
     def __init__(self, trusted: DataFrame, order: int, waves: int):
-        self.order = order
-        self._trusted, self._waves = trusted.select("text"), waves
+        self._trusted, self._order, self._waves = trusted.select("text"), order, waves
         self._spark = trusted.sparkSession
         self._name, self._path = f"ngram_counts_{uuid4().hex}", new_path(self._spark, "ngrams")
         size = self._trusted.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -122,10 +135,14 @@ class NgramCounts:
 
     def __enter__(self) -> Self:
         try:
-            self._count(self._trusted, partial(_longest_grams, order=self.order), self.order)
-            for length in range(self.order - 1, 0, -1):
-                longer = self._spark.read.parquet(self._path).where(F.col("length") == length + 1)
-                self._count(longer, _shorter_grams, length)
+            parts = self._count(self._trusted, partial(_longest_grams, order=self._order))
+            for length in range(self._order, 0, -1):
+                counted = reduce(DataFrame.union, [part.rows for part in parts])
+                # Single words are few enough for one wave.
+                shorter = self._count(counted, _shorter_grams, length == 2) if length > 1 else []
+                for part in parts:
+                    self._publish(part)
+                parts = shorter
         except BaseException:
             self.__exit__()
             raise
@@ -137,112 +154,138 @@ class NgramCounts:
 
     @property
     def table(self) -> DataFrame:
-        return self._spark.table(self._name).select("shard", "length", "words", "figures")
+        return self._spark.table(self._name).select("shard", "length", "gaps", "figures")
 
-    def summaries(self) -> dict[int, "Summary"]:
+    def summaries(self) -> dict[int, Summary]:
         """For each length that has any n-grams, what is known about all of them together."""
-        sums = self._spark.table(self._name).groupBy("length").sum(*_TALLIES).collect()
+        sums = self._spark.table(self._name).groupBy("length").sum(*Summary._fields).collect()
         return {length: Summary(*tallies) for length, *tallies in sums}
 
     def _count(
-        self, source: DataFrame, read: Callable[[pa.RecordBatch], Iterator[Grams]], length: int
-    ) -> None:
-        tallies = ", ".join(f"`{name}` long" for name in _TALLIES)
-        tasks = min(shuffle_partitions(self._spark), self.shards // self._waves + 1)
-        for wave in range(self._waves):
-            send = partial(_send, read=read, shards=self.shards, wave=wave, waves=self._waves)
-            merge = partial(_merge, length=length, figures=1 if length == self.order else 5)
-            counted = (
-                source.mapInArrow(send, "shard int, records binary")
-                .repartitionById(tasks, (F.col("shard") / self._waves).cast("int"))
+        self,
+        source: DataFrame,
+        read: Callable[[pa.RecordBatch], Iterator["_Grams"]],
+        at_once: bool = False,
+    ) -> list[ScratchTable]:
+        waves = 1 if at_once else self._waves
+        tasks = min(shuffle_partitions(self._spark), self.shards // waves + 1)
+        send = partial(_send, read=read, shards=self.shards, waves=waves)
+        return [
+            store(
+                source.mapInArrow(partial(send, wave=wave), _PACKED_GRAMS)
+                .repartitionById(tasks, (F.col("shard") / waves).cast("int"))
                 .sortWithinPartitions("shard")
-                .mapInArrow(
-                    merge, f"shard int, length int, words binary, figures binary, {tallies}"
-                )
+                .mapInArrow(_merge, _PACKED_GRAMS)
             )
-            writer = counted.write.bucketBy(min(self.shards, _MAX_BUCKETS), "shard")
-            with freeing_shuffles(self._spark):
-                writer.saveAsTable(
-                    self._name, "parquet", "append", path=self._path, compression="zstd"
-                )
+            for wave in range(waves)
+        ]
 
+    def _publish(self, part: ScratchTable) -> None:
+        """Trade the words of counted n-grams, which are not needed any more, for fingerprints."""
+        tallies = ", ".join(f"`{name}` long" for name in Summary._fields)
+        fields = f"shard long, length long, gaps binary, figures binary, {tallies}"
+        writer = part.rows.mapInArrow(_index, fields).write
+        writer = writer.bucketBy(min(self.shards, _MAX_BUCKETS), "shard")
+        writer.saveAsTable(self._name, "parquet", "append", path=self._path)
+        part.release()
 
-class Summary(NamedTuple):
-    """How many n-grams of one length have each low count or any count, and their total."""
 
-    once: int
-    twice: int
-    thrice: int
-    four_times: int
-    distinct: int
-    total: int
+class _Grams(NamedTuple):
+    """N-grams of one length, as ``words[position, gram]`` and ``figures[figure, gram]``."""
 
-    @property
-    def discounts(self) -> np.ndarray:
-        """What counts of 0, 1, 2 and more give up (Chen and Goodman, 1998).
+    words: np.ndarray
+    figures: np.ndarray
 
-        Where there is too little text for the estimate, common values stand in.
-        """
-        tallies = np.array(self[:4], np.float64)
-        if tallies.all():
-            counts = np.arange(1, 4)
-            scale = self.once / (self.once + 2 * self.twice)
-            estimates = counts - (counts + 1) * scale * tallies[1:] / tallies[:-1]
-            if (estimates > 0).all():
-                return np.append(0.0, estimates)
-        return np.array(_FALLBACK_DISCOUNTS)
+    @classmethod
+    def unpacked(cls, rows: pa.RecordBatch) -> Iterator[Self]:
+        for length, words, figures in zip(rows["length"], rows["words"], rows["figures"]):
+            words = np.frombuffer(zstandard.decompress(words.as_buffer()), np.uint32)
+            words = words.reshape(length.as_py(), -1)
+            yield cls(words, unsqueeze(figures.as_py()).reshape(-1, words.shape[1]))
+
+    def packed(self, shard: int) -> dict:
+        return {
+            "shard": shard,
+            "length": len(self.words),
+            "words": zstandard.compress(self.words.tobytes()),
+            "figures": squeeze(self.figures),
+        }
+
+    def hashes(self) -> np.ndarray:
+        return hash_together(list(self.words))
 
-    @property
-    def given_up(self) -> float:
-        """The sum of the discounts of all these n-grams."""
-        return self.discounts[1:] @ [self.once, self.twice, self.distinct - self.once - self.twice]
+    def take(self, chosen: np.ndarray) -> "_Grams":
+        return _Grams(self.words.take(chosen, axis=1), self.figures.take(chosen, axis=1))
 
+    def summed(self, hashes: np.ndarray) -> tuple["_Grams", np.ndarray]:
+        """Each distinct n-gram once, with the sums of its figures, and their hashes."""
+        order = np.argsort(hashes)
+        firsts = run_offsets(hashes[order])[:-1]
+        sums = np.add.reduceat(self.figures.take(order, axis=1), firsts, axis=1, dtype=np.int64)
+        return _Grams(self.words.take(order[firsts], axis=1), sums), hashes[order[firsts]]
 
-def _longest_grams(batch: pa.RecordBatch, order: int) -> Iterator[Grams]:
+    def shortened(self) -> "_Grams":
+        """What these n-grams contribute to the figures of their endings and of their contexts."""
+        words, (counts, *_) = self.take(np.flatnonzero(self.figures[0]))
+        figures = np.zeros((5, 2 * len(counts)), counts.dtype)
+        figures[0, : len(counts)] = 1
+        figures[1:, len(counts) :] = [counts, counts == 1, counts == 2, counts >= 3]
+        return _Grams(np.hstack([words[1:], words[:-1]]), figures)
+
+
+def _longest_grams(batch: pa.RecordBatch, order: int) -> Iterator[_Grams]:
     for piece in pieces(batch["text"], BLOCK_BYTES):
         block = Block.of(batch["text"][piece], order)
-        words = np.array(block.grams(order)).take(block.predicted(), axis=1)
-        yield Grams(words, np.ones((1, words.shape[1]), np.float32))
+        words = block.row[block.predicted() + np.arange(1 - order, 1)[:, None]]
+        yield _Grams(words, np.ones((1, words.shape[1]), np.uint8))
 
 
-def _shorter_grams(batch: pa.RecordBatch) -> Iterator[Grams]:
-    return (grams.shortened() for grams in Grams.stored_in(batch))
+def _shorter_grams(batch: pa.RecordBatch) -> Iterator[_Grams]:
+    return (grams.shortened() for grams in _Grams.unpacked(batch))
 
 
 def _send(
     batches: Iterator[pa.RecordBatch],
-    read: Callable[[pa.RecordBatch], Iterator[Grams]],
+    read: Callable[[pa.RecordBatch], Iterator[_Grams]],
     shards: int,
     wave: int,
     waves: int,
 ) -> Iterator[pa.RecordBatch]:
     """Sum up the n-grams of this wave's shards, and pack them by shard."""
     for grams in (grams for batch in batches for grams in read(batch)):
-        grams = grams.take(np.flatnonzero(shard_of(grams.keys(), shards) % waves == wave)).summed()
-        order, targets, offsets = deal(grams.keys(), shards)
-        records = np.vstack([grams.words, grams.figures.view(np.uint32)]).T[order]
-        yield pa.record_batch({"shard": targets, "records": pack(records, offsets)})
+        hashes = grams.hashes()
+        in_wave = np.flatnonzero(shard_of(hashes, shards) % waves == wave)
+        grams, hashes = grams.take(in_wave).summed(hashes[in_wave])
+        order, targets, offsets = deal(hashes, shards)
+        packets = [
+            grams.take(order[start:end]).packed(shard)
+            for shard, (start, end) in zip(targets.tolist(), pairwise(offsets))
+        ]
+        if packets:
+            yield pa.RecordBatch.from_pylist(packets)
 
 
-def _merge(
-    batches: Iterator[pa.RecordBatch], length: int, figures: int
-) -> Iterator[pa.RecordBatch]:
+def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for packets in sorted_groups(batches, ["shard"]):
-        records = unpack(packets["records"], np.uint32)[0].reshape(-1, length + figures).T.copy()
-        grams = Grams(records[:length], records[length:].view(np.float32)).summed()
+        grams = _Grams(*map(np.hstack, zip(*_Grams.unpacked(packets))))
+        grams, _ = grams.summed(grams.hashes())
         # Ordered by their first words, the n-grams compress far better.
-        first, second = grams.words[[0, min(1, length - 1)]].astype(np.uint64)
+        first, second = grams.words.take([0, 1], axis=0, mode="clip").astype(np.uint64)
         grams = grams.take(np.argsort(first << 32 | second))
-        counts = grams.figures[0].astype(np.int64)
-        tallies = [
-            *((counts == low).sum() for low in (1, 2, 3, 4)), (counts > 0).sum(), counts.sum()
-        ]
-        yield pa.record_batch(
-            {
-                "shard": packets["shard"][:1],
-                "length": pa.array([length], pa.int32()),
-                "words": [grams.words.tobytes()],
-                "figures": [grams.figures.tobytes()],
-                **{name: [tally] for name, tally in zip(_TALLIES, tallies)},
+        yield pa.RecordBatch.from_pylist([grams.packed(packets["shard"][0].as_py())])
+
+
+def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for shard, grams in zip(batch["shard"].to_pylist(), _Grams.unpacked(batch)):
+            keys, counts = fingerprints(grams.hashes()), grams.figures[0].astype(np.int64)
+            order = np.argsort(keys)
+            low_counts = np.bincount(counts.clip(max=5), minlength=5)[1:5]
+            row = {
+                "shard": shard,
+                "length": len(grams.words),
+                "gaps": squeeze(np.diff(keys[order], prepend=0)),
+                "figures": squeeze(grams.figures.take(order, axis=1)),
+                **Summary(*low_counts, np.count_nonzero(counts), counts.sum())._asdict(),
             }
-        )
+            yield pa.RecordBatch.from_pylist([row])

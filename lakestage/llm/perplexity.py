@@ -8,23 +8,33 @@ the block, and the block interpolates them into a probability for every word.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakestage.llm.arrays import deal, hash_together, look_up, owners_of, pack, run_offsets, unpack
+from lakestage.llm.arrays import owners_of, run_offsets, squeeze, unsqueeze
 from lakestage.llm.batches import pieces
 from lakestage.llm.frames import store
-from lakestage.llm.ngram_counts import BLOCK_BYTES, Block, Grams, NgramCounts, Summary
+from lakestage.llm.ngram_counts import (
+    BLOCK_BYTES,
+    FINGERPRINT_BITS,
+    Block,
+    NgramCounts,
+    Summary,
+    addresses,
+    fingerprints,
+)
 from lakestage.operators.skew import Lookup
 
 _DOCUMENTS_PER_WAVE = 20_000
-# Counting shuffles about a quarter as much as scoring.
-_SCORING_WAVES_PER_COUNTING_WAVE = 4
+# Counting one length of n-grams shuffles less than half as much as scoring.
+_SCORING_WAVES_PER_COUNTING_WAVE = 2
 _STEPS_PER_NAT = 1000
 
 
@@ -32,7 +42,7 @@ def score_perplexity(
     docs: DataFrame,
     trusted: DataFrame,
     order: int = 3,
-    max_waves: int = 12,
+    max_waves: int = 6,
     documents_per_wave: int = _DOCUMENTS_PER_WAVE,
 ) -> DataFrame:
     """Each row's ``doc_id``, ``lang``, ``n_words`` and ``perplexity`` given all of ``trusted``.
@@ -105,12 +115,12 @@ class _Scorer:
         blocks = store(
             docs.mapInArrow(self._cut, fields).withColumn("block", F.monotonically_increasing_id())
         )
-        message = "block long, shard int, length int, content binary"
+        message = "block long, shard long, length long, content binary"
         questions = blocks.rows.select("block", "lengths", "row").mapInArrow(self._ask, message)
         answers = (
             questions.groupBy("shard")
             .cogroup(counts.groupBy("shard"))
-            .applyInArrow(lambda asked, stored: self._answer(asked, stored), message)
+            .applyInArrow(lambda asked, stored: _answer(asked, stored, self.order), message)
         )
         scored = store(
             blocks.rows.groupBy("block")
@@ -132,48 +142,30 @@ class _Scorer:
                     name: pa.ListArray.from_arrays([0, len(rows)], values)
                     for name, values in columns.items()
                 }
-                yield pa.record_batch({**lists, "row": [block.row.tobytes()]})
+                yield pa.record_batch({**lists, "row": [zstandard.compress(block.row.tobytes())]})
 
     def _block(self, rows: pa.Table | pa.RecordBatch, index: int) -> Block:
-        row = np.frombuffer(rows["row"][index].as_buffer(), np.uint32)
+        row = np.frombuffer(zstandard.decompress(rows["row"][index].as_buffer()), np.uint32)
         return Block(row, rows["lengths"][index].values.to_numpy(), self.order)
 
     def _ask(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for index, number in enumerate(batch["block"].to_pylist()):
                 block = self._block(batch, index)
-                for length in self.summaries:
-                    keys = np.sort(hash_together(block.grams(length)))
+                for length, hashes in enumerate(block.hashes(), 1):
+                    keys = np.sort(addresses(hashes, self.shards))
                     keys = keys[run_offsets(keys)[:-1]]
-                    _, targets, offsets = deal(keys, self.shards)
-                    yield pa.record_batch(
+                    shards, keys = keys >> FINGERPRINT_BITS, fingerprints(keys)
+                    questions = [
                         {
-                            "block": np.full(len(targets), number),
-                            "shard": targets,
-                            "length": np.full(len(targets), length, np.int32),
-                            "content": pack(keys, offsets),
+                            "block": number,
+                            "shard": shards[start],
+                            "length": length,
+                            "content": squeeze(np.diff(keys[start:end], prepend=0)),
                         }
-                    )
-
-    def _answer(self, questions: pa.Table, stored: pa.Table) -> pa.Table:
-        """For each key its discounted count and, as a context, its total and what that gave up."""
-        known = {len(grams.words): grams for grams in Grams.stored_in(stored)}
-        answers = [questions[:0]]
-        for length, summary in self.summaries.items():
-            asked = questions.filter(pc.equal(questions["length"], length))
-            keys, offsets = unpack(asked["content"], np.uint64)
-            values = np.zeros((len(keys), 1 if length == self.order else 3), np.float32)
-            if length in known:
-                entries = look_up(keys, known[length].keys())
-                found = np.flatnonzero(entries)
-                figures = known[length].figures.take(entries[found] - 1, axis=1)
-                discounts = summary.discounts.take(figures[0].astype(int), mode="clip")
-                values[found, 0] = figures[0] - discounts
-                if length < self.order:
-                    values[found, 1] = figures[1]
-                    values[found, 2] = self.summaries[length + 1].discounts[1:] @ figures[2:]
-            answers.append(asked.drop("content").append_column("content", pack(values, offsets)))
-        return pa.concat_tables(answers)
+                        for start, end in pairwise(run_offsets(shards))
+                    ]
+                    yield pa.RecordBatch.from_pylist(questions)
 
     def _interpolate(self, rows: pa.Table, answers: pa.Table) -> pa.Table:
         block = self._block(rows, 0)
@@ -195,13 +187,35 @@ class _Scorer:
         """The probability of each event, refined from a uniform guess by ever longer contexts."""
         places, words = block.predicted(), self.summaries[1]
         chances = np.full(len(places), 1 / (words.distinct + 1))
-        total, given_up = np.float64(words.total), words.given_up
-        for length in range(1, self.order + 1):
-            keys, entries = np.unique(hash_together(block.grams(length)), return_inverse=True)
-            content = answers["content"].filter(pc.equal(answers["length"], length))
-            values = unpack(content, np.float32)[0].reshape(len(keys), -1)
-            kept = values[entries[places], 0]
-            np.divide(kept + given_up * chances, total, out=chances, where=total > 0)
-            if length < self.order:
-                total, given_up = values[:, 1:].T.take(entries[places - 1], axis=1)
-        return chances
+        context = words.as_context
+        for length, hashes in enumerate(block.hashes(), 1):
+            _, entries = np.unique(addresses(hashes, self.shards), return_inverse=True)
+            contents = answers["content"].filter(pc.equal(answers["length"], length)).to_pylist()
+            rows = 1 if length == self.order else 5
+            figures = np.hstack([unsqueeze(content).reshape(rows, -1) for content in contents])
+            counts, discounts = figures[0, entries[places]], self.summaries[length].discounts
+            mass = counts - discounts[counts.clip(max=3)] + discounts[1:] @ context[1:] * chances
+            np.divide(mass, context[0], out=chances, where=context[0] > 0)
+            context = figures[1:].take(entries[places - 1], axis=1)
+        return chances.clip(max=1)
+
+
+def _answer(questions: pa.Table, stored: pa.Table, order: int) -> pa.Table:
+    """Put the figures of the fingerprints in their place, with zeros for unseen n-grams."""
+    known = {row["length"]: row for row in stored.to_pylist()}
+    answers = [questions[:0]]
+    for length in range(1, order + 1):
+        keys, figures = np.empty(0, np.int64), np.empty((1 if length == order else 5, 0), np.uint8)
+        if length in known:
+            keys = unsqueeze(known[length]["gaps"]).cumsum(dtype=np.int64)
+            figures = unsqueeze(known[length]["figures"]).reshape(len(figures), -1)
+        # A last entry of zeros, beyond all fingerprints, stands for whatever is not there.
+        keys, figures = np.append(keys, 2**FINGERPRINT_BITS), np.pad(figures, [(0, 0), (0, 1)])
+        asked, contents = questions.filter(pc.equal(questions["length"], length)), []
+        for content in asked["content"].to_pylist():
+            wanted = unsqueeze(content).cumsum(dtype=np.int64)
+            entries = np.searchsorted(keys, wanted)
+            entries[keys[entries] != wanted] = -1
+            contents.append(squeeze(figures.take(entries, axis=1)))
+        answers.append(asked.drop("content").append_column("content", pa.array(contents, "binary")))
+    return pa.concat_tables(answers)

@@ -76,7 +76,8 @@ def test_perplexities_are_those_of_the_plain_model(spark, order, waves):
     ) == pytest.approx(1)
     assert Counter(row.doc_id for row in scored) == Counter(doc_id for doc_id, _ in rows)
     for row in scored:
-        assert row.perplexity == pytest.approx(model.perplexity(dict(rows)[row.doc_id]), rel=1e-5)
+        expected = model.perplexity(dict(rows)[row.doc_id])
+        assert row.perplexity == (expected and pytest.approx(expected, rel=1e-9))
     assert not [found for found in spark.catalog.listTables() if found.name.startswith("ngram")]
 
 
