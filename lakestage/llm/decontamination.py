@@ -40,7 +40,7 @@ def find_leaks(
     radius: int = 7,
     max_index_rows: int = 4_000_000,
 ) -> DataFrame:
-    """The passages of ``docs`` that repeat the ``text`` of an item of ``benchmark``.
+    """For each of ``docs`` and each ``benchmark`` item that it repeats, the closest passage.
 
     Returns ``doc_id``, ``item_id``, the passage's ``start`` in words from 0 and its ``similarity``.
     Every window within ``radius`` bits of an item's is a candidate. It is kept if the weighted
@@ -66,7 +66,12 @@ def find_leaks(
         .select("doc_id", F.inline("item_ids"), "start", "similarity")
         for part in _parts(items)
     ]
-    return reduce(DataFrame.unionByName, found)
+    first_closest = F.min_by("start", F.struct(-F.col("similarity"), "start"))
+    return (
+        reduce(DataFrame.union, found)
+        .groupBy("doc_id", "item_id")
+        .agg(first_closest.alias("start"), F.max("similarity").alias("similarity"))
+    )
 
 
 def without_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
