@@ -5,17 +5,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakestage.learning.pairs import PairModel, sorted_letters
+from lakestage.learning.pairs import PairModel
+from lakestage.learning.profiles import Profiles, sorted_letters
 from lakestage.operators.components import group_nodes
-from lakestage.operators.skew import Lookup, with_group_totals
+from lakestage.operators.skew import Lookup
 from lakestage.sources.scratch import materialize
 
 # Combinations of traits that few strangers share. No trait is in all of them, so a duplicate is
 # still found after a typo, a new surname or a move. Those with a first name set twins apart.
 BLOCKING_KEYS = (
     ("ssn",),
-    ("first_letters", "born", "any_last"),
-    ("first_letters", "born", "zip"),
+    ("first_letters", "born"),
     ("first_letters", "any_last", "zip"),
     ("first_letters", "any_last", "mother"),
     ("first_letters", "street"),
@@ -26,32 +26,42 @@ BLOCKING_KEYS = (
     ("born", "phone"),
 )
 
-# A first name and a birth date alone make a block only for a name with at most this many bearers.
-# Among them, the chance that a stranger was born on the same day is about one in a hundred.
-RARE_NAME_CLIENTS = 300
+TILE_PROFILES = 500
 
 
-def candidate_pairs(profiles: DataFrame) -> DataFrame:
-    """Pair each client with the first and the last client of every block that it is in.
+def candidate_pairs(profiles: Profiles, tile_profiles: int = TILE_PROFILES) -> DataFrame:
+    """All pairs of profiles that share a block, as ``profile_a`` and ``profile_b``.
 
-    A block is nearly always one person, whom these links connect, and a block of up to three is
-    compared in full. The number of pairs is linear in the clients, however large a block is.
+    Every record of a client puts its profile into blocks. A profile that several clients have is
+    paired with itself once, however many they are. A block with more than ``tile_profiles`` is cut
+    into tiles whose pairs go to different tasks, which changes no pair.
     """
-    traits = profiles.select("client_id", "profile.*").withColumn(
-        "first_letters", F.array_distinct(F.transform("any_first", sorted_letters))
+    traits = profiles.sightings.withColumn(
+        "first_letters", F.transform("any_first", sorted_letters)
     )
     blocks = F.concat(*[_blocks(number, key) for number, key in enumerate(BLOCKING_KEYS)])
-    keyed = traits.select("client_id", F.explode(blocks).alias("block"))
-    members = materialize(keyed.union(_rare_name_blocks(traits)))
-    ends = {"first": (F.min, F.col("client_id")), "last": (F.max, F.col("client_id"))}
+    members = materialize(
+        profiles.clients.join(traits.select("client_id", blocks.alias("blocks")), "inner")
+        .withColumn("block", F.explode("blocks"))
+        .groupBy("block", "profile")
+        .agg((F.min("client_id") < F.max("client_id")).alias("is_repeated"))
+    )
+    tiles = members.groupBy("block").agg(F.ceil(F.count("*") / tile_profiles).alias("tiles"))
+    tiled = Lookup(tiles.where(F.col("tiles") > 1), ["block"]).join(members).fillna({"tiles": 1})
+    dealt = tiled.select(
+        "block",
+        F.pmod(F.xxhash64("profile.id"), "tiles"),
+        F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)),
+        "profile",
+        "is_repeated",
+    )
+    rows = dealt.toDF("block", "row", "column", "profile_a", "is_repeated")
+    columns = dealt.drop("is_repeated").toDF("block", "column", "row", "profile_b")
+    one, other = F.col("profile_a.id"), F.col("profile_b.id")
     return (
-        with_group_totals(members, ["block"], "client_id", ends)
-        .select("client_id", F.explode(F.array("first", "last")).alias("partner"))
-        .where(F.col("client_id") != F.col("partner"))
-        .select(
-            F.least("client_id", "partner").alias("client_id_a"),
-            F.greatest("client_id", "partner").alias("client_id_b"),
-        )
+        rows.join(columns, ["block", "row", "column"])
+        .where((one < other) | (one == other) & F.col("is_repeated"))
+        .select("profile_a", "profile_b")
         .distinct()
     )
 
@@ -62,15 +72,9 @@ def find_duplicates(model: PairModel, threshold: float = 0.5) -> DataFrame:
     ``person_id`` is the person's smallest client id and ``registrations`` their number.
     ``best_match_id`` and ``probability`` give its strongest link, for a clerk to check.
     """
-    scored = model.score(materialize(candidate_pairs(model.profiles))).selectExpr(
-        "client_id_b AS high",
-        "client_id_a AS low",
-        "probability",
-        "size(profile_b.any_first) > 0 AS high_is_named",
-        "size(profile_a.any_first) > 0 AS low_is_named",
-    )
-    matches = materialize(scored).where(F.col("probability") > threshold)
-    links = materialize(_without_bridges(matches))
+    scored = materialize(model.score_profiles(candidate_pairs(model.profiles)))
+    matches = _between_clients(scored.where(F.col("probability") > threshold), model.profiles)
+    links = materialize(_without_bridges(materialize(matches)))
     return group_nodes(_best_matches(_seen_from(links, links)), links).select(
         F.col("node").alias("client_id"),
         F.col("group_id").alias("person_id"),
@@ -90,6 +94,30 @@ def judge_pairs(pairs: DataFrame, duplicates: DataFrame) -> DataFrame:
     return judged.select(*pairs.columns, (F.col("a") == F.col("b")).alias("grouped"))
 
 
+def _between_clients(matches: DataFrame, profiles: Profiles) -> DataFrame:
+    """Link the first clients of two matched profiles, and all of one that matches itself."""
+    holders = profiles.clients.table.select("profile.id", "client_id")
+    firsts = holders.groupBy("id").min("client_id")
+    named = matches.select(
+        F.col("profile_a.id").alias("a"),
+        F.col("profile_b.id").alias("b"),
+        F.array_contains("profile_a.traits", "any_first").alias("a_is_named"),
+        F.array_contains("profile_b.traits", "any_first").alias("b_is_named"),
+        "probability",
+    ).join(firsts.toDF("a", "client_a"), "a")
+    across = named.where("a != b").join(firsts.toDF("b", "client_b"), "b")
+    within = named.where("a = b").join(holders.toDF("b", "client_b"), "b")
+    ends = [F.expr(f"struct(client_{side} AS id, {side}_is_named AS is_named)") for side in "ab"]
+    high, low = F.greatest(*ends), F.least(*ends)
+    return across.union(within.where("client_a != client_b")).select(
+        high["id"].alias("high"),
+        low["id"].alias("low"),
+        "probability",
+        high["is_named"].alias("high_is_named"),
+        low["is_named"].alias("low_is_named"),
+    )
+
+
 def _without_bridges(matches: DataFrame) -> DataFrame:
     """A client without a first name fits both of two twins, so it keeps only its best match."""
     high_is_named, low_is_named = F.col("high_is_named"), F.col("low_is_named")
@@ -113,17 +141,6 @@ def _best_matches(partners: DataFrame) -> DataFrame:
     return partners.groupBy("node").agg(best.alias("best")).select("node", "best.*")
 
 
-def _rare_name_blocks(traits: DataFrame) -> DataFrame:
-    """Blocks for those who both moved and changed their surname."""
-    named = traits.select("client_id", "born", F.explode("first_letters").alias("name"))
-    return (
-        with_group_totals(named, ["name"], "client_id", {"bearers": (F.sum, F.lit(1))})
-        .where(F.col("bearers") <= RARE_NAME_CLIENTS)
-        .withColumn("born", F.explode("born"))
-        .select("client_id", F.xxhash64("name", "born").alias("block"))
-    )
-
-
 def _blocks(number: int, traits: tuple[str, ...]) -> Column:
     """A hash for each combination of a client's values of these traits."""
 

@@ -77,7 +77,7 @@ class ColumnMatcher:
         # A header that is repeated as a record would count as a value of its own column.
         values = F.filter("values", lambda value: (value != name) | (value == ""))
         return (
-            explode_columns(described, long_records="skip")
+            explode_columns(described, long_records="cut")
             .where(is_repeat | ~F.array_contains(declared, name))
             .withColumns({"raw_name": name, "values": values})
             .select("object_key", *_FIELD, "raw_name", "candidates", "values")

@@ -1,71 +1,18 @@
 """Learning from clerks' verdicts whether two registrations are one person."""
 
-import unicodedata
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakestage import registry
-from lakestage.functions.text import MISSING_MARKERS, blank_to_null, missing_to_null, varied_digits
 from lakestage.learning.logistic import CategoricalModel
-from lakestage.operators.skew import Lookup, with_group_totals
-
-# These two markers are also surnames.
-_NO_VALUE = tuple(marker for marker in MISSING_MARKERS if marker not in ("NA", "None"))
+from lakestage.learning.profiles import Profiles
 
-# Accented Latin letters with the plain letter that each is built on.
-_PLAIN_LETTERS = {
-    letter: unicodedata.normalize("NFD", letter)[0]
-    for letter in map(chr, range(0xC0, 0x250))
-    if len(unicodedata.normalize("NFD", letter)) > 1
+# The traits that are compared, each with the trait in which a near match counts for it.
+_NEAR_MATCH_IN = {
+    "first": "any_first",
+    "last": "any_last",
+    **{trait: trait for trait in ("born", "ssn", "gender", "mother", "street", "zip", "phone")},
 }
 
-# The traits of a client, with the fields that tell them.
-_TRAITS = {
-    "first": ("client_first_name",),
-    "any_first": ("client_first_name", "client_alias_first_name"),
-    "last": ("client_last_name",),
-    "any_last": ("client_last_name", "client_alias_last_name"),
-    "born": ("client_birth_date",),
-    "ssn": ("client_ssn",),
-    "gender": ("client_gender",),
-    "mother": ("mother_maiden_name",),
-    "street": ("street_name",),
-    "zip": ("zip_code",),
-    "phone": registry.PHONE_COLUMNS,
-}
-
-
-def client_profiles(doses: DataFrame) -> DataFrame:
-    """Per ``client_id``, a ``profile`` with a short list of values for each trait.
-
-    A list holds the earliest and the latest known value, which covers a move or a new surname and
-    keeps the profile small however many records a client has.
-    """
-    fields = list(dict.fromkeys(name for names in _TRAITS.values() for name in names))
-    known = {name: missing_to_null(F.col(name).cast("string"), _NO_VALUE) for name in fields}
-    known |= {
-        "client_birth_date": registry.birth_date().cast("string"),
-        "client_ssn": registry.ssn(),
-        "client_gender": F.nullif(known["client_gender"], F.lit("U")),
-        "street_name": F.concat(F.col("street_number").cast("string"), known["street_name"]),
-        "zip_code": varied_digits(registry.five_digit_zip(known["zip_code"])),
-    }
-    sightings = doses.where(F.col("client_id").isNotNull()).withColumns(known)
-
-    def earliest_and_latest(name: str) -> Column:
-        dated = F.when(F.col(name).isNotNull(), F.struct("received_at", name))
-        return F.array(F.min(dated)[name], F.max(dated)[name]).alias(name)
-
-    def values(names: tuple[str, ...]) -> Column:
-        spellings = F.array_distinct(F.concat(*names))
-        return F.array_distinct(F.array_compact(F.transform(spellings, _folded)))
-
-    profile = F.struct(*[values(names).alias(trait) for trait, names in _TRAITS.items()])
-    per_client = sightings.groupBy("client_id").agg(*map(earliest_and_latest, fields))
-    return per_client.select("client_id", profile.alias("profile"))
-
 
 class PairModel:
     """Compares two clients' profiles trait by trait, and weighs the outcomes as clerks did.
@@ -75,98 +22,77 @@ class PairModel:
 
     Clerks are never asked about strangers who merely share a first name, so their verdicts alone
     would make that look like proof. Namesakes who share neither birth date nor SSN are therefore
-    added as examples of different people.
+    added as examples of different people. So is a twin of every example: the same comparison but
+    for another first name and SSN. Few twins are reviewed, and nothing else tells them apart.
     """
 
     def __init__(self, doses: DataFrame, verdicts: DataFrame):
-        self._profiles = Lookup(client_profiles(doses), ["client_id"])
-        self._comparisons = _comparisons(F.col("profile_a"), F.col("profile_b"))
-        judged = self._with_profiles(verdicts.where(F.col("same_person").isNotNull()))
+        self.profiles = Profiles(doses)
+        self._features = _features()
+        judged = self.profiles.attach(verdicts.where(F.col("same_person").isNotNull()))
+        pairs = judged.select("profile_a", "profile_b", "same_person").unionByName(
+            _namesakes(self.profiles), allowMissingColumns=True
+        )
+        may_be_one = F.arrays_overlap("same", F.lit(["born", "ssn"])).eqNullSafe(True)
         examples = (
-            judged.select("profile_a", "profile_b", "same_person")
-            .union(_namesakes(self.profiles).withColumn("same_person", F.lit(False)))
-            .withColumns(self._comparisons)
+            self.profiles.compare(pairs)
+            .where(F.col("same_person").isNotNull() | ~may_be_one)
+            .withColumn("as_twins", F.explode(F.lit([False, True])))
+            .where(~F.col("as_twins") | F.array_contains(_known_to_both(), "first"))
+            .withColumns({name: _unless_twins(name) for name in ("same", "close")})
+            .withColumn("same_person", F.col("same_person").eqNullSafe(True) & ~F.col("as_twins"))
+            .withColumns(self._features)
         )
         self._model = CategoricalModel(
-            examples, list(self._comparisons), "same_person", penalty=1, buckets=2**11
+            examples, list(self._features), "same_person", penalty=1, buckets=2**11
         )
 
-    @property
-    def profiles(self) -> DataFrame:
-        return self._profiles.table
-
     def score(self, pairs: DataFrame) -> DataFrame:
-        """Add ``profile_a``, ``profile_b`` and the ``probability`` that they are of one person.
+        """Add ``profile_a``, ``profile_b`` and the ``probability`` that two clients are one person.
 
         A client without records has a null profile and is scored too.
         """
-        compared = self._with_profiles(pairs).withColumns(self._comparisons)
-        return self._model.score(compared).drop(*self._comparisons)
-
-    def _with_profiles(self, pairs: DataFrame) -> DataFrame:
-        for side in ("a", "b"):
-            keyed = pairs.withColumn("client_id", F.col(f"client_id_{side}"))
-            pairs = self._profiles.join(keyed).withColumnRenamed("profile", f"profile_{side}")
-        return pairs.drop("client_id")
+        return self.score_profiles(self.profiles.attach(pairs))
 
+    def score_profiles(self, pairs: DataFrame) -> DataFrame:
+        """Add the ``probability`` that ``profile_a`` and ``profile_b`` are of one person."""
+        compared = self.profiles.compare(pairs).withColumns(self._features)
+        return self._model.score(compared).drop("same", "close", *self._features)
 
-def sorted_letters(text: Column) -> Column:
-    """The same for spellings that differ only by swapped letters."""
-    return F.array_join(F.sort_array(F.split(text, "")), "")
 
+def _namesakes(profiles: Profiles) -> DataFrame:
+    """Each profile beside one other of the same first name, or of none."""
+    names = profiles.first_names.groupBy("client_id").agg(F.min("value").alias("name"))
+    named = profiles.clients.table.join(names, "client_id", "left").fillna({"name": ""})
+    drawn = named.groupBy("name").agg(F.min_by("profile", "profile.id").alias("profile_b"))
+    pairs = named.join(drawn, "name").select(F.col("profile").alias("profile_a"), "profile_b")
+    return pairs.where(F.col("profile_a.id") != F.col("profile_b.id"))
 
-def _namesakes(profiles: DataFrame) -> DataFrame:
-    """Each profile beside one of the same first name, or of none, unless they may be one person."""
-    named = profiles.select(
-        "*",
-        F.coalesce(F.get("profile.first", 0), F.lit("")).alias("name"),
-        F.xxhash64("profile").alias("ticket"),
-    )
-    drawn = {"drawn": (F.min, F.struct("ticket", "profile"))}
-    one, other = F.col("profile"), F.col("drawn.profile")
-    born_alike, ssn_alike = (F.arrays_overlap(one[name], other[name]) for name in ("born", "ssn"))
-    return (
-        with_group_totals(named, ["name"], "client_id", drawn)
-        .where((one != other) & ~born_alike & ~ssn_alike)
-        .select(one.alias("profile_a"), other.alias("profile_b"))
-    )
 
+def _known_to_both() -> Column:
+    return F.array_intersect("profile_a.traits", "profile_b.traits")
 
-def _folded(text: Column) -> Column:
-    """Only the letters and digits, in upper case and without accents."""
-    plain = F.translate(text, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
-    return blank_to_null(F.upper(F.regexp_replace(plain, r"[^\p{L}\p{N}]", "")))
 
+def _unless_twins(agreements: str) -> Column:
+    without_own = F.array_except(agreements, F.lit(["first", "any_first", "ssn"]))
+    return F.when(F.col("as_twins"), without_own).otherwise(F.col(agreements))
 
-def _is_typo(one: Column, other: Column) -> Column:
-    """Whether one edit, or one swap of two characters, turns one text into the other."""
-    edits = F.levenshtein(one, other, 2)
-    return (edits == 1) | (edits == 2) & (sorted_letters(one) == sorted_letters(other))
 
-
-def _comparisons(a: Column, b: Column) -> dict[str, Column]:
+def _features() -> dict[str, Column]:
     """Per trait ``same``, ``close`` or ``different``, and null if either client lacks it."""
-
-    def shared(trait: str) -> Column:
-        return F.arrays_overlap(a[trait], b[trait])
-
-    def any_two(trait: str, test: Callable[[Column, Column], Column]) -> Column:
-        return F.exists(a[trait], lambda one: F.exists(b[trait], lambda other: test(one, other)))
-
-    def outcome(trait: str, is_close: Column) -> Column:
-        both_known = (F.size(a[trait]) > 0) & (F.size(b[trait]) > 0)
-        return F.when(shared(trait), "same").when(is_close, "close").when(both_known, "different")
-
-    closeness = {
-        "first": shared("any_first") | any_two("any_first", _is_typo),
-        "last": shared("any_last") | any_two("any_last", _is_typo),
-        "born": any_two("born", _is_typo),
-        "ssn": any_two("ssn", _is_typo),
-        **dict.fromkeys(("gender", "mother", "street", "zip", "phone"), F.lit(False)),
+    outcomes = {
+        trait: F.when(F.array_contains("same", trait), "same")
+        .when(F.array_contains("close", near), "close")
+        .when(F.array_contains(_known_to_both(), trait), "different")
+        for trait, near in _NEAR_MATCH_IN.items()
     }
-    outcomes = {trait: outcome(trait, is_close) for trait, is_close in closeness.items()}
     # Twins agree on everything that a household shares, so such agreement has a weight of its own
     # for each outcome of the first name.
     for trait in ("born", "last", "mother", "street"):
         outcomes[f"first_and_{trait}"] = F.concat(outcomes["first"], F.lit(" "), outcomes[trait])
+    # The more clients bear a first name, the likelier it is that two share a birthday by chance.
+    commonness = F.floor(F.log10(F.greatest("profile_a.bearers", "profile_b.bearers")))
+    outcomes["bearers"] = F.concat(outcomes["first_and_born"], commonness.cast("string"))
+    # Mistyped SSNs are too rare among the verdicts to earn a weight of their own.
+    outcomes["ssn_nearly"] = F.when(F.array_contains("close", "ssn"), "same")
     return {f"{trait}_compared": compared for trait, compared in outcomes.items()}

@@ -4,6 +4,8 @@ import csv
 import io
 import random
 from collections import defaultdict
+from datetime import date, datetime, timedelta
+from itertools import combinations
 
 import pandas as pd
 import pytest
@@ -15,7 +17,8 @@ from lakestage.learning import metrics
 from lakestage.learning.counties import CountyModel
 from lakestage.learning.duplicates import candidate_pairs, find_duplicates, judge_pairs
 from lakestage.learning.headers import ColumnMatcher
-from lakestage.learning.pairs import PairModel, client_profiles
+from lakestage.learning.pairs import PairModel
+from lakestage.learning.profiles import Profiles
 from lakestage.learning.reactions import ReactionModel
 from lakestage.plans import learning
 from lakestage.sources.tables import read_table
@@ -152,13 +155,60 @@ class TestPairs:
         pairs = read_table(spark, tables_dir, "reviewed_pairs")
         return pairs.withColumn("held_out", F.expr("queued_at >= '2024-10-01'"))
 
+    @classmethod
+    def hard_cases(cls):
+        """Duplicates that only one block ties together, each with the ids ``n`` and ``n + 1``."""
+        records = []
+        for first_id, name, bearers in ((1000, "Ottilie", 301), (10_000, "Barnabas", 5000)):
+            for n in range(bearers):
+                stranger = {
+                    "client_id": first_id + n,
+                    "client_first_name": name,
+                    "client_last_name": f"{name[0]}{n * 7919:x}son",
+                    "client_birth_date": str(date(1930, 1, 1) + timedelta(days=3 * max(n, 1))),
+                    "street_number": str(first_id + n),
+                    "zip_code": str(20_000 + first_id + n),
+                }
+                # The first two are one person, who moved and whose surname and SSN were mistyped.
+                same_person = {
+                    "client_last_name": ("Hallorand", "Hallorant")[n % 2],
+                    "client_ssn": f"90{n}-71-{bearers:04}",
+                    "client_gender": "F",
+                }
+                records.append(stranger | same_person if n < 2 else stranger)
+
+        fields = ("client_id", "client_first_name", "client_last_name", "client_birth_date")
+        on_one_ssn = [
+            (20, "Ivo", "Brandt", "1950-01-02"),
+            (21, "Katharina", "Wexcombe", "1984-09-10"),
+            (22, "Katharyna", "Wexcomb", "1984-09-10"),
+            (23, "Zed", "Okafor", "2001-11-12"),
+        ]
+        for person in on_one_ssn:
+            shared = {"client_ssn": "900-55-1234", "client_gender": "F"}
+            records.append({**dict(zip(fields, person)), **shared, "street_name": person[2]})
+
+        mover = {"client_birth_date": "1971-06-07", "client_gender": "M", "zip_code": None}
+        for month, street in enumerate(["Alder", "Middle", "Yew"], 1):
+            moved = {"street_name": street, "received_at": datetime(2024, month, 1)}
+            records.append({**mover, **moved, "client_id": 30, "client_first_name": "Evander"})
+        mistyped = {"client_first_name": "Evandor", "client_last_name": "Ruis"}
+        records.append({**mover, **mistyped, "client_id": 31, "street_name": "Middle"})
+        return records
+
     @pytest.fixture(scope="class")
     @classmethod
     def model(cls, spark, tables_dir, queue):
         family = [{**cls.PERSON, **change, "client_id": n} for n, change in cls.VARIANTS.items()]
-        everyone = read_table(spark, tables_dir, "immunizations").union(doses(spark, *family))
+        made_up = doses(spark, *family, *cls.hard_cases())
+        everyone = read_table(spark, tables_dir, "immunizations").union(made_up)
         return PairModel(everyone, queue.where("NOT held_out"))
 
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def duplicates(model):
+        return find_duplicates(model).cache()
+
     def test_scores_keep_up_with_counting_shared_fields(self, model, queue, records):
         fields = ["client_first_name", "client_last_name", "client_birth_date", "client_ssn"]
         cells = records.melt("client_id", fields).dropna()
@@ -182,27 +232,40 @@ class TestPairs:
         assert scores == bag(model.score(swapped).select("review_id", "probability"))
         assert all(0 <= probability <= 1 for _, probability in scores)
 
-    def test_duplicates_are_found_and_twins_kept_apart(self, model, queue):
-        duplicates = find_duplicates(model)
+    def test_duplicates_are_found_and_twins_kept_apart(self, duplicates, queue):
         person = dict(duplicates.where("client_id <= 5").select("client_id", "person_id").collect())
         assert [person.get(client, client) for client in (1, 2, 3, 4)] == [1, 1, 1, 4]
         judged = judge_pairs(queue.where("held_out"), duplicates)
         assert min(metrics.precision_and_recall(judged, "same_person", "grouped")) > 0.85
 
+    @pytest.mark.parametrize(
+        "first_id",
+        [1000, 10_000, 21, 30],
+        ids=["301-bearers", "5000-bearers", "between-strangers", "middle-address"],
+    )
+    def test_no_duplicate_is_lost_to_the_size_of_anything(self, duplicates, first_id):
+        group = duplicates.where(F.col("person_id") == first_id).select("client_id")
+        assert bag(group) == bag([(first_id,), (first_id + 1,)])
+
     def test_blocking_reaches_the_matches_that_comparing_everyone_finds(self, model):
-        of_one_decade = model.profiles.where("get(profile.born, 0) LIKE '201%'").select("client_id")
-        everyone = of_one_decade.toDF("client_id_a").crossJoin(of_one_decade.toDF("client_id_b"))
-        scored = model.score(everyone.where("client_id_a < client_id_b"))
-        rows = scored.select(*everyone.columns, "probability").collect()
-        found = bag(row[:2] for row in rows if row.probability > 0.5)
+        sightings = model.profiles.sightings.where("get(born, 0) LIKE '201%'")
+        of_one_decade = model.profiles.clients.join(sightings).select("profile").distinct()
+        everyone = of_one_decade.toDF("profile_a").crossJoin(of_one_decade.toDF("profile_b"))
+        scored = model.score_profiles(everyone.where("profile_a.id < profile_b.id"))
+        ids = ("profile_a.id", "profile_b.id")
+        found = bag(row[:2] for row in scored.select(*ids, "probability").collect() if row[2] > 0.5)
         assert found.total() > 10
-        assert {client for pair in found for client in pair} <= {
-            client for pair in found & bag(candidate_pairs(model.profiles)) for client in pair
-        }
+        assert found <= bag(candidate_pairs(model.profiles).select(*ids))
 
-    def test_a_crowded_block_gives_linearly_many_pairs(self, spark):
-        crowd = doses(spark, *[{**self.PERSON, "client_id": n} for n in range(300)])
-        assert candidate_pairs(client_profiles(crowd)).count() < 2 * 300
+    @pytest.mark.usefixtures("as_on_large_data")
+    def test_equal_profiles_collapse_and_tiles_change_no_pair(self, spark):
+        crowd = [{**self.PERSON, "client_id": n, "street_number": str(n % 12)} for n in range(300)]
+        profiles = Profiles(doses(spark, *crowd))
+        ids = sorted({row.profile.id for row in profiles.clients.table.collect()})
+        assert len(ids) == 12
+        for tile_profiles in (3, 500):
+            pairs = candidate_pairs(profiles, tile_profiles).select("profile_a.id", "profile_b.id")
+            assert bag(pairs) == bag([*combinations(ids, 2), *zip(ids, ids)])
 
 
 def test_columns_are_recognized_without_their_names(spark, tables_dir, records):
@@ -219,3 +282,9 @@ def test_columns_are_recognized_without_their_names(spark, tables_dir, records):
     matches = ColumnMatcher(earlier, declared).match(uploads(spark, {"a.csv": content.getvalue()}))
     found = {sent.columns[row.position]: row.matched_column for row in matches.collect()}
     assert found == {**{name: name for name in hidden}, "payer": None, "unused": None}
+
+
+def test_overlong_records_count_as_evidence_for_a_column(spark):
+    matcher = ColumnMatcher(doses(spark, {}, {}), ["client_id", "city"])
+    sent = uploads(spark, {"a.csv": "client_id,Town\n1,Springs\n2,Springs,overlong\n"})
+    assert bag(matcher.match(sent).select("matched_column", "filled")) == bag([("city", 2)])
