@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from lakestage import registry
 from lakestage.functions.templates import field_text
-from lakestage.functions.text import quoted, varied_digits
+from lakestage.functions.text import column, varied_digits
 from lakestage.functions.values import month_of
+from lakestage.operators.columns import conform
 from lakestage.operators.inference import infer_types
 from lakestage.operators.staging import StagingRules
 
@@ -44,11 +45,13 @@ def reconcile(
     rerun shows in the counts, and a changed value in ``agrees`` alone.
     """
     expected = rules.stage(bronze)
-    row_hash = F.xxhash64(F.to_json(F.struct(*map(quoted, expected.columns)))).cast("decimal(28)")
+    # The hash skips nulls, so each value comes with a flag that tells where they are.
+    values = [column(name) for name in expected.columns]
+    row_hash = F.xxhash64(*values, *[value.isNull() for value in values]).cast("decimal(28)")
     load_month = month_of(F.col("received_at")).alias("load_month")
     signed = [
         rows.select(load_month, F.lit(sign).alias("sign"), (row_hash * sign).alias("checksum"))
-        for rows, sign in ((expected, 1), (silver, -1))
+        for rows, sign in ((expected, 1), (conform(silver, expected.schema), -1))
     ]
     return (
         DataFrame.union(*signed)

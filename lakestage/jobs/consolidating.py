@@ -21,7 +21,7 @@ def consolidate(source: Dataset, target: Dataset) -> DataFrame:
     """
     files = DataFiles(source)
     with source.reading():
-        combined = Consolidation(files.read()).indexed_rows()
+        combined = Consolidation(files).indexed_rows()
     records = target.replace(with_distinct_names(combined))
     logger.info("Combined %d records from %d files into %s", records, files.count, target)
     return target.read().toDF(*combined.columns)

@@ -37,22 +37,21 @@ def rollup(doses: DataFrame) -> DataFrame:
     )
 
 
+def dated_doses(doses: DataFrame) -> DataFrame:
+    """The ``client_id``, ``vaccine`` and ``dose_date`` of each given dose that has all three."""
+    given = doses.where(registry.was_administered())
+    vaccine = label(F.col("vaccine_name")).alias("vaccine")
+    return given.select("client_id", vaccine, registry.dose_date().alias("dose_date")).dropna()
+
+
 def series(doses: DataFrame) -> DataFrame:
     """Each client's dose days per vaccine, numbered, with the days since the one before.
 
     Records are first counted per day, so a window is no longer than the calendar, even for the
     placeholder client.
     """
-    days = (
-        doses.where(registry.was_administered())
-        .groupBy(
-            "client_id",
-            label(F.col("vaccine_name")).alias("vaccine"),
-            registry.dose_date().alias("dose_date"),
-        )
-        .agg(F.count("*").alias("records"))
-        .dropna()
-    )
+    dated = dated_doses(doses)
+    days = dated.groupBy(*dated.columns).agg(F.count("*").alias("records"))
     in_series = Window.partitionBy("client_id", "vaccine").orderBy("dose_date")
     return days.withColumns(
         {
@@ -66,13 +65,15 @@ def reaction_rates_by_lot(doses: DataFrame) -> DataFrame:
     """Each lot's share of doses with a reaction, beside that of all lots of its vaccine."""
     lots = materialize(
         _given(doses)
-        .groupBy(
+        .select(
             label(F.col("vaccine_name")).alias("vaccine"),
             label(F.col("lot_number")).alias("lot"),
             "immunization_id",
+            registry.had_reaction().alias("reacted"),
         )
-        .agg(F.bool_or(registry.had_reaction()).alias("reacted"))
         .dropna()
+        .groupBy("vaccine", "lot", "immunization_id")
+        .agg(F.bool_or("reacted").alias("reacted"))
         .groupBy("vaccine", "lot")
         .agg(F.count("*").alias("doses"), F.count_if("reacted").alias("reactions"))
     )

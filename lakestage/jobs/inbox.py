@@ -1,71 +1,163 @@
 """Promoting unchecked uploads record by record, so that a bad line does not fail the load."""
 
 import logging
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from lakestage.functions.text import text_array
-from lakestage.jobs.schemas import declared_columns
+from lakestage import registry
+from lakestage.errors import DatasetError
+from lakestage.functions.text import as_text, text_array
+from lakestage.operators.columns import conform, text_schema
+from lakestage.operators.skew import Lookup
 from lakestage.operators.uploads import explode_records, named_fields, with_header, with_positions
 from lakestage.sources.datasets import Dataset
+from lakestage.sources.formats import PARQUET
+from lakestage.sources.scratch import ScratchTable
 
 logger = logging.getLogger(__name__)
 
 ACCEPTED = "accepted"
 
-_ORIGIN = ("object_key", "record_no", "field_count")
+_VERDICTS = ("object_key", "record_no", "field_count", "first_verdict", "verdict")
+_ARRIVAL = "received_at"
+
+
+def judge_records(uploads: DataFrame, declared: Sequence[Row]) -> DataFrame:
+    """Each record with its file's ``header``, its ``fields``, ``field_count`` and ``verdict``."""
+    files = with_header(uploads).withColumn("bad_header", _is_bad(F.col("header"), declared))
+    verdict = _verdict(F.col("bad_header"), F.col("fields") == F.col("header"))
+    judged = explode_records(files).withColumns(
+        {"field_count": F.size("fields"), "verdict": verdict}
+    )
+    return judged.drop("bad_header")
 
 
 @dataclass(frozen=True)
 class Promotion:
-    """Sound records go to ``bronze`` and all others to ``quarantine``, which must be Parquet."""
+    """Sound records go to ``bronze`` and all others to ``quarantine``, with all their fields.
+
+    ``declared`` holds the catalog's rows for the uploads. A new bronze gets exactly those columns.
+    One that has rows keeps its own order and types; if it has ``received_at`` besides, that is the
+    time of the upload. Where each promoted record came from is kept apart, in ``provenance``.
+    """
 
+    declared: Sequence[Row]
     bronze: Dataset
     quarantine: Dataset
+    provenance: Dataset
 
-    def run(self, uploads: DataFrame, catalog: DataFrame, table: str) -> tuple[int, int]:
-        """Check uploads against the declared ``table``; returns the accepted and refused counts.
+    @classmethod
+    def into(cls, bronze: Dataset, declared: Sequence[Row]) -> "Promotion":
+        """With the two side datasets in bronze's own lake."""
+        lake = bronze.lake
+        quarantine = lake.dataset(registry.QUARANTINE, f"{bronze.name}_Inbox", PARQUET)
+        provenance = lake.dataset(registry.AUDIT, f"{bronze.name}_Promoted", PARQUET)
+        return cls(declared, bronze, quarantine, provenance)
 
-        Bronze gets the declared columns, after the file, position and width of each record. The
-        quarantine gets a verdict and all fields with their header, so that nothing is lost.
+    def run(self, uploads: DataFrame, batch: str) -> tuple[int, int]:
+        """Promote a batch of uploads, and return the numbers of accepted and of refused records.
+
+        Nothing is written unless all three datasets can take the records. A ``batch`` that was cut
+        short can be run again and replaces what it left; one that was finished is skipped.
         """
-        declared = declared_columns(catalog, table)
-        names = [entry.column_name for entry in declared]
-        required = [entry.column_name for entry in declared if entry.required]
-        files = with_positions(with_header(uploads), names)
-        records = explode_records(files.withColumn("bad_header", _is_bad_header(required)))
-        records = records.withColumns({"field_count": F.size("fields"), "verdict": _verdict()})
+        self.provenance.recover()
+        if batch in self.provenance.batches():
+            return 0, 0
+        judged = judge_records(uploads, self.declared).withColumn("first_verdict", F.col("verdict"))
+        records = ScratchTable(judged.select(*_VERDICTS, "last_modified", "header", "fields"))
         is_sound = F.col("verdict") == ACCEPTED
-        refused = self.quarantine.append(
-            records.where(~is_sound).select(*_ORIGIN, "verdict", "header", "fields")
-        )
-        accepted = self.bronze.append(named_fields(records.where(is_sound), names, *_ORIGIN))
+        aligned, origins = self._prepare(records.rows.where(is_sound))
+        self.quarantine.declare(records.rows.schema)
+        accepted = self.bronze.replace_batch(aligned, batch)
+        refused = self.quarantine.replace_batch(records.rows.where(~is_sound), batch)
+        self.provenance.replace_batch(origins, batch)
+        records.release()
         logger.info("Promoted %d records to %s and quarantined %d", accepted, self.bronze, refused)
         return accepted, refused
 
-    def verdicts(self) -> DataFrame:
-        """Every promoted or quarantined record with its verdict, read from the two datasets."""
-        accepted = self.bronze.read().select(*_ORIGIN, F.lit(ACCEPTED).alias("verdict"))
-        return accepted.union(self.quarantine.read().select(*_ORIGIN, "verdict"))
-
+    def replay(self, matches: Mapping[str, str]) -> int:
+        """Judge the quarantine again with header names replaced by their ``matches``.
 
-def _is_bad_header(required: list[str]) -> Column:
-    header = F.col("header")
+        Records that are sound now move to bronze; returns their number. They form a batch that is
+        named after them, so a replay that was cut short can be repeated with the same matches.
+        """
+        found, meant = text_array(matches), text_array(matches.values())
+        header = F.transform(
+            "header", lambda name: F.coalesce(F.get(meant, F.array_position(found, name) - 1), name)
+        )
+        is_header = (F.col("fields") == F.col("header")) | (F.col("fields") == F.col("renamed"))
+        self.quarantine.recover()
+        records = ScratchTable(
+            self.quarantine.read()
+            .withColumn("renamed", header)
+            .withColumn("verdict", _verdict(_is_bad(F.col("renamed"), self.declared), is_header))
+        )
+        is_sound = F.col("verdict") == ACCEPTED
+        sound = records.rows.where(is_sound).withColumn("header", F.col("renamed"))
+        count, digest = sound.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("*")))).first()
+        if count:
+            aligned, origins = self._prepare(sound)
+            self.bronze.replace_batch(aligned, f"replay-{digest}")
+            self.provenance.replace_batch(origins, f"replay-{digest}")
+        self.quarantine.replace(records.rows.where(~is_sound).drop("renamed"))
+        records.release()
+        logger.info("Replayed %d records from %s to %s", count, self.quarantine, self.bronze)
+        return count
+
+    def outcome(self, names: Sequence[str] = ()) -> DataFrame:
+        """Every record as it is found in bronze or in the quarantine, with its verdicts.
+
+        ``names`` are bronze's columns, as text. They are null for a quarantined record.
+        """
+        bronze = self.bronze.read()
+        shown = conform(
+            bronze.select(_digest(bronze.columns), "*"), text_schema(["digest", *names])
+        )
+        promoted = Lookup(shown.distinct(), ["digest"]).join(self.provenance.read(), "inner")
+        refused = self.quarantine.read().select(*_VERDICTS)
+        return promoted.drop("digest").unionByName(refused, allowMissingColumns=True)
+
+    def _prepare(self, sound: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows for bronze and for the provenance, after a check that both will fit."""
+        names = [entry.column_name for entry in self.declared]
+        self.bronze.recover()
+        # A table that the catalog does not know still needs one column for its rows to exist.
+        layout = self.bronze.stored_schema() or text_schema(names or [_ARRIVAL])
+        if absent := [name for name in names if name not in layout.names]:
+            raise DatasetError(
+                f"Could not write dataset {self.bronze}: it lacks the columns {absent}"
+            )
+        origin = f"struct({', '.join(_VERDICTS)}) AS _origin"
+        arrival = [] if _ARRIVAL in names else [f"last_modified AS {_ARRIVAL}"]
+        fields = named_fields(with_positions(sound, names), names, origin, *arrival)
+        aligned = conform(fields, layout[:].add(fields.schema["_origin"]))
+        origins = aligned.select("_origin.*", _digest(layout.names))
+        self.provenance.declare(origins.schema)
+        return aligned.drop("_origin"), origins
+
+
+def _digest(names: Sequence[str]) -> Column:
+    """Ties a record's provenance to its row in bronze, which has no column to spare for a key."""
+    return F.md5(F.to_json(F.array(*map(as_text, names)))).alias("digest")
+
+
+def _is_bad(header: Column, declared: Sequence[Row]) -> Column:
+    required = text_array(entry.column_name for entry in declared if entry.required)
     return (
         F.array_contains(header, "")
         | (F.size(F.array_distinct(header)) < F.size(header))
-        | (F.size(F.array_except(text_array(required), header)) > 0)
+        | (F.size(F.array_except(required, header)) > 0)
     )
 
 
-def _verdict() -> Column:
-    fields, header = F.col("fields"), F.col("header")
+def _verdict(has_bad_header: Column, is_header: Column) -> Column:
     return (
-        F.when(F.col("bad_header"), "bad_header")
-        .when(F.size(fields) > F.size(header), "too_long")
-        .when(fields == header, "repeated_header")
-        .when(F.array_max(fields) == "", "empty")
+        F.when(has_bad_header, "bad_header")
+        .when(F.size("fields") > F.size("header"), "too_long")
+        .when(is_header, "repeated_header")
+        .when(F.array_max("fields") == "", "empty")
         .otherwise(ACCEPTED)
     )

@@ -46,7 +46,13 @@ class MonthlyLoads:
     def write(self, loads: Sequence[str]) -> None:
         """Stage these loads in one scan, replacing whatever silver holds of them."""
         if loads:
-            rows = self._staged.where(F.col(LOAD_MONTH).isin(*loads))
+            # A range of the stored column reaches the scan, which a derived month cannot.
+            start, last = (
+                F.lit(f"{load}-01").cast("timestamp_ntz") for load in (min(loads), max(loads))
+            )
+            received = F.col("received_at").cast("timestamp_ntz")
+            in_range = (received >= start) & (received < last + F.expr("INTERVAL 1 MONTH"))
+            rows = self._staged.where(in_range & F.col(LOAD_MONTH).isin(*loads))
             self._silver.replace_partitions(rows.hint("rebalance", LOAD_MONTH))
 
     def record(self, load: str) -> None:

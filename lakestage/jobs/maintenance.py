@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lakestage.operators.columns import conform
 from lakestage.operators.skew import Lookup
 from lakestage.operators.uploads import column_names, read_by_name
-from lakestage.sources.datasets import Dataset, source_files
+from lakestage.sources.datasets import SOURCE_FILE, Dataset
 from lakestage.sources.objects import DataFiles
 
 logger = logging.getLogger(__name__)
@@ -42,10 +42,8 @@ def compact(dataset: Dataset, file_bytes: int = COMPACTED_FILE_BYTES) -> int:
         records = conform(records, declared)
     count = math.ceil(files.size_bytes / file_bytes)
     is_small = count < dataset.lake.spark.sparkContext.defaultParallelism
-    written = dataset.replace_files(
-        records.repartition(count) if is_small else records.coalesce(count),
-        [row.path for row in files.listing().select("path").collect()],
-    )
+    packed = records.repartition(count) if is_small else records.coalesce(count)
+    written = dataset.replace_files(packed, files.listing)
     logger.info("Compacted %d files of %s, with %d records", files.count, dataset, written)
     return written
 
@@ -57,16 +55,24 @@ def opted_out_clients(doses: DataFrame) -> DataFrame:
 
 
 def purge(dataset: Dataset, keys: DataFrame) -> int:
-    """Take all rows that match a row of ``keys`` out of the dataset's files.
+    """Take all rows that match a row of ``keys`` out of the dataset's files; returns their number.
 
-    Only the files that hold such a row are rewritten; returns their number. The files that they
-    replace still hold the rows until they are expired from ``<domain>/_swaps/``.
+    Of a partitioned dataset only the partitions that hold such a row are rewritten, and if there is
+    no such row nothing is. The old files still hold the rows until ``Dataset.replaced_folders``
+    have been deleted.
     """
     dataset.recover()
-    purged = Lookup(keys.distinct(), keys.columns)
-    affected = source_files(purged.join(dataset.read_located(), "left_semi"))
-    if affected:
-        stored = dataset.read_files(affected)
-        dataset.replace_files(purged.join(stored, "left_anti").to(stored.schema), affected)
-    logger.info("Purged rows from %d files of %s", len(affected), dataset)
-    return len(affected)
+    purged, stored = Lookup(keys.distinct(), keys.columns), dataset.read_located()
+    folder = F.substring_index(SOURCE_FILE, "/", 1) if dataset.partition_by else F.lit("")
+    found = dict(purged.join(stored, "left_semi").groupBy(folder).count().collect())
+    if found:
+        affected = stored.where(folder.isin(*found)).drop(SOURCE_FILE)
+        remaining = conform(purged.join(affected, "left_anti"), affected.schema)
+        if dataset.partition_by:
+            dataset.replace_partitions(remaining, list(found))
+        else:
+            dataset.replace_files(
+                remaining, stored.select(F.col(SOURCE_FILE).alias("path")).distinct()
+            )
+    logger.info("Purged %d rows from %s", sum(found.values()), dataset)
+    return sum(found.values())

@@ -4,42 +4,57 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakestage import registry
+from lakestage.functions.text import as_text
 from lakestage.operators.columns import union_by_name
 from lakestage.operators.versions import latest_versions
-from lakestage.sources.datasets import Dataset, Lake, source_files
+from lakestage.sources.datasets import Dataset, Lake
 from lakestage.sources.formats import PARQUET
 from lakestage.sources.scratch import ScratchTable
 
 logger = logging.getLogger(__name__)
 
+KEY_BUCKET = "key_bucket"
+# Stored rows are found by these two, so they must not change for an existing dataset.
+_BUCKETS = 256
+_IGNORED_CHARACTERS = 4
+
 
 def merge_latest(
     dataset: Dataset, rows: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> int:
-    """Merge rows into a dataset, keeping per non-null key the greatest by ``order``.
+    """Merge rows into a dataset, keeping per key the greatest by ``order``.
 
     Ties are settled by the other columns in their stored order, and new columns are added last.
-    Files cover ranges of keys, and only those that hold a delivered key are rewritten. Merging the
-    same rows again changes nothing. Returns the number of rows in the files that were written.
+    Of a dataset that is partitioned by ``KEY_BUCKET``, only the buckets of the delivered keys are
+    read and replaced; any other is replaced whole. Merging the same rows again changes nothing.
+    Returns the number of rows that were written.
     """
+    if dataset.partition_by not in (None, KEY_BUCKET):
+        raise ValueError(f"Dataset {dataset} may be partitioned only by {KEY_BUCKET}")
 
-    def latest(candidates: DataFrame) -> DataFrame:
-        return latest_versions(candidates, keys, order).repartitionByRange(*keys)
+    def latest(*tables: DataFrame) -> DataFrame:
+        merged = latest_versions(union_by_name(*tables).drop(KEY_BUCKET), keys, order)
+        if dataset.partition_by is None:
+            return merged
+        return merged.withColumn(KEY_BUCKET, _bucket_of(keys[0])).hint("rebalance", KEY_BUCKET)
 
     dataset.recover()
     if not dataset.exists():
         return dataset.replace(latest(rows))
-    delivery = ScratchTable(latest_versions(_with_stored_columns(rows, dataset), keys, order))
-    touched = source_files(dataset.read_located().join(delivery.rows, list(keys), "left_semi"))
-    merged = latest(union_by_name(dataset.read_files(touched), delivery.rows))
-    if dataset.accepts(merged.schema):
-        written = dataset.replace_files(merged, touched)
+    stored, delivery = dataset.read(), ScratchTable(rows)
+    merged = latest(stored, delivery.rows)
+    if dataset.partition_by and dataset.accepts(merged.schema):
+        buckets = [
+            bucket for (bucket,) in delivery.rows.select(_bucket_of(keys[0])).distinct().collect()
+        ]
+        touched = stored.where(F.col(KEY_BUCKET).isin(buckets))
+        written = dataset.replace_partitions(latest(touched, delivery.rows))
     else:
-        written = dataset.replace(latest(union_by_name(dataset.read(), delivery.rows)))
+        written = dataset.replace(merged)
     delivery.release()
     return written
 
@@ -60,9 +75,9 @@ class CurrentDoses:
     def in_lake(
         cls, lake: Lake, domain: str = registry.SILVER, name: str = registry.CURRENT
     ) -> "CurrentDoses":
-        """Both are Parquet, so a merge reads only the ids of the files that it leaves alone."""
+        """Both are Parquet, so a new column needs no rewrite of the files that lack it."""
         return cls(
-            lake.dataset(domain, name, PARQUET),
+            lake.dataset(domain, name, PARQUET, partition_by=KEY_BUCKET),
             lake.dataset(domain, f"{name}_Unidentified", PARQUET, partition_by="delivery"),
         )
 
@@ -75,7 +90,7 @@ class CurrentDoses:
         self._merge(doses, delivery, is_update=True)
 
     def read(self) -> DataFrame:
-        return self.silver.read().drop("is_update")
+        return self.silver.read().drop("is_update", KEY_BUCKET)
 
     def _merge(self, doses: DataFrame, delivery: str, is_update: bool) -> None:
         staged = registry.STAGING_RULES.stage(doses)
@@ -93,6 +108,13 @@ class CurrentDoses:
         logger.info("Merged %s: %d rows written, %d set aside", delivery, written, set_aside)
 
 
+def _bucket_of(key: str) -> Column:
+    """Keys that differ only at their end share a bucket, so that recent ids lie in few of them."""
+    text = as_text(key)
+    stem = F.left(text, F.length(text) - _IGNORED_CHARACTERS)
+    return F.pmod(F.xxhash64(stem), F.lit(_BUCKETS)).cast("int")
+
+
 def _with_stored_columns(rows: DataFrame, dataset: Dataset) -> DataFrame:
     """The rows with the dataset's columns first, null where they lack one, and then their own."""
     dataset.recover()

@@ -1,13 +1,20 @@
 """The staging jobs, which move dose records from bronze to silver."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from lakestage import registry
 from lakestage.functions.text import as_text, missing_to_null
-from lakestage.operators.columns import drop_columns, require_columns, with_distinct_names
+from lakestage.operators.columns import (
+    conform,
+    drop_columns,
+    require_columns,
+    union_by_name,
+    with_distinct_names,
+)
 from lakestage.operators.inference import infer_types
 from lakestage.operators.staging import StagingRules
 from lakestage.operators.uploads import column_names, read_by_name
@@ -32,7 +39,8 @@ class StagingJob:
     """Reads a bronze dataset below ``read_root`` and appends to a silver one below ``write_root``.
 
     A failed read or write raises a ``DatasetError`` that names the dataset. A rerun appends its
-    rows again; ``jobs.loads`` and ``jobs.merging`` offer loads that can be repeated safely.
+    rows again; ``jobs.loads`` and ``jobs.merging`` offer loads that can be repeated safely. With
+    ``full_reload``, a run replaces silver's rows and layout instead, once its write has succeeded.
     """
 
     def __init__(
@@ -45,15 +53,17 @@ class StagingJob:
         source: tuple[str, str] = (registry.BRONZE, registry.IMMUNIZATION),
         target: tuple[str, str] = (registry.SILVER, registry.STAGED),
         rules: StagingRules = registry.STAGING_RULES,
+        full_reload: bool = False,
     ):
         self.title = f"{job_name} ({environment})"
         self.source = Lake(spark, read_root).dataset(*source)
         self.target = Lake(spark, write_root).dataset(*target)
         self.rules = rules
+        self.full_reload = full_reload
 
     def run(self, single_file: bool = False) -> StagingReport:
         """Stage by the text rules, in one pass that also counts the records."""
-        return StagingReport(self._append(self.rules.stage(self.source.read()), single_file))
+        return StagingReport(self._write(self.rules.stage(self.source.read()), single_file))
 
     def run_inferred(self, single_file: bool = False) -> StagingReport:
         """Stage by the inferred rules: one pass types and counts each column, a second writes."""
@@ -63,41 +73,48 @@ class StagingJob:
             inference = infer_types(bronze)
         logger.info("%s: non-missing values per column: %s", self.title, inference.non_missing)
         staged = self.rules.stage_inferred(bronze, inference.types)
-        return StagingReport(self._append(staged, single_file), non_missing=inference.non_missing)
+        return StagingReport(self._write(staged, single_file), non_missing=inference.non_missing)
 
     def run_interactive(self) -> StagingReport:
         """Look at a few rows first, as one would in a notebook, then append one file."""
         bronze = self.source.read()
         with self.source.reading():
             preview = bronze.select(*PREVIEW_COLUMNS).take(PREVIEW_ROWS)
-        records = self._append(self.rules.stage(bronze), single_file=True)
+        records = self._write(self.rules.stage(bronze), single_file=True)
         return StagingReport(records, preview=preview)
 
-    def _append(self, staged: DataFrame, single_file: bool) -> int:
+    def _write(self, staged: DataFrame, single_file: bool) -> int:
         # Spark reads while it writes, so a failure here may lie with either dataset.
         with self.source.feeding():
-            records = self.target.append(staged, single_file)
+            write = self.target.replace if self.full_reload else self.target.append
+            records = write(staged, single_file)
         logger.info(
-            "%s: read %d records from %s and appended them to %s",
-            self.title,
-            records,
-            self.source,
-            self.target,
+            "%s: staged %d records from %s to %s", self.title, records, self.source, self.target
         )
         return records
 
 
-def stage_uploads(uploads: DataFrame, silver: Dataset) -> int:
+def staged_names(seen: Sequence[str]) -> list[str]:
+    """The registry's known columns, followed by any others ``seen`` that may pass staging."""
+    passing = [name for name in seen if name.lower() not in registry.DROPPED_COLUMNS]
+    return list(dict.fromkeys([*registry.UPLOAD_COLUMNS, *passing]))
+
+
+def stage_uploads(uploads: DataFrame, silver: Dataset) -> None:
     """Stage raw uploads straight to silver, each record with its ``object_key`` and ``record_no``.
 
-    The header is the registry's known columns followed by any others that the uploads bring, so it
-    does not depend on which files a run happens to see. Returns the number of records.
+    Silver keeps one header. The records are appended under it, with null for the columns that they
+    lack. If they bring a new column, silver is rewritten once with the wider header.
     """
-    seen = column_names(uploads)
-    passing = [name for name in seen if name.lower() not in registry.DROPPED_COLUMNS]
-    names = list(dict.fromkeys([*registry.UPLOAD_COLUMNS, *passing]))
+    names = staged_names(column_names(uploads))
     records = read_by_name(uploads, names, "object_key", "record_no")
-    return silver.append(registry.STAGING_RULES.stage(with_distinct_names(records)))
+    staged = registry.STAGING_RULES.stage(with_distinct_names(records))
+    silver.recover()
+    stored = silver.stored_schema() or staged.schema
+    if set(staged.columns) <= set(stored.names):
+        silver.append(conform(staged, stored))
+    else:
+        silver.replace(with_distinct_names(union_by_name(silver.read(), staged)))
 
 
 def stage_partial(doses: DataFrame) -> DataFrame:

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from lakestage.functions.text import as_text, column, missing_to_null
 from lakestage.functions.values import parse_as
 from lakestage.jobs.schemas import declared_columns
-from lakestage.operators.columns import conform, text_schema, with_costly_column
+from lakestage.operators.columns import conform, text_schema
 from lakestage.operators.inference import apply_types
 from lakestage.operators.profile import at_position, count_present, summarize_columns
 from lakestage.sources.datasets import Dataset
+from lakestage.sources.scratch import ScratchTable
 
 logger = logging.getLogger(__name__)
 
@@ -64,17 +65,19 @@ class TypedLoad:
     table: Dataset
     quarantine: Dataset
 
-    def run(self, rows: DataFrame) -> tuple[int, int]:
-        """Append to both datasets, and return the numbers of loaded and of quarantined rows.
+    def run(self, rows: DataFrame, batch: str) -> tuple[int, int]:
+        """Add a batch to both datasets, and return the numbers of loaded and of quarantined rows.
 
-        The quarantine keeps the original text, with the names of the ``bad_columns``.
+        The quarantine keeps the original text, with the names of the ``bad_columns``. The rows are
+        read once, and running a ``batch`` again replaces what it wrote before.
         """
-        checked = with_costly_column(rows, "bad_columns", self._bad_columns())
+        checked = ScratchTable(rows.withColumn("bad_columns", self._bad_columns()))
         is_sound = F.size("bad_columns") == 0
-        refused = self.quarantine.append(checked.where(~is_sound))
-        loaded = self.table.append(
-            apply_types(checked.where(is_sound).drop("bad_columns"), self.types)
-        )
+        typed = apply_types(checked.rows.where(is_sound).drop("bad_columns"), self.types)
+        self.table.declare(typed.schema)
+        refused = self.quarantine.replace_batch(checked.rows.where(~is_sound), batch)
+        loaded = self.table.replace_batch(typed, batch)
+        checked.release()
         logger.info("Loaded %d rows into %s and quarantined %d", loaded, self.table, refused)
         return loaded, refused
 

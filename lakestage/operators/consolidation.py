@@ -3,20 +3,20 @@
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakestage.functions.csv_text import record_texts
 from lakestage.functions.kinds import type_for
 from lakestage.functions.text import missing_to_null
-from lakestage.operators.columns import with_costly_column
 from lakestage.operators.inference import apply_types
 from lakestage.operators.ordering import with_offsets
-from lakestage.operators.uploads import first_sighting, read_by_name, type_evidence
+from lakestage.operators.skew import Lookup
+from lakestage.operators.uploads import first_sighting, read_by_name, type_evidence, uploads_under
+from lakestage.sources.objects import DataFiles
 from lakestage.sources.scratch import materialize
 
-_UPLOAD_ORDER = ["object_key", "records_before"]
-_ROW_INDEX = "offset + record_no - records_before - 1"
+_ROW_INDEX = "offset + record_no - 1"
+_MOST_KEYS_AT_ONCE = 10_000
 
 
 def merge_schemas(evidence: DataFrame, table: str) -> DataFrame:
@@ -43,46 +43,54 @@ def merge_schemas(evidence: DataFrame, table: str) -> DataFrame:
     )
 
 
-def first_records(uploads: DataFrame, names: Sequence[str], count: int) -> DataFrame:
+def first_records(objects: DataFrame, prefix: str, names: Sequence[str], count: int) -> DataFrame:
     """The first ``count`` records by key and position: ``row_index``, ``object_key`` and ``names``.
 
-    They lie within the first ``count`` uploads that have a record, so only those are parsed.
-    Missing-value markers are null.
+    The first keys are found without reading any content, and only their files are parsed. Ever
+    more keys are taken until there are enough records. Missing-value markers are null.
     """
-    sizes = _sizes(uploads).where(F.col("records") > 0)
-    offset, total = F.lit(None).cast("bigint"), 0
-    first = sizes.orderBy(*_UPLOAD_ORDER).limit(count).collect()
-    for key, records_before, size in first:
-        is_upload = (F.col("object_key") == key) & (F.col("records_before") == records_before)
-        offset, total = F.when(is_upload, total).otherwise(offset), total + size
-    first_uploads = uploads.where(F.col("object_key").isin([row.object_key for row in first]))
-    records = read_by_name(
-        first_uploads.withColumn("offset", offset),
-        names,
-        f"{_ROW_INDEX} AS row_index",
-        "object_key",
-        long_records="cut",
-        clean=missing_to_null,
+    key = F.col("object_key")
+    order = ("object_key", "record_no")
+
+    def first_of(chosen: Column) -> DataFrame:
+        uploads = uploads_under(objects.where(chosen), prefix)
+        records = read_by_name(uploads, names, *order, long_records="cut", clean=missing_to_null)
+        return records.orderBy(*order).limit(count)
+
+    found, is_unseen, step = first_of(F.lit(False)), key.startswith(prefix), count
+    while last := objects.where(is_unseen).orderBy(key).limit(step).agg(F.max(key)).first()[0]:
+        found = found.union(materialize(first_of(is_unseen & (key <= last))))
+        if found.count() >= count:
+            break
+        is_unseen, step = key.startswith(prefix) & (key > last), min(8 * step, _MOST_KEYS_AT_ONCE)
+    # After the limit, the window spans ``count`` rows.
+    index = F.row_number().over(Window.orderBy(*order)).cast("bigint") - 1
+    return (
+        found.orderBy(*order).limit(count).select(index.alias("row_index"), "*").drop("record_no")
     )
-    return records.where(F.col("row_index") < count)
 
 
-def index_records(uploads: DataFrame, names: Sequence[str], *keep: str) -> DataFrame:
-    """Like ``read_by_name``, but led by ``row_index``, which counts from 0 by key and position."""
-    located = uploads.join(_offsets(materialize(_sizes(uploads))), _UPLOAD_ORDER)
-    return read_by_name(located, names, f"{_ROW_INDEX} AS row_index", *keep)
+def index_records(uploads: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The records' ``row_index``, from 0, their ``object_key`` and ``record_no``, and ``names``.
+
+    The uploads are parsed once, and only the wanted fields meet the offsets of their files.
+    """
+    records = materialize(read_by_name(uploads, names, "object_key", "record_no"))
+    sizes = records.groupBy("object_key").agg(F.count("*").alias("records"))
+    located = Lookup(_offsets(sizes), ["object_key"]).join(records)
+    return located.selectExpr(f"{_ROW_INDEX} AS row_index", "*").drop("offset")
 
 
 class Consolidation:
-    """All records of some uploads as one table, with every column seen and its inferred type.
+    """All records of a dataset's files as one table, with every column seen and its inferred type.
 
-    The uploads are read twice: now, to learn names, types and record counts, and again when the
-    rows are used. A record that is longer than its header fails the first pass.
+    The files are read twice: now, to learn names, types and record counts, and again when the rows
+    are used. A record that is longer than its header fails the first pass.
     """
 
-    def __init__(self, uploads: DataFrame):
-        self._uploads = uploads
-        evidence = type_evidence(uploads, long_records="fail")
+    def __init__(self, files: DataFiles):
+        self._files = files
+        evidence = type_evidence(files.read(), long_records="fail")
         self._evidence = materialize(evidence.withColumn("table", F.lit("all")))
         schema = merge_schemas(self._evidence, "table").collect()
         self.types = {
@@ -97,24 +105,22 @@ class Consolidation:
 
     def text(self, names: Sequence[str]) -> DataFrame:
         """Some columns before their conversion, in no particular order."""
-        return read_by_name(self._uploads, names)
+        return read_by_name(self._files.read(), names)
 
     def rows(self) -> DataFrame:
         """The typed records, in no particular order."""
-        return self._typed(self._uploads)
+        return self._typed(self._files.read())
 
     def indexed_rows(self) -> DataFrame:
         """The typed records, led by ``row_index``, which counts from 0 by key and position."""
-        indexed = self._typed(self._uploads.join(self._offsets, _UPLOAD_ORDER), _ROW_INDEX)
+        indexed = self._typed(self._files.read(self._offsets), _ROW_INDEX)
         # The index gets its name last, as the uploads may have a row_index of their own.
         return indexed.toDF("row_index", *self.types)
 
     def head(self, count: int = 5) -> DataFrame:
         """The first of the indexed rows. Only the files that hold them are read."""
         first = self._offsets.where(F.col("offset") < count)
-        keys = [row.object_key for row in first.collect()]
-        located = self._uploads.where(F.col("object_key").isin(keys)).join(first, _UPLOAD_ORDER)
-        indexed = self._typed(located, _ROW_INDEX)
+        indexed = self._typed(self._files.read(first), _ROW_INDEX)
         return indexed.orderBy(1).limit(count).toDF("row_index", *self.types)
 
     @cached_property
@@ -127,13 +133,7 @@ class Consolidation:
         return apply_types(records, converted)
 
 
-def _sizes(uploads: DataFrame) -> DataFrame:
-    """The number of ``records`` of each upload."""
-    counted = with_costly_column(uploads, "records", F.size(record_texts(F.col("content"))))
-    return counted.select(*_UPLOAD_ORDER, "records")
-
-
 def _offsets(sizes: DataFrame) -> DataFrame:
     """The index of the first record of each upload that has one."""
-    filled = sizes.where(F.col("records") > 0).select(*_UPLOAD_ORDER, "records")
-    return with_offsets(filled, _UPLOAD_ORDER, "records").drop("records")
+    filled = sizes.where(F.col("records") > 0).select("object_key", "records")
+    return with_offsets(filled, ["object_key"], "records").drop("records")

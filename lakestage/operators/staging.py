@@ -19,12 +19,14 @@ from lakestage.operators.inference import apply_types, print_columns, typed_valu
 class StagingRules:
     """What staging does to a dataset. Columns that it does not name pass through in order.
 
-    ``lenient`` names the fields that the inferred rules print as ``nan`` when they are missing.
+    ``lenient`` names the fields that the inferred rules print as ``nan`` when they are missing,
+    and ``verbatim`` the columns that they never retype: as a double, a long id would lose digits.
     """
 
     derived: Mapping[str, Template]
     dropped: tuple[str, ...]
     lenient: frozenset[str] = frozenset()
+    verbatim: frozenset[str] = frozenset()
 
     @property
     def fields(self) -> list[str]:
@@ -56,6 +58,7 @@ class StagingRules:
 
     def stage_inferred(self, rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
         """Stage by the inferred rules. A column to drop that is absent is an error."""
+        types = {name: kind for name, kind in types.items() if name not in self.verbatim}
         derived = rows.withColumns(self.derive_inferred(types))
         kept = drop_columns(derived, self.dropped, strict=True)
         passing = {name: types[name] for name in types if name not in self.derived}

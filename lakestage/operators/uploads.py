@@ -1,8 +1,7 @@
 """Reading CSV uploads that each have a header of their own.
 
-An *upload* is a row of ``object_key``, ``content`` and ``records_before``. It is a whole data file,
-or a piece of a large one after that many earlier records. Parsing needs no shuffle, and the plan
-is the same however many files or header layouts there are.
+An *upload* is a row with the ``object_key`` and the whole ``content`` of a data file. Parsing needs
+no shuffle, and the plan is the same however many files or header layouts there are.
 """
 
 from collections.abc import Callable, Sequence
@@ -40,8 +39,7 @@ def table_name() -> Column:
 
 def uploads_under(objects: DataFrame, prefix: str = "") -> DataFrame:
     """The data files of an object table whose keys start with ``prefix``."""
-    data_files = objects.where(F.col("object_key").startswith(prefix) & is_data_file())
-    return data_files.withColumn("records_before", F.lit(0).cast("bigint"))
+    return objects.where(F.col("object_key").startswith(prefix) & is_data_file())
 
 
 def with_header(uploads: DataFrame) -> DataFrame:
@@ -60,7 +58,7 @@ def with_positions(uploads: DataFrame, names: Sequence[str]) -> DataFrame:
 def explode_records(uploads: DataFrame) -> DataFrame:
     """One row per record, with its ``fields`` and its ``record_no`` in the file, from 1."""
     exploded = F.posexplode(records_of(F.col("content"))).alias("record_no", "fields")
-    record_no = F.col("records_before") + F.col("record_no") + 1
+    record_no = F.col("record_no").cast("bigint") + 1
     return uploads.select("*", exploded).withColumn("record_no", record_no).drop("content")
 
 
@@ -113,9 +111,12 @@ def read_with_header(uploads: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def column_names(uploads: DataFrame) -> list[str]:
     """Every header name, in the order first seen by key and then position."""
-    names = uploads.select(
-        "object_key", F.posexplode(header_of(F.col("content"))).alias("position", "column_name")
-    )
+    return names_in_headers(with_header(uploads))
+
+
+def names_in_headers(files: DataFrame) -> list[str]:
+    """Like ``column_names``, for rows that have an ``object_key`` and a parsed ``header``."""
+    names = files.select("object_key", F.posexplode("header").alias("position", "column_name"))
     first_seen = names.groupBy("column_name").agg(first_sighting()).collect()
     return [row.column_name for row in sorted(first_seen, key=lambda row: row.first_seen)]
 
@@ -131,7 +132,7 @@ def explode_columns(uploads: DataFrame, long_records: LongRecords) -> DataFrame:
     fitting = F.transform("table", lambda fields: F.size(fields) <= F.size("header"))
     if long_records == "fail":
         first_long = F.array_position(fitting, False)
-        parsed = require(parsed, first_long == 0, _too_long(F.col("records_before") + first_long))
+        parsed = require(parsed, first_long == 0, _too_long(first_long))
     table = F.col("table")
     if long_records == "skip":
         kept = F.filter("table", lambda fields: F.size(fields) <= F.size("header"))
@@ -154,7 +155,6 @@ def type_evidence(uploads: DataFrame, long_records: LongRecords) -> DataFrame:
         .withColumn("present", present)
         .select(
             "object_key",
-            "records_before",
             "position",
             "column_name",
             F.size("values").cast("bigint").alias("records"),

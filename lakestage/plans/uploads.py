@@ -32,10 +32,11 @@ _HEAD_COLUMNS = (*registry.ID_COLUMNS, "client_first_name", "status")
 
 
 def _bronze_dataset(spark: SparkSession, tables_dir: str, name: str) -> Dataset:
-    """One dataset of a new lake, in which all objects have been laid down as files."""
-    lake = Lake.scratch(spark)
-    store_objects(read_table(spark, tables_dir, "lake_objects"), lake)
-    return lake.dataset(registry.BRONZE, name)
+    """One dataset of a new lake, whose objects have been laid down as files."""
+    dataset = Lake.scratch(spark).dataset(registry.BRONZE, name)
+    objects = read_table(spark, tables_dir, "lake_objects")
+    store_objects(objects.where(F.col("object_key").startswith(dataset.prefix)), dataset.lake)
+    return dataset
 
 
 def read_dataset_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,7 +56,7 @@ def read_csv_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Consumers get fixed types, and ``column_types`` tells them what the files themselves suggest.
     """
-    exams = Consolidation(DataFiles(_bronze_dataset(spark, tables_dir, "Exams")).read())
+    exams = Consolidation(DataFiles(_bronze_dataset(spark, tables_dir, "Exams")))
     inferred = ",".join(exams.type_of(name) for name in _EXAM_TYPES)
     typed = apply_types(exams.text(list(_EXAM_TYPES)), _EXAM_TYPES)
     return typed.withColumn("column_types", F.lit(inferred))
@@ -99,7 +100,7 @@ def assign_row_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number all uploaded dose records from 0, by file and then by position in the file."""
     objects = read_table(spark, tables_dir, "lake_objects", spread=True)
     uploads = uploads_under(objects, registry.IMMUNIZATION_PREFIX)
-    return index_records(uploads, registry.ID_COLUMNS, "object_key", "record_no")
+    return index_records(uploads, registry.ID_COLUMNS)
 
 
 ASSIGN_ROW_INDEX_SQL = f"""
@@ -113,8 +114,7 @@ FROM records
 def head_ordered(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first five uploaded dose records in input order, which may span files."""
     objects = read_table(spark, tables_dir, "lake_objects")
-    first = first_records(uploads_under(objects, registry.IMMUNIZATION_PREFIX), _HEAD_COLUMNS, 5)
-    return first.orderBy("row_index")
+    return first_records(objects, registry.IMMUNIZATION_PREFIX, _HEAD_COLUMNS, 5)
 
 
 HEAD_ORDERED_SQL = f"""
@@ -128,7 +128,8 @@ LIMIT 5
 
 def compact_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rewrite the many small immunization uploads, in place, as few large files with one header."""
-    bronze = _bronze_dataset(spark, tables_dir, registry.IMMUNIZATION)
+    bronze = Lake.scratch(spark).dataset(registry.BRONZE, registry.IMMUNIZATION)
+    store_objects(read_table(spark, tables_dir, "lake_objects"), bronze.lake)
     compact(bronze)
     return read_by_name(DataFiles(bronze).read(), registry.UPLOAD_COLUMNS)
 

@@ -14,12 +14,14 @@ from lakestage.operators.staging import StagingRules
 BRONZE = "bronzehealth"
 SILVER = "silverhealth"
 QUARANTINE = "quarantine"
+AUDIT = "audit"
 
 IMMUNIZATION = "Immunization"
 INBOX = "Immunization_Inbox"
 STAGED = "Immunization_Staged"
 CONSOLIDATED = "Immunization_Consolidated"
 CURRENT = "Immunization_Current"
+UPDATES = "Immunization_Updates"
 
 IMMUNIZATION_TABLE = f"{BRONZE}.{IMMUNIZATION}"
 IMMUNIZATION_PREFIX = f"{BRONZE}/{IMMUNIZATION}/"
@@ -118,6 +120,7 @@ STAGING_RULES = StagingRules(
     derived={"client_full_name": FULL_NAME, "Address": ADDRESS},
     dropped=DROPPED_COLUMNS,
     lenient=frozenset({"apartment", "street_number", "po_box", "zip_code"}),
+    verbatim=frozenset({*ID_COLUMNS, "received_at"}),
 )
 
 PHONE_COLUMNS = tuple(name for name in DROPPED_COLUMNS if name.endswith("_phone"))

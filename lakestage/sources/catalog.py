@@ -1,6 +1,8 @@
 """Datasets as tables of the session catalog, named ``domain.dataset`` in SQL."""
 
 import json
+import re
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from lakestage.errors import DatasetError
 from lakestage.functions.text import quoted
 from lakestage.sources import scratch
-from lakestage.sources.datasets import Dataset
+from lakestage.sources.datasets import Dataset, Lake
 from lakestage.sources.storage import Storage
 
+_TWO_PART_TABLE = re.compile(r"'UnresolvedRelation \[([^,\]]+), ([^,\]]+)\]")
+
 
 def register(dataset: Dataset) -> None:
     """Make the dataset an external table with its present schema.
@@ -50,6 +54,31 @@ def scan(spark: SparkSession, table_name: str) -> DataFrame:
     return spark.table(table_name)
 
 
+def query(lakes: Sequence[Lake], statement: str) -> DataFrame:
+    """Run SQL that names any datasets of these lakes as ``domain.dataset``, in any case.
+
+    Each is registered from the first lake that has it, and one that none has is an error.
+    """
+    spark = lakes[0].spark
+    # Spark's own parser knows which names are tables, also in subqueries and common expressions.
+    parsed = spark._jsparkSession.sessionState().sqlParser().parsePlan(statement).treeString()
+    for domain, name in sorted(set(_TWO_PART_TABLE.findall(parsed))):
+        register(_find(lakes, domain, name))
+    return spark.sql(statement)
+
+
+def _find(lakes: Sequence[Lake], domain: str, name: str) -> Dataset:
+    def spellings(lake: Lake, folder: str, wanted: str) -> list[str]:
+        alike = [found for found in lake.storage.names(folder) if found.lower() == wanted.lower()]
+        return sorted(alike, key=lambda found: found != wanted)
+
+    for lake in lakes:
+        for folder in spellings(lake, lake.root, domain):
+            for found in spellings(lake, f"{lake.root}/{folder}", name):
+                return lake.open(folder, found)
+    raise DatasetError(f"Could not read dataset {domain}.{name}: the lake does not have it")
+
+
 def _describe(spark: SparkSession, table_name: str) -> dict:
     described = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", args={"name": table_name})
     return json.loads(described.first()[0])

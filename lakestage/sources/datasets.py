@@ -15,14 +15,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StringType, StructType
 
 from lakestage.errors import DatasetError
-from lakestage.sources import large_files, scratch, single_files, swaps
+from lakestage.sources import scratch, single_files, swaps, task_files
 from lakestage.sources.formats import CSV, FORMATS, FileFormat
-from lakestage.sources.pieces import file_path_below
 from lakestage.sources.storage import Storage
 
 SOURCE_FILE = "_source_file"
 
 _SCHEMA_FILE = "_schema.json"
+_BATCH = "batch-"
 _STREAM_LOG = "_spark_metadata"
 _PLAIN_NAME = re.compile(r"[^\W_][\w .-]*")
 
@@ -70,9 +70,8 @@ class Dataset:
     partition_by: str | None = None
 
     def __post_init__(self) -> None:
-        for segment in (self.domain, self.name):
-            if not _PLAIN_NAME.fullmatch(segment):
-                raise ValueError(f"{segment!r} is not a plain, visible folder name")
+        _require_plain(self.domain)
+        _require_plain(self.name)
 
     def __str__(self) -> str:
         return f"{self.domain}.{self.name}"
@@ -103,13 +102,29 @@ class Dataset:
         declared = self.declaration()
         return StructType.fromJson(declared["schema"]) if declared else None
 
+    def stored_schema(self) -> StructType | None:
+        """The declared schema, or else that of the files; none if the dataset has neither."""
+        declared = self.declared_schema()
+        if declared is None and self.lake.storage.names(self.path):
+            return self.read().schema
+        return declared
+
+    def batches(self) -> list[str]:
+        """The names that ``replace_batch`` has been given."""
+        names = self.lake.storage.names(self.path)
+        return [name.removeprefix(_BATCH) for name in names if name.startswith(_BATCH)]
+
+    def replaced_folders(self) -> list[str]:
+        """Where the files lie that have left the dataset. Nothing needs them any more."""
+        return swaps.replaced_folders(self.lake.storage, self.path)
+
     @contextmanager
-    def reading(self) -> Iterator[None]:
+    def reading(self, may_be_absent: bool = False) -> Iterator[None]:
         """Check that the dataset is there and whole, and name it in the errors of the block."""
         with self._naming_errors("read"):
             if swaps.is_pending(self.lake.storage, self.path):
                 raise OSError("its files are being replaced; call recover() if that job has died")
-            if not self.exists():
+            if not (may_be_absent or self.exists()):
                 raise FileNotFoundError(f"there is nothing at {self.path}")
             yield
 
@@ -131,13 +146,9 @@ class Dataset:
             schema = schema or self.declared_schema()
             options = self.read_options(schema)
             scan = self.lake.spark.read.load(self.path, self.file_format.source, schema, **options)
-            if self._is_flat_csv():
-                return large_files.locate_rows(scan, self.path, SOURCE_FILE)
-            return scan.withColumn(SOURCE_FILE, file_path_below(self.path))
-
-    def read_files(self, files: Sequence[str]) -> DataFrame:
-        """The rows of some of the dataset's files. The other files are not opened."""
-        return self.read_located().where(F.col(SOURCE_FILE).isin(*files)).drop(SOURCE_FILE)
+            uri = F.col("_metadata.file_path")
+            path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+            return scan.withColumn(SOURCE_FILE, F.substr(path, F.lit(len(self.path) + 2)))
 
     def read_options(self, schema: StructType | None) -> dict[str, object]:
         """Options for a scan. Text records are padded or cut, but typed ones must fit exactly."""
@@ -166,12 +177,17 @@ class Dataset:
         return writer.partitionBy(self.partition_by) if self.partition_by else writer
 
     def declare(self, schema: StructType) -> None:
-        """Create the dataset with this schema, or check that it is the declared one."""
-        declared = self.declared_schema()
-        if declared is None and not self.lake.storage.names(self.path):
+        """Create the dataset with this schema, or check that it is the dataset's.
+
+        Files that came from elsewhere have no types, so only their names are compared.
+        """
+        declared, stored = self.declared_schema(), self.stored_schema()
+        if stored is None:
             self._write_declaration(self.path, schema)
         elif declared is not None and _typed_names(declared) != _typed_names(schema):
             raise self._mismatch(schema)
+        elif stored.names not in (schema.names, []):
+            raise self._mismatch(schema)
 
     def accepts(self, schema: StructType) -> bool:
         """Whether files with this schema can lie beside the files that the dataset has."""
@@ -184,21 +200,15 @@ class Dataset:
 
     def append(self, rows: DataFrame, single_file: bool = False) -> int:
         """Add rows as new files, or as exactly one CSV file. Earlier files are not touched."""
-        if single_file:
-            self.require_flat_csv()
         with self._writing():
             self.declare(rows.schema)
-            counted = _Counted(rows)
-            if single_file:
-                single_files.write_file(counted.rows, self.path, f"part-{uuid4()}.csv")
-            else:
-                self.file_format.write(counted.rows, self.path, self.partition_by)
-            return counted.count()
+            return self._write(rows, self.path, single_file)
 
-    def replace(self, rows: DataFrame) -> int:
+    def replace(self, rows: DataFrame, single_file: bool = False) -> int:
         """Replace all rows. The old ones stay until the write succeeds, and may be its input."""
         with self._writing():
-            swap, written = self._write_beside(rows)
+            swap = self._begin_swap(rows.schema)
+            written = self._write(rows, swap.incoming, single_file)
             swap.commit_all()
             return written
 
@@ -214,24 +224,49 @@ class Dataset:
             swap.commit_all()
             return counted.count()
 
-    def replace_partitions(self, rows: DataFrame) -> int:
-        """Replace the partitions that occur in ``rows``, and leave the others' files untouched."""
+    def replace_partitions(self, rows: DataFrame, folders: Sequence[str] = ()) -> int:
+        """Replace the partitions that occur in ``rows``, and leave the others' files untouched.
+
+        The partitions in ``folders``, such as ``month=2024-01``, go even if ``rows`` lack them.
+        """
         if self.partition_by is None:
             raise ValueError(f"Dataset {self} is not partitioned")
         with self._writing():
-            swap, written = self._write_beside(self._compatible(rows))
+            swap = self._begin_swap(rows.schema)
+            written = self._write(self._compatible(rows), swap.incoming)
             entering = self.lake.storage.names(swap.incoming)
-            leaving = sorted(set(entering).intersection(self.lake.storage.names(self.path)))
+            leaving = sorted({*entering, *folders}.intersection(self.lake.storage.names(self.path)))
             self._commit_part(swap, leaving, entering)
             return written
 
-    def replace_files(self, rows: DataFrame, files: Sequence[str]) -> int:
-        """Replace some of the dataset's files by ``rows``. Files that arrived meanwhile stay."""
-        if any({"", ".", ".."} & set(name.split("/")) for name in files):
-            raise ValueError(f"Only files inside dataset {self} can be replaced")
+    def replace_batch(self, rows: DataFrame, name: str) -> int:
+        """Add rows in a folder of their own, in place of any that were added under this name.
+
+        This is an append that can be repeated. It appears whole or not at all.
+        """
+        if self.partition_by is not None:
+            raise ValueError(f"Dataset {self} is partitioned")
+        folder = _require_plain(_BATCH + name)
         with self._writing():
-            swap, written = self._write_beside(self._compatible(rows))
-            self._commit_part(swap, files, self.lake.storage.files(swap.incoming))
+            self.declare(rows.schema)
+            swap = swaps.Swap(self.lake.storage, self.path)
+            written = self._write(rows, f"{swap.incoming}/{folder}")
+            swap.commit([folder] if name in self.batches() else [], [folder])
+            return written
+
+    def replace_files(self, rows: DataFrame, files: DataFrame) -> int:
+        """Replace the files whose relative ``path`` is in ``files`` by ``rows``.
+
+        They should be all that the dataset had when it was read, for the whole folder is swapped.
+        Files that have arrived since are then moved back one by one.
+        """
+        with self._writing():
+            task_files.require_reachable(self.path)
+            swap = swaps.Swap(self.lake.storage, self.path)
+            if self.declared_schema() is not None:
+                self._write_declaration(swap.incoming, rows.schema)
+            written = self._write(self._compatible(rows), swap.incoming)
+            swap.commit_all(superseded=files)
             return written
 
     def recover(self) -> None:
@@ -240,12 +275,9 @@ class Dataset:
 
     def require_flat_csv(self) -> None:
         """Fail unless this is an unpartitioned CSV dataset, as jobs on whole files need."""
-        if not self._is_flat_csv():
+        if self.file_format is not CSV or self.partition_by is not None:
             raise DatasetError(f"Dataset {self} is not an unpartitioned CSV dataset")
 
-    def _is_flat_csv(self) -> bool:
-        return self.file_format is CSV and self.partition_by is None
-
     def _write_declaration(self, folder: str, schema: StructType) -> None:
         declared = {
             "format": self.file_format.source,
@@ -259,11 +291,14 @@ class Dataset:
         self._write_declaration(swap.incoming, schema)
         return swap
 
-    def _write_beside(self, rows: DataFrame) -> tuple[swaps.Swap, int]:
-        swap = self._begin_swap(rows.schema)
+    def _write(self, rows: DataFrame, folder: str, single_file: bool = False) -> int:
         counted = _Counted(rows)
-        self.file_format.write(counted.rows, swap.incoming, self.partition_by)
-        return swap, counted.count()
+        if single_file:
+            self.require_flat_csv()
+            single_files.write_file(counted.rows, folder, f"part-{uuid4()}.csv")
+        else:
+            self.file_format.write(counted.rows, folder, self.partition_by)
+        return counted.count()
 
     def _commit_part(self, swap: swaps.Swap, leaving: Sequence[str], entering: list[str]) -> None:
         """Exchange some entries with the schema file. A folder without one does not get one."""
@@ -281,7 +316,7 @@ class Dataset:
 
     def _mismatch(self, schema: StructType) -> DatasetError:
         return DatasetError(
-            f"Could not write dataset {self}: it holds {self.declared_schema().simpleString()}, "
+            f"Could not write dataset {self}: it holds {self.stored_schema().simpleString()}, "
             f"but the new rows are {schema.simpleString()}"
         )
 
@@ -304,11 +339,6 @@ class Dataset:
             raise DatasetError(f"Could not {verb} dataset {self}: {error}") from error
 
 
-def source_files(located_rows: DataFrame) -> list[str]:
-    """The files that hold these rows of ``Dataset.read_located``."""
-    return [name for (name,) in located_rows.select(SOURCE_FILE).distinct().collect()]
-
-
 class _Counted:
     """Rows that are counted while they are written, which saves a second pass.
 
@@ -323,5 +353,11 @@ class _Counted:
         return self._observation.get["rows"]
 
 
+def _require_plain(name: str) -> str:
+    if not _PLAIN_NAME.fullmatch(name):
+        raise ValueError(f"{name!r} is not a plain, visible folder name")
+    return name
+
+
 def _typed_names(schema: StructType) -> list[tuple[str, str]]:
     return [(field.name, field.dataType.simpleString()) for field in schema]

@@ -9,15 +9,18 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from lakestage.sources import task_files
 from lakestage.sources.datasets import Dataset, Lake
-from lakestage.sources.pieces import PIECE_BYTES, cut_into_pieces, scan_files
+from lakestage.sources.listing import list_files
 
-# Spark would start a task for every 32 files, however small they are.
 _FILES_PER_TASK = 2_000
 _BYTES_PER_TASK = 64 * 1024 * 1024
 
+# Where Spark keeps the output of unfinished tasks, and the commit log of a stream.
+_SPARKS_OWN = r"\A(_temporary|_spark_metadata|\.spark-staging[^/]*)/"
+
 _NOTHING = "%%--"
 # Applied in this order: percent signs, colons, hidden folders (with "." and ".."), empty segments.
 _ESCAPES = (
@@ -34,64 +37,77 @@ def is_visible(object_key: Column) -> Column:
     return ~F.substring_index(object_key, "/", -1).substr(1, 1).isin("_", ".")
 
 
-def store_objects(objects: DataFrame, lake: Lake) -> int:
-    """Write each object as a file of the lake, from the executors, and return their number."""
+def store_objects(objects: DataFrame, lake: Lake, among: DataFrame | None = None) -> int:
+    """Write each object as a file of the lake, from the executors, and return their number.
+
+    If the lake is filled in several steps, ``among`` has the keys of all of them.
+    """
     path = F.col("object_key")
     for pattern, replacement in _ESCAPES:
         path = F.regexp_replace(path, f"(?s){pattern}", replacement)
-    clashing = _keys_that_are_folders(objects)
+    clashing = _keys_that_are_folders(objects if among is None else among)
     if not clashing.isEmpty():
         objects = objects.join(clashing, "object_key", "left")
         path = F.concat_ws("", path, "suffix")
-    files = objects.select(path.alias("path"), F.col("content").cast("binary"))
-    written = files.mapInArrow(partial(task_files.write_objects, folder=lake.root), "files bigint")
-    return written.agg(F.sum("files")).first()[0] or 0
+    return _write_files(objects, path, lake)
+
+
+def store_plain_objects(objects: DataFrame, lake: Lake) -> int:
+    """Like ``store_objects``, but under the exact keys, skipping those that cannot be paths."""
+    is_irregular = F.arrays_overlap(F.split("object_key", "/"), F.lit(["", ".", ".."]))
+    plain = objects.where(~is_irregular).join(_keys_that_are_folders(objects), "object_key", "anti")
+    return _write_files(plain, F.col("object_key"), lake)
 
 
 class DataFiles:
-    """The visible, non-empty files of a CSV dataset, at any depth, as they were when listed."""
+    """The visible, non-empty files of a CSV dataset, in any folder, as they were when listed.
 
-    def __init__(self, dataset: Dataset, piece_bytes: int = PIECE_BYTES):
+    ``listing`` has each file's ``object_key``, relative ``path``, ``size_bytes`` and
+    ``last_modified``. Unless ``may_be_empty``, a dataset without such a file is an error.
+    """
+
+    def __init__(self, dataset: Dataset, may_be_empty: bool = False):
         self._folder = dataset.path
-        self._piece_bytes = piece_bytes
-        self._cores = dataset.lake.spark.sparkContext.defaultParallelism
-        key = F.concat(F.lit(dataset.prefix), _unescaped(F.col("path")))
-        self._object_key = key.alias("object_key")
-        with dataset.reading():
-            files = scan_files(dataset.lake.spark, dataset.path)
-            self._files = files.where((F.col("length") > 0) & is_visible(key))
-            lengths = self._files.select("length").coalesce(self._cores)
-            totals = lengths.agg(F.count("*"), F.sum("length"), F.max("length"))
-            self.count, self.size_bytes, self._largest = totals.first()
-            if not self.count:
+        spark, path = dataset.lake.spark, F.col("path")
+        key = F.concat(F.lit(dataset.prefix), _unescaped(path))
+        with dataset.reading(may_be_absent=may_be_empty):
+            files = list_files(spark, dataset.path).withColumn("object_key", key)
+            is_data = (F.col("size_bytes") > 0) & is_visible(key) & ~path.rlike(_SPARKS_OWN)
+            self.listing = files.where(is_data)
+            totals = self.listing.agg(F.count("*"), F.zeroifnull(F.sum("size_bytes")))
+            self.count, self.size_bytes = totals.first()
+            if not (self.count or may_be_empty):
                 raise FileNotFoundError(f"there is no data file under {dataset.path}")
-
-    def listing(self) -> DataFrame:
-        """Each file's key, relative path, size and time. No file is opened."""
-        return self._files.coalesce(self._cores).select(
-            self._object_key,
-            "path",
-            F.col("length").alias("size_bytes"),
-            F.col("modificationTime").alias("last_modified"),
+        self._tasks = max(
+            spark.sparkContext.defaultParallelism,
+            self.count // _FILES_PER_TASK,
+            self.size_bytes // _BYTES_PER_TASK,
         )
 
-    def read(self) -> DataFrame:
-        """The files as uploads: ``object_key``, ``records_before`` and ``content``.
+    def read(self, chosen: DataFrame | None = None) -> DataFrame:
+        """The files as uploads: ``object_key``, ``last_modified`` and the whole ``content``.
 
-        A file above ``piece_bytes`` comes as several rows, each of which repeats its header.
+        ``chosen`` picks files by ``object_key`` and adds its other columns to them. Files are
+        opened only after that join, so their text is never shuffled. Each is one value, and must
+        therefore be smaller than 2 GB.
         """
-        is_small = F.col("length") <= self._piece_bytes
-        tasks = max(self._cores, self.count // _FILES_PER_TASK, self.size_bytes // _BYTES_PER_TASK)
-        small = self._files.where(is_small).coalesce(tasks)
-        pieces = small.select(
-            "path", F.lit(0).cast("bigint").alias("records_before"), F.col("content").cast("string")
+        files = self.listing.drop("size_bytes")
+        if chosen is not None:
+            files = files.drop(*chosen.drop("object_key").columns).join(chosen, "object_key")
+        with_content = StructType([*files.schema, StructField("content", BinaryType())])
+        return (
+            files.repartition(self._tasks, "path")
+            .mapInArrow(partial(task_files.read_files, folder=self._folder), with_content)
+            .withColumn("content", F.col("content").cast("string"))
+            .drop("path")
         )
-        if self._largest > self._piece_bytes:
-            large = self._files.where(~is_small)
-            pieces = pieces.union(
-                cut_into_pieces(large, self._folder, self.size_bytes, self._piece_bytes)
-            )
-        return pieces.select(self._object_key, "records_before", "content")
+
+
+def _write_files(objects: DataFrame, path: Column, lake: Lake) -> int:
+    task_files.require_reachable(lake.root)
+    files = objects.select(path.alias("path"), F.col("content").cast("binary"))
+    written = files.mapInArrow(partial(task_files.write_objects, folder=lake.root), "files bigint")
+    return written.agg(F.sum("files")).first()[0] or 0
 
 
 def _keys_that_are_folders(objects: DataFrame) -> DataFrame:

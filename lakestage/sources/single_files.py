@@ -28,12 +28,15 @@ def write_files(named_rows: DataFrame, folder: str) -> int:
     names may hold ASCII letters, digits, dots and hyphens.
     """
     spark = named_rows.sparkSession
+    folder = Storage(spark, folder).qualified(folder)
     parts = scratch.new_path(spark, "parts")
+    for place in (folder, parts):
+        task_files.require_reachable(place)
     CSV.write(named_rows, parts, FILE_NAME, header=False)
     join = partial(
         task_files.join_parts,
         parts=parts,
-        folder=Storage(spark, folder).qualified(folder),
+        folder=folder,
         header=_header(named_rows.drop(FILE_NAME).columns).encode(),
     )
     written = (

@@ -10,6 +10,7 @@ class Storage:
     """The file system that holds ``root``, reached with the session's own credentials."""
 
     def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 

@@ -2,7 +2,8 @@
 
 Spark's overwrite mode deletes first and writes afterwards. A swap instead writes the new files
 beside the dataset, notes the renames that it is about to make, and only then makes them. If it is
-cut short among the renames, ``finish_pending`` completes it from that note.
+cut short among the renames, ``finish_pending`` completes it from that note. Whole folders are
+renamed, so the application's work does not grow with the number of files.
 
 Replaced files are moved out of the dataset, into ``<domain>/_swaps/<dataset>/``. Unless this run
 made them itself, they are not deleted: that is left to the lake's retention rules.
@@ -16,11 +17,18 @@ from datetime import UTC, datetime
 from itertools import dropwhile
 from uuid import uuid4
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from lakestage.sources import scratch
+from lakestage.sources.listing import list_files
 from lakestage.sources.storage import Storage
 
 logger = logging.getLogger(__name__)
 
+# Hadoop's checksums, and the dataset's own schema file.
+_NEVER_RETURNED = r"(?<![^/])\.[^/]*\.crc\z|\A_schema\.json\z"
+
 
 class Swap:
     """One exchange. Write the new files to ``incoming``, then call one of the two commits."""
@@ -33,22 +41,22 @@ class Swap:
         self._replaced = f"{self._folder}/replaced"
         self.incoming = f"{self._folder}/incoming"
 
-    def commit_all(self) -> None:
-        """Make ``incoming`` the dataset."""
+    def commit_all(self, superseded: DataFrame | None = None) -> None:
+        """Make ``incoming`` the dataset.
+
+        If ``superseded`` has the ``path`` of each file that it stands for, all other files with
+        content are moved back afterwards: those that arrived while it was being written.
+        """
+        if superseded is not None:
+            superseded.select("path").write.parquet(f"{self._folder}/superseded")
         moves = [(self.incoming, self._dataset_path)]
         if self._storage.exists(self._dataset_path):
             moves.insert(0, (self._dataset_path, self._replaced))
         self._commit(moves)
 
     def commit(self, leaving: Sequence[str], entering: Sequence[str]) -> None:
-        """Move ``leaving`` out of the dataset and ``entering`` into it; all are relative paths."""
-        for name in leaving:
-            if not self._storage.exists(f"{self._dataset_path}/{name}"):
-                raise FileNotFoundError(f"its file {name} is gone; was another job at work on it?")
-        moves = [
-            (f"{self._dataset_path}/{name}", f"{self._replaced}/{n}-{posixpath.basename(name)}")
-            for n, name in enumerate(leaving)
-        ]
+        """Move ``leaving`` out of the dataset and ``entering`` into it; all are top-level names."""
+        moves = [(f"{self._dataset_path}/{name}", f"{self._replaced}/{name}") for name in leaving]
         moves += [(f"{self.incoming}/{name}", f"{self._dataset_path}/{name}") for name in entering]
         self._commit(moves)
 
@@ -75,14 +83,35 @@ def finish_pending(storage: Storage, dataset_path: str) -> None:
     _complete(storage, dataset_path, note["folder"], remaining)
 
 
+def replaced_folders(storage: Storage, dataset_path: str) -> list[str]:
+    """The folders that hold what completed swaps took out of the dataset, oldest first."""
+    parent = _swaps_folder(dataset_path)
+    folders = [f"{parent}/{stamp}" for stamp in storage.names(parent)]
+    completed = [folder for folder in folders if storage.exists(f"{folder}/moves.json")]
+    return [f"{folder}/replaced" for folder in completed if storage.exists(f"{folder}/replaced")]
+
+
 def _complete(storage: Storage, dataset_path: str, folder: str, moves: Sequence) -> None:
     for source, target in moves:
         storage.move(source, target)
+    if storage.exists(f"{folder}/superseded"):
+        _return_latecomers(storage, dataset_path, folder)
     storage.move(_pending_note(dataset_path), f"{folder}/moves.json")
     if not scratch.release(folder):
         logger.info("Files replaced in %s are kept in %s", dataset_path, folder)
 
 
+def _return_latecomers(storage: Storage, dataset_path: str, folder: str) -> None:
+    moved_out = list_files(storage.spark, f"{folder}/replaced")
+    worth_keeping = moved_out.where(
+        (F.col("size_bytes") > 0) & ~F.col("path").rlike(_NEVER_RETURNED)
+    )
+    superseded = storage.spark.read.parquet(f"{folder}/superseded")
+    for (path,) in worth_keeping.join(superseded, "path", "anti").select("path").toLocalIterator():
+        storage.make_folder(posixpath.dirname(f"{dataset_path}/{path}"))
+        storage.move(f"{folder}/replaced/{path}", f"{dataset_path}/{path}")
+
+
 def _swaps_folder(dataset_path: str) -> str:
     domain_path, name = posixpath.split(dataset_path)
     return f"{domain_path}/_swaps/{name}"

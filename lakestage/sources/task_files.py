@@ -1,4 +1,4 @@
-"""Byte-level file access from inside tasks, for the few steps that no Spark source offers.
+"""Listing, reading and writing whole files inside tasks, where no Spark source does so.
 
 Every writer here produces the same file however often its task is retried, and shows it only once
 it is complete. The module travels with the tasks, so executors need not have the library installed.
@@ -14,19 +14,45 @@ from itertools import groupby
 from operator import itemgetter
 from uuid import uuid4
 
-import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterable[pa.RecordBatch]
 
-_BYTE_ORDER_MARK = b"\xef\xbb\xbf"
+LISTED = "path string, size_bytes bigint, last_modified timestamp_ntz, is_folder boolean"
+
+_LISTED_SCHEMA = pa.schema(
+    {
+        "path": pa.string(),
+        "size_bytes": pa.int64(),
+        "last_modified": pa.timestamp("us"),
+        "is_folder": pa.bool_(),
+    }
+)
+# The Hadoop schemes that PyArrow can open too, with its own name for each.
+_SCHEMES = {
+    "abfs": "abfs",
+    "abfss": "abfss",
+    "file": "file",
+    "gs": "gs",
+    "hdfs": "hdfs",
+    "s3": "s3",
+    "s3a": "s3",
+    "viewfs": "viewfs",
+}
 _COPY_BYTES = 8 * 1024 * 1024
 
 
+def require_reachable(folder: str) -> None:
+    """Fail, before any work is done, if tasks could not open the files of this folder."""
+    scheme = folder.partition(":")[0]
+    if scheme not in _SCHEMES:
+        raise OSError(f"whole files can be handled on {', '.join(_SCHEMES)}, but not on {scheme}")
+
+
 def write_objects(batches: Batches, folder: str) -> Batches:
     """Store each row's ``content`` as the file ``path`` below ``folder``; yields the ``files``."""
     file_system, base = _open_folder(folder)
@@ -53,57 +79,44 @@ def join_parts(batches: Batches, parts: str, folder: str, header: bytes) -> Batc
     yield pa.record_batch({"files": [written]})
 
 
-def find_record_ends(batches: Batches, folder: str, block_bytes: int) -> Batches:
-    """Tell where CSV records end in the block of ``path`` that begins at ``start``.
+def walk_folders(batches: Batches, folder: str, max_folders: int) -> Batches:
+    """List the files below each row's ``path``, which is empty or ends in a slash, as ``LISTED``.
 
-    A task cannot know whether its block begins inside quotes, so it yields one row for each case.
-    ``ends`` counts the records that end in the block, and ``quotes`` its quote characters.
+    Subfolders are entered until ``max_folders`` have been. The others are yielded as they are.
     """
     file_system, base = _open_folder(folder)
+    entered = 0
     for row in _rows(batches):
-        with file_system.open_input_file(f"{base}/{row['path']}") as source:
-            quotes, line_ends = _quotes_and_line_ends(source, row["start"], block_bytes)
-        after_odd_quotes = np.searchsorted(quotes, line_ends) % 2 == 1
-        cases = [line_ends[~after_odd_quotes].tolist(), line_ends[after_odd_quotes].tolist()]
-        yield pa.record_batch(
-            {
-                "path": [row["path"]] * 2,
-                "start": [row["start"]] * 2,
-                "length": [row["length"]] * 2,
-                "begins_quoted": [False, True],
-                "quotes": [len(quotes)] * 2,
-                "ends": [len(ends) for ends in cases],
-                "first_end": pa.array([min(ends, default=None) for ends in cases], pa.int64()),
-                "last_end": pa.array([max(ends, default=None) for ends in cases], pa.int64()),
-            }
-        )
-
-
-def read_pieces(batches: Batches, folder: str) -> Batches:
-    """Yield the bytes of ``path`` from ``start`` to ``end``, after its first ``header_bytes``."""
+        waiting = [row["path"]]
+        while waiting:
+            parent, found = waiting.pop(), []
+            selector = FileSelector(f"{base}/{parent}", allow_not_found=True)
+            for entry in file_system.get_file_info(selector):
+                path = parent + entry.base_name
+                if entry.type != FileType.Directory:
+                    found.append((path, entry.size, entry.mtime, False))
+                elif entered < max_folders:
+                    entered += 1
+                    waiting.append(f"{path}/")
+                else:
+                    found.append((f"{path}/", None, None, True))
+            if found:
+                yield pa.record_batch(list(zip(*found)), schema=_LISTED_SCHEMA)
+
+
+def read_files(batches: Batches, folder: str) -> Batches:
+    """Add to each row the bytes of the file ``path`` below ``folder``, as ``content``."""
     file_system, base = _open_folder(folder)
-    for row in _rows(batches):
-        with file_system.open_input_file(f"{base}/{row['path']}") as source:
-            content = source.read_at(row["header_bytes"], 0)
-            content += source.read_at(row["end"] - row["start"], row["start"])
-        yield pa.record_batch(
-            {"path": [row["path"]], "records_before": [row["records_before"]], "content": [content]}
-        )
-
-
-def _quotes_and_line_ends(source: pa.NativeFile, start: int, size: int) -> tuple[np.ndarray, ...]:
-    """The file offsets of a block's quotes, and those just after its lines that are not empty."""
-    offset = max(start - len(_BYTE_ORDER_MARK + b"\r"), 0)
-    block = source.read_at(size + start - offset, offset)
-    if offset == 0 and block.startswith(_BYTE_ORDER_MARK):
-        block = block.replace(_BYTE_ORDER_MARK, b"\n\n\n", 1)
-    data = np.frombuffer(b"\n\n" + block, np.uint8)
-    current, previous, before_previous = data[2:], data[1:-1], data[:-2]
-    line_feed, carriage_return, quote = b'\n\r"'
-    empty = (previous == line_feed) | (previous == carriage_return) & (before_previous == line_feed)
-    quotes = np.flatnonzero(current == quote) + offset
-    line_ends = np.flatnonzero((current == line_feed) & ~empty) + offset + 1
-    return quotes[quotes >= start], line_ends[line_ends > start]
+    for batch in batches:
+        contents, size = [], 0
+        for end, path in enumerate(batch["path"].to_pylist(), 1):
+            with file_system.open_input_file(f"{base}/{path}") as source:
+                contents.append(source.read())
+            size += len(contents[-1])
+            if size >= _COPY_BYTES or end == len(batch):
+                rows = batch[end - len(contents) : end]
+                yield rows.append_column("content", pa.array(contents, pa.binary()))
+                contents, size = [], 0
 
 
 def _rows(batches: Batches) -> Iterator[dict]:
@@ -114,7 +127,7 @@ def _rows(batches: Batches) -> Iterator[dict]:
 
 def _open_folder(hadoop_path: str) -> tuple[FileSystem, str]:
     scheme, authority, path = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", hadoop_path).groups("")
-    file_system, base = FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}/")
+    file_system, base = FileSystem.from_uri(f"{_SCHEMES[scheme]}://{authority}/")
     return file_system, base.rstrip("/") + path
 
 

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakestage.session import overridden
@@ -23,25 +24,21 @@ def replay(
     target: Target,
     batches: int = 3,
 ) -> None:
-    """Feed all rows to one of ``streaming.jobs``, in about ``batches`` batches of whole partitions.
+    """Feed all rows to one of ``streaming.jobs``, in about ``batches`` batches.
 
-    The job catches up and stops before the last batch's files arrive, and is then started again
+    The job catches up and stops before the last batch's rows arrive, and is then started again
     from its checkpoint.
     """
     spark = rows.sparkSession
-    lake = Lake.scratch(spark)
-    backlog, feed = (lake.dataset("replay", name, PARQUET) for name in ("backlog", "feed"))
-    backlog.append(rows)
-    feed.declare(rows.schema)
+    feed = Lake.scratch(spark).dataset("replay", "feed", PARQUET)
     checkpoint = scratch.new_path(spark, "checkpoint")
-
-    files = backlog.files()
-    files_per_batch = math.ceil(len(files) / batches)
-    # Streams cannot merge small partitions, and each partition opens a state store of its own.
-    partitions = min(len(files), int(spark.conf.get(_SHUFFLE_PARTITIONS)))
-    for arrivals in (files[:-files_per_batch], files[-files_per_batch:]):
-        for name in arrivals:
-            lake.storage.move(f"{backlog.path}/{name}", f"{feed.path}/{name}")
+    is_last = F.pmod(F.xxhash64("*"), F.lit(batches)) == 0
+    for arriving, arrivals in ((~is_last, max(batches - 1, 1)), (is_last, 1)):
+        feed.append(rows.where(arriving))
+        files = spark.read.load(feed.path, "binaryFile").count()
+        # Streams cannot merge small partitions, and each partition opens a state store of its own.
+        partitions = min(files, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
         with overridden(spark, {_SHUFFLE_PARTITIONS: str(partitions)}):
-            query = job(feed.read_stream(rows.schema, files_per_batch), target, checkpoint)
+            stream = feed.read_stream(rows.schema, math.ceil(files / arrivals))
+            query = job(stream, target, checkpoint)
         query.awaitTermination()

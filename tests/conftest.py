@@ -3,10 +3,11 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from lakestage import Lake
 from lakestage.session import overridden, start_session
+from tests.support import physical_plan
 
 
 @pytest.fixture(scope="session")
@@ -17,9 +18,14 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             # Four cores, and a second attempt for a failed task.
             "spark.master": "local[4,2]",
             "spark.driver.memory": "3g",
+            # On small tables, the optimising compiler costs more time than it saves.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            ),
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.maxMetadataStringLength": "1000",
             # A zone with daylight saving, to show that no result depends on it.
             "spark.sql.session.timeZone": "America/Los_Angeles",
         },
@@ -49,3 +55,20 @@ def as_on_large_data(spark: SparkSession) -> Iterator[None]:
     }
     with overridden(spark, settings):
         yield
+
+
+@pytest.fixture
+def written_plans(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The physical plan of each table that is written during the test, which is the real work."""
+    plans = []
+
+    def recording(write):
+        def record_and_write(writer, *arguments, **options):
+            plans.append(physical_plan(writer._df, "simple"))
+            return write(writer, *arguments, **options)
+
+        return record_and_write
+
+    for name in ("save", "parquet"):
+        monkeypatch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name)))
+    return plans

@@ -61,6 +61,15 @@ def doses(spark: SparkSession, *changes: Mapping[str, object]) -> DataFrame:
     return table(spark, schema, [tuple(map(record.get, DOSE_SCHEMA.names)) for record in records])
 
 
+def hand_written(*changes: Mapping[str, object]) -> str:
+    """The same records as ``doses``, as a CSV file that another program wrote."""
+    content = io.StringIO()
+    writer = csv.DictWriter(content, DOSE_SCHEMA.names, lineterminator="\n")
+    writer.writeheader()
+    writer.writerows({**COMPLETE_DOSE, **change} for change in changes)
+    return content.getvalue()
+
+
 def objects(spark: SparkSession, contents: Mapping[str, str]) -> DataFrame:
     rows = [(key, datetime(2024, 1, 1), content) for key, content in contents.items()]
     return table(spark, "object_key string, last_modified timestamp_ntz, content string", rows)
@@ -105,9 +114,9 @@ def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     return Counter(tuple(map(comparable, row)) for row in listed)
 
 
-def physical_plan(rows: DataFrame) -> str:
+def physical_plan(rows: DataFrame, mode: str = "formatted") -> str:
     with contextlib.redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
+        rows.explain(mode)
     return printed.getvalue()
 
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from lakestage import DatasetError, Lake
 from lakestage.session import overridden
-from lakestage.sources import catalog, scratch
-from lakestage.sources.datasets import SOURCE_FILE, source_files
+from lakestage.sources import catalog, scratch, task_files
+from lakestage.sources.datasets import SOURCE_FILE
 from lakestage.sources.formats import CSV, PARQUET
 from lakestage.sources.storage import Storage
 from tests.support import bag, contents_of, folder_of, parse_csv, put_files, table
@@ -58,17 +58,28 @@ def test_a_single_file_has_one_header(spark, lake):
     assert sorted(records) == [["1", "odd"], ["2", "even"], ["3", "odd"], ["4", "even"]]
 
 
-def test_a_large_file_is_read_by_many_tasks(spark, lake):
-    schema = "n bigint, t timestamp_ntz, note string"
-    rows = [(n, datetime(2024, 3, 10, 2, 30, 0, n), '"a",\n' * (n % 5) or None) for n in range(500)]
-    dataset = lake.dataset("d", "lopsided")
-    dataset.append(table(spark, schema, rows[:3]))
-    dataset.append(table(spark, schema, rows[3:]), single_file=True)
-    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-        located = dataset.read_located().withColumn("task", F.spark_partition_id()).collect()
-    assert bag(row[:3] for row in located) == bag(rows)
-    assert len({row.task for row in located if row.n >= 3}) >= 4
-    assert {row[SOURCE_FILE] for row in located} <= set(dataset.files())
+@pytest.mark.parametrize(
+    ("content", "schema"),
+    [
+        ("a,b\r\n" + '1,"x\r\ny"\r\n' * 200, "a string, b string"),
+        ("a,b\n" + "1,x\r\n2,y\n" * 100, "a string, b string"),
+        ("a,b\n" + "1,x\n" * 200 + "2,y,overlong\n", "a int, b string"),
+        ('a,b\n0,5" needle\n' + '1,"x\ny"\n' * 200, "a string, b string"),
+    ],
+    ids=["quoted-crlf", "mixed-endings", "overlong-typed", "stray-quote"],
+)
+def test_a_file_reads_the_same_at_any_split_size(spark, lake, content, schema):
+    dataset = put_files(lake.dataset("d", "sized"), {"1.csv": content})
+
+    def outcome(split_bytes):
+        with overridden(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+            try:
+                with dataset.reading():
+                    return bag(dataset.read(table(spark, schema, []).schema))
+            except DatasetError:
+                return "fails"
+
+    assert outcome("200") == outcome("128m")
 
 
 def test_files_from_elsewhere_read_as_text(lake):
@@ -212,24 +223,63 @@ def test_replacing_partitions_spares_the_others(spark, lake):
 
 @pytest.mark.parametrize("file_format", [CSV, PARQUET], ids=["csv", "parquet"])
 @pytest.mark.parametrize("partition_by", [None, "kind"])
-def test_replacing_files_spares_the_others(spark, lake, file_format, partition_by):
+def test_replacing_files_spares_those_that_came_later(spark, lake, file_format, partition_by):
     dataset = lake.dataset("d", "files", file_format, partition_by)
-    for batch in ((1, 3), (5, 7)):
-        dataset.append(numbers(spark, *batch).coalesce(1))
-    files = source_files(dataset.read_located().where("n = 3"))
-    assert bag(dataset.read_files(files)) == bag(numbers(spark, 1, 3))
+    dataset.append(numbers(spark, 1, 3).coalesce(1))
+    files = dataset.read_located().select(F.col(SOURCE_FILE).alias("path"))
+    dataset.append(numbers(spark, 5, 7).coalesce(1))
     dataset.replace_files(numbers(spark, 2), files)
     assert bag(dataset.read()) == bag(numbers(spark, 2, 5, 7))
 
 
-def test_only_files_that_the_dataset_has_can_be_replaced(spark, lake):
-    dataset = lake.dataset("d", "files")
-    dataset.append(numbers(spark, 1))
-    with pytest.raises(DatasetError, match="gone.csv is gone"):
-        dataset.replace_files(numbers(spark, 2), [*dataset.files(), "gone.csv"])
-    with pytest.raises(ValueError, match="inside dataset d.files"):
-        dataset.replace_files(numbers(spark, 2), ["../other/1.csv"])
-    assert bag(dataset.read()) == bag(numbers(spark, 1))
+@pytest.mark.parametrize("fatal_target", ["/replaced", "/d/files", "/late.csv", "/moves.json"])
+def test_latecomers_survive_a_swap_that_dies(spark, lake, monkeypatch, fatal_target):
+    dataset = put_files(lake.dataset("d", "files"), {"old.csv": "n\n1\n", "late.csv": "n\n5\n"})
+    real_move = Storage.move
+
+    def dying_move(storage, source, target):
+        if target.endswith(fatal_target):
+            raise OSError("power cut")
+        real_move(storage, source, target)
+
+    with monkeypatch.context() as patched, pytest.raises(DatasetError, match="power cut"):
+        patched.setattr(Storage, "move", dying_move)
+        dataset.replace_files(
+            numbers(spark, 2).select("n"), table(spark, "path string", [("old.csv",)])
+        )
+    assert dataset.replaced_folders() == []
+    dataset.recover()
+    assert bag(dataset.read()) == bag([("2",), ("5",)])
+    assert len(dataset.replaced_folders()) == 1
+
+
+def test_appending_under_another_header_than_foreign_files_have_is_refused(spark, lake):
+    dataset = put_files(lake.dataset("d", "foreign"), {"1.csv": "n,kind\n1,odd\n"})
+    with pytest.raises(DatasetError, match="d.foreign"):
+        dataset.append(numbers(spark, 2).select("kind", "n"))
+    dataset.append(numbers(spark, 2))
+    assert bag(dataset.read()) == bag([("1", "odd"), ("2", "even")])
+
+
+def test_an_unreachable_file_system_is_refused_before_any_part_is_written(
+    spark, lake, monkeypatch, written_plans
+):
+    with pytest.raises(OSError, match="not on wasbs"):
+        task_files.require_reachable("wasbs://container@account/lake")
+    monkeypatch.delitem(task_files._SCHEMES, "file")
+    with pytest.raises(DatasetError, match="d.single: .* not on file"):
+        lake.dataset("d", "single").append(numbers(spark, 1), single_file=True)
+    assert written_plans == []
+
+
+def test_a_statement_finds_its_datasets_in_any_case_and_names_an_absent_one(spark):
+    lakes = [Lake.scratch(spark), Lake.scratch(spark)]
+    lakes[0].dataset("north", "Log").append(numbers(spark, 1, 2))
+    lakes[1].dataset("south", "log_2", PARQUET).append(numbers(spark, 2, 3))
+    both = "WITH t AS (FROM NORTH.log) SELECT n FROM t WHERE n IN (SELECT n FROM south.`log_2`)"
+    assert bag(catalog.query(lakes, both)) == bag([(2,)])
+    with pytest.raises(DatasetError, match="south.log_2"):
+        catalog.query(lakes[:1], both)
 
 
 @pytest.mark.parametrize("partition_by", [None, "kind"])

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from lakestage import Lake, registry
 from lakestage.jobs import partitions
 from lakestage.jobs.exports import export_by_county
-from lakestage.jobs.maintenance import purge, remove_repeats
-from lakestage.jobs.merging import CurrentDoses, merge_latest
+from lakestage.jobs.maintenance import compact, purge, remove_repeats
+from lakestage.jobs.merging import KEY_BUCKET, CurrentDoses, merge_latest
+from lakestage.session import overridden
 from lakestage.sources.formats import CSV, PARQUET
+from lakestage.sources.storage import Storage
 from tests.support import bag, contents_of, doses, parse_csv, table
 
 
@@ -21,14 +23,44 @@ def version(day, remarks, immunization_id=1):
     return {"immunization_id": immunization_id, "received_at": received_at, "remarks": remarks}
 
 
-@pytest.mark.usefixtures("as_on_large_data")
-def test_a_merge_rewrites_only_the_files_of_delivered_keys(spark, lake):
-    dataset = lake.dataset("d", "keyed", PARQUET)
-    merge_latest(dataset, table(spark, "k int, v int", [(k, 1) for k in range(100)]), ["k"], ["v"])
+def test_a_merge_reads_and_rewrites_only_the_buckets_of_delivered_keys(spark, lake, written_plans):
+    dataset = lake.dataset("d", "keyed", PARQUET, KEY_BUCKET)
+    keys = range(10_000, 50_000, 1000)
+    merge_latest(dataset, table(spark, "k int, v int", [(k, 1) for k in keys]), ["k"], ["v"])
     earlier = set(dataset.files())
-    merge_latest(dataset, table(spark, "k int, v int", [(98, 0), (99, 2), (100, 1)]), ["k"], ["v"])
+    delivery = table(spark, "k int, v int", [(48_000, 0), (49_000, 2), (49_001, 1)])
+    merge_latest(dataset, delivery, ["k"], ["v"])
     assert (len(earlier), len(earlier - set(dataset.files()))) == (4, 1)
-    assert bag(dataset.read()) == bag((k, 2 if k == 99 else 1) for k in range(101))
+    assert "PartitionFilters: [isnotnull(key_bucket" in written_plans[-1]
+    expected = [(k, 2 if k == 49_000 else 1) for k in (*keys, 49_001)]
+    assert bag(dataset.read().select("k", "v")) == bag(expected)
+
+
+@pytest.mark.parametrize("job", ["compact", "purge", "merge"])
+def test_renames_do_not_grow_with_the_number_of_files(spark, lake, monkeypatch, job):
+    moves = []
+    real_move = Storage.move
+    monkeypatch.setattr(Storage, "move", lambda *move: (moves.append(move), real_move(*move)))
+
+    def renames(files):
+        rows = spark.range(files, numPartitions=files).selectExpr("id AS k", "1 AS v")
+        dataset = lake.dataset("d", f"of{files}")
+        if job == "merge":
+            dataset = lake.dataset("d", f"of{files}", PARQUET, KEY_BUCKET)
+            with overridden(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+                merge_latest(dataset, rows, ["k"], ["v"])
+        else:
+            dataset.append(rows)
+        assert len(dataset.files()) == files
+        moves.clear()
+        {
+            "compact": lambda: compact(dataset),
+            "purge": lambda: purge(dataset, rows.select("k")),
+            "merge": lambda: merge_latest(dataset, rows, ["k"], ["v"]),
+        }[job]()
+        return len(moves)
+
+    assert renames(2) == renames(24)
 
 
 @pytest.mark.usefixtures("as_on_large_data")
@@ -97,15 +129,19 @@ def test_a_doubled_dataset_is_repaired_from_its_own_rows(spark, lake):
     assert bag(silver.read()) == bag(staged)
 
 
-def test_a_purge_leaves_no_trace_in_the_dataset_and_spares_other_files(spark, lake):
-    dataset = lake.dataset("d", "silver")
-    for rows in ([("secret", 1), ("kept", None)], [("untouched", 2)]):
-        dataset.append(table(spark, "note string, client_id int", rows).coalesce(1))
+@pytest.mark.parametrize(("partition_by", "spared_files"), [(None, 0), ("site", 1)])
+def test_a_purge_leaves_no_trace_and_spares_other_partitions(
+    spark, lake, partition_by, spared_files
+):
+    dataset = lake.dataset("d", "silver", partition_by=partition_by)
+    kept = [("kept", None, "a"), ("untouched", 2, "b")]
+    stored = [*kept, ("secret", 1, "a"), ("secret", 1, "c: emptied")]
+    dataset.append(table(spark, "note string, client_id int, site string", stored).coalesce(1))
     earlier = set(dataset.files())
     keys = table(spark, "client_id int", [(1,), (1,), (None,)])
-    assert (purge(dataset, keys), purge(dataset, keys)) == (1, 0)
-    assert bag(dataset.read()) == bag([("kept", None), ("untouched", 2)])
-    assert len(earlier & set(dataset.files())) == 1
+    assert (purge(dataset, keys), purge(dataset, keys)) == (2, 0)
+    assert bag(dataset.read()) == bag(kept)
+    assert len(earlier & set(dataset.files())) == spared_files
     assert not any(b"secret" in content for content in contents_of(dataset).values())
 
 

@@ -1,7 +1,7 @@
 """Laying objects down, reading them with their own headers, combining and compacting them."""
 
 import io
-import random
+import re
 from datetime import datetime
 
 import pandas as pd
@@ -9,11 +9,11 @@ import pytest
 from pyspark.errors import PySparkException
 
 from lakestage import DatasetError
-from lakestage.jobs.inbox import Promotion
 from lakestage.jobs.maintenance import compact
-from lakestage.operators.consolidation import Consolidation, first_records
-from lakestage.operators.uploads import explode_records, read_by_name, read_with_header, with_header
-from lakestage.sources.formats import PARQUET
+from lakestage.operators.consolidation import Consolidation, first_records, index_records
+from lakestage.operators.uploads import read_by_name, read_with_header
+from lakestage.plans import uploads as upload_plans
+from lakestage.sources.listing import list_files
 from lakestage.sources.objects import DataFiles, store_objects
 from tests.support import (
     bag,
@@ -45,7 +45,7 @@ def test_every_key_stays_inside_the_root_and_reads_back(spark, lake, tmp_path):
     files = DataFiles(lake.dataset("d", "set"))
     assert bag(files.read().select("object_key", "content")) == bag(contents.items())
     sizes = [(key, len(content.encode())) for key, content in contents.items()]
-    assert bag(files.listing().select("object_key", "size_bytes")) == bag(sizes)
+    assert bag(files.listing.select("object_key", "size_bytes")) == bag(sizes)
 
 
 def test_a_prefix_without_data_files_fails_clearly(lake):
@@ -54,54 +54,79 @@ def test_a_prefix_without_data_files_fails_clearly(lake):
         DataFiles(dataset)
 
 
-@pytest.mark.parametrize("piece_bytes", [1, 7, 64])
-def test_large_files_are_cut_between_records_only(lake, piece_bytes):
-    chance = random.Random(piece_bytes)
-    fields = ["", "x", '"a\n\nb"', '"""\r\n"', '"' + "é,\n" * 30 + '"']
+def test_only_the_last_segment_hides_a_file_that_others_wrote(lake):
+    data = ["a.csv", "_late/b.csv", ".old/c.csv"]
+    files = dict.fromkeys([*data, "_late/_d.csv", "_temporary/0/unfinished.csv"], "n\n1\n")
+    found = DataFiles(put_files(lake.dataset("d", "set"), files)).read()
+    assert bag(found.select("object_key")) == bag((f"d/set/{name}",) for name in data)
 
-    def content(start, end):
-        lines = [",".join(chance.choices(fields, [3, 3, 3, 3, 1], k=2)) for _ in range(12)]
-        breaks = chance.choices(["\n", "\r\n", "\n\n", "\r\n\r\n"], k=len(lines))
-        return start + '"h\n1",h2' + "".join(map("".join, zip(breaks, lines))) + end
 
-    starts_and_ends = [("", ""), ("\N{BYTE ORDER MARK}\r\n", "\n"), ("\n\n", "\r\n\r\n")]
-    files = {f"{n}.csv": content(*edges) for n, edges in enumerate(starts_and_ends)}
-    pieces = DataFiles(put_files(lake.dataset("d", "big"), files), piece_bytes).read()
-    records = explode_records(with_header(pieces))
-    assert bag(records.select("object_key", "header", "record_no", "fields")) == bag(
-        (f"d/big/{name}", ["h\n1", "h2"], number, record)
-        for name, text in files.items()
-        for number, record in enumerate(parse_csv(text)[1:], 1)
-    )
+def test_a_listing_is_the_same_however_its_folders_are_shared_out(spark, lake):
+    files = {f"{a}/{b}/_{c}": "x" * c for a in "ab" for b in (".x", "_y") for c in range(2)}
+    folder = put_files(lake.dataset("d", "set"), {**files, "top": ""}).path
+    expected = bag([*((name, len(text)) for name, text in files.items()), ("top", 0)])
+    for folders_per_task in (0, 100):
+        assert bag(list_files(spark, folder, folders_per_task).drop("last_modified")) == expected
+
+
+def test_a_stray_quote_costs_no_record_in_a_large_file(lake):
+    record = '1,"' + "long line\n" * 5000 + '"\n'
+    dataset = put_files(lake.dataset("d", "big"), {"1.csv": 'a,b\n0,5" needle\n' + record * 200})
+    assert bag(read_by_name(DataFiles(dataset).read(), ["a"])) == bag([("0",), *[("1",)] * 200])
+
+
+def test_only_the_wanted_prefix_is_laid_down(spark, tables_dir, monkeypatch):
+    stored = []
+
+    def store_and_note(rows, lake):
+        stored.extend(key for (key,) in rows.select("object_key").collect())
+        return store_objects(rows, lake)
+
+    monkeypatch.setattr(upload_plans, "store_objects", store_and_note)
+    upload_plans.read_dataset_csv(spark, tables_dir)
+    assert {key.split("/")[1] for key in stored} == {"Employees"}
 
 
 @pytest.mark.usefixtures("as_on_large_data")
-@pytest.mark.parametrize("piece_bytes", [12, 1000])
-def test_consolidation_agrees_with_pandas(lake, piece_bytes):
+def test_indexing_never_shuffles_the_text_of_files(lake):
+    files = DataFiles(put_files(lake.dataset("d", "drift"), DRIFTING))
+    for indexed in (Consolidation(files).indexed_rows(), index_records(files.read(), ["id"])):
+        shuffled = re.findall(r"\) Exchange\nInput .*", physical_plan(indexed))
+        assert shuffled and not any("content" in columns for columns in shuffled)
+
+
+@pytest.mark.usefixtures("as_on_large_data")
+def test_consolidation_agrees_with_pandas(lake):
     frames = [pd.read_csv(io.StringIO(DRIFTING[key]), dtype=str) for key in sorted(DRIFTING)]
     stacked = pd.concat(frames, ignore_index=True).to_csv(index_label="row_index")
     expected = pd.read_csv(io.StringIO(stacked)).astype(object)
     records = expected.where(expected.notna(), None).values.tolist()
 
     dataset = put_files(lake.dataset("d", "drift"), DRIFTING)
-    combined = Consolidation(DataFiles(dataset, piece_bytes).read())
+    combined = Consolidation(DataFiles(dataset))
     assert list(combined.types.values()) == ["bigint", "string", "double", "boolean"]
     assert combined.indexed_rows().columns == list(expected.columns)
     assert bag(combined.indexed_rows()) == bag(records)
     assert [list(row) for row in combined.head(4).collect()] == records[:4]
 
 
-def test_the_first_records_span_files(spark):
-    first = first_records(uploads(spark, {"0.csv": "id\n", **DRIFTING}), ["id"], 3)
+def test_the_first_records_span_files_and_later_files_stay_unparsed(spark, tmp_path):
+    leading = {f"{n:02}.csv": "id\n" for n in range(50)}
+    trailing = {f"z{n:03}.csv": "id\n9\n" for n in range(400)}
+    objects(spark, leading | DRIFTING | trailing).write.parquet(str(tmp_path / "objects"))
+    guarded = "if(object_key < 'z350', content, raise_error('parsed too far')) AS content"
+    stored = spark.read.parquet(str(tmp_path / "objects")).selectExpr("object_key", guarded)
+    first = first_records(stored, "", ["id"], 3)
     assert bag(first) == bag([(0, "a.csv", "1"), (1, "a.csv", "2"), (2, "b.csv", "3")])
 
 
-def test_records_longer_than_their_header(spark):
-    files = uploads(spark, {"long.csv": "a,b\n1,2\n3,4,\n"})
+def test_records_longer_than_their_header(lake):
+    stored = DataFiles(put_files(lake.dataset("d", "set"), {"long.csv": "a,b\n1,2\n3,4,\n"}))
+    files = stored.read()
     assert bag(read_by_name(files, ["b"], long_records="cut")) == bag([("2",), ("4",)])
     assert bag(read_by_name(files, ["b"], long_records="skip")) == bag([("2",)])
-    for read in (lambda: read_by_name(files, ["b"]).count(), lambda: Consolidation(files)):
-        with pytest.raises(PySparkException, match="Record 2 of long.csv is longer"):
+    for read in (lambda: read_by_name(files, ["b"]).count(), lambda: Consolidation(stored)):
+        with pytest.raises(PySparkException, match="Record 2 of d/set/long.csv is longer"):
             read()
 
 
@@ -111,11 +136,11 @@ def test_a_fixed_header_is_checked_even_in_a_file_without_records(spark):
         read_with_header(files, ["a", "b"]).count()
 
 
-def test_aligning_parses_once_and_does_not_shuffle(lake):
+def test_aligning_parses_once_and_adds_no_shuffle_to_that_of_the_file_names(lake):
     files = DataFiles(put_files(lake.dataset("d", "drift"), DRIFTING)).read()
     one_column = physical_plan(read_by_name(files, ["id"]))
     filtered = physical_plan(read_by_name(files, ["id", "note", "flag"]).where("note <> id"))
-    assert "Exchange" not in filtered
+    assert filtered.count("Exchange") == physical_plan(files).count("Exchange")
     assert filtered.count("regexp_extract") == one_column.count("regexp_extract")
 
 
@@ -147,23 +172,3 @@ def test_the_number_of_compacted_files_follows_the_size(lake):
     dataset = put_files(lake.dataset("d", "many"), files)
     compact(dataset, file_bytes=2000)
     assert len(dataset.files()) == 2
-
-
-def test_promotion_aligns_sound_records_and_keeps_all_fields_of_the_rest(spark, lake):
-    catalog = table(
-        spark,
-        "table_name string, column_name string, ordinal int, required boolean",
-        [("t", "note", 2, False), ("t", "id", 1, True)],
-    )
-    files = {"ok.csv": "note,id\nx,1\nshort\nnote,id\n,\n1,2,3\n", "bad.csv": "note\ny\n"}
-    promotion = Promotion(lake.dataset("d", "bronze"), lake.dataset("d", "refused", PARQUET))
-    assert promotion.run(uploads(spark, files), catalog, "t") == (2, 4)
-    assert bag(promotion.bronze.read().select("id", "note")) == bag([("1", "x"), (None, "short")])
-    assert bag(promotion.quarantine.read().select("record_no", "verdict", "fields")) == bag(
-        [
-            (3, "repeated_header", ["note", "id"]),
-            (4, "empty", ["", ""]),
-            (5, "too_long", ["1", "2", "3"]),
-            (1, "bad_header", ["y"]),
-        ]
-    )
