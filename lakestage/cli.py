@@ -3,31 +3,40 @@
 import argparse
 import importlib
 import logging
+import os
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lakestage import registry
 from lakestage.errors import DatasetError, MissingColumnsError
-from lakestage.jobs import audits, consolidating, maintenance
+from lakestage.jobs import audits, consolidating, inventory, maintenance, recalls
 from lakestage.jobs.exports import export_by_county
+from lakestage.jobs.inbox import Promotion
+from lakestage.jobs.ingestion import Ingestion
 from lakestage.jobs.loads import LOAD_MONTH, MonthlyLoads
 from lakestage.jobs.merging import CurrentDoses
+from lakestage.jobs.releases import release_doses
+from lakestage.jobs.reviews import ClientMerge
+from lakestage.jobs.schemas import declared_columns
 from lakestage.jobs.staging import StagingJob
 from lakestage.session import start_session
 from lakestage.sources import catalog
 from lakestage.sources.datasets import Dataset, Lake
 from lakestage.sources.formats import PARQUET
+from lakestage.sources.objects import DataFiles
 from lakestage.streaming import jobs as streaming
 
 logger = logging.getLogger(__name__)
 
+KEY_VARIABLE = "LAKESTAGE_RELEASE_KEY"
+
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
 
 def stage(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Stage a bronze CSV dataset and append it to silver."""
+    """Stage a bronze CSV dataset, and append it to silver or reload silver with it."""
     job = StagingJob(
         spark,
         args.job_name,
@@ -36,6 +45,7 @@ def stage(spark: SparkSession, args: argparse.Namespace) -> None:
         args.write_root,
         source=args.source,
         target=args.target,
+        full_reload=args.full_reload,
     )
     if args.mode == "interactive":
         print(*job.run_interactive().preview, sep="\n")
@@ -112,19 +122,63 @@ def recover(spark: SparkSession, args: argparse.Namespace) -> None:
     _source(spark, args).recover()
 
 
+def replaced(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the folders of files that completed replacements took out, which can be deleted."""
+    for folder in _source(spark, args).replaced_folders():
+        print(folder)
+
+
+def list_objects(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List every object under a prefix, empty and hidden ones too, or total them by folder."""
+    stored = inventory.list_stored(Lake(spark, args.read_root), args.prefix)
+    _deliver(inventory.summarize_folders(stored, args.prefix) if args.folders else stored, args)
+
+
+def promote(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add an inbox's sound records to bronze, and quarantine the others."""
+    _promotion(spark, args).run(DataFiles(_source(spark, args)).read(), args.batch)
+
+
+def replay(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Promote the quarantined records that are sound once some header names are replaced."""
+    _promotion(spark, args).replay(dict(args.match))
+
+
+def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Check, stage and merge the uploads that have not been taken yet."""
+    ingestion = Ingestion.in_lake(Lake(spark, args.write_root), *args.target)
+    ingestion.run([_source(spark, args)], spark.read.parquet(args.catalog))
+
+
+def unite(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Move each person's doses to one client id, as the clerks' verdicts say."""
+    ClientMerge.of(_source(spark, args)).run(spark.read.parquet(args.reviews))
+
+
+def release(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish a purged silver under pseudonyms, with the key in LAKESTAGE_RELEASE_KEY."""
+    if not os.environ.get(KEY_VARIABLE):
+        raise ValueError(f"Set {KEY_VARIABLE} to the key of the pseudonyms")
+    key = os.environ[KEY_VARIABLE].encode()
+    release_doses(_source(spark, args).read(), _target(spark, args), key)
+
+
+def recall(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write reminder letters for clients who are overdue, and list those who cannot be mailed."""
+    doses, mailing = _source(spark, args).read(), _target(spark, args)
+    overdue = recalls.overdue_clients(doses, args.vaccine, args.cut_off, args.interval_days)
+    unreachable = mailing.lake.dataset(mailing.domain, f"{mailing.name}_Unreachable")
+    recalls.write_mailing(overdue, mailing, unreachable)
+
+
 def sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Register a dataset in the catalog and show the start of a statement's result."""
-    catalog.register(_source(spark, args))
-    spark.sql(args.statement).show(truncate=False)
+    """Run a statement that names any datasets of the lakes, and show or store its result."""
+    _deliver(catalog.query([Lake(spark, root) for root in args.read_root], args.statement), args)
 
 
 def plan(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a plan on a folder of Parquet tables, and show or store its result."""
-    result = args.plan(spark, args.tables)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=False)
+    _deliver(args.plan(spark, args.tables), args)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -134,10 +188,10 @@ def build_parser() -> argparse.ArgumentParser:
     def add(
         command: Command, source: str | None = None, target: str | None = None
     ) -> argparse.ArgumentParser:
-        purpose = command.__doc__
-        options = commands.add_parser(command.__name__, help=purpose, description=purpose)
+        name, purpose = command.__name__.partition("_")[0], command.__doc__
+        options = commands.add_parser(name, help=purpose, description=purpose)
         options.set_defaults(command=command)
-        options.add_argument("--job-name", default=f"lakestage-{command.__name__}")
+        options.add_argument("--job-name", default=f"lakestage-{name}")
         options.add_argument("--environment", default="dev")
         for root, role, dataset in (("read", "source", source), ("write", "target", target)):
             if dataset:
@@ -150,7 +204,8 @@ def build_parser() -> argparse.ArgumentParser:
     bronze, silver = registry.IMMUNIZATION_TABLE, f"{registry.SILVER}.{registry.STAGED}"
     staging = add(stage, bronze, silver)
     staging.add_argument("--mode", choices=["text", "inferred", "interactive"], default="text")
-    staging.add_argument("--single-file", action="store_true", help="append exactly one file")
+    staging.add_argument("--single-file", action="store_true", help="write exactly one file")
+    staging.add_argument("--full-reload", action="store_true", help="replace all of silver")
     add(loads, bronze, f"{registry.SILVER}.Immunization_Loads").add_argument(
         "--before", default=f"{date.today():%Y-%m}", help="the first month that is not complete"
     )
@@ -169,11 +224,31 @@ def build_parser() -> argparse.ArgumentParser:
     add(dedupe, silver)
     add(purge, bronze, silver)
     add(recover, silver)
-    add(sql, bronze).add_argument("statement")
+    add(replaced, silver)
+    promoting, replaying = (add(job, registry.INBOX_TABLE, bronze) for job in (promote, replay))
+    promoting.add_argument("--batch", required=True, help="a name for what the inbox holds now")
+    replaying.add_argument("--match", nargs=2, action="append", required=True, metavar="NAME")
+    ingesting = add(ingest, bronze, f"{registry.SILVER}.Immunization_Ingested")
+    for checking in (promoting, replaying, ingesting):
+        checking.add_argument("--catalog", required=True, help="Parquet table of declared columns")
+    add(unite, silver).add_argument("--reviews", required=True, help="Parquet table of verdicts")
+    add(release, f"{registry.SILVER}.{registry.CURRENT}", "releases.Doses")
+    recalling = add(recall, bronze, "exports.Recall")
+    recalling.add_argument("--vaccine", required=True)
+    recalling.add_argument("--cut-off", type=date.fromisoformat, default=date.today())
+    recalling.add_argument("--interval-days", type=int, default=365)
+    listing = add(list_objects)
+    listing.add_argument("--read-root", required=True, help="the lake")
+    listing.add_argument("--prefix", default="", help="what the keys start with")
+    listing.add_argument("--folders", action="store_true", help="give totals for each folder")
+    querying = add(sql)
+    querying.add_argument("--read-root", action="append", required=True, help="a lake to search")
+    querying.add_argument("statement")
     planning = add(plan)
     planning.add_argument("plan", type=_plan, help="module and name, such as reports.doses_rollup")
     planning.add_argument("--tables", required=True, help="the folder of <table>.parquet files")
-    planning.add_argument("--output", help="a new folder for the result")
+    for reporting in (listing, querying, planning):
+        reporting.add_argument("--output", help="a new folder for the whole result, as Parquet")
     return parser
 
 
@@ -190,6 +265,21 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=False)
+
+
+def _promotion(spark: SparkSession, args: argparse.Namespace) -> Promotion:
+    inbox = _source(spark, args)
+    declared = declared_columns(spark.read.parquet(args.catalog), str(inbox))
+    if not declared:
+        raise DatasetError(f"The catalog does not declare dataset {inbox}")
+    return Promotion.into(_target(spark, args), declared)
+
+
 def _source(spark: SparkSession, args: argparse.Namespace) -> Dataset:
     return Lake(spark, args.read_root).open(*args.source)
 

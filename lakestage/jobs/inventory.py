@@ -1,11 +1,15 @@
-"""Taking stock of an object table of ``object_key``, ``last_modified`` and ``content``."""
+"""Taking stock of a lake's files, or of a table that has a row for each of its objects."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakestage.errors import DatasetError
 from lakestage.functions.csv_text import header_of, record_texts
 from lakestage.operators.skew import with_group_totals
 from lakestage.operators.uploads import is_data_file, key_segment
+from lakestage.sources.datasets import Lake
+from lakestage.sources.listing import list_files
+from lakestage.sources.objects import is_visible
 from lakestage.sources.scratch import materialize
 
 
@@ -24,6 +28,51 @@ def list_objects(objects: DataFrame, prefix: str) -> DataFrame:
     )
 
 
+def list_stored(lake: Lake, prefix: str) -> DataFrame:
+    """Every file of the lake whose key starts with ``prefix``, empty and hidden ones too.
+
+    Gives ``object_key``, ``size_bytes`` and ``last_modified`` without opening any file.
+    """
+    folder = prefix[: prefix.rfind("/") + 1]
+    if {"", ".", ".."} & set(folder.split("/")[:-1]):
+        raise ValueError(f"{prefix!r} is not a prefix inside the lake")
+    key = F.concat(F.lit(folder), "path").alias("object_key")
+    files = list_files(lake.spark, f"{lake.root}/{folder}".rstrip("/"))
+    stored = files.select(key, "size_bytes", "last_modified")
+    stored = stored.where(F.col("object_key").startswith(prefix))
+    if stored.isEmpty():
+        raise DatasetError(f"There is no object under {lake.root}/{prefix}")
+    return stored
+
+
+def summarize_folders(stored: DataFrame, prefix: str) -> DataFrame:
+    """For each folder at or below ``prefix``, the objects and bytes at any depth inside it."""
+    size, is_hidden = F.col("size_bytes"), ~is_visible(F.col("object_key"))
+    counts = {
+        "objects": F.count("*"),
+        "empty_objects": F.count_if(size == 0),
+        "hidden_objects": F.count_if(is_hidden),
+        "data_files": F.count_if((size > 0) & ~is_hidden),
+        "size_bytes": F.sum(size),
+    }
+    segments = F.split("object_key", "/")
+    # Objects are summed up by their own folder first, so only folders are repeated per ancestor.
+    direct = stored.groupBy(F.slice(segments, 1, F.size(segments) - 1).alias("parents")).agg(
+        *[value.alias(name) for name, value in counts.items()], F.max(size).alias("largest_bytes")
+    )
+    depth = F.col("position") + 1
+    folder = F.concat(F.array_join(F.slice("parents", 1, depth), "/"), F.lit("/"))
+    return (
+        direct.select("*", F.posexplode("parents").alias("position", "name"))
+        .where(folder.startswith(prefix))
+        .groupBy(folder.alias("folder"), depth.alias("depth"))
+        .agg(
+            *[F.sum(name).alias(name) for name in counts],
+            F.max("largest_bytes").alias("largest_bytes"),
+        )
+    )
+
+
 def summarize_datasets(objects: DataFrame) -> DataFrame:
     """Per dataset: objects, bytes, latest upload, data files, CSV records and header layouts."""
     data = F.when(is_data_file(), F.col("content")).otherwise("")

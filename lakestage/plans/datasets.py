@@ -19,6 +19,21 @@ PREVIEW_STATEMENT = """
 SELECT immunization_id, client_id, client_first_name, status FROM bronzehealth.Immunization LIMIT 5
 """
 
+REACH_BY_FACILITY_STATEMENT = """
+WITH visits AS (
+    SELECT coalesce(administered_at, 'unknown') AS facility, client_id, count(*) AS records
+    FROM bronzehealth.Immunization GROUP BY 1, 2),
+staged AS (
+    SELECT client_id, count(client_full_name) AS names, count(Address) AS addresses
+    FROM silverhealth.Immunization_Staged GROUP BY 1),
+updated AS (SELECT client_id, count(*) AS updates FROM bronzehealth.Immunization_Updates GROUP BY 1)
+SELECT facility, sum(records) AS records, count(client_id) AS clients,
+    count_if(names > 0) AS with_name, count_if(addresses > 0) AS with_address,
+    count(updates) AS with_update
+FROM visits LEFT JOIN staged USING (client_id) LEFT JOIN updated USING (client_id)
+GROUP BY facility
+"""
+
 _DOSE_LOG = "Dose_Log"
 _LOGGED_TEXT = ("vaccine_name", "vaccination_date", "status", "remarks")
 _LOGGED_SQL = f"immunization_id, client_id, {sql.each(_LOGGED_TEXT, sql.filled)}, received_at"
@@ -91,6 +106,32 @@ def sql_preview(
     return spark.sql(statement)
 
 
+def sql_across_datasets(
+    spark: SparkSession, tables_dir: str, statement: str = REACH_BY_FACILITY_STATEMENT
+) -> DataFrame:
+    """Store both deliveries and silver as CSV datasets, and run a statement on any of them."""
+    lake = Lake.scratch(spark)
+    doses = read_table(spark, tables_dir, "immunizations", spread=True)
+    delivery = read_table(spark, tables_dir, "immunization_updates")
+    lake.dataset(registry.BRONZE, registry.IMMUNIZATION).append(doses)
+    lake.dataset(registry.BRONZE, registry.UPDATES).append(delivery)
+    lake.dataset(registry.SILVER, registry.STAGED).append(registry.STAGING_RULES.stage(doses))
+    return catalog.query([lake], statement)
+
+
+SQL_ACROSS_DATASETS_SQL = f"""
+SELECT {sql.FACILITY} AS facility, count(*) AS records, count(DISTINCT client_id) AS clients,
+    count(DISTINCT client_id) FILTER (client_id IN (
+        SELECT client_id FROM immunizations WHERE {sql.full_name()} IS NOT NULL)) AS with_name,
+    count(DISTINCT client_id) FILTER (client_id IN (
+        SELECT client_id FROM immunizations WHERE {sql.address()} IS NOT NULL)) AS with_address,
+    count(DISTINCT client_id) FILTER (client_id IN (
+        SELECT client_id FROM immunization_updates)) AS with_update
+FROM immunizations
+GROUP BY 1
+"""
+
+
 def scan_catalog_table(
     spark: SparkSession, tables_dir: str, registered_on: date = date(2024, 7, 1)
 ) -> DataFrame:

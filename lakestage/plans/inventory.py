@@ -1,12 +1,14 @@
 """Taking stock of the lake's objects, their headers and the schemas that they imply."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakestage import registry
 from lakestage.jobs import inventory, schemas
 from lakestage.plans import sql
 from lakestage.sources.datasets import Lake
 from lakestage.sources.formats import PARQUET
+from lakestage.sources.objects import store_plain_objects
 from lakestage.sources.tables import read_table
 
 
@@ -24,6 +26,36 @@ WHERE starts_with(object_key, 'bronzehealth/Immunization/')
 """
 
 
+def inventory_lake_folders(
+    spark: SparkSession, tables_dir: str, prefix: str = f"{registry.BRONZE}/"
+) -> DataFrame:
+    """Lay the objects down as files, save a listing of the storage, and total it by folder."""
+    lake = Lake.scratch(spark)
+    objects = read_table(spark, tables_dir, "lake_objects")
+    store_plain_objects(objects.where(F.col("object_key").startswith(prefix)), lake)
+    listing = Lake.scratch(spark).dataset(registry.AUDIT, "Objects", PARQUET)
+    listing.replace(inventory.list_stored(lake, prefix))
+    return inventory.summarize_folders(listing.read(), prefix)
+
+
+INVENTORY_LAKE_FOLDERS_SQL = f"""
+WITH stored AS (
+    SELECT string_split(object_key, '/') AS segments, strlen(content) AS size,
+        {sql.IS_DATA_FILE} AS is_data_file
+    FROM lake_objects AS candidate
+    WHERE starts_with(object_key, 'bronzehealth/') AND NOT list_has_any(segments, ['', '.', '..'])
+        AND NOT EXISTS (
+            FROM lake_objects WHERE starts_with(object_key, candidate.object_key || '/')))
+SELECT array_to_string(segments[:depth], '/') || '/' AS folder, depth::INT AS depth,
+    count(*) AS objects, count(*) FILTER (size = 0) AS empty_objects,
+    count(*) FILTER (segments[-1][1] IN ('_', '.')) AS hidden_objects,
+    count(*) FILTER (is_data_file) AS data_files,
+    sum(size)::BIGINT AS size_bytes, max(size) AS largest_bytes
+FROM (SELECT *, unnest(range(1, len(segments))) AS depth FROM stored)
+GROUP BY 1, 2
+"""
+
+
 def count_dataset_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Objects, bytes, header layouts and true record counts of each dataset."""
     return inventory.summarize_datasets(read_table(spark, tables_dir, "lake_objects"))

@@ -6,6 +6,7 @@ from lakestage import registry
 from lakestage.jobs import partitions
 from lakestage.jobs.maintenance import opted_out_clients, purge
 from lakestage.jobs.merging import CurrentDoses
+from lakestage.jobs.reviews import ClientMerge
 from lakestage.operators.columns import union_by_name
 from lakestage.plans import sql
 from lakestage.sources.datasets import Lake
@@ -75,9 +76,38 @@ def purge_opted_out_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 PURGE_OPTED_OUT_CLIENTS_SQL = f"""
-WITH opted_out AS (
-    SELECT client_id
-    FROM (SELECT * FROM immunizations UNION ALL BY NAME SELECT * FROM immunization_updates)
-    WHERE lower(trim(patient_program_close_reason, ' ')) = 'opted out')
-SELECT {sql.STAGED_COLUMNS} FROM immunizations ANTI JOIN opted_out USING (client_id)
+SELECT {sql.STAGED_COLUMNS} FROM immunizations ANTI JOIN {sql.OPTED_OUT} USING (client_id)
+"""
+
+
+def merge_reviewed_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Move each person's doses in silver to one client id, unless the clerks' verdicts conflict."""
+    silver = Lake.scratch(spark).dataset(registry.SILVER, registry.STAGED)
+    silver.append(registry.STAGING_RULES.stage(read_table(spark, tables_dir, "immunizations")))
+    ClientMerge.of(silver).run(read_table(spark, tables_dir, "reviewed_pairs"))
+    return silver.read()
+
+
+MERGE_REVIEWED_CLIENTS_SQL = f"""
+WITH RECURSIVE verdicts AS (
+    SELECT least(client_id_a, client_id_b) AS one, greatest(client_id_a, client_id_b) AS other,
+        last(same_person ORDER BY queued_at, review_id) AS is_same
+    FROM reviewed_pairs WHERE same_person IS NOT NULL AND client_id_a <> client_id_b
+    GROUP BY 1, 2),
+ties AS (
+    SELECT one, other FROM verdicts WHERE is_same
+    UNION SELECT other, one FROM verdicts WHERE is_same),
+reach(client_id, reached) AS (
+    SELECT one, one FROM ties UNION SELECT client_id, other FROM reach JOIN ties ON reached = one),
+people AS (SELECT client_id, min(reached) AS person FROM reach GROUP BY 1),
+judged AS (
+    SELECT *, person IN (
+        SELECT a.person FROM verdicts, people AS a, people AS b
+        WHERE NOT is_same AND one = a.client_id AND other = b.client_id AND a.person = b.person)
+        AS disputed
+    FROM people)
+SELECT staged.* REPLACE (CASE WHEN NOT disputed THEN person ELSE staged.client_id END AS client_id),
+    staged.client_id AS original_client_id, coalesce(disputed, false) AS disputed
+FROM (SELECT {sql.STAGED_COLUMNS} FROM immunizations) AS staged
+LEFT JOIN judged ON staged.client_id = judged.client_id
 """

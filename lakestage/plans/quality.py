@@ -4,9 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakestage import registry
 from lakestage.jobs import audits
-from lakestage.jobs.inbox import Promotion
 from lakestage.jobs.validation import TypedLoad, validate_values
-from lakestage.operators.uploads import uploads_under
 from lakestage.operators.versions import audit_versions, compare_versions
 from lakestage.plans import sql
 from lakestage.sources.datasets import Lake
@@ -14,35 +12,6 @@ from lakestage.sources.formats import PARQUET
 from lakestage.sources.tables import read_table
 
 
-def promote_inbox_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append the inbox's sound records to bronze and quarantine the rest; returns each verdict."""
-    lake = Lake.scratch(spark)
-    promotion = Promotion(
-        bronze=lake.dataset(registry.BRONZE, registry.IMMUNIZATION),
-        quarantine=lake.dataset(registry.QUARANTINE, registry.INBOX, PARQUET),
-    )
-    objects = read_table(spark, tables_dir, "lake_objects")
-    catalog = read_table(spark, tables_dir, "catalog_columns")
-    promotion.run(uploads_under(objects, registry.INBOX_PREFIX), catalog, registry.INBOX_TABLE)
-    return promotion.verdicts()
-
-
-PROMOTE_INBOX_RECORDS_SQL = f"""
-WITH {sql.uploads(registry.INBOX_PREFIX)},
-declared AS (
-    SELECT coalesce(list(column_name), []) AS required_names FROM catalog_columns
-    WHERE table_name = 'bronzehealth.Immunization_Inbox' AND required)
-SELECT object_key, record_no, len(fields)::INT AS field_count, CASE
-    WHEN list_contains(header, '') OR list_unique(header) < len(header)
-        OR NOT list_has_all(header, required_names) THEN 'bad_header'
-    WHEN len(fields) > len(header) THEN 'too_long'
-    WHEN fields = header THEN 'repeated_header'
-    WHEN list_distinct(fields) = [''] THEN 'empty'
-    ELSE 'accepted' END AS verdict
-FROM records, declared
-"""
-
-
 def validate_against_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every bronze value against the catalog's declared types and required columns."""
     return validate_values(
@@ -89,7 +58,7 @@ def load_typed_immunizations(spark: SparkSession, tables_dir: str) -> DataFrame:
         quarantine=lake.dataset(registry.QUARANTINE, "Doses", PARQUET),
     )
     doses = read_table(spark, tables_dir, "immunizations")
-    load.run(doses.select(*registry.ID_COLUMNS, *_DOSE_TYPES, "received_at"))
+    load.run(doses.select(*registry.ID_COLUMNS, *_DOSE_TYPES, "received_at"), batch="history")
     return load.outcome()
 
 

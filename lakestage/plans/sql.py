@@ -144,3 +144,7 @@ DERIVED = f"{full_name()} AS client_full_name, {address()} AS Address"
 STAGED_COLUMNS = (
     f"immunization_id, client_id, {each(PASSING_COLUMNS, filled)}, received_at, {DERIVED}"
 )
+BOTH_DELIVERIES = "(FROM immunizations UNION ALL BY NAME FROM immunization_updates)"
+OPTED_OUT = f"""(
+    SELECT client_id FROM {BOTH_DELIVERIES}
+    WHERE lower(trim(patient_program_close_reason, ' ')) = 'opted out')"""

@@ -8,6 +8,7 @@ from lakestage import registry
 from lakestage.jobs.audits import reconcile
 from lakestage.jobs.loads import LOAD_MONTH, MonthlyLoads
 from lakestage.jobs.staging import StagingJob, stage_partial, stage_uploads
+from lakestage.operators.columns import union_by_name
 from lakestage.operators.uploads import uploads_under
 from lakestage.plans import sql
 from lakestage.sources.datasets import Lake
@@ -34,11 +35,31 @@ def stage_immunization(spark: SparkSession, tables_dir: str) -> DataFrame:
 STAGE_IMMUNIZATION_SQL = f"SELECT {sql.STAGED_COLUMNS} FROM immunizations"
 
 
+def stage_full_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage the history, then rebuild silver from a bronze that also holds the later delivery."""
+    first = _job_on(spark, tables_dir, "immunizations", "stage-immunization")
+    first.run()
+    tables = ("immunizations", "immunization_updates")
+    deliveries = [read_table(spark, tables_dir, name, spread=True) for name in tables]
+    first.source.replace(union_by_name(*deliveries))
+    roots = (first.source.lake.root, first.target.lake.root)
+    reload = StagingJob(spark, "reload-immunization", "scratch", *roots, full_reload=True)
+    reload.run()
+    return reload.target.read()
+
+
+STAGE_FULL_RELOAD_SQL = f"""
+SELECT immunization_id, client_id, {sql.each(registry.PASSING_COLUMNS, sql.filled)}, received_at,
+    nullif(funding_source, '') AS funding_source, {sql.DERIVED}
+FROM {sql.BOTH_DELIVERIES}
+"""
+
+
 def reconcile_bronze_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the staging job, then prove month by month that silver holds exactly what it should."""
     job = _job_on(spark, tables_dir, "immunizations", "stage-and-reconcile")
     job.run()
-    return reconcile(read_table(spark, tables_dir, "immunizations"), job.target.read())
+    return reconcile(job.source.read(), job.target.read())
 
 
 RECONCILE_BRONZE_SILVER_SQL = """

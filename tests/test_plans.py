@@ -23,7 +23,13 @@ PLANS = [
     and not name.startswith("_")
     and "tables_dir" in inspect.signature(plan).parameters
 ]
-NEED_FILES = {"read_dataset_csv", "read_csv_inferred", "consolidate_prefix", "compact_dataset"}
+NEED_FILES = {
+    "read_dataset_csv",
+    "read_csv_inferred",
+    "consolidate_prefix",
+    "compact_dataset",
+    "inventory_lake_folders",
+}
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
@@ -43,8 +49,7 @@ def check(spark, plan, statement, tables_dir):
         assert_matches_sql(result, statement, tables_dir)
     else:
         result.collect()
-    steps = physical_plan(result)
-    assert [step for step in UNSCALABLE_STEPS if step in steps] == []
+    return result
 
 
 @pytest.mark.parametrize(("plan", "statement"), PLANS)
@@ -54,8 +59,10 @@ def test_on_sample_tables(spark, tables_dir, plan, statement):
 
 @pytest.mark.usefixtures("as_on_large_data")
 @pytest.mark.parametrize(("plan", "statement"), PLANS)
-def test_on_awkward_tables(spark, awkward_dir, plan, statement):
-    check(spark, plan, statement, awkward_dir)
+def test_on_awkward_tables(spark, awkward_dir, plan, statement, written_plans):
+    result = check(spark, plan, statement, awkward_dir)
+    steps = "".join([*written_plans, physical_plan(result)])
+    assert [step for step in UNSCALABLE_STEPS if step in steps] == []
 
 
 @pytest.mark.parametrize(("plan", "statement"), PLANS)

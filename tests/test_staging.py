@@ -1,6 +1,6 @@
 """The staging jobs and their command line."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -16,8 +16,10 @@ from tests.support import (
     connect,
     contents_of,
     doses,
+    hand_written,
     physical_plan,
     put_files,
+    table,
     uploads,
 )
 
@@ -56,6 +58,13 @@ def test_the_inferred_rules_print_numbers_by_their_column(job, bronze_rows):
     )
 
 
+def test_the_inferred_rules_leave_the_ids_of_a_plain_csv_alone(job):
+    ids = ["12", None, "9007199254740993"]
+    put_files(job.source, {"1.csv": hand_written(*[{"immunization_id": n} for n in ids])})
+    job.run_inferred()
+    assert bag(job.target.read().select("immunization_id")) == bag((n,) for n in ids)
+
+
 def test_the_inferred_rules_fail_before_writing_if_a_column_is_absent(job, bronze_rows):
     job.source.append(bronze_rows.drop("race_5"))
     with pytest.raises(MissingColumnsError, match="race_5"):
@@ -101,6 +110,21 @@ def test_staged_uploads_keep_unknown_columns_but_no_spelling_of_a_dropped_one(sp
     assert not any(b"900-00-0001" in content for content in contents_of(silver).values())
 
 
+def test_later_uploads_may_bring_or_lack_a_column(spark, lake):
+    silver = lake.dataset("d", "silver")
+    for content in ("client_id\n1\n", "novel,client_id\nx,2\n", "client_id\n3\n"):
+        stage_uploads(uploads(spark, {"a.csv": content}), silver)
+    staged = silver.read().select("client_id", "novel")
+    assert bag(staged) == bag([("1", None), ("2", "x"), ("3", None)])
+
+
+def test_a_load_scans_only_its_range_of_arrivals(spark, lake, tables_dir, written_plans):
+    bronze = spark.read.parquet(f"{tables_dir}/immunizations.parquet")
+    MonthlyLoads(bronze, lake.dataset("d", "silver", partition_by=LOAD_MONTH)).write(["2023-12"])
+    assert "GreaterThanOrEqual(received_at,2023-12-01T00:00)" in written_plans[0]
+    assert "LessThan(received_at,2024-01-01T00:00)" in written_plans[0]
+
+
 @pytest.mark.parametrize("fatal_load", ["2023-11", "2023-12", "2024-02"])
 def test_loads_resume_wherever_the_stop_falls(spark, lake, monkeypatch, fatal_load):
     months = [(2023, 11), (2023, 11), (2023, 12), (2024, 2)]
@@ -137,6 +161,19 @@ def test_reconciling_finds_lost_doubled_and_changed_rows(spark):
     )
 
 
+@pytest.mark.parametrize(
+    "change",
+    [
+        {"received_at": datetime(2024, 1, 1) + timedelta(microseconds=1)},
+        {"county": None, "vaccine_name": "moved"},
+    ],
+)
+def test_reconciling_sees_the_smallest_change(spark, change):
+    record = {"received_at": datetime(2024, 1, 1), "county": "moved"}
+    stored = registry.STAGING_RULES.stage(doses(spark, record | change))
+    assert bag(reconcile(doses(spark, record), stored)) == bag([("2024-01", 1, 1, False)])
+
+
 def test_a_sql_preview_gives_five_input_rows(spark, tables_dir):
     preview = bag(sql_preview(spark, tables_dir))
     stored = connect(tables_dir).sql(
@@ -175,7 +212,7 @@ class TestCommandLine:
         assert main(["consolidate", *source, *roots[2:], "--target", "d.all"]) == 0
         assert bag(job.target.lake.open("d", "all").read()) == bag([(0, 1, "x"), (1, 2, "y")])
         assert main(["compact", *source]) == 0
-        assert main(["sql", *source, "SELECT max(b || a) FROM raw.drift"]) == 0
+        assert main(["sql", *roots[:2], "SELECT max(b || a) FROM raw.drift"]) == 0
         assert "y2" in capsys.readouterr().out
 
     @pytest.mark.parametrize(
@@ -189,6 +226,59 @@ class TestCommandLine:
             assert main([*arguments, *roots, "--target", "d.out"]) == 0
         assert job.target.lake.open("d", "out").read().count() == records
 
+    def test_a_full_reload_replaces_silver_and_tells_what_can_go(self, spark, job, roots, capsys):
+        put_files(job.target, {"old.csv": "other,layout\n1,2\n"})
+        assert main(["stage", "--full-reload", *roots]) == 1
+        assert job.target.files() == ["old.csv"]
+        job.source.append(doses(spark, {}))
+        for options in ([], ["--single-file"]):
+            assert main(["stage", "--full-reload", *options, *roots]) == 0
+            assert derived(job) == bag([("Ana Ruiz", COMPLETE_ADDRESS)])
+        assert main(["replaced", "--read-root", job.target.lake.root]) == 0
+        folders = capsys.readouterr().out.splitlines()
+        assert [job.target.lake.storage.files(folder) for folder in folders].count(["old.csv"]) == 1
+        assert len(folders) == 2
+
+    def test_sql_joins_datasets_of_several_lakes(self, job, capsys):
+        put_files(job.source.lake.dataset("first", "names"), {"1.csv": "id,name\n1,Ana\n"})
+        put_files(job.target.lake.dataset("second", "towns"), {"1.csv": "id,town\n1,Springs\n"})
+        lakes = ["--read-root", job.source.lake.root, "--read-root", job.target.lake.root]
+        statement = "SELECT name || town FROM first.names JOIN second.towns USING (id)"
+        assert main(["sql", *lakes, statement]) == 0
+        assert "AnaSprings" in capsys.readouterr().out
+
+    def test_list_shows_empty_and_hidden_objects(self, spark, job, roots, tmp_path):
+        put_files(job.source.lake.dataset("d", "set"), {"_SUCCESS": "", ".old/a b.csv": "abc"})
+        put_files(job.source.lake.dataset("d", "set2"), {"other.csv": "x"})
+        listing = ["list", *roots[:2], "--output", str(tmp_path / "listed"), "--prefix"]
+        assert (main([*listing, "d/absent/"]), main([*listing, "d/set/"])) == (1, 0)
+        listed = spark.read.parquet(str(tmp_path / "listed")).select("object_key", "size_bytes")
+        assert bag(listed) == bag([("d/set/_SUCCESS", 0), ("d/set/.old/a b.csv", 3)])
+
+    def test_promote_replay_and_ingest(self, spark, job, roots, tmp_path):
+        columns = "table_name string, column_name string, ordinal int, required boolean"
+        catalog = str(tmp_path / "catalog")
+        table(spark, columns, [("d.inbox", "immunization_id", 1, True)]).write.parquet(catalog)
+        files = {"a.csv": "immunization_id\n1\n", "b.csv": "Dose\n2\n"}
+        put_files(job.source.lake.dataset("d", "inbox"), files)
+        common = [*roots, "--catalog", catalog, "--source", "d.inbox", "--target"]
+        assert main(["promote", *common, "d.bronze", "--batch", "monday"]) == 0
+        assert main(["replay", *common, "d.bronze", "--match", "Dose", "immunization_id"]) == 0
+        assert bag(job.target.lake.open("d", "bronze").read()) == bag([("1",), ("2",)])
+        assert main(["ingest", *common, "d.silver"]) == 0
+        assert job.target.lake.open("d", "silver").read().count() == 1
+
+    def test_release_needs_a_key_and_recall_writes_letters(self, spark, job, roots, monkeypatch):
+        dose = {"vaccine_name": "Flu", "vaccination_date": "2020-01-01"}
+        job.source.append(doses(spark, {**dose, "administered_indicator": "Y"}))
+        releasing = ["release", *roots, "--source", str(job.source)]
+        monkeypatch.delenv("LAKESTAGE_RELEASE_KEY", raising=False)
+        assert main(releasing) == 1
+        # The key is made up for the test.
+        monkeypatch.setenv("LAKESTAGE_RELEASE_KEY", "not-a-real-key")
+        assert (main(releasing), main(["recall", *roots, "--vaccine", "flu"])) == (0, 0)
+        assert job.target.lake.open("exports", "Recall").read().first().names == "Ana Ruiz"
+
     def test_a_plan_stores_its_result(self, spark, tables_dir, tmp_path):
         output = str(tmp_path / "result")
         assert main(["plan", "columns.limit_rows", "--tables", tables_dir, "--output", output]) == 0
