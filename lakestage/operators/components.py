@@ -1,16 +1,21 @@
 """Groups of ids that are linked directly or through others."""
 
+import sys
 from collections.abc import Iterator
 from itertools import cycle, islice
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakestage.operators.skew import with_group_totals
 from lakestage.sources.scratch import ScratchTable, materialize
 
+# What tasks need of this module travels with them, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # About two million links, at Spark's default size of an Arrow batch.
 _BATCHES_IN_MEMORY = 200
 

@@ -9,6 +9,8 @@ from lakestage.sources.scratch import materialize
 
 CROWDED_ROWS = 5_000
 
+_HOUR = 3_600_000_000
+
 
 def value_history(
     rows: DataFrame, key: str, time: str, value: str, crowded_rows: int = CROWDED_ROWS
@@ -17,25 +19,35 @@ def value_history(
 
     Rows with a null in any of the three columns are ignored, and of several values at one instant
     the greatest counts. An ordinary key is one window. A key with more than ``crowded_rows`` rows
-    has a window per hour, and only a one-row summary of each hour meets the key's other hours.
+    has a window per *period*, and only a one-row summary of each meets the key's other periods. A
+    period is an hour, or an equal part of its busy span if the hour is itself crowded.
     """
     named = rows.select(column(key), column(time), column(value)).toDF("key", "time", "value")
-    counts = named.groupBy("key").count()
-    crowded = Lookup(counts.where(F.col("count") > crowded_rows), ["key"])
-    hour = F.unix_date(F.col("time").cast("date")).cast("bigint") * 24 + F.hour("time")
+    epoch = F.lit("1970-01-01").cast(named.schema["time"].dataType)
+    instant = ((F.col("time") - epoch).cast("decimal(18, 6)") * 1_000_000).cast("bigint")
+    named = named.dropna().withColumn("hour", instant - F.pmod(instant, F.lit(_HOUR)))
+    is_crowded = F.col("count") > crowded_rows
+    crowded_keys = Lookup(named.groupBy("key").count().where(is_crowded), ["key"])
+    span = (F.max(instant) - F.min(instant)) * crowded_rows / F.count("*")
+    hours = (
+        crowded_keys.join(named, "left_semi")
+        .groupBy("key", "hour")
+        .agg(F.count("*").alias("count"), (F.floor(span) + 1).alias("span"))
+    )
+    crowded_hours = Lookup(hours.where(is_crowded).drop("count"), ["key", "hour"])
 
     def changes(how: str) -> DataFrame:
-        """Of the crowded keys (``inner``) or of all (``left``). Other keys' ``hour`` is null."""
-        observed = crowded.join(named.dropna(), how)
-        is_crowded = F.col("count").isNotNull()
-        return _changes_within_hours(observed.withColumn("hour", F.when(is_crowded, hour)))
+        """Of the crowded keys (``inner``) or of all (``left``). Other keys' ``period`` is null."""
+        observed = crowded_hours.join(crowded_keys.join(named, how))
+        start = instant - (instant - F.col("hour")) % F.coalesce("span", F.lit(_HOUR))
+        return _changes_within_periods(observed.withColumn("period", F.when(is_crowded, start)))
 
-    links = materialize(_links_between_hours(changes("inner")))
+    links = materialize(_links_between_periods(changes("inner")))
     run_no = F.col("change_no") - F.zeroifnull(F.col("continues").cast("int"))
-    valid_to = F.coalesce("next_in_hour", "next_after_hour")
+    valid_to = F.coalesce("next_in_period", "next_after_period")
     return (
         changes("left")
-        .join(links, ["key", "hour"], "left")
+        .join(links, ["key", "period"], "left")
         .where(run_no > 0)
         .select(
             F.col("key").alias(key),
@@ -48,38 +60,38 @@ def value_history(
     )
 
 
-def _changes_within_hours(observed: DataFrame) -> DataFrame:
-    """The first observation of each key and hour, and each later one that brings a new value."""
-    in_hour = Window.partitionBy("key", "hour").orderBy("time")
+def _changes_within_periods(observed: DataFrame) -> DataFrame:
+    """The first observation of each key and period, and each later one that brings a new value."""
+    in_period = Window.partitionBy("key", "period").orderBy("time")
     return (
-        observed.groupBy("key", "hour", "time")
+        observed.groupBy("key", "period", "time")
         .agg(F.max("value").alias("value"))
-        .withColumn("repeats", F.col("value").eqNullSafe(F.lag("value").over(in_hour)))
+        .withColumn("repeats", F.col("value").eqNullSafe(F.lag("value").over(in_period)))
         .where(~F.col("repeats"))
-        .withColumn("change_no", F.row_number().over(in_hour))
-        .withColumn("next_in_hour", F.lead("time").over(in_hour))
+        .withColumn("change_no", F.row_number().over(in_period))
+        .withColumn("next_in_period", F.lead("time").over(in_period))
     )
 
 
-def _links_between_hours(changes: DataFrame) -> DataFrame:
-    """Per key and hour: whether it ``continues`` a run, the runs before it, and the next start."""
-    hours = changes.groupBy("key", "hour").agg(
+def _links_between_periods(changes: DataFrame) -> DataFrame:
+    """Per key and period: whether it ``continues`` a run, the runs before it, and the next start."""
+    periods = changes.groupBy("key", "period").agg(
         F.count("*").alias("changes"),
         F.min_by("value", "time").alias("opening"),
         F.max_by("value", "time").alias("closing"),
         F.min("time").alias("first_change"),
-        F.min("next_in_hour").alias("second_change"),
+        F.min("next_in_period").alias("second_change"),
     )
-    by_hour = Window.partitionBy("key").orderBy("hour")
-    continues = F.col("opening").eqNullSafe(F.lag("closing").over(by_hour))
+    by_period = Window.partitionBy("key").orderBy("period")
+    continues = F.col("opening").eqNullSafe(F.lag("closing").over(by_period))
     runs = F.col("changes") - F.col("continues").cast("int")
     start = F.when(F.col("continues"), F.col("second_change")).otherwise(F.col("first_change"))
-    # Read backwards, the later hours are a growing frame, which Spark updates row by row.
-    later = by_hour.orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
-    return hours.withColumn("continues", continues).select(
+    # Read backwards, the later periods are a growing frame, which Spark updates row by row.
+    later = by_period.orderBy(F.desc("period")).rowsBetween(Window.unboundedPreceding, -1)
+    return periods.withColumn("continues", continues).select(
         "key",
-        "hour",
+        "period",
         "continues",
-        (F.sum(runs).over(by_hour) - runs).alias("earlier_runs"),
-        F.min(start).over(later).alias("next_after_hour"),
+        (F.sum(runs).over(by_period) - runs).alias("earlier_runs"),
+        F.min(start).over(later).alias("next_after_period"),
     )

@@ -103,7 +103,7 @@ def test_offsets_run_on_across_partitions(spark):
 
 
 @pytest.mark.parametrize("crowded_rows", [0, 100, 1000])
-def test_histories_are_the_same_whichever_keys_are_cut_by_hour(spark, crowded_rows):
+def test_histories_are_the_same_whichever_keys_are_cut_into_periods(spark, crowded_rows):
     chance = random.Random(6)
     start = datetime(2024, 3, 9, 22)
     rows = [
