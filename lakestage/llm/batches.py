@@ -1,13 +1,15 @@
 """Feeding Arrow batches to NumPy code in pieces of bounded size."""
 
+import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
 from operator import itemgetter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from lakestage.llm.arrays import run_offsets
@@ -17,6 +19,16 @@ PIECE_BYTES = 2**19
 _BYTES_PER_ROW = 64
 
 
+def expose_library(spark: SparkSession) -> None:
+    """Let Python workers look for this package where the application found it.
+
+    That is all a local session needs. Executors on other machines must have it installed.
+    """
+    environment = spark.sparkContext.environment
+    folders = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[2])]
+    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, folders)))
+
+
 def pieces(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[slice]:
     """Consecutive ranges of whole texts that hold about ``piece_bytes`` each."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + _BYTES_PER_ROW

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakestage.llm.arrays import offsets_of, scramble
+from lakestage.llm.batches import expose_library
 from lakestage.llm.frames import one_row_per_id, store
 from lakestage.llm.linking import CellJoin, Pairs, label_copies
 
@@ -104,6 +105,7 @@ def link_similar_vectors(
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("The threshold must be above 0 and at most 1, the recall between 0 and 1")
+    expose_library(embeddings.sparkSession)
     vector = F.col("embedding")
     rows = embeddings.select(F.col("vec_id").cast("long"), vector)
     rows = one_row_per_id(rows, "vec_id", "embedding")

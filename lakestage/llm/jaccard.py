@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakestage.llm.arrays import pack, unpack
-from lakestage.llm.batches import over_texts
+from lakestage.llm.batches import expose_library, over_texts
 from lakestage.llm.frames import broadcast_if_few, one_row_per_id, store
 from lakestage.llm.linking import CellJoin, Pairs, label_copies
 from lakestage.llm.shingles import ShingleCensus, shingle_sets
@@ -49,6 +49,7 @@ def join_similar_texts(
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
+    expose_library(docs.sparkSession)
     ratio = Fraction(threshold).limit_denominator(10**6)
     docs = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     docs = one_row_per_id(docs, "doc_id", "text")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakestage.llm.arrays import offsets_of, owners_of, run_offsets
-from lakestage.llm.batches import over_texts
+from lakestage.llm.batches import expose_library, over_texts
 from lakestage.llm.frames import balanced_sample, uniform
 
 UNDETERMINED = "und"
@@ -108,6 +108,7 @@ class LanguageIdentifier:
         without a letter are left out, and copies count once. Kernel values are computed by the
         executors; only they and the landmarks, which are single segments, are collected.
         """
+        expose_library(docs.sparkSession)
         sample = balanced_sample(docs.select("text", F.col("lang").alias("label")), max_examples)
         sample = sample.where(F.col("text").rlike(_LETTER))
         languages = sorted(label for (label,) in sample.select("label").distinct().collect())

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakestage.llm.arrays import owners_of, run_offsets, squeeze, unsqueeze
-from lakestage.llm.batches import pieces
+from lakestage.llm.batches import expose_library, pieces
 from lakestage.llm.frames import store
 from lakestage.llm.ngram_counts import (
     BLOCK_BYTES,
@@ -59,6 +59,7 @@ def score_perplexity(
     """
     if order < 2:
         raise ValueError("A Kneser-Ney model has an order of at least 2")
+    expose_library(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), "text")
     waves = min(docs.count() // documents_per_wave + 1, max_waves)
     with NgramCounts(trusted, order, ceil(waves / _SCORING_WAVES_PER_COUNTING_WAVE)) as counts:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lakestage.llm import gru
 from lakestage.llm.arrays import hash_together, look_up, offsets_of, owners_of, ranges
-from lakestage.llm.batches import over_texts, pieces
+from lakestage.llm.batches import expose_library, over_texts, pieces
 from lakestage.llm.frames import balanced_sample
 from lakestage.llm.tokens import ALPHANUMERIC, Tokens
 
@@ -147,6 +147,7 @@ class ToxicityModel:
         example and pass are collected. Without examples every text scores about one half, and
         with only one class every text leans to it.
         """
+        expose_library(docs.sparkSession)
         label = F.col("toxic").cast("boolean").cast("int")
         sample = balanced_sample(docs.select("text", label.alias("label")), max_examples)
         sample = sample.withColumn("text", F.make_valid_utf8("text"))
