@@ -1,6 +1,6 @@
 """Reports on doses. Records are re-sent and corrected, so doses are counted by distinct id."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakestage import registry
@@ -13,24 +13,38 @@ from lakestage.sources.scratch import materialize
 def rollup(doses: DataFrame) -> DataFrame:
     """Doses given and clients reached by county, vaccine and month, with subtotals and a total.
 
-    ``level`` is the number of dimensions that a row is split by; the others hold ``all``.
+    ``level`` is the number of dimensions that a row is split by; the others hold ``all``. Each id
+    first gathers its groups, which are at most the rows of the report, and then counts once in each
+    group and subtotal. A record is thus shuffled twice, and not twice for every level.
     """
-    dimensions = ("county", "vaccine", "month")
-    labelled = _given(doses).select(
-        F.coalesce(label(F.col("county")), F.lit(UNKNOWN)).alias("county"),
-        F.coalesce(label(F.col("vaccine_name")), F.lit(UNKNOWN)).alias("vaccine"),
-        registry.dose_month().alias("month"),
-        *registry.ID_COLUMNS,
-    )
+    dimensions = {
+        "county": F.coalesce(label(F.col("county")), F.lit(UNKNOWN)),
+        "vaccine": F.coalesce(label(F.col("vaccine_name")), F.lit(UNKNOWN)),
+        "month": registry.dose_month(),
+    }
+
+    def with_subtotals(group: Column) -> Column:
+        return F.array(*[F.slice(group, 1, level) for level in range(len(dimensions) + 1)])
+
     return (
-        labelled.rollup(*dimensions)
+        _given(doses)
+        .select(F.array(*dimensions.values()).alias("group"), *registry.ID_COLUMNS)
+        .unpivot("group", list(registry.ID_COLUMNS), "kind", "id")
+        .dropna()
+        .groupBy("kind", "id")
+        .agg(F.flatten(F.transform(F.collect_set("group"), with_subtotals)).alias("groups"))
+        .select("kind", F.explode(F.array_distinct("groups")).alias("group"))
+        .groupBy("group")
         .agg(
-            F.countDistinct("immunization_id").alias("doses"),
-            F.countDistinct("client_id").alias("clients"),
+            F.count_if(F.col("kind") == "immunization_id").alias("doses"),
+            F.count_if(F.col("kind") == "client_id").alias("clients"),
         )
         .select(
-            sum(F.col(name).isNotNull().cast("int") for name in dimensions).alias("level"),
-            *[F.coalesce(name, F.lit("all")).alias(name) for name in dimensions],
+            F.size("group").alias("level"),
+            *[
+                F.coalesce(F.get("group", place), F.lit("all")).alias(name)
+                for place, name in enumerate(dimensions)
+            ],
             "doses",
             "clients",
         )

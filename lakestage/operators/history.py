@@ -74,7 +74,7 @@ def _changes_within_periods(observed: DataFrame) -> DataFrame:
 
 
 def _links_between_periods(changes: DataFrame) -> DataFrame:
-    """Per key and period: whether it ``continues`` a run, the runs before it, and the next start."""
+    """Per key and period: whether it ``continues`` a run, earlier runs, and the next start."""
     periods = changes.groupBy("key", "period").agg(
         F.count("*").alias("changes"),
         F.min_by("value", "time").alias("opening"),

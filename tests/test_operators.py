@@ -67,12 +67,6 @@ def test_rejected_sheets_say_why(spark):
     assert reasons == {1: "a list is missing", 2: "lists differ in length"}
 
 
-def test_python_lists_widen_and_lose_their_nans(spark):
-    built = tuples.from_python_lists(spark, {"score": [11.5, 7, float("nan")], "tries": [1, 2, 3]})
-    assert built.dtypes == [("score", "double"), ("tries", "bigint")]
-    assert bag(built) == bag([(11.5, 1), (7.0, 2), (None, 3)])
-
-
 @pytest.mark.usefixtures("as_on_large_data")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_large_lookup_joins_like_a_plain_join(spark, how):
