@@ -7,6 +7,8 @@ import zstandard
 
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+_JUMP = 255
+
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """A bijection on unsigned 64-bit integers in which every bit affects all (SplitMix64)."""
@@ -94,6 +96,25 @@ def unpack(column: pa.Array | pa.ChunkedArray, dtype: np.dtype) -> tuple[np.ndar
     return values, (edges - edges[0]) // np.dtype(dtype).itemsize
 
 
+def pack_ids(ids: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """Like ``pack``, as a byte for each small step up and a full value for each other jump."""
+    steps = np.diff(ids, prepend=0)
+    firsts = offsets[:-1][np.diff(offsets) > 0]
+    steps[firsts] = ids[firsts]
+    jumps = np.flatnonzero(steps.view(np.uint64) >= _JUMP)
+    small_steps = steps.view(np.uint64).clip(max=_JUMP).astype(np.uint8)
+    return pack(small_steps, offsets), pack(steps[jumps], np.searchsorted(jumps, offsets))
+
+
+def unpack_ids(small_steps: pa.Array, jumps: pa.Array) -> np.ndarray:
+    """The ids that ``pack_ids`` was given, for any selection of its lists."""
+    steps, offsets = unpack(small_steps, np.uint8)
+    totals = np.append(0, steps)
+    totals[totals == _JUMP] = unpack(jumps, np.int64)[0]
+    np.cumsum(totals, out=totals)
+    return totals[1:] - np.repeat(totals[offsets[:-1]], np.diff(offsets))
+
+
 def squeeze(values: np.ndarray) -> bytes:
     """Compress non-negative integers, with their bytes regrouped from lowest to highest."""
     width = max((int(values.max(initial=0)).bit_length() + 7) // 8, 1)

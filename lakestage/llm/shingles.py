@@ -17,9 +17,11 @@ from lakestage.llm.arrays import (
     offsets_of,
     owners_of,
     pack,
+    pack_ids,
     ranges,
     run_offsets,
     unpack,
+    unpack_ids,
 )
 from lakestage.llm.batches import pieces, sorted_groups
 from lakestage.llm.frames import shuffle_partitions, store
@@ -87,7 +89,7 @@ class ShingleCensus:
         reader = self._reader
         packets = self._docs.mapInArrow(
             lambda batches: reader.send(batches, common, shards),
-            "shard int, remainders binary, holders binary, runs binary",
+            "shard int, remainders binary, steps binary, jumps binary, runs binary",
         )
         by_shard = packets.repartitionById(shuffle_partitions(spark), F.col("shard"))
         fields = ", ".join(f"{name} long" for name in _RUN)
@@ -137,11 +139,13 @@ class _SetReader:
             shingles, holders = shingles[~is_common], holders[~is_common]
             order, targets, edges = deal(shingles, shards)
             edges = np.append(edges, edges[-1])
+            steps, jumps = pack_ids(holders[order], edges)
             yield pa.record_batch(
                 {
                     "shard": np.append(targets, np.int32(ids[0] % shards)),
                     "remainders": pack(shingles[order].astype(np.uint32), edges),
-                    "holders": pack(holders[order], edges),
+                    "steps": steps,
+                    "jumps": jumps,
                     "runs": pack(runs, np.append(np.zeros(len(targets) + 1, int), len(runs))),
                 }
             )
@@ -156,7 +160,7 @@ class _SetReader:
 def _count_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for packets in sorted_groups(batches, ["shard"]):
         remainders, _ = unpack(packets["remainders"], np.uint32)
-        holders, _ = unpack(packets["holders"], np.int64)
+        holders = unpack_ids(packets["steps"], packets["jumps"])
         # Sorting values that carry their own position is several times faster than an argsort.
         ordered = remainders.astype(np.uint64) << 32 | np.arange(len(holders), dtype=np.uint64)
         ordered.sort()

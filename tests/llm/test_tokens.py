@@ -8,7 +8,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lakestage.llm.arrays import offsets_of, pack, unpack
+from lakestage.llm.arrays import offsets_of, pack, pack_ids, unpack, unpack_ids
 from lakestage.llm.batches import pieces, sorted_groups
 from lakestage.llm.frames import balanced_sample
 from lakestage.llm.shingles import shingle_sets
@@ -62,6 +62,13 @@ def test_packed_lists_come_back_also_from_a_slice():
     assert (values.tolist(), offsets.tolist()) == ([1, 2, 3, 4, 5], [0, 0, 3, 5])
 
 
+@thoroughly
+@given(st.lists(st.lists(st.integers(0, 600) | st.integers(-(2**63), 2**63 - 1))))
+def test_packed_ids_come_back_in_any_order_of_their_lists(lists):
+    columns = pack_ids(np.array(sum(lists, []), np.int64), offsets_of([len(ids) for ids in lists]))
+    assert unpack_ids(*[column[::-1] for column in columns]).tolist() == sum(lists[::-1], [])
+
+
 def test_pieces_cover_all_texts_and_groups_span_batches():
     texts = pa.array(["x" * size for size in (10, 5000, 0, 10, 900, 900)])
     assert sum((texts[piece].to_pylist() for piece in pieces(texts, 1000)), []) == texts.to_pylist()
