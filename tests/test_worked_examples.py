@@ -162,6 +162,21 @@ def test_values_against_their_declarations(run):
     )
 
 
+def test_a_typed_load_names_the_columns_that_fail(run):
+    sound = {
+        **GIVEN, "client_age": " +7 ", "client_birth_date": "02/29/2020", "dose_sequence": "NA"
+    }
+    faulty = {"client_id": None, "client_age": "6 mo", "vaccination_date": "2024-02-30"}
+    loaded = run(quality.load_typed_immunizations, sound, faulty).drop("received_at")
+    bad_columns = ["client_age", "client_id", "vaccination_date", "vaccine_name"]
+    assert bag(loaded) == bag(
+        [
+            (1, 10, date(2020, 2, 29), 7, "Flu", date(2024, 1, 5), None, "02134", [], False),
+            (1, None, None, None, None, None, None, "02134", bad_columns, True),
+        ]
+    )
+
+
 def test_where_the_two_staging_rules_part(run):
     outcomes = run(
         quality.compare_staging_rules, {}, {"apartment": None, "client_last_name": "NA"}, {
