@@ -58,17 +58,15 @@ def find_leaks(
     items = _describe_items(named, shingle_words, radius, max_index_rows)
     texts = docs.select("doc_id", _words().alias("words"))
     found = [
-        _candidates(texts, part, radius)
-        .join(F.broadcast(part.select("item", "item_ids", "weights")), "item")
-        .withColumn("shingles", _shingles(F.col("passage"), shingle_words))
-        .withColumn("similarity", _similarity(F.col("shingles"), F.col("weights")))
+        _compare(_candidates(texts, part, radius), part, shingle_words)
         .where(F.col("similarity") >= threshold)
-        .select("doc_id", F.inline("item_ids"), "start", "similarity")
+        .select("doc_id", "item", "start", "similarity")
         for part in _parts(items)
     ]
     first_closest = F.min_by("start", F.struct(-F.col("similarity"), "start"))
     return (
         reduce(DataFrame.union, found)
+        .join(named.join(items, "item_words").select("item", "item_id"), "item")
         .groupBy("doc_id", "item_id")
         .agg(first_closest.alias("start"), F.max("similarity").alias("similarity"))
     )
@@ -103,7 +101,7 @@ def _similarity(shingles: Column, weights: Column) -> Column:
 def _describe_items(
     named: DataFrame, shingle_words: int, radius: int, max_index_rows: int
 ) -> DataFrame:
-    """Each distinct item with its ids, size class, shingle ``weights`` and index ``part``."""
+    """Each distinct item with its number, size class, shingle ``weights`` and index ``part``."""
     length = F.size("item_words")
     size_class = F.coalesce(
         *[
@@ -117,8 +115,8 @@ def _describe_items(
     keys_per_window = BLOCKS * len(block_flips(radius))
     distinct = (
         named.where(length >= shingle_words)
-        .groupBy("item_words")
-        .agg(F.collect_set(F.struct("item_id")).alias("item_ids"))
+        .select("item_words")
+        .distinct()
         .withColumn("size_class", size_class)
         .withColumn("index_rows", (length - size_class.width + 1).cast("long") * keys_per_window)
     )
@@ -183,7 +181,26 @@ def _candidates(texts: DataFrame, items: DataFrame, radius: int) -> DataFrame:
             "doc_id",
             "item",
             start.alias("start"),
-            F.slice("words", start + 1, F.col("length")).alias("passage"),
+            F.concat_ws(" ", F.slice("words", start + 1, F.col("length"))).alias("passage"),
         )
+    )
+
+
+def _compare(candidates: DataFrame, items: DataFrame, shingle_words: int) -> DataFrame:
+    """Add the ``similarity`` to each distinct candidate for which it is above zero.
+
+    Most candidates merely repeat the same few function words as the item. They hold none of its
+    shingles, which a search for those tells before anything is shuffled.
+    """
+    described = F.broadcast(items.select("item", "weights").alias("described"))
+    holds_shingle = F.exists(F.map_keys("weights"), lambda key: F.contains("passage", key))
+    is_possible = (F.col("candidate.item") == F.col("described.item")) & holds_shingle
+    return (
+        candidates.alias("candidate")
+        .join(described, is_possible, "left_semi")
         .distinct()
+        .join(described, "item")
+        .withColumn("words", F.split("passage", " "))
+        .withColumn("shingles", _shingles(F.col("words"), shingle_words))
+        .withColumn("similarity", _similarity(F.col("shingles"), F.col("weights")))
     )
