@@ -3,24 +3,30 @@
 After Gustedt, "Efficient sampling of random permutations" (2008). The matrix says how many rows
 each partition sends to each shard, and is drawn with the law that a uniform permutation would give
 it. Partitions permute their rows and cut them by the matrix, and shards permute what they receive.
+
+A column of the matrix is a *receiver*. That is one shard, or, if a column for each would make the
+matrix too large to broadcast, a few neighbouring shards that deal its permuted rows out in turn.
+The law is the same either way, and the number of shards never limits the number of tasks.
 """
 
 from math import ceil, isqrt
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakestage.llm.frames import literal_table, shuffle_partitions, store
 
-# Bounds the two broadcast tables: the matrix, and the first slot of each segment of a shard.
+# Bounds the two broadcast tables: the matrix, and where each segment of a receiver starts.
 MAX_CELLS = 2**19
 SEGMENT_ROWS = 100_000
 # ``monotonically_increasing_id`` counts a partition's rows in this many low bits.
 _RANK_BITS = 33
 
 
-def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
+def shuffle_into_shards(
+    rows: DataFrame, shards: int, seed: int = 0, max_cells: int = MAX_CELLS
+) -> DataFrame:
     """Add ``shard``, from 0, and ``slot``, the gapless position in the shard from 0.
 
     Shard sizes differ by at most one row, the larger ones first, and every arrangement of the rows
@@ -28,23 +34,32 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     any other. The same ``seed`` on the same partitions gives the same shuffle. The first
     permutation is stored, so a lost executor changes no row's place.
     """
-    if not 0 < shards <= MAX_CELLS:
-        raise ValueError(f"The number of shards must be from 1 to {MAX_CELLS}")
+    if shards < 1:
+        raise ValueError("There must be at least one shard")
     spark = rows.sparkSession
-    permuted = _permute_partitions(rows.coalesce(MAX_CELLS // shards), seed)
+    permuted = _permute_partitions(rows.coalesce(max_cells), seed)
     sizes = dict(sorted(permuted.groupBy("partition").count().collect()))
-    matrix = communication_matrix(list(sizes.values()), shards, np.random.default_rng(seed))
+    span = ceil(shards / (max_cells // max(len(sizes), 1)))
+    capacities = receiver_sizes(sum(sizes.values()), shards, span)
+    matrix = communication_matrix(list(sizes.values()), capacities, np.random.default_rng(seed))
     cuts = literal_table(
         spark,
         [{"partition": key, "cuts": sent.cumsum().tolist()} for key, sent in zip(sizes, matrix)],
         "partition long, cuts array<long>",
     )
-    shard = F.size(F.filter("cuts", lambda cut: cut <= F.col("rank")))
-    addressed = permuted.join(F.broadcast(cuts), "partition").withColumn("shard", shard)
-    tasks = max(sum(sizes.values()) / SEGMENT_ROWS, 4 * shuffle_partitions(spark))
-    placed = _permute_shards(addressed, min(ceil(tasks / shards), MAX_CELLS // shards), seed)
-    row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
-    return placed.select(row.alias("row")).select("row.*")
+    receiver = _count_up_to(F.col("rank"), F.col("cuts"), len(capacities))
+    addressed = permuted.join(F.broadcast(cuts), "partition").withColumn("receiver", receiver)
+    tasks = max(sum(capacities) / SEGMENT_ROWS, 4 * shuffle_partitions(spark))
+    segments = min(ceil(tasks / len(capacities)), max_cells // len(capacities))
+
+    first_shard, position = F.col("receiver") * span, F.col("position")
+    sharing = F.least(shards - first_shard, F.lit(span))
+    placed = (
+        F.col("row")
+        .withField("shard", (first_shard + position % sharing).cast("int"))
+        .withField("slot", F.floor(position / sharing))
+    )
+    return _permute_receivers(addressed, segments, seed).select(placed.alias("row")).select("row.*")
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -53,18 +68,26 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     ordered.write.partitionBy("shard").parquet(path)
 
 
-def communication_matrix(sizes: list[int], shards: int, random: np.random.Generator) -> np.ndarray:
-    """How many rows each partition of the given size sends to each shard."""
-    each, larger = divmod(sum(sizes), shards)
-    free = [each + (shard < larger) for shard in range(shards)]
-    matrix = np.zeros((len(sizes), shards), np.int64)
+def receiver_sizes(rows: int, shards: int, span: int = 1) -> list[int]:
+    """How many of the rows each run of ``span`` shards holds."""
+    each, larger = divmod(rows, shards)
+    edges = np.append(np.arange(0, shards, span), shards)
+    return np.diff(edges * each + np.minimum(edges, larger)).tolist()
+
+
+def communication_matrix(
+    sizes: list[int], capacities: list[int], random: np.random.Generator
+) -> np.ndarray:
+    """How many rows each partition of the given size sends to each receiver, to fill it exactly."""
+    free = list(capacities)
+    matrix = np.zeros((len(sizes), len(free)), np.int64)
     for partition, unsent in enumerate(sizes):
         free_later = sum(free)
-        for shard in range(shards):
-            free_later -= free[shard]
-            sent = hypergeometric(free[shard], free_later, unsent, random)
-            matrix[partition, shard] = sent
-            free[shard] -= sent
+        for receiver, room in enumerate(free):
+            free_later -= room
+            sent = hypergeometric(room, free_later, unsent, random)
+            matrix[partition, receiver] = sent
+            free[receiver] -= sent
             unsent -= sent
     return matrix
 
@@ -100,21 +123,31 @@ def _permute_partitions(rows: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _permute_shards(addressed: DataFrame, segments: int, seed: int) -> DataFrame:
-    """Exchange the rows and give each a random ``slot`` in its shard.
+def _count_up_to(value: Column, ascending: Column, length: int) -> Column:
+    """How many of the ``length`` elements are at most ``value``, found by bisection."""
+    steps = F.lit([2**bit for bit in reversed(range(length.bit_length()))])
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(ascending, count + step - 1) <= value, count + step).otherwise(count)
+
+    return F.aggregate(steps, F.lit(0), advance)
+
+
+def _permute_receivers(addressed: DataFrame, segments: int, seed: int) -> DataFrame:
+    """Exchange the rows and give each a random ``position`` in its receiver.
 
-    A shard is too large for one task, so its rows fall into random segments that are ordered apart.
+    A receiver is too large for one task, so its rows fall into random segments, ordered apart.
     """
     draw = F.xxhash64(F.lit(seed), "partition", "rank")
     drawn = addressed.select(
-        "row", "shard", "partition", "rank", F.pmod(draw, F.lit(segments)).alias("segment")
+        "row", "receiver", "partition", "rank", F.pmod(draw, F.lit(segments)).alias("segment")
     )
-    through_segment = F.sum("count").over(Window.partitionBy("shard").orderBy("segment"))
+    through_segment = F.sum("count").over(Window.partitionBy("receiver").orderBy("segment"))
     starts = (
-        drawn.groupBy("shard", "segment")
+        drawn.groupBy("receiver", "segment")
         .count()
-        .select("shard", "segment", (through_segment - F.col("count")).alias("start"))
+        .select("receiver", "segment", (through_segment - F.col("count")).alias("start"))
     )
-    in_segment = Window.partitionBy("shard", "segment").orderBy(draw, "partition", "rank")
-    slot = F.col("start") + F.row_number().over(in_segment) - 1
-    return drawn.join(F.broadcast(starts), ["shard", "segment"]).withColumn("slot", slot)
+    in_segment = Window.partitionBy("receiver", "segment").orderBy(draw, "partition", "rank")
+    position = F.col("start") + F.row_number().over(in_segment) - 1
+    return drawn.join(F.broadcast(starts), ["receiver", "segment"]).withColumn("position", position)

@@ -7,11 +7,14 @@ from zlib import crc32
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from lakestage.llm import plans
 from lakestage.llm.sharding import (
+    MAX_CELLS,
     communication_matrix,
     hypergeometric,
+    receiver_sizes,
     shuffle_into_shards,
     write_shards,
 )
@@ -32,26 +35,34 @@ def test_draws_follow_the_hypergeometric_law():
 
 def test_the_matrix_has_exact_margins():
     sizes = [0, 7, 10**6, 1, 333]
-    matrix = communication_matrix(sizes, 6, np.random.default_rng(0))
+    matrix = communication_matrix(sizes, receiver_sizes(sum(sizes), 6), np.random.default_rng(0))
     assert matrix.min() >= 0 and matrix.sum(axis=1).tolist() == sizes
     assert matrix.sum(axis=0).tolist() == [166_724] * 3 + [166_723] * 3
 
 
 @pytest.mark.usefixtures("as_on_large_data")
-def test_the_order_is_random_and_repeatable(spark, written_plans):
+@pytest.mark.parametrize("max_cells", [MAX_CELLS, 10], ids=["own-columns", "shared-columns"])
+def test_the_order_is_random_and_repeatable(spark, written_plans, max_cells):
     rows = spark.range(20_003, numPartitions=5)
-    sharded = shuffle_into_shards(rows, 4)
+    sharded, again, reseeded = (shuffle_into_shards(rows, 4, seed, max_cells) for seed in (0, 0, 1))
     places = sharded.orderBy("id").toPandas()
     assert bag(zip(places.shard, places.slot)) == bag((n % 4, n // 4) for n in range(20_003))
     assert places.corr().abs().to_numpy()[np.triu_indices(3, 1)].max() < 0.03
     assert (places.shard.diff() == 0).mean() == pytest.approx(0.25, abs=0.015)
     assert (places.slot.diff() > 0).mean() == pytest.approx(0.5, abs=0.015)
-    assert bag(shuffle_into_shards(rows, 4)) == bag(sharded) != bag(
-        shuffle_into_shards(rows, 4, seed=1)
-    )
+    assert bag(again) == bag(sharded) != bag(reseeded)
     assert_native([*written_plans, physical_plan(sharded)])
 
 
+@pytest.mark.parametrize("shards", [13, 997, 1_000_000])
+def test_many_shards_cost_no_parallelism(spark, shards):
+    rows = spark.range(3001, numPartitions=6).withColumn("task", F.spark_partition_id())
+    places = shuffle_into_shards(rows, shards, max_cells=30).toPandas()
+    assert (places.id.nunique(), places.task.nunique()) == (3001, 6)
+    expected = [(n % shards, n // shards) for n in range(3001)]
+    assert bag(zip(places.shard, places.slot)) == bag(expected)
+
+
 def test_odd_rows(spark, tmp_path):
     rows = [(None, None), (1, ""), (2, "é🙂" * 100_000), *[(3, "copy")] * 40]
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
