@@ -2,6 +2,7 @@
 
 import re
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 
 # Digits, lower-case letters and everything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -11,8 +12,8 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 class Template:
     """A passage that shows a licence. Its mandatory key phrases stand in square brackets.
 
-    A text may replace other words of the passage, but may not shift them. So a template should be
-    a single sentence without variable parts such as names; a label can have many templates.
+    A text may replace other words of the passage, and add or leave out a few. So a template should
+    be a single sentence without long variable parts; a label can have many templates.
     """
 
     label: str
@@ -23,11 +24,12 @@ class Template:
         return re.findall(WORD, self.text.lower())
 
     @property
-    def mandatory(self) -> list[int]:
-        """The positions of the words of the key phrases."""
+    def key_phrases(self) -> list[list[int]]:
+        """For each key phrase, the positions of its words."""
         parts = re.split(r"[\[\]]", self.text.lower())
-        in_brackets = [at % 2 for at, part in enumerate(parts) for _ in re.findall(WORD, part)]
-        return [position for position, is_key in enumerate(in_brackets) if is_key]
+        edges = accumulate((len(re.findall(WORD, part)) for part in parts), initial=0)
+        positions = [list(range(start, end)) for start, end in pairwise(edges)]
+        return [phrase for phrase in positions[1::2] if phrase]
 
 
 # The bare names of three families of licences.
@@ -59,14 +61,14 @@ NOTICES = (
     Template("cc-by-sa", "[CC BY-SA]"),
     Template("cc-by-sa", "[Creative Commons Attribution-ShareAlike]"),
     Template("cc0", "[CC0 1.0]"),
-    Template("gpl-2.0", "[GNU General Public License], version [2]"),
+    Template("gpl-2.0", "[GNU General Public License], [version 2]"),
     Template(
         "gpl-2.0",
         "[GNU General Public License] as published by the Free Software Foundation; "
         "either [version 2] of the License",
     ),
     Template("gpl-2.0", "[SPDX-License-Identifier: GPL-2.0]"),
-    Template("gpl-3.0", "[GNU General Public License], version [3]"),
+    Template("gpl-3.0", "[GNU General Public License], [version 3]"),
     Template(
         "gpl-3.0",
         "[GNU General Public License] as published by the Free Software Foundation, "

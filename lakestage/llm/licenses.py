@@ -3,13 +3,13 @@
 The texts are read once, for the places of all words that occur in some template. A document's
 rarest such words, by their IDF in the whole corpus, name the templates that it may hold. Their
 postings are then intersected with the document by relative position: words that imply the same
-start belong to one match.
+start form a run, and runs whose starts lie close together form a match.
 """
 
 from collections.abc import Mapping, Sequence
 from math import log
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakestage.llm.frames import literal_table, store
@@ -21,23 +21,30 @@ _MATCHES = "array<struct<start: long, template: int, label: string, coverage: do
 
 
 def find_licenses(
-    docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_coverage: float = 0.7
+    docs: DataFrame,
+    templates: Sequence[Template] = TEMPLATES,
+    min_coverage: float = 0.7,
+    max_shift: int = 3,
 ) -> DataFrame:
     """One row per row of ``docs``, with its ``doc_id``, ``n_words`` and ``matches``.
 
-    A template matches wherever all its key phrases, and words worth ``min_coverage`` of its IDF,
-    stand at their own distances from one another. Case and punctuation are ignored. Each match
-    has its ``start`` in words from 0, the number of its ``template``, its ``label`` and its
-    ``coverage``. Matches may overlap and are sorted by start, then template.
+    A template matches at its first key phrase if all its other key phrases, each unbroken, and
+    words worth ``min_coverage`` of its IDF stand within ``max_shift`` words of their places. Case
+    and punctuation are ignored. Each match has the ``start`` that the first key phrase implies, in
+    words from 0, the number of its ``template``, its ``label`` and its ``coverage``. Matches may
+    overlap and are sorted by start, then template.
 
     A null or empty text has no words and no matches. Rows with null or repeated ids each get their
     own result. The work for a text grows in proportion to its length.
     """
     if not 0 < sum(len(template.words) for template in templates) <= MAX_POSTINGS:
         raise ValueError(f"The templates must have from 1 to {MAX_POSTINGS} words in all")
+    if not all(template.key_phrases for template in templates):
+        raise ValueError("Every template needs a key phrase")
     vocabulary = sorted({word for template in templates for word in template.words})
     located = store(_locate_words(docs, vocabulary)).rows
-    matches = _matches(located, templates, _idf(located, vocabulary), min_coverage)
+    idf = _idf(located, vocabulary)
+    matches = _matches(located, templates, idf, min_coverage, max_shift)
     match = F.struct("start", "template", "label", "coverage")
     per_row = matches.groupBy("row").agg(F.sort_array(F.collect_list(match)).alias("matches"))
     return located.join(per_row, "row", "left").select(
@@ -82,43 +89,63 @@ def _rare_words(template: Template, idf: Mapping[str, float], min_coverage: floa
 
 
 def _matches(
-    located: DataFrame, templates: Sequence[Template], idf: Mapping[str, float], min_coverage: float
+    located: DataFrame,
+    templates: Sequence[Template],
+    idf: Mapping[str, float],
+    min_coverage: float,
+    max_shift: int,
 ) -> DataFrame:
     entries = [
         {
             "template": number,
             "label": template.label,
             "rare": _rare_words(template, idf, min_coverage),
-            "mandatory": template.mandatory,
+            "key_phrases": template.key_phrases,
+            "words": template.words,
+            "idfs": [idf[word] for word in template.words],
             "total": sum(idf[word] for word in template.words),
-            "postings": [
-                {"word": word, "offset": offset, "idf": idf[word]}
-                for offset, word in enumerate(template.words)
-            ],
         }
         for number, template in enumerate(templates)
     ]
     index = literal_table(
         located.sparkSession,
         entries,
-        "template int, label string, rare array<string>, mandatory array<int>, total double,"
-        "postings array<struct<word: string, offset: int, idf: double>>",
+        "template int, label string, rare array<string>, key_phrases array<array<int>>,"
+        "words array<string>, idfs array<double>, total double",
     )
     all_rare = F.lit(sorted({word for entry in entries for word in entry["rare"]}))
     suspects = located.select(
         "row", "places", F.array_intersect("places.word", all_rare).alias("rarest")
     ).where(F.size("rarest") > 0)
-    aligned = (
+    postings = index.select("template", "rare", F.posexplode("words").alias("offset", "word"))
+    runs = (
         suspects.select("row", "rarest", F.inline("places"))
-        .join(F.broadcast(index.select("template", "rare", F.inline("postings"))), "word")
+        .join(F.broadcast(postings), "word")
         .where(F.arrays_overlap("rarest", "rare"))
         .groupBy("row", "template", (F.col("at") - F.col("offset")).cast("long").alias("start"))
-        .agg(F.sum("idf").alias("found"), F.collect_list("offset").alias("offsets"))
+        .agg(F.collect_list("offset").alias("run"))
     )
-    has_key_phrases = F.size(F.array_except("mandatory", "offsets")) == 0
+    verified = _verify(runs, index.drop("words", "rare"), max_shift)
+    return verified.where(F.col("coverage") >= min_coverage)
+
+
+def _verify(runs: DataFrame, index: DataFrame, max_shift: int) -> DataFrame:
+    """The runs that hold a first key phrase and have the others nearby, with their ``coverage``."""
+
+    def holds(run: Column, phrase: Column) -> Column:
+        return F.size(F.array_except(phrase, run)) == 0
+
+    def is_nearby(phrase: Column) -> Column:
+        return F.exists("nearby", lambda run: holds(run, phrase))
+
+    by_start = Window.partitionBy("row", "template").orderBy("start")
+    nearby = F.collect_list("run").over(by_start.rangeBetween(-max_shift, max_shift))
+    offsets = F.array_distinct(F.flatten("nearby"))
+    found = F.aggregate(offsets, F.lit(0.0), lambda total, offset: total + F.col("idfs")[offset])
     return (
-        aligned.join(F.broadcast(index.drop("postings", "rare")), "template")
-        .withColumn("coverage", F.round(F.col("found") / F.col("total"), 9))
-        .where((F.col("coverage") >= min_coverage) & has_key_phrases)
+        runs.withColumn("nearby", nearby)
+        .join(F.broadcast(index), "template")
+        .where(holds(F.col("run"), F.col("key_phrases")[0]) & F.forall("key_phrases", is_nearby))
+        .withColumn("coverage", F.round(found / F.col("total"), 9))
         .withColumn("start", F.greatest("start", F.lit(0)))
     )

@@ -6,7 +6,7 @@ from random import Random
 import pytest
 
 from lakestage.llm import plans
-from lakestage.llm.license_templates import TEMPLATES
+from lakestage.llm.license_templates import TEMPLATES, Template
 from lakestage.llm.licenses import find_licenses
 from tests.llm.corpus import Writer, assert_native, documents
 from tests.support import bag, physical_plan
@@ -23,9 +23,8 @@ def by_every_position(text):
         if words[at : at + len(name.split())] == name.split()
     ]
     starts, labels = [at for at, _ in places], sorted({label for _, label in places})
-    return len(words), len(places), min(starts, default=None), max(starts, default=None), ",".join(
-        labels
-    )
+    first, last = min(starts, default=None), max(starts, default=None)
+    return len(words), len(places), first, last, ",".join(labels)
 
 
 @pytest.mark.usefixtures("as_on_large_data")
@@ -56,6 +55,12 @@ def test_notices_tolerate_other_words_but_not_other_key_phrases(spark):
         (bsd.replace("permitted", "forbidden"), "bsd", False),
         (" ".join(reversed(bsd.split())), "bsd", False),
         ("GNU General Public License, version 2", "gpl-3.0", False),
+        ("GNU General Public License, version 2, section 3", "gpl-3.0", False),
+        ("GNU General Public License (the GPL), version 3", "gpl-3.0", True),
+        ("Licensed under the Apache License 2.0", "apache-2.0", True),
+        (bsd.replace("modification", "any kind of modification"), "bsd", True),
+        (bsd.replace("modification", "any other kind of modification"), "bsd", False),
+        (bsd.replace("are permitted", "are not permitted"), "bsd", False),
     ]
     docs = documents(
         spark, [(n, f"Some words first. {text}") for n, (text, _, _) in enumerate(cases)]
@@ -65,5 +70,10 @@ def test_notices_tolerate_other_words_but_not_other_key_phrases(spark):
         assert ((label, 3) in {(match.label, match.start) for match in row.matches}) == is_expected
 
 
+def test_a_template_without_a_key_phrase_is_refused(spark):
+    with pytest.raises(ValueError, match="key phrase"):
+        find_licenses(documents(spark, []), [Template("vague", "free to use")])
+
+
 def test_an_empty_table(spark):
     assert find_licenses(documents(spark, [])).collect() == []
