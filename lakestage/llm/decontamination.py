@@ -49,16 +49,17 @@ def find_leaks(
     any other shingle weighs one. Case and punctuation are ignored.
 
     The index is broadcast in parts of about ``max_index_rows``, each of which takes one scan of
-    the documents. Only candidate passages are shuffled.
+    the documents; by default a part holds some 60,000 short items. Only candidate passages are
+    shuffled.
 
     Null and empty texts match nothing, nor do items shorter than a shingle. Items with equal words
     are each reported. Null ids are passed on, and repeated rows are reported once.
     """
     named = benchmark.select("item_id", _words().alias("item_words"))
-    items = _describe_items(named, shingle_words, radius, max_index_rows)
+    items = _describe_items(named, shingle_words, max_index_rows)
     texts = docs.select("doc_id", _words().alias("words"))
     found = [
-        _compare(_candidates(texts, part, radius), part, shingle_words)
+        _compare(_candidates(texts, part, radius, max_index_rows), part, shingle_words)
         .where(F.col("similarity") >= threshold)
         .select("doc_id", "item", "start", "similarity")
         for part in _parts(items)
@@ -98,9 +99,7 @@ def _similarity(shingles: Column, weights: Column) -> Column:
     return F.round(shared / (whole_item + F.size(F.array_except(shingles, in_item))), 9)
 
 
-def _describe_items(
-    named: DataFrame, shingle_words: int, radius: int, max_index_rows: int
-) -> DataFrame:
+def _describe_items(named: DataFrame, shingle_words: int, max_index_rows: int) -> DataFrame:
     """Each distinct item with its number, size class, shingle ``weights`` and index ``part``."""
     length = F.size("item_words")
     size_class = F.coalesce(
@@ -112,13 +111,12 @@ def _describe_items(
             for shape in reversed(SIZE_CLASSES)
         ]
     )
-    keys_per_window = BLOCKS * len(block_flips(radius))
     distinct = (
         named.where(length >= shingle_words)
         .select("item_words")
         .distinct()
         .withColumn("size_class", size_class)
-        .withColumn("index_rows", (length - size_class.width + 1).cast("long") * keys_per_window)
+        .withColumn("index_rows", (length - size_class.width + 1).cast("long") * BLOCKS)
     )
     # An item's offset among the rows of the index is unique, and so serves as its number.
     items = with_offsets(distinct, ["size_class", "item_words"], "index_rows")
@@ -141,11 +139,24 @@ def _parts(items: DataFrame) -> Iterator[DataFrame]:
     return (items.where(F.col("part") == number) for number in numbers or [0])
 
 
-def _candidates(texts: DataFrame, items: DataFrame, radius: int) -> DataFrame:
+def _with_keys(windows: DataFrame, flips: list[int]) -> DataFrame:
+    """Repeat each window for the ``key`` of each of its blocks, under each of the ``flips``."""
+    keyed = windows.withColumn("key", F.explode(block_keys(F.col("fingerprint"), F.col("width"))))
+    if not any(flips):
+        return keyed
+    flipped = keyed.withColumn("flip", F.explode(F.lit(flips)))
+    return flipped.withColumn("key", F.col("key").bitwiseXOR(F.col("flip"))).drop("flip")
+
+
+def _candidates(texts: DataFrame, items: DataFrame, radius: int, max_index_rows: int) -> DataFrame:
     """The ``passage`` at each ``start`` where a window lies within ``radius`` of an ``item``'s."""
-    widths = {width for (width,) in items.select("size_class.width").distinct().collect()}
-    shapes = [shape for shape in SIZE_CLASSES if shape.width in widths] or SIZE_CLASSES[-1:]
-    key = F.explode(block_keys(F.col("fingerprint"), F.col("width")))
+    index_rows = dict(items.groupBy("size_class.width").agg(F.sum("index_rows")).collect())
+    shapes = [shape for shape in SIZE_CLASSES if shape.width in index_rows] or SIZE_CLASSES[-1:]
+    # The same windows meet whichever side flips its bits. The index does while it has the room;
+    # beyond that, more lookups for each window cost less than more scans would.
+    flips = block_flips(radius)
+    has_room = sum(index_rows.values()) * len(flips) <= max_index_rows
+    item_flips, text_flips = (flips, [0]) if has_room else ([0], flips)
 
     length, shift = F.size("item_words"), F.col("shift")
     alignments = items.withColumn(
@@ -157,24 +168,19 @@ def _candidates(texts: DataFrame, items: DataFrame, radius: int) -> DataFrame:
         length.alias("length"),
         F.slice("item_words", shift + 1, length).alias("words"),
     )
-    index = (
-        store(window_fingerprints(alignments, shapes).drop("words"))
-        .rows.where(F.col("width") == F.col("size_class.width"))
-        .withColumn("key", key)
-        .withColumn("flip", F.explode(F.lit(block_flips(radius))))
-        .select(
-            F.col("key").bitwiseXOR(F.col("flip")).alias("key"),
-            F.col("fingerprint").alias("indexed"),
-            (F.col("at") + shift).alias("at_in_item"),
-            "item",
-            "length",
-        )
+    windows = store(window_fingerprints(alignments, shapes).drop("words")).rows
+    windows = windows.where(F.col("width") == F.col("size_class.width"))
+    index = _with_keys(windows, item_flips).select(
+        "key",
+        F.col("fingerprint").alias("indexed"),
+        (F.col("at") + shift).alias("at_in_item"),
+        "item",
+        "length",
     )
 
     start = F.greatest(F.col("at") - F.col("at_in_item"), F.lit(0))
     return (
-        window_fingerprints(texts, shapes)
-        .withColumn("key", key)
+        _with_keys(window_fingerprints(texts, shapes), text_flips)
         .join(F.broadcast(index), "key")
         .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("indexed"))) <= radius)
         .select(

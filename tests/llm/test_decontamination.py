@@ -49,7 +49,7 @@ def test_fingerprints_within_the_radius_always_share_a_key(spark, radius):
     assert all({key ^ flip for key in a for flip in flips} & set(b) for a, b in keys.collect())
 
 
-@pytest.mark.parametrize("max_index_rows", [10**6, 5000], ids=["one-part", "several-parts"])
+@pytest.mark.parametrize("max_index_rows", [10**6, 200], ids=["one-part", "several-parts"])
 def test_items_of_every_size_are_found_at_every_offset(spark, written_plans, max_index_rows):
     writer = Writer(2)
     items = {length: writer.text(length) for length in (5, 10, 11, 14, 19, 30, 39, 63, 150)}
@@ -64,6 +64,29 @@ def test_items_of_every_size_are_found_at_every_offset(spark, written_plans, max
     assert_native([*written_plans, physical_plan(leaks)])
 
 
+def test_edited_copies_against_brute_force_whichever_side_flips(spark):
+    def shingles(text):
+        words = text.split()
+        return set(zip(*(words[at:] for at in range(5))))
+
+    writer = Writer(4)
+    items = [writer.text(40 + n % 23) for n in range(200)]
+    copies = [writer.edited(item, 1) for item in items]
+    similar = {
+        n
+        for n, (one, other) in enumerate(zip(map(shingles, items), map(shingles, copies)))
+        if 5 * len(one & other) >= 4 * len(one | other)
+    }
+    texts = [f"{writer.text(n % 37)} {copy} {writer.text(9)}" for n, copy in enumerate(copies)]
+    docs, wanted = documents(spark, enumerate(texts)), benchmark(spark, enumerate(items))
+    roomy, tight = (
+        find_leaks(docs, wanted, max_index_rows=rows).collect() for rows in (4_000_000, 100_000)
+    )
+    assert bag(roomy) == bag(tight)
+    assert all(row.doc_id == row.item_id and row.doc_id in similar for row in roomy)
+    assert len(roomy) >= 0.9 * len(similar)
+
+
 def test_odd_rows_edits_and_shared_instructions(spark):
     writer = Writer(3)
     plain, long, instruction = writer.text(20), writer.words(70), writer.text(60)
