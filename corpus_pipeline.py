@@ -4,16 +4,20 @@ Each stage takes ``(spark, docs, sf_dir)`` and returns what the next one works o
 last return the columns that they were given; the last adds ``shard`` and ``slot``.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakestage.llm.cli import add_folders, start_job
 from lakestage.llm.decontamination import find_leaks, without_leaks
 from lakestage.llm.frames import store
 from lakestage.llm.jaccard import drop_near_duplicates
 from lakestage.llm.language import LanguageIdentifier
 from lakestage.llm.mixing import Mixture
 from lakestage.llm.plans import MAX_EPOCHS, MIX_BUDGET, SHARDS, SOURCE_WEIGHTS
-from lakestage.llm.sharding import shuffle_into_shards
+from lakestage.llm.sharding import shuffle_into_shards, write_shards
 from lakestage.sources.tables import read_table
 
 MIN_LANGUAGE_SCORE = 0.65
@@ -70,3 +74,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             earlier.release()
         docs, earlier = result.rows, result
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline and write a folder of Parquet files for each shard."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    add_folders(parser)
+    args = parser.parse_args(argv)
+    write_shards(run(start_job("pipeline", args.output), args.tables), args.output)
+
+
+if __name__ == "__main__":
+    main()

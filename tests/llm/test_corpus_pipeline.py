@@ -39,6 +39,14 @@ def test_each_stage_takes_effect_and_keeps_clean_documents(spark, tmp_path):
     assert bag(docs.select("shard", "slot")) == bag((n % 40, n // 40) for n in range(161))
 
 
+def test_the_command_writes_a_folder_for_each_shard(spark, tmp_path, monkeypatch, own_settings):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    documents(spark, enumerate("abc")).write.parquet(f"{tmp_path}/documents.parquet")
+    corpus_pipeline.main(["--tables", str(tmp_path), "--output", f"{tmp_path}/shards"])
+    folders = sorted(path.name for path in (tmp_path / "shards").glob("shard=*"))
+    assert folders == ["shard=0", "shard=1", "shard=2"]
+
+
 def test_an_empty_corpus(spark, tmp_path):
     documents(spark, [], COLUMNS).write.parquet(f"{tmp_path}/documents.parquet")
     write_benchmark(spark, tmp_path, [])
