@@ -12,7 +12,6 @@ from lakestage.sources.scratch import ScratchTable, materialize
 
 HOT_KEYS = 10_000
 FEWEST_HOT_ROWS = 1_000
-SALTS = 4096
 
 
 class Lookup:
@@ -56,17 +55,22 @@ def with_group_totals(
 ) -> DataFrame:
     """Add aggregates over each row's group, as a window would, but without a task per group.
 
-    ``totals`` maps each new column to ``F.sum``, ``F.min`` or ``F.max`` and its argument. A group
-    is cut into up to ``SALTS`` slices by ``spread_by``, which should vary within it. The slices are
-    aggregated, a window adds up those few rows, and each slice joins its own copy of the result.
+    ``totals`` maps each new column to an aggregate function, such as ``F.sum``, and its argument.
+    The totals of the ``HOT_KEYS`` largest groups are broadcast, and their rows are scattered by
+    ``spread_by``, which should vary within a group. Only the other groups meet their totals in the
+    shuffle; each has under ``FEWEST_HOT_ROWS`` rows, or under one ``HOT_KEYS``-th of all.
     The keys must not be null, and ``rows`` are read twice, so costly ones should be stored first.
     """
-    sliced = rows.withColumn("_slice", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
-    per_slice = sliced.groupBy(*keys, "_slice").agg(
-        *[aggregate(value).alias(name) for name, (aggregate, value) in totals.items()]
+    values = F.struct(*[function(value).alias(name) for name, (function, value) in totals.items()])
+    groups = rows.groupBy(*keys).agg(values.withField("_rows", F.count("*")).alias("_totals"))
+    size = F.col("_totals._rows")
+    hot = groups.where(size >= FEWEST_HOT_ROWS).orderBy(size.desc(), *keys).limit(HOT_KEYS)
+    marked = rows.join(F.broadcast(hot.withColumnRenamed("_totals", "_hot")), list(keys), "left")
+    salt = F.when(F.col("_hot").isNotNull(), F.xxhash64(spread_by)).otherwise(F.xxhash64(*keys))
+    joined = marked.withColumn("_salt", salt).join(
+        groups.withColumn("_salt", F.xxhash64(*keys)), [*keys, "_salt"], "left"
     )
-    group = Window.partitionBy(*keys)
-    per_group = per_slice.withColumns(
-        {name: aggregate(F.col(name)).over(group) for name, (aggregate, _) in totals.items()}
+    found = F.coalesce("_hot", "_totals")
+    return joined.withColumns({name: found[name] for name in totals}).drop(
+        "_salt", "_hot", "_totals"
     )
-    return sliced.join(per_group, [*keys, "_slice"]).drop("_slice")

@@ -78,12 +78,15 @@ def test_a_large_lookup_joins_like_a_plain_join(spark, how):
     assert bag(joined) == bag(rows.join(entries, "k", how))
 
 
-def test_group_totals_reach_every_row(spark):
-    rows = [(n, "hot" if n % 3 else f"k{n % 2}") for n in range(300)]
+@pytest.mark.usefixtures("as_on_large_data")
+def test_group_totals_reach_every_row_and_scatter_a_hot_group(spark):
+    rows = [(n, "hot" if n % 3 else f"k{n % 2}") for n in range(3000)]
     totals = {"total": (F.sum, F.col("n")), "least": (F.min, F.col("n"))}
     groups = {key: [n for n, other in rows if other == key] for _, key in rows}
     found = with_group_totals(table(spark, "n int, k string", rows), ["k"], "n", totals)
     assert bag(found) == bag((key, n, sum(groups[key]), min(groups[key])) for n, key in rows)
+    tasks = bag(found.select("k", "total", F.spark_partition_id()))
+    assert sorted(key for key, *_ in tasks) == ["hot"] * 4 + ["k0", "k1"]
 
 
 @pytest.mark.usefixtures("as_on_large_data")
