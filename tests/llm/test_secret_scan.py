@@ -9,7 +9,7 @@ import pytest
 
 from lakestage.llm import plans
 from lakestage.llm.crf import OUTSIDE, ChainTagger, viterbi
-from lakestage.llm.secret_scan import SecretScanner
+from lakestage.llm.secret_scan import RULES, SecretScanner
 from tests.llm.corpus import Writer, documents
 
 HEX = "0123456789abcdef" * 2
@@ -84,7 +84,7 @@ def rule_spans(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [(f"(?ai){assign}", 2, 8), ("AKIA[A-Z0-9]+", 0, 16), ("[0-9a-f]+", 0, 32)]
     spans = [
-        (match.start(group), order, match.end(group))
+        (match.start(), order, match.end())
         for order, (pattern, group, shortest) in enumerate(rules)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -115,6 +115,11 @@ def test_the_rules_on_odd_rows(spark, tmp_path):
         assert [span for span in row.spans.split(",") if span and "crf" not in span] == expected
 
 
+def test_an_assignment_spans_its_name_but_is_judged_by_its_value():
+    text = "é Token: 'abcd1234' password = abcd123"
+    assert (RULES[0].spans(text), RULES[0].secret_spans(text)) == ([(2, 18)], [(10, 18)])
+
+
 def test_an_empty_table(spark):
     docs = documents(spark, [])
     assert SecretScanner.fit(docs).scan(docs).collect() == []
