@@ -28,7 +28,7 @@ def export_by_county(doses: DataFrame, export: Dataset) -> DataFrame:
 def county_manifest(export: Dataset) -> DataFrame:
     """Per county: its files, records, distinct clients and records with an address."""
     return (
-        export.read_located()
+        export.read_single_files()
         .groupBy(_county().alias("county"))
         .agg(
             F.countDistinct(SOURCE_FILE).alias("files"),

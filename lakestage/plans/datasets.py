@@ -10,7 +10,7 @@ from lakestage import registry
 from lakestage.jobs.exports import export_by_county
 from lakestage.plans import sql
 from lakestage.sources import catalog
-from lakestage.sources.datasets import Lake
+from lakestage.sources.datasets import SOURCE_FILE, Lake
 from lakestage.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
@@ -76,7 +76,8 @@ def write_single_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deliver the dose log as one CSV file. ``data_files`` counts the files found afterwards."""
     log = Lake.scratch(spark).dataset(registry.SILVER, _DOSE_LOG)
     log.append(_dose_log(spark, tables_dir, "immunizations"), single_file=True)
-    return log.read().withColumn("data_files", F.lit(len(log.files())).cast("bigint"))
+    delivered = log.read_single_files().drop(SOURCE_FILE)
+    return delivered.withColumn("data_files", F.lit(len(log.files())).cast("bigint"))
 
 
 WRITE_SINGLE_FILE_SQL = f"SELECT {_LOGGED_SQL}, 1::BIGINT AS data_files FROM immunizations"

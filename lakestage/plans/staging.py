@@ -11,7 +11,7 @@ from lakestage.jobs.staging import StagingJob, stage_partial, stage_uploads
 from lakestage.operators.columns import union_by_name
 from lakestage.operators.uploads import uploads_under
 from lakestage.plans import sql
-from lakestage.sources.datasets import Lake
+from lakestage.sources.datasets import SOURCE_FILE, Lake
 from lakestage.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
@@ -90,7 +90,7 @@ def stage_immunization_interactive(spark: SparkSession, tables_dir: str) -> Data
     job = _job_on(spark, tables_dir, "immunization_updates", "stage-delivery")
     report = job.run_interactive()
     logger.info("Staged %d records, among them %s", report.records, report.preview)
-    return job.target.read()
+    return job.target.read_single_files().drop(SOURCE_FILE)
 
 
 _UPDATE_TEXT = (

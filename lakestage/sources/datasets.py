@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StringType, StructType
 
 from lakestage.errors import DatasetError
-from lakestage.sources import scratch, single_files, swaps, task_files
+from lakestage.sources import csv_lines, scratch, single_files, swaps, task_files
 from lakestage.sources.formats import CSV, FORMATS, FileFormat
 from lakestage.sources.storage import Storage
 
@@ -146,9 +146,20 @@ class Dataset:
             schema = schema or self.declared_schema()
             options = self.read_options(schema)
             scan = self.lake.spark.read.load(self.path, self.file_format.source, schema, **options)
-            uri = F.col("_metadata.file_path")
-            path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-            return scan.withColumn(SOURCE_FILE, F.substr(path, F.lit(len(self.path) + 2)))
+            return self._located(scan)
+
+    def read_single_files(self) -> DataFrame:
+        """Like ``read_located``, but many tasks share each file, as suits those written whole.
+
+        This costs a shuffle, and is only for CSV files that this library wrote.
+        """
+        self.require_flat_csv()
+        with self.reading():
+            schema = self.declared_schema()
+            if schema is None:
+                raise OSError("its files were not written by this library")
+            lines = self.lake.spark.read.text(self.path, lineSep="\n", recursiveFileLookup=True)
+            return csv_lines.parse_lines(self._located(lines), schema, SOURCE_FILE)
 
     def read_options(self, schema: StructType | None) -> dict[str, object]:
         """Options for a scan. Text records are padded or cut, but typed ones must fit exactly."""
@@ -278,6 +289,10 @@ class Dataset:
         if self.file_format is not CSV or self.partition_by is not None:
             raise DatasetError(f"Dataset {self} is not an unpartitioned CSV dataset")
 
+    def _located(self, scan: DataFrame) -> DataFrame:
+        path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+        return scan.withColumn(SOURCE_FILE, F.substr(path, F.lit(len(self.path) + 2)))
+
     def _write_declaration(self, folder: str, schema: StructType) -> None:
         declared = {
             "format": self.file_format.source,
