@@ -1,19 +1,22 @@
 """Reading the Parquet tables that plans start from."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakestage.session import size_setting
 from lakestage.sources.storage import Storage
 
 _FEWEST_TASKS = 3
+# Rows take several times as much room in a shuffle as in Parquet.
+_STORED_BYTES_PER_TASK = 16 * 1024 * 1024
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
     """The table stored as ``<tables_dir>/<name>.parquet``.
 
     A small table may be a single row group, which only one task can read. Jobs that do much work
-    per row pass ``spread`` to deal such a table out to all cores. A table that is large enough to
-    give every core a split of its own is never shuffled for this.
+    per row pass ``spread`` to deal such a table out to all cores. A table is never shuffled for
+    this if it gives every core a split of its own, or if its row groups already keep half busy.
     """
     path = f"{tables_dir}/{name}.parquet"
     rows = spark.read.parquet(path)
@@ -21,6 +24,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = F
         return rows
     tasks = max(spark.sparkContext.defaultParallelism, _FEWEST_TASKS)
     split_bytes = size_setting(spark, "spark.sql.files.maxPartitionBytes")
-    is_small = Storage(spark, path).size(path) < tasks * split_bytes
+    size = Storage(spark, path).size(path)
+    if size >= tasks * split_bytes or _speedup(rows) >= tasks / 2:
+        return rows
     # Dealing by position in the file needs no sort to come out the same after a retry.
-    return rows.repartition(tasks, "_metadata.row_index") if is_small else rows
+    return rows.repartition(max(tasks, size // _STORED_BYTES_PER_TASK), "_metadata.row_index")
+
+
+def _speedup(scan: DataFrame) -> float:
+    """All rows of a scan, divided by those of its largest task. No column is read for this."""
+    per_task = scan.groupBy(F.spark_partition_id()).count()
+    return per_task.agg(F.sum("count") / F.max("count")).first()[0] or 1.0
