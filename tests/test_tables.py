@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from lakestage.plans import staging
+from lakestage.plans import datasets, staging
 from lakestage.sources.tables import read_table
 from tests.support import bag, doses
 
@@ -29,6 +29,7 @@ def test_a_single_row_group_is_dealt_out(spark, tmp_path):
     "plan",
     [
         staging.reconcile_bronze_silver,
+        datasets.sql_across_datasets,
     ],
 )
 def test_a_split_table_is_stored_without_a_shuffle(spark, split_dir, written_plans, plan):
