@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lakestage.learning.logistic import CategoricalModel
 from lakestage.learning.profiles import Profiles
+from lakestage.operators.skew import Lookup
 
 # The traits that are compared, each with the trait in which a near match counts for it.
 _NEAR_MATCH_IN = {
@@ -62,10 +63,10 @@ class PairModel:
 
 def _namesakes(profiles: Profiles) -> DataFrame:
     """Each profile beside one other of the same first name, or of none."""
-    names = profiles.first_names.groupBy("client_id").agg(F.min("value").alias("name"))
-    named = profiles.clients.table.join(names, "client_id", "left").fillna({"name": ""})
-    drawn = named.groupBy("name").agg(F.min_by("profile", "profile.id").alias("profile_b"))
-    pairs = named.join(drawn, "name").select(F.col("profile").alias("profile_a"), "profile_b")
+    name = F.coalesce("profile.name", F.lit("")).alias("name")
+    named = profiles.clients.table.select(name, F.col("profile").alias("profile_a"))
+    drawn = named.groupBy("name").agg(F.min_by("profile_a", "profile_a.id").alias("profile_b"))
+    pairs = Lookup(drawn, ["name"]).join(named, "inner").drop("name")
     return pairs.where(F.col("profile_a.id") != F.col("profile_b.id"))
 
 

@@ -1,10 +1,13 @@
 """What the records say about each client, and how two such profiles compare.
 
-A profile is all the distinct values that a client has ever had for each trait. The values are rows,
-so the placeholder client, which has those of countless walk-ins, is spread like any other data.
+A profile is all the distinct values that a client has ever had for each trait. Most clients have
+few, which travel in one row. Those of a crowded client, such as the placeholder for countless
+walk-ins, are rows of their own, and are spread like any other data.
 """
 
 import unicodedata
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +33,9 @@ TRAITS = {
 }
 _MISTYPED_TRAITS = ("any_first", "any_last", "born", "ssn")
 
+# A client with more distinct records is crowded. That changes no result.
+CROWDED_SIGHTINGS = 32
+
 # These two markers are also surnames.
 _NO_VALUE = tuple(marker for marker in MISSING_MARKERS if marker not in ("NA", "None"))
 
@@ -46,35 +52,57 @@ class Profiles:
 
     ``sightings`` has each client's distinct records, with a short list of values per trait.
     ``clients`` maps each ``client_id`` to a ``profile`` of: its ``size`` in values, its ``id``,
-    which is a digest of them, the ``traits`` that it has, and the ``bearers`` of its rarest first
-    name.
+    which is a digest of them, the ``traits`` that it has, the ``bearers`` of its rarest first name,
+    its first ``name`` in byte order, and its ``values`` per trait, null if the client is crowded.
     """
 
-    def __init__(self, doses: DataFrame):
+    def __init__(self, doses: DataFrame, crowded_sightings: int = CROWDED_SIGHTINGS):
         self.sightings = materialize(_sightings(doses))
-        values = materialize(
-            self.sightings.unpivot("client_id", list(TRAITS), "trait", "values")
-            .select("client_id", "trait", F.explode("values").alias("value"))
-            .distinct()
+        counts = self.sightings.groupBy("client_id").count()
+        crowded = Lookup(counts.where(F.col("count") > crowded_sightings), ["client_id"])
+        lists = [
+            F.sort_array(F.array_distinct(F.flatten(F.collect_list(trait)))).alias(trait)
+            for trait in TRAITS
+        ]
+        gathered = materialize(
+            crowded.join(self.sightings, "left_anti")
+            .repartition("client_id")
+            .groupBy("client_id")
+            .agg(F.struct(*lists).alias("values"))
+        )
+        scattered = materialize(
+            _value_rows(crowded.join(self.sightings, "left_semi"), "client_id").distinct()
+        )
+        values = _value_rows(gathered.select("client_id", "values.*"), "client_id").union(scattered)
+
+        is_first = F.col("trait") == "first"
+        first_names = gathered.select("client_id", F.explode("values.first").alias("value")).union(
+            scattered.where(is_first).drop("trait")
+        )
+        bearers = Lookup(first_names.groupBy("value").count(), ["value"])
+        names = (
+            bearers.join(first_names, "inner")
+            .groupBy("client_id")
+            .agg(F.min("count").alias("bearers"), F.min("value").alias("name"))
         )
-        self.first_names = values.where(F.col("trait") == "first").select("client_id", "value")
-        names = self.first_names.groupBy("value").count()
-        rarest = self.first_names.join(names, "value").groupBy("client_id").min("count")
         halves = [F.hex(F.bit_xor(F.xxhash64(F.lit(half), "trait", "value"))) for half in (0, 1)]
+        traits = [F.when(F.bool_or(F.col("trait") == name), name) for name in sorted(TRAITS)]
         summaries = values.groupBy("client_id").agg(
             F.count("*").alias("size"),
             F.concat_ws("-", *halves).alias("id"),
-            F.sort_array(F.collect_set("trait")).alias("traits"),
+            F.array_compact(F.array(*traits)).alias("traits"),
+        )
+        profile = F.struct("size", "id", "traits", "bearers", "name", "values")
+        described = summaries.join(names, "client_id", "left").join(
+            gathered.hint("merge"), "client_id", "left"
         )
-        profile = F.struct("size", "id", "traits", F.col("min(count)").alias("bearers"))
-        described = summaries.join(rarest, "client_id", "left")
         self.clients = Lookup(
             described.select("client_id", profile.alias("profile")), ["client_id"]
         )
 
-        owners = self.clients.table.groupBy("profile.id").agg(F.min("client_id").alias("client_id"))
-        keyed = values.join(owners, "client_id").withColumn("key", F.explode(_match_keys()))
-        self._values = materialize(keyed.drop("client_id"))
+        owners = self.clients.table.where(F.col("profile.values").isNull()).groupBy("profile.id")
+        owners = Lookup(owners.agg(F.min("client_id").alias("client_id")), ["client_id"])
+        self._scattered = owners.join(scattered, "inner").select("id", "trait", "value")
 
     def attach(self, pairs: DataFrame) -> DataFrame:
         """Add ``profile_a`` and ``profile_b`` by client id; null for a client without any value."""
@@ -86,22 +114,48 @@ class Profiles:
     def compare(self, pairs: DataFrame) -> DataFrame:
         """Add the traits in which the two profiles have the ``same`` value, and a ``close`` one.
 
-        The smaller profile's values are looked up in the larger, so that is never expanded.
+        The profiles come back without their ``values``. Most pairs are compared in their own row.
+        If a profile is crowded, the other's values are looked up in it, so it is never expanded.
         """
-        sides = ("profile_a", "profile_b")
-        has_both = F.col("profile_a").isNotNull() & F.col("profile_b").isNotNull()
-        ends = {
-            "smaller": F.least(*sides)["id"], "larger": F.when(has_both, F.greatest(*sides)["id"])
+        one, other = F.col("profile_a"), F.col("profile_b")
+        is_crowded = [side["values"].isNull() for side in (one, other)]
+        needs_join = one.isNotNull() & other.isNotNull() & (is_crowded[0] | is_crowded[1])
+        ranks = [
+            F.struct(crowded.alias("crowded"), side["size"].alias("size"), side["id"].alias("id"))
+            for crowded, side in zip(is_crowded, (one, other))
+        ]
+        for_join = {
+            "smaller": F.when(needs_join, F.least(*ranks)["id"]),
+            "larger": F.when(needs_join, F.greatest(*ranks)["id"]),
+            "sought": F.when(needs_join, F.coalesce(one["values"], other["values"])),
         }
-        pairs = materialize(pairs.withColumns(ends))
-        ours = self._values.toDF("trait", "ours", "smaller", "key")
-        theirs = self._values.toDF("trait", "theirs", "larger", "key")
+        outcomes = _agreements(one["values"], other["values"])
+        bare = {"profile_a": one.dropFields("values"), "profile_b": other.dropFields("values")}
+        compared = materialize(pairs.withColumns(outcomes | for_join).withColumns(bare))
+        settled = compared.where(F.col("larger").isNull()).drop(*for_join)
+        waiting = compared.where(F.col("larger").isNotNull()).drop(*outcomes)
+        if waiting.isEmpty():
+            return settled
+        joined = waiting.join(self._look_up(waiting), ["smaller", "larger"], "left")
+        return settled.unionByName(joined.drop(*for_join))
+
+    def _look_up(self, pairs: DataFrame) -> DataFrame:
+        """``same`` and ``close`` for each ``smaller`` profile and its crowded ``larger`` one."""
+        ends = ["smaller", "larger"]
+        pairs = pairs.select(*ends, "sought").distinct()
+        both_crowded = pairs.where(F.col("sought").isNull()).drop("sought")
+        ours = _value_rows(pairs.select(*ends, "sought.*"), *ends).unionByName(
+            both_crowded.join(self._scattered.withColumnRenamed("id", "smaller"), "smaller")
+        )
+        theirs = self._scattered.withColumnRenamed("id", "larger")
+        ours, theirs = (
+            rows.withColumn("key", F.explode(_match_keys())).withColumnRenamed("value", name)
+            for rows, name in ((ours, "ours"), (theirs, "theirs"))
+        )
         is_same = F.col("ours") == F.col("theirs")
-        agreements = (
-            pairs.select(*ends)
-            .distinct()
-            .join(ours, "smaller")
-            .join(theirs, ["larger", "trait", "key"])
+        # Spark's size estimates do not allow for the exploded keys, so it must not broadcast them.
+        return (
+            ours.join(theirs.hint("merge"), ["larger", "trait", "key"])
             .where(is_same | _is_typo(F.col("ours"), F.col("theirs")))
             .groupBy(*ends)
             .agg(
@@ -109,7 +163,6 @@ class Profiles:
                 F.collect_set("trait").alias("close"),
             )
         )
-        return pairs.join(agreements, list(ends), "left").drop(*ends)
 
 
 def sorted_letters(text: Column) -> Column:
@@ -117,6 +170,29 @@ def sorted_letters(text: Column) -> Column:
     return F.array_join(F.sort_array(F.split(text, "")), "")
 
 
+def _value_rows(lists: DataFrame, *keep: str) -> DataFrame:
+    """One row per ``trait`` and ``value``, from a list of values per trait."""
+    by_trait = lists.unpivot(list(keep), list(TRAITS), "trait", "values")
+    return by_trait.select(*keep, "trait", F.explode("values").alias("value"))
+
+
+def _agreements(ours: Column, theirs: Column) -> dict[str, Column]:
+    """``same`` and ``close`` for the ``values`` of two profiles; null if nothing is even close."""
+
+    def has_typo(trait: str) -> Column:
+        return F.exists(
+            ours[trait], lambda one: F.exists(theirs[trait], lambda other: _is_typo(one, other))
+        )
+
+    def passing(tests: dict[str, Column]) -> Column:
+        return F.array_compact(F.array(*[F.when(test, trait) for trait, test in tests.items()]))
+
+    is_same = {trait: F.arrays_overlap(ours[trait], theirs[trait]) for trait in TRAITS}
+    is_close = is_same | {trait: is_same[trait] | has_typo(trait) for trait in _MISTYPED_TRAITS}
+    agrees = reduce(or_, is_close.values())
+    return {"same": F.when(agrees, passing(is_same)), "close": F.when(agrees, passing(is_close))}
+
+
 def _sightings(doses: DataFrame) -> DataFrame:
     fields = list(dict.fromkeys(name for names in TRAITS.values() for name in names))
     known = {name: missing_to_null(F.col(name).cast("string"), _NO_VALUE) for name in fields}
