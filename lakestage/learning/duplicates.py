@@ -9,7 +9,7 @@ from lakestage.learning.pairs import PairModel
 from lakestage.learning.profiles import Profiles, sorted_letters
 from lakestage.operators.components import group_nodes
 from lakestage.operators.skew import Lookup
-from lakestage.sources.scratch import materialize
+from lakestage.sources.scratch import ScratchTable, materialize
 
 # Combinations of traits that few strangers share. No trait is in all of them, so a duplicate is
 # still found after a typo, a new surname or a move. Those with a first name set twins apart.
@@ -34,36 +34,46 @@ def candidate_pairs(profiles: Profiles, tile_profiles: int = TILE_PROFILES) -> D
 
     Every record of a client puts its profile into blocks. A profile that several clients have is
     paired with itself once, however many they are. A block with more than ``tile_profiles`` is cut
-    into tiles whose pairs go to different tasks, which changes no pair.
+    into tiles whose pairs go to different tasks, which changes no pair. Until the pairs are known,
+    a profile travels as the id of its first client, and blocks of a single client are left out.
     """
     traits = profiles.sightings.withColumn(
         "first_letters", F.transform("any_first", sorted_letters)
     )
     blocks = F.concat(*[_blocks(number, key) for number, key in enumerate(BLOCKING_KEYS)])
+    entries = ScratchTable(traits.select("client_id", F.explode(blocks).alias("block")))
+    is_repeated = (F.min("client_id") < F.max("client_id")).alias("is_repeated")
+    shared = entries.rows.groupBy("block").agg(is_repeated).where("is_repeated").select("block")
+    sharing = materialize(Lookup(shared, ["block"]).join(entries.rows, "left_semi"))
+    entries.release()
     members = materialize(
-        profiles.clients.join(traits.select("client_id", blocks.alias("blocks")), "inner")
-        .withColumn("block", F.explode("blocks"))
-        .groupBy("block", "profile")
-        .agg((F.min("client_id") < F.max("client_id")).alias("is_repeated"))
+        _owners(profiles)
+        .join(sharing)
+        .groupBy("block", F.coalesce("owner", "client_id").alias("owner"))
+        .agg(is_repeated)
     )
     tiles = members.groupBy("block").agg(F.ceil(F.count("*") / tile_profiles).alias("tiles"))
     tiled = Lookup(tiles.where(F.col("tiles") > 1), ["block"]).join(members).fillna({"tiles": 1})
     dealt = tiled.select(
         "block",
-        F.pmod(F.xxhash64("profile.id"), "tiles"),
+        F.pmod(F.xxhash64("owner"), "tiles"),
         F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)),
-        "profile",
+        "owner",
         "is_repeated",
     )
-    rows = dealt.toDF("block", "row", "column", "profile_a", "is_repeated")
-    columns = dealt.drop("is_repeated").toDF("block", "column", "row", "profile_b")
-    one, other = F.col("profile_a.id"), F.col("profile_b.id")
-    return (
+    rows = dealt.toDF("block", "row", "column", "client_id_a", "is_repeated")
+    columns = dealt.drop("is_repeated").toDF("block", "column", "row", "client_id_b")
+    one, other = F.col("client_id_a"), F.col("client_id_b")
+    pairs = materialize(
         rows.join(columns, ["block", "row", "column"])
         .where((one < other) | (one == other) & F.col("is_repeated"))
-        .select("profile_a", "profile_b")
+        .select(one, other)
         .distinct()
     )
+    return profiles.attach(pairs).selectExpr(
+        "if(profile_a.id < profile_b.id, profile_a, profile_b) AS profile_a",
+        "if(profile_a.id < profile_b.id, profile_b, profile_a) AS profile_b",
+    )
 
 
 def find_duplicates(model: PairModel, threshold: float = 0.5) -> DataFrame:
@@ -94,6 +104,14 @@ def judge_pairs(pairs: DataFrame, duplicates: DataFrame) -> DataFrame:
     return judged.select(*pairs.columns, (F.col("a") == F.col("b")).alias("grouped"))
 
 
+def _owners(profiles: Profiles) -> Lookup:
+    """For each ``client_id`` whose profile others have too, the first of them as ``owner``."""
+    holders = profiles.clients.table.select("profile.id", "client_id")
+    firsts = holders.groupBy("id").agg(F.min("client_id").alias("owner"), F.count("*").alias("n"))
+    repeated = Lookup(firsts.where(F.col("n") > 1).drop("n"), ["id"])
+    return Lookup(repeated.join(holders, "inner").drop("id"), ["client_id"])
+
+
 def _between_clients(matches: DataFrame, profiles: Profiles) -> DataFrame:
     """Link the first clients of two matched profiles, and all of one that matches itself."""
     holders = profiles.clients.table.select("profile.id", "client_id")

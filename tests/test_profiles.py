@@ -4,6 +4,7 @@ from itertools import product
 
 import pytest
 
+from lakestage.learning.duplicates import candidate_pairs
 from lakestage.learning.profiles import Profiles
 from tests.support import bag, doses, physical_plan, table
 
@@ -44,3 +45,13 @@ def test_crowded_profiles_compare_like_any_other(spark):
     assert (1, 2, ("zip",), ("any_first", "any_last", "zip")) in none
     assert (3, 4, ("any_last", "last"), ("any_first", "any_last", "last")) in none
     assert {(1, 5, None, None), (3, 6, None, None)} <= set(none)
+
+
+@pytest.mark.usefixtures("as_on_large_data")
+def test_profiles_do_not_travel_through_the_blocks(spark, written_plans):
+    profiles = profiles_of(spark)
+    written_plans.clear()
+    candidate_pairs(profiles)
+    by_block = [plan for plan in written_plans if "hashpartitioning(block" in plan]
+    assert by_block
+    assert not any("profile#" in plan for plan in by_block)
