@@ -1,6 +1,7 @@
 """Staging dose records from bronze to silver."""
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,16 +13,20 @@ from lakestage.operators.columns import union_by_name
 from lakestage.operators.uploads import uploads_under
 from lakestage.plans import sql
 from lakestage.sources.datasets import SOURCE_FILE, Lake
+from lakestage.sources.formats import CSV, GZIPPED_CSV, FileFormat
 from lakestage.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
 
 
-def _job_on(spark: SparkSession, tables_dir: str, table: str, job_name: str) -> StagingJob:
+def _job_on(
+    spark: SparkSession, tables_dir: str, table: str, job_name: str, file_format: FileFormat = CSV
+) -> StagingJob:
     """A staging job between two new lakes, with a table laid down as its bronze CSV dataset."""
     read_root, write_root = Lake.scratch(spark).root, Lake.scratch(spark).root
     job = StagingJob(spark, job_name, "scratch", read_root, write_root)
-    job.source.append(read_table(spark, tables_dir, table, spread=True))
+    bronze = replace(job.source, file_format=file_format)
+    bronze.append(read_table(spark, tables_dir, table, spread=True))
     return job
 
 
@@ -36,12 +41,16 @@ STAGE_IMMUNIZATION_SQL = f"SELECT {sql.STAGED_COLUMNS} FROM immunizations"
 
 
 def stage_full_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stage the history, then rebuild silver from a bronze that also holds the later delivery."""
-    first = _job_on(spark, tables_dir, "immunizations", "stage-immunization")
+    """Stage the history, then rebuild silver from a bronze that also holds the later delivery.
+
+    The new layout has all of bronze written a second time, so its files are kept compressed.
+    """
+    first = _job_on(spark, tables_dir, "immunizations", "stage-immunization", GZIPPED_CSV)
     first.run()
     tables = ("immunizations", "immunization_updates")
     deliveries = [read_table(spark, tables_dir, name, spread=True) for name in tables]
-    first.source.replace(union_by_name(*deliveries))
+    bronze = replace(first.source, file_format=GZIPPED_CSV)
+    bronze.replace(union_by_name(*deliveries))
     roots = (first.source.lake.root, first.target.lake.root)
     reload = StagingJob(spark, "reload-immunization", "scratch", *roots, full_reload=True)
     reload.run()

@@ -1,7 +1,7 @@
 """The file formats of datasets, with the options under which values survive being stored."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ class FileFormat:
     ) -> None:
         """Add the rows to a folder as new files, which appear only if the whole write succeeds."""
         names = [name for name in rows.columns if name != partition_by]
-        if self is CSV and len(names) == 1:
+        if self.source == CSV.source and len(names) == 1:
             # A lone null would be an empty line, which readers skip. Empty text is quoted instead.
             rows = rows.withColumn(names[0], F.coalesce(column(names[0]).cast("string"), F.lit("")))
         writer = rows.write.format(self.source).options(**{**self.write_options, **options})
@@ -65,6 +65,13 @@ CSV = FileFormat(
     },
 )
 
+# Read like any CSV dataset, and by as many tasks, since plain files are not split either. Jobs on
+# whole files, such as compaction, cannot open these.
+GZIPPED_CSV = replace(
+    CSV,
+    write_options={**CSV.write_options, "compression": "gzip", "zlib.compress.level": "BEST_SPEED"},
+)
+
 PARQUET = FileFormat("parquet", matches_by_name=True)
 
 FORMATS = {file_format.source: file_format for file_format in (CSV, PARQUET)}

@@ -33,9 +33,23 @@ def test_a_single_row_group_is_dealt_out(spark, tmp_path):
         datasets.sql_preview,
         staging.stage_immunization,
         staging.stage_immunization_inferred,
+        staging.stage_full_reload,
     ],
 )
 def test_a_split_table_is_stored_without_a_shuffle(spark, split_dir, written_plans, plan):
     plan(spark, split_dir)
     assert written_plans
     assert "Exchange" not in "".join(written_plans)
+
+
+def test_a_full_reload_keeps_bronze_compressed_and_silver_plain(spark, split_dir, monkeypatch):
+    endings, run = [], staging.StagingJob.run
+
+    def run_and_list(job):
+        run(job)
+        for dataset in (job.source, job.target):
+            endings.append({name.partition(".")[2] for name in dataset.files()})
+
+    monkeypatch.setattr(staging.StagingJob, "run", run_and_list)
+    assert staging.stage_full_reload(spark, split_dir).count() == 400
+    assert endings == [{"csv.gz"}, {"csv"}] * 2
