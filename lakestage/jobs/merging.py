@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakestage import registry
-from lakestage.functions.text import as_text
+from lakestage.functions.text import as_text, quoted
 from lakestage.operators.columns import union_by_name
 from lakestage.operators.versions import latest_versions
 from lakestage.sources.datasets import Dataset, Lake
@@ -36,15 +36,26 @@ def merge_latest(
     if dataset.partition_by not in (None, KEY_BUCKET):
         raise ValueError(f"Dataset {dataset} may be partitioned only by {KEY_BUCKET}")
 
-    def latest(*tables: DataFrame) -> DataFrame:
-        merged = latest_versions(union_by_name(*tables).drop(KEY_BUCKET), keys, order)
+    def bucketed(table: DataFrame) -> DataFrame:
+        return table.withColumn(KEY_BUCKET, _bucket_of(keys[0]))
+
+    def latest(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+        stored, delivered = stored.drop(KEY_BUCKET), delivered.drop(KEY_BUCKET)
         if dataset.partition_by is None:
-            return merged
-        return merged.withColumn(KEY_BUCKET, _bucket_of(keys[0])).hint("rebalance", KEY_BUCKET)
+            return latest_versions(union_by_name(stored, delivered), keys, order)
+        # With one row per key on each side no key can crowd a task, so a single shuffle can both
+        # bring the versions of a key together and lay out the files.
+        newest = latest_versions(union_by_name(stored.limit(0), delivered), keys, order)
+        place = [KEY_BUCKET, *keys]
+        versions = bucketed(union_by_name(stored, newest)).repartitionByRange(*map(quoted, place))
+        return latest_versions(versions, place, order)
 
     dataset.recover()
     if not dataset.exists():
-        return dataset.replace(latest(rows))
+        first = latest_versions(rows.drop(KEY_BUCKET), keys, order)
+        return dataset.replace(
+            bucketed(first).hint("rebalance", KEY_BUCKET) if dataset.partition_by else first
+        )
     stored, delivery = dataset.read(), ScratchTable(rows)
     merged = latest(stored, delivery.rows)
     if dataset.partition_by and dataset.accepts(merged.schema):

@@ -36,6 +36,16 @@ def test_a_merge_reads_and_rewrites_only_the_buckets_of_delivered_keys(spark, la
     assert bag(dataset.read().select("k", "v")) == bag(expected)
 
 
+@pytest.mark.usefixtures("as_on_large_data")
+def test_a_merge_shuffles_the_stored_rows_once(spark, lake, written_plans):
+    dataset = lake.dataset("d", "keyed", PARQUET, KEY_BUCKET)
+    for rows in ([(1, 5), (2, 1), (None, 1)], [(1, 2), (2, 2), (2, 3), (None, 2), (70_000, 1)]):
+        merge_latest(dataset, table(spark, "k int, v int", rows), ["k"], ["v"])
+    above_stored_scan = written_plans[-1].partition("FileScan")[0]
+    assert above_stored_scan.count("Exchange") == 1
+    assert bag(dataset.read().select("k", "v")) == bag([(1, 5), (2, 3), (None, 2), (70_000, 1)])
+
+
 @pytest.mark.parametrize("job", ["compact", "purge", "merge"])
 def test_renames_do_not_grow_with_the_number_of_files(spark, lake, monkeypatch, job):
     moves = []
