@@ -2,11 +2,12 @@
 
 import logging
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakestage.operators.columns import conform
+from lakestage.operators.columns import conform, text_schema
 from lakestage.operators.skew import Lookup
 from lakestage.operators.uploads import column_names, read_by_name
 from lakestage.sources.datasets import SOURCE_FILE, Dataset
@@ -48,6 +49,22 @@ def compact(dataset: Dataset, file_bytes: int = COMPACTED_FILE_BYTES) -> int:
     return written
 
 
+def read_compacted(dataset: Dataset, names: Sequence[str]) -> DataFrame:
+    """The named columns of what ``compact`` wrote, as text; null where the header lacks one.
+
+    The files are large, so their records are streamed. A file with another header fails the scan.
+    """
+    files = DataFiles(dataset)
+    paths = [f"{dataset.path}/{path}" for (path,) in files.listing.select("path").collect()]
+    spark, options = dataset.lake.spark, {**dataset.file_format.read_options, "lineSep": "\n"}
+    records = spark.read.options(**options).csv(paths)
+    header = spark.read.options(**options).csv(paths[0], header=False).first()
+    if records.columns != list(header or [None]):
+        # Spark's reader cannot keep blank names, or those that differ only by case.
+        return read_by_name(files.read(), names)
+    return conform(records, text_schema(names))
+
+
 def opted_out_clients(doses: DataFrame) -> DataFrame:
     """The ``client_id`` of everyone who has opted out on any bronze record."""
     opted_out = F.col("patient_program_close_reason").rlike(r"(?i)\A *+opted out *+\z")

@@ -10,7 +10,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakestage.functions.csv_text import header_of, records_of
+from lakestage.functions.csv_text import header_of, record_texts, records_of, split_fields
 from lakestage.functions.kinds import MISSING, kind_of
 from lakestage.functions.text import blank_to_null, quoted, text_array
 from lakestage.operators.columns import require, with_costly_column
@@ -56,10 +56,14 @@ def with_positions(uploads: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def explode_records(uploads: DataFrame) -> DataFrame:
-    """One row per record, with its ``fields`` and its ``record_no`` in the file, from 1."""
-    exploded = F.posexplode(records_of(F.col("content"))).alias("record_no", "fields")
+    """One row per record, with its ``fields`` and its ``record_no`` in the file, from 1.
+
+    Records are split one by one, as all fields of a file would take many times its size in memory.
+    """
+    exploded = F.posexplode(record_texts(F.col("content"))).alias("record_no", "record")
     record_no = F.col("record_no").cast("bigint") + 1
-    return uploads.select("*", exploded).withColumn("record_no", record_no).drop("content")
+    records = uploads.select("*", exploded).withColumn("record_no", record_no).drop("content")
+    return with_costly_column(records, "fields", split_fields(F.col("record"))).drop("record")
 
 
 def named_fields(

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from lakestage import registry
 from lakestage.jobs.consolidating import consolidate, preview
-from lakestage.jobs.maintenance import compact
+from lakestage.jobs.maintenance import compact, read_compacted
 from lakestage.operators.columns import conform, text_schema
 from lakestage.operators.consolidation import Consolidation, first_records, index_records
 from lakestage.operators.inference import apply_types, print_columns
-from lakestage.operators.uploads import read_by_name, read_with_header, uploads_under
+from lakestage.operators.uploads import read_with_header, uploads_under
 from lakestage.plans import sql
 from lakestage.sources.datasets import Dataset, Lake
 from lakestage.sources.formats import PARQUET
@@ -131,7 +131,7 @@ def compact_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     bronze = Lake.scratch(spark).dataset(registry.BRONZE, registry.IMMUNIZATION)
     store_objects(read_table(spark, tables_dir, "lake_objects"), bronze.lake)
     compact(bronze)
-    return read_by_name(DataFiles(bronze).read(), registry.UPLOAD_COLUMNS)
+    return read_compacted(bronze, registry.UPLOAD_COLUMNS)
 
 
 COMPACT_DATASET_SQL = f"""
