@@ -8,26 +8,58 @@ import zstandard
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 _JUMP = 255
+# So many 64-bit values stay in the CPU's cache over several passes.
+_CACHED_VALUES = 2**14
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """A bijection on unsigned 64-bit integers in which every bit affects all (SplitMix64)."""
-    values = values ^ (values >> np.uint64(30))
+    mixed = np.array(values, np.uint64, order="C")
+    for start in range(0, mixed.size, _CACHED_VALUES):
+        _scramble_in_place(mixed.reshape(-1)[start : start + _CACHED_VALUES])
+    return mixed
+
+
+def _scramble_in_place(values: np.ndarray) -> None:
+    values ^= values >> np.uint64(30)
     values *= np.uint64(0xBF58476D1CE4E5B9)
     values ^= values >> np.uint64(27)
     values *= np.uint64(0x94D049BB133111EB)
     values ^= values >> np.uint64(31)
-    return values
 
 
 def hash_together(columns: list[np.ndarray]) -> np.ndarray:
     """One 64-bit hash for each row of some equally long columns of unsigned integers."""
     hashes = np.full(len(columns[0]), ODD_MULTIPLIER)
-    for column in columns:
-        hashes = scramble(hashes + column)
+    for start in range(0, len(hashes), _CACHED_VALUES):
+        part = hashes[start : start + _CACHED_VALUES]
+        for column in columns:
+            part += column[start : start + _CACHED_VALUES]
+            _scramble_in_place(part)
     return hashes
 
 
+def sort_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Non-negative 64-bit keys in ascending order, and the stable order that gives them.
+
+    Sorting values is several times faster than ``argsort``, so each key's leading bits are sorted
+    with its position behind them. The few keys that differ only further down are put right after.
+    """
+    position_bits = len(keys).bit_length()
+    excess = max(int(keys.max(initial=0)).bit_length() + position_bits - 64, 0)
+    tagged = keys.view(np.uint64) >> np.uint64(excess)
+    tagged <<= np.uint64(position_bits)
+    tagged |= np.arange(len(keys), dtype=np.uint64)
+    tagged.sort()
+    tagged &= np.uint64(2**position_bits - 1)
+    order = tagged.view(np.int64)
+    keys = keys.take(order)
+    if (keys[1:] < keys[:-1]).any():
+        correction = np.argsort(keys, kind="stable")
+        return keys.take(correction), order.take(correction)
+    return keys, order
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each list starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -118,8 +150,8 @@ def unpack_ids(small_steps: pa.Array, jumps: pa.Array) -> np.ndarray:
 def squeeze(values: np.ndarray) -> bytes:
     """Compress non-negative integers, with their bytes regrouped from lowest to highest."""
     width = max((int(values.max(initial=0)).bit_length() + 7) // 8, 1)
-    narrow = values.astype(np.min_scalar_type(256**width - 1)).reshape(-1, 1)
-    return bytes([width]) + zstandard.compress(narrow.view(np.uint8)[:, :width].T.tobytes(), 1)
+    planes = b"".join((values >> 8 * place).astype(np.uint8).tobytes() for place in range(width))
+    return bytes([width]) + zstandard.compress(planes, 1)
 
 
 def unsqueeze(data: bytes) -> np.ndarray:
@@ -133,7 +165,9 @@ def unsqueeze(data: bytes) -> np.ndarray:
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     """The shard of each hash, which depends on its upper half and rises with it."""
-    shard = ((keys >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
+    shard = keys >> np.uint64(32)
+    shard *= np.uint64(shards)
+    shard >>= np.uint64(32)
     return shard.astype(np.min_scalar_type(shards))
 
 

@@ -24,13 +24,13 @@ from pyspark.sql import functions as F
 
 from lakestage.llm.arrays import (
     ODD_MULTIPLIER,
-    deal,
     hash_together,
     offsets_of,
     ranges,
     run_offsets,
     scramble,
     shard_of,
+    sort_with_order,
     squeeze,
     unsqueeze,
 )
@@ -87,9 +87,13 @@ class Block(NamedTuple):
 
     @classmethod
     def of(cls, texts: pa.Array, order: int) -> Self:
-        tokens = Tokens.split(texts, NOT_SPACE)
-        words = np.maximum(tokens.hashes().astype(np.uint32), 1)
-        return cls(tokens.spaced(words, gap=order), tokens.counts, order)
+        rows, lengths = [np.zeros(order, np.uint32)], [np.empty(0, np.int64)]
+        for piece in pieces(texts):
+            tokens = Tokens.split(texts[piece], NOT_SPACE)
+            words = np.maximum(tokens.hashes().astype(np.uint32), 1)
+            rows.append(tokens.spaced(words, gap=order)[order:])
+            lengths.append(tokens.counts)
+        return cls(np.concatenate(rows), np.concatenate(lengths), order)
 
     @property
     def events(self) -> np.ndarray:
@@ -207,7 +211,7 @@ class _Grams(NamedTuple):
         return {
             "shard": shard,
             "length": len(self.words),
-            "words": zstandard.compress(self.words.tobytes()),
+            "words": zstandard.compress(np.ascontiguousarray(self.words).tobytes()),
             "figures": squeeze(self.figures),
         }
 
@@ -219,10 +223,15 @@ class _Grams(NamedTuple):
 
     def summed(self, hashes: np.ndarray) -> tuple["_Grams", np.ndarray]:
         """Each distinct n-gram once, with the sums of its figures, and their hashes."""
-        order = np.argsort(hashes)
-        firsts = run_offsets(hashes[order])[:-1]
-        sums = np.add.reduceat(self.figures.take(order, axis=1), firsts, axis=1, dtype=np.int64)
-        return _Grams(self.words.take(order[firsts], axis=1), sums), hashes[order[firsts]]
+        hashes, order = sort_with_order(hashes)
+        offsets = run_offsets(hashes)
+        firsts, running = offsets[:-1], np.zeros(len(order) + 1, np.int64)
+        sums = []
+        for figure in self.figures:
+            np.cumsum(figure.take(order), dtype=np.int64, out=running[1:])
+            totals = np.diff(running.take(offsets))
+            sums.append(totals.astype(np.min_scalar_type(totals.max(initial=0))))
+        return _Grams(self.words.take(order[firsts], axis=1), np.stack(sums)), hashes[firsts]
 
     def shortened(self) -> "_Grams":
         """What these n-grams contribute to the figures of their endings and of their contexts."""
@@ -236,7 +245,8 @@ class _Grams(NamedTuple):
 def _longest_grams(batch: pa.RecordBatch, order: int) -> Iterator[_Grams]:
     for piece in pieces(batch["text"], BLOCK_BYTES):
         block = Block.of(batch["text"][piece], order)
-        words = block.row[block.predicted() + np.arange(1 - order, 1)[:, None]]
+        starts = block.predicted() + 1 - order
+        words = np.stack([block.row[position:].take(starts) for position in range(order)])
         yield _Grams(words, np.ones((1, words.shape[1]), np.uint8))
 
 
@@ -256,10 +266,11 @@ def _send(
         hashes = grams.hashes()
         in_wave = np.flatnonzero(shard_of(hashes, shards) % waves == wave)
         grams, hashes = grams.take(in_wave).summed(hashes[in_wave])
-        order, targets, offsets = deal(hashes, shards)
+        # The hashes are sorted, and so are their shards.
+        targets = shard_of(hashes, shards)
         packets = [
-            grams.take(order[start:end]).packed(shard)
-            for shard, (start, end) in zip(targets.tolist(), pairwise(offsets))
+            _Grams(*(part[:, start:end] for part in grams)).packed(int(targets[start]))
+            for start, end in pairwise(run_offsets(targets))
         ]
         if packets:
             yield pa.RecordBatch.from_pylist(packets)
@@ -279,12 +290,12 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for shard, grams in zip(batch["shard"].to_pylist(), _Grams.unpacked(batch)):
             keys, counts = fingerprints(grams.hashes()), grams.figures[0].astype(np.int64)
-            order = np.argsort(keys)
+            keys, order = sort_with_order(keys)
             low_counts = np.bincount(counts.clip(max=5), minlength=5)[1:5]
             row = {
                 "shard": shard,
                 "length": len(grams.words),
-                "gaps": squeeze(np.diff(keys[order], prepend=0)),
+                "gaps": squeeze(np.diff(keys, prepend=0)),
                 "figures": squeeze(grams.figures.take(order, axis=1)),
                 **Summary(*low_counts, np.count_nonzero(counts), counts.sum())._asdict(),
             }

@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakestage.llm.arrays import owners_of, run_offsets, squeeze, unsqueeze
+from lakestage.llm.arrays import owners_of, run_offsets, sort_with_order, squeeze, unsqueeze
 from lakestage.llm.batches import expose_library, pieces
 from lakestage.llm.frames import store
 from lakestage.llm.ngram_counts import (
@@ -188,16 +188,22 @@ class _Scorer:
         """The probability of each event, refined from a uniform guess by ever longer contexts."""
         places, words = block.predicted(), self.summaries[1]
         chances = np.full(len(places), 1 / (words.distinct + 1))
-        context = words.as_context
+        # The figures of the distinct contexts, and which of them each event has.
+        contexts, context_of = words.as_context[:, None], np.zeros(1, np.intp)
         for length, hashes in enumerate(block.hashes(), 1):
-            _, entries = np.unique(addresses(hashes, self.shards), return_inverse=True)
+            keys, order = sort_with_order(addresses(hashes, self.shards))
+            entries = np.empty(len(keys), np.intp)
+            entries[order] = owners_of(np.diff(run_offsets(keys)))
             contents = answers["content"].filter(pc.equal(answers["length"], length)).to_pylist()
             rows = 1 if length == self.order else 5
             figures = np.hstack([unsqueeze(content).reshape(rows, -1) for content in contents])
-            counts, discounts = figures[0, entries[places]], self.summaries[length].discounts
-            mass = counts - discounts[counts.clip(max=3)] + discounts[1:] @ context[1:] * chances
-            np.divide(mass, context[0], out=chances, where=context[0] > 0)
-            context = figures[1:].take(entries[places - 1], axis=1)
+            discounts = self.summaries[length].discounts
+            kept = figures[0] - discounts.take(figures[0], mode="clip")
+            freed = sum(discount * tally for discount, tally in zip(discounts[1:], contexts[1:]))
+            mass = kept.take(entries.take(places)) + freed.take(context_of) * chances
+            totals = contexts[0].take(context_of)
+            np.divide(mass, totals, out=chances, where=totals > 0)
+            contexts, context_of = figures[1:], entries.take(places - 1)
         return chances.clip(max=1)
 
 
