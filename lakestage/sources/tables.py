@@ -1,34 +1,62 @@
 """Reading the Parquet tables that plans start from."""
 
+from functools import cached_property
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakestage.functions.text import column
 from lakestage.session import size_setting
 from lakestage.sources.storage import Storage
 
 _FEWEST_TASKS = 3
-# Rows take several times as much room in a shuffle as in Parquet.
-_STORED_BYTES_PER_TASK = 16 * 1024 * 1024
+# What every field of a row takes, apart from its text.
+_BYTES_PER_FIELD = 8
+
+
+class StoredTable:
+    """The table stored as ``<tables_dir>/<name>.parquet``. ``rows`` reads it as it lies."""
+
+    def __init__(self, spark: SparkSession, tables_dir: str, name: str):
+        self._path = f"{tables_dir}/{name}.parquet"
+        self._split_bytes = size_setting(spark, "spark.sql.files.maxPartitionBytes")
+        self.rows = spark.read.parquet(self._path)
+
+    @cached_property
+    def rows_per_split(self) -> int:
+        """How many rows of average length fill one of Spark's file splits, once unpacked.
+
+        This takes a pass over the text columns. The stored size does not tell, as Parquet keeps a
+        repeated value only once.
+        """
+        texts = [name for name, data_type in self.rows.dtypes if data_type in ("string", "binary")]
+        totals = [F.sum(F.octet_length(column(name))) for name in texts]
+        count, *lengths = self.rows.agg(F.count("*"), *totals).first()
+        text_bytes = sum(length or 0 for length in lengths) / max(count, 1)
+        row_bytes = text_bytes + _BYTES_PER_FIELD * len(self.rows.columns)
+        return ceil(self._split_bytes / row_bytes)
+
+    def spread(self) -> DataFrame:
+        """The rows dealt out to all cores, in partitions that each hold about a split at most.
+
+        A small table may be a single row group, which only one task can read. A table is never
+        shuffled if it gives every core a split of its own, or if its row groups keep half busy.
+        """
+        spark = self.rows.sparkSession
+        tasks = max(spark.sparkContext.defaultParallelism, _FEWEST_TASKS)
+        size = Storage(spark, self._path).size(self._path)
+        if size >= tasks * self._split_bytes or _speedup(self.rows) >= tasks / 2:
+            return self.rows
+        splits = ceil(self.rows.count() / self.rows_per_split)
+        # Dealing by position in the file needs no sort to come out the same after a retry.
+        return self.rows.repartition(max(tasks, splits), "_metadata.row_index")
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """The table stored as ``<tables_dir>/<name>.parquet``.
-
-    A small table may be a single row group, which only one task can read. Jobs that do much work
-    per row pass ``spread`` to deal such a table out to all cores. A table is never shuffled for
-    this if it gives every core a split of its own, or if its row groups already keep half busy.
-    """
-    path = f"{tables_dir}/{name}.parquet"
-    rows = spark.read.parquet(path)
-    if not spread:
-        return rows
-    tasks = max(spark.sparkContext.defaultParallelism, _FEWEST_TASKS)
-    split_bytes = size_setting(spark, "spark.sql.files.maxPartitionBytes")
-    size = Storage(spark, path).size(path)
-    if size >= tasks * split_bytes or _speedup(rows) >= tasks / 2:
-        return rows
-    # Dealing by position in the file needs no sort to come out the same after a retry.
-    return rows.repartition(max(tasks, size // _STORED_BYTES_PER_TASK), "_metadata.row_index")
+    """The rows of a ``StoredTable``. Jobs that do much work per row have them ``spread``."""
+    table = StoredTable(spark, tables_dir, name)
+    return table.spread() if spread else table.rows
 
 
 def _speedup(scan: DataFrame) -> float:

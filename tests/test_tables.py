@@ -1,11 +1,15 @@
-"""Tables are dealt out to all cores only if their own layout would leave most cores idle."""
+"""Tables are dealt out only if most cores would be idle, and no task gets more than a split."""
 
 import pytest
 from pyspark.sql import functions as F
 
+from lakestage import Dataset
 from lakestage.plans import datasets, staging
+from lakestage.session import overridden
 from lakestage.sources.tables import read_table
-from tests.support import bag, doses
+from tests.support import bag, contents_of, doses
+
+SPLIT_BYTES = 100_000
 
 
 @pytest.fixture(scope="module")
@@ -18,6 +22,30 @@ def split_dir(spark, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture
+def largest_files(spark, monkeypatch):
+    """The bytes of the largest file of each dataset that is appended to, under small splits."""
+    sizes, append = {}, Dataset.append
+
+    def append_and_measure(dataset, *arguments):
+        written = append(dataset, *arguments)
+        sizes[dataset.name] = max(map(len, contents_of(dataset).values()))
+        return written
+
+    monkeypatch.setattr(Dataset, "append", append_and_measure)
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": str(SPLIT_BYTES)}):
+        yield sizes
+
+
+def wordy_tables(spark, folder, records, files):
+    """Both deliveries, with a long made-up remark that takes next to no room in Parquet."""
+    changes = [{"immunization_id": n, "remarks": "sore arm " * 1000} for n in range(records)]
+    rows = doses(spark, *changes).coalesce(1).repartition(files)
+    for name in ("immunizations", "immunization_updates"):
+        rows.write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
 def test_a_single_row_group_is_dealt_out(spark, tmp_path):
     spark.range(200, numPartitions=1).write.parquet(f"{tmp_path}/lone.parquet")
     rows = read_table(spark, str(tmp_path), "lone", spread=True)
@@ -53,3 +81,25 @@ def test_a_full_reload_keeps_bronze_compressed_and_silver_plain(spark, split_dir
     monkeypatch.setattr(staging.StagingJob, "run", run_and_list)
     assert staging.stage_full_reload(spark, split_dir).count() == 400
     assert endings == [{"csv.gz"}, {"csv"}] * 2
+
+
+@pytest.mark.parametrize("records", [1000, 4000])
+def test_a_share_does_not_grow_with_a_well_compressed_table(spark, tmp_path, records):
+    notes = spark.range(records, numPartitions=1).withColumn("a.note", F.lit("x" * 1000))
+    notes.write.parquet(f"{tmp_path}/notes.parquet")
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": str(SPLIT_BYTES)}):
+        rows = read_table(spark, str(tmp_path), "notes", spread=True)
+        assert max(bag(rows.select(F.spark_partition_id())).values()) * 1000 < 1.5 * SPLIT_BYTES
+        assert bag(rows) == bag(notes)
+
+
+@pytest.mark.parametrize("records", [0, 3])
+def test_a_table_without_any_text_is_dealt_out(spark, tmp_path, records):
+    blank = spark.range(records, numPartitions=1).withColumn("note", F.lit(None).cast("string"))
+    blank.write.parquet(f"{tmp_path}/blank.parquet")
+    assert bag(read_table(spark, str(tmp_path), "blank", spread=True)) == bag(blank)
+
+
+def test_a_preview_deals_long_records_out_by_their_bytes(spark, tmp_path, largest_files):
+    assert datasets.sql_preview(spark, wordy_tables(spark, tmp_path, 200, files=1)).count() == 5
+    assert largest_files["Immunization"] < 2 * SPLIT_BYTES
