@@ -14,7 +14,7 @@ from lakestage.operators.uploads import uploads_under
 from lakestage.plans import sql
 from lakestage.sources.datasets import SOURCE_FILE, Lake
 from lakestage.sources.formats import CSV, GZIPPED_CSV, FileFormat
-from lakestage.sources.tables import read_table
+from lakestage.sources.tables import StoredTable, read_table
 
 logger = logging.getLogger(__name__)
 
@@ -25,8 +25,10 @@ def _job_on(
     """A staging job between two new lakes, with a table laid down as its bronze CSV dataset."""
     read_root, write_root = Lake.scratch(spark).root, Lake.scratch(spark).root
     job = StagingJob(spark, job_name, "scratch", read_root, write_root)
+    doses = StoredTable(spark, tables_dir, table)
+    job.source = replace(job.source, rows_per_file=doses.rows_per_split)
     bronze = replace(job.source, file_format=file_format)
-    bronze.append(read_table(spark, tables_dir, table, spread=True))
+    bronze.append(doses.spread())
     return job
 
 

@@ -41,9 +41,14 @@ class Lake:
         return cls(spark, scratch.new_path(spark, "lake"))
 
     def dataset(
-        self, domain: str, name: str, file_format: FileFormat = CSV, partition_by: str | None = None
+        self,
+        domain: str,
+        name: str,
+        file_format: FileFormat = CSV,
+        partition_by: str | None = None,
+        rows_per_file: int | None = None,
     ) -> "Dataset":
-        return Dataset(self, domain, name, file_format, partition_by)
+        return Dataset(self, domain, name, file_format, partition_by, rows_per_file)
 
     def open(self, domain: str, name: str) -> "Dataset":
         """A dataset with the format and partitioning that it was created with, or else as CSV."""
@@ -60,7 +65,8 @@ class Dataset:
 
     A dataset that is created here keeps its schema in a hidden file and reads back with its types.
     Any other CSV folder reads as text, under the names in its header. The write methods return
-    the number of rows that they wrote.
+    the number of rows that they wrote. Those that write in parallel begin a new file after
+    ``rows_per_file`` rows if that is given, which matters as one task reads a CSV file whole.
     """
 
     lake: Lake
@@ -68,6 +74,7 @@ class Dataset:
     name: str
     file_format: FileFormat = CSV
     partition_by: str | None = None
+    rows_per_file: int | None = None
 
     def __post_init__(self) -> None:
         _require_plain(self.domain)
@@ -312,7 +319,8 @@ class Dataset:
             self.require_flat_csv()
             single_files.write_file(counted.rows, folder, f"part-{uuid4()}.csv")
         else:
-            self.file_format.write(counted.rows, folder, self.partition_by)
+            options = {"maxRecordsPerFile": self.rows_per_file} if self.rows_per_file else {}
+            self.file_format.write(counted.rows, folder, self.partition_by, **options)
         return counted.count()
 
     def _commit_part(self, swap: swaps.Swap, leaving: Sequence[str], entering: list[str]) -> None:

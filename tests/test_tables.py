@@ -103,3 +103,17 @@ def test_a_table_without_any_text_is_dealt_out(spark, tmp_path, records):
 def test_a_preview_deals_long_records_out_by_their_bytes(spark, tmp_path, largest_files):
     assert datasets.sql_preview(spark, wordy_tables(spark, tmp_path, 200, files=1)).count() == 5
     assert largest_files["Immunization"] < 2 * SPLIT_BYTES
+
+
+@pytest.mark.parametrize(
+    "plan",
+    [
+        staging.stage_immunization,
+    ],
+)
+def test_staging_keeps_long_records_in_files_of_one_split(spark, tmp_path, largest_files, plan):
+    staged = plan(spark, wordy_tables(spark, tmp_path, 200, files=4))
+    found = bag(staged.select("immunization_id", F.length("remarks")))
+    assert found == bag((n, 9000) for n in range(200))
+    assert set(largest_files) == {"Immunization", "Immunization_Staged"}
+    assert max(largest_files.values()) < 1.2 * SPLIT_BYTES
