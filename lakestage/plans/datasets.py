@@ -10,8 +10,8 @@ from lakestage import registry
 from lakestage.jobs.exports import export_by_county
 from lakestage.plans import sql
 from lakestage.sources import catalog
-from lakestage.sources.datasets import SOURCE_FILE, Lake
-from lakestage.sources.tables import read_table
+from lakestage.sources.datasets import SOURCE_FILE, Dataset, Lake
+from lakestage.sources.tables import StoredTable, read_table
 
 logger = logging.getLogger(__name__)
 
@@ -45,6 +45,11 @@ def _dose_log(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     return doses.select(*registry.ID_COLUMNS, *_LOGGED_TEXT, "received_at")
 
 
+def _dataset_for(table: StoredTable, lake: Lake, domain: str, name: str) -> Dataset:
+    """A CSV dataset that keeps the table's rows in files of about a split at most."""
+    return lake.dataset(domain, name, rows_per_file=table.rows_per_split)
+
+
 def write_dataset_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the history, a delivery, and the delivery again: appending never merges or removes."""
     log = Lake.scratch(spark).dataset(registry.SILVER, _DOSE_LOG)
@@ -101,8 +106,9 @@ def sql_preview(
     spark: SparkSession, tables_dir: str, statement: str = PREVIEW_STATEMENT
 ) -> DataFrame:
     """Store the records as a CSV dataset, register it in the catalog, and run a statement on it."""
-    bronze = Lake.scratch(spark).dataset(registry.BRONZE, registry.IMMUNIZATION)
-    bronze.append(read_table(spark, tables_dir, "immunizations", spread=True))
+    doses = StoredTable(spark, tables_dir, "immunizations")
+    bronze = _dataset_for(doses, Lake.scratch(spark), registry.BRONZE, registry.IMMUNIZATION)
+    bronze.append(doses.spread())
     catalog.register(bronze)
     return spark.sql(statement)
 
@@ -112,11 +118,13 @@ def sql_across_datasets(
 ) -> DataFrame:
     """Store both deliveries and silver as CSV datasets, and run a statement on any of them."""
     lake = Lake.scratch(spark)
-    doses = read_table(spark, tables_dir, "immunizations", spread=True)
-    delivery = read_table(spark, tables_dir, "immunization_updates")
-    lake.dataset(registry.BRONZE, registry.IMMUNIZATION).append(doses)
-    lake.dataset(registry.BRONZE, registry.UPDATES).append(delivery)
-    lake.dataset(registry.SILVER, registry.STAGED).append(registry.STAGING_RULES.stage(doses))
+    history = StoredTable(spark, tables_dir, "immunizations")
+    delivery = StoredTable(spark, tables_dir, "immunization_updates")
+    doses = history.spread()
+    staged = registry.STAGING_RULES.stage(doses)
+    _dataset_for(history, lake, registry.BRONZE, registry.IMMUNIZATION).append(doses)
+    _dataset_for(delivery, lake, registry.BRONZE, registry.UPDATES).append(delivery.rows)
+    _dataset_for(history, lake, registry.SILVER, registry.STAGED).append(staged)
     return catalog.query([lake], statement)
 
 
@@ -137,9 +145,10 @@ def scan_catalog_table(
     spark: SparkSession, tables_dir: str, registered_on: date = date(2024, 7, 1)
 ) -> DataFrame:
     """Read a whole dataset by its table name, with the files that came after it was registered."""
-    doses = read_table(spark, tables_dir, "immunizations", spread=True)
+    history = StoredTable(spark, tables_dir, "immunizations")
+    doses = history.spread()
     is_late = registry.received_since(registered_on)
-    bronze = Lake.scratch(spark).dataset(registry.BRONZE, registry.IMMUNIZATION)
+    bronze = _dataset_for(history, Lake.scratch(spark), registry.BRONZE, registry.IMMUNIZATION)
     bronze.append(doses.where(~is_late))
     catalog.register(bronze)
     shown = (*registry.ID_COLUMNS, "client_first_name", "status")

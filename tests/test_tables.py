@@ -117,3 +117,20 @@ def test_staging_keeps_long_records_in_files_of_one_split(spark, tmp_path, large
     assert found == bag((n, 9000) for n in range(200))
     assert set(largest_files) == {"Immunization", "Immunization_Staged"}
     assert max(largest_files.values()) < 1.2 * SPLIT_BYTES
+
+
+@pytest.mark.parametrize(
+    ("plan", "stored", "returned"),
+    [
+        (datasets.sql_across_datasets, 3, 1),
+        (datasets.sql_preview, 1, 5),
+        (datasets.scan_catalog_table, 1, 200),
+    ],
+)
+def test_sql_finds_long_records_in_files_of_one_split(
+    spark, tmp_path, largest_files, plan, stored, returned
+):
+    assert plan(spark, wordy_tables(spark, tmp_path, 200, files=4)).count() == returned
+    assert spark.table("bronzehealth.Immunization").count() == 200
+    assert len(largest_files) == stored
+    assert max(largest_files.values()) < 1.2 * SPLIT_BYTES
