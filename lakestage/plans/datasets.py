@@ -47,7 +47,7 @@ def _dose_log(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
 
 def _dataset_for(table: StoredTable, lake: Lake, domain: str, name: str) -> Dataset:
     """A CSV dataset that keeps the table's rows in files of about a split at most."""
-    return lake.dataset(domain, name, rows_per_file=table.rows_per_split)
+    return lake.dataset(domain, name, rows_per_file=table.rows_per_file)
 
 
 def write_dataset_append(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ def _job_on(
     read_root, write_root = Lake.scratch(spark).root, Lake.scratch(spark).root
     job = StagingJob(spark, job_name, "scratch", read_root, write_root)
     doses = StoredTable(spark, tables_dir, table)
-    job.source = replace(job.source, rows_per_file=doses.rows_per_split)
+    job.source = replace(job.source, rows_per_file=doses.rows_per_file)
     bronze = replace(job.source, file_format=file_format)
     bronze.append(doses.spread())
     return job

@@ -6,13 +6,14 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakestage.functions.text import column
+from lakestage.functions.text import as_text, column
 from lakestage.session import size_setting
 from lakestage.sources.storage import Storage
 
 _FEWEST_TASKS = 3
 # What every field of a row takes, apart from its text.
 _BYTES_PER_FIELD = 8
+_RUN_LENGTHS = [2**power for power in range(7, 20)]
 
 
 class StoredTable:
@@ -30,27 +31,43 @@ class StoredTable:
         This takes a pass over the text columns. The stored size does not tell, as Parquet keeps a
         repeated value only once.
         """
-        texts = [name for name, data_type in self.rows.dtypes if data_type in ("string", "binary")]
-        totals = [F.sum(F.octet_length(column(name))) for name in texts]
+        totals = [F.sum(F.octet_length(column(name))) for name in _texts(self.rows)]
         count, *lengths = self.rows.agg(F.count("*"), *totals).first()
         text_bytes = sum(length or 0 for length in lengths) / max(count, 1)
         row_bytes = text_bytes + _BYTES_PER_FIELD * len(self.rows.columns)
         return ceil(self._split_bytes / row_bytes)
 
+    @cached_property
+    def rows_per_file(self) -> int:
+        """After how many of the ``spread`` rows a file must end to hold about a split at most.
+
+        The average length tells only if the rows are dealt out, which mixes them. As they lie,
+        long ones may come together, such as a delivery with notes on every record.
+        """
+        if self._needs_dealing:
+            return self.rows_per_split
+        return _fitting_run(self.rows, self._split_bytes)
+
     def spread(self) -> DataFrame:
         """The rows dealt out to all cores, in partitions that each hold about a split at most.
 
         A small table may be a single row group, which only one task can read. A table is never
         shuffled if it gives every core a split of its own, or if its row groups keep half busy.
         """
-        spark = self.rows.sparkSession
-        tasks = max(spark.sparkContext.defaultParallelism, _FEWEST_TASKS)
-        size = Storage(spark, self._path).size(self._path)
-        if size >= tasks * self._split_bytes or _speedup(self.rows) >= tasks / 2:
+        if not self._needs_dealing:
             return self.rows
         splits = ceil(self.rows.count() / self.rows_per_split)
         # Dealing by position in the file needs no sort to come out the same after a retry.
-        return self.rows.repartition(max(tasks, splits), "_metadata.row_index")
+        return self.rows.repartition(max(self._tasks, splits), "_metadata.row_index")
+
+    @property
+    def _tasks(self) -> int:
+        return max(self.rows.sparkSession.sparkContext.defaultParallelism, _FEWEST_TASKS)
+
+    @cached_property
+    def _needs_dealing(self) -> bool:
+        size = Storage(self.rows.sparkSession, self._path).size(self._path)
+        return size < self._tasks * self._split_bytes and _speedup(self.rows) < self._tasks / 2
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
@@ -59,6 +76,34 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = F
     return table.spread() if spread else table.rows
 
 
+def _texts(scan: DataFrame) -> list[str]:
+    return [name for name, data_type in scan.dtypes if data_type in ("string", "binary")]
+
+
+def _fitting_run(scan: DataFrame, limit: int) -> int:
+    """A number of rows that cuts every task of a scan into runs of ``limit`` bytes at most.
+
+    One pass tries all of ``_RUN_LENGTHS``. The longest row of a run is not counted, or a single
+    huge value would have the whole table cut into tiny runs.
+    """
+    text = F.concat_ws("", *map(as_text, _texts(scan)))
+    row_bytes = F.octet_length(text) + _BYTES_PER_FIELD * len(scan.columns)
+    # A task numbers its rows from a multiple of every length, so runs begin where its files will.
+    sized = scan.select(F.monotonically_increasing_id().alias("row"), row_bytes.alias("bytes"))
+    runs = (
+        sized.groupBy(F.expr(f"row - row % {_RUN_LENGTHS[0]}").alias("start"))
+        .agg(F.sum("bytes").alias("bytes"), F.max("bytes").alias("longest"))
+        .withColumn("length", F.explode(F.lit(_RUN_LENGTHS)))
+        .groupBy("length", F.expr("start DIV length"))
+        .agg(F.sum("bytes").alias("bytes"), F.max("longest").alias("longest"))
+    )
+    overfull = runs.where(F.col("bytes") - F.col("longest") > limit)
+    too_many, longest = overfull.agg(F.min("length"), F.max("longest")).first()
+    if too_many is None:
+        return _RUN_LENGTHS[-1]
+    return too_many // 2 if too_many > _RUN_LENGTHS[0] else ceil(limit / longest)
+
+
 def _speedup(scan: DataFrame) -> float:
     """All rows of a scan, divided by those of its largest task. No column is read for this."""
     per_task = scan.groupBy(F.spark_partition_id()).count()

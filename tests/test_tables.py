@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lakestage import Dataset
 from lakestage.plans import datasets, staging
 from lakestage.session import overridden
-from lakestage.sources.tables import read_table
+from lakestage.sources.tables import StoredTable, read_table
 from tests.support import bag, contents_of, doses
 
 SPLIT_BYTES = 100_000
@@ -135,3 +135,41 @@ def test_sql_finds_long_records_in_files_of_one_split(
     assert spark.table("bronzehealth.Immunization").count() == 200
     assert len(largest_files) == stored
     assert max(largest_files.values()) < 1.2 * SPLIT_BYTES
+
+
+def uneven_tables(spark, folder, wordy, length):
+    """Both deliveries in four files of 1,000 records. The ``wordy`` have a long made-up remark."""
+    ids = spark.range(4000, numPartitions=4).toDF("immunization_id")
+    dose = doses(spark, {})
+    remark = F.when(F.col("immunization_id").between(wordy[0], wordy[-1]), "x" * length)
+    rows = ids.crossJoin(F.broadcast(dose.drop("immunization_id"))).withColumn("remarks", remark)
+    for name in ("immunizations", "immunization_updates"):
+        rows.select(dose.columns).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("wordy", [range(1100, 1150), range(1100, 1300)])
+def test_staging_cuts_a_stretch_of_long_records_into_splits(spark, tmp_path, largest_files, wordy):
+    staged = staging.stage_immunization_inferred(spark, uneven_tables(spark, tmp_path, wordy, 9000))
+    found = bag(staged.select("immunization_id", F.length("remarks")))
+    assert found == bag((n, 9000 if n in wordy else None) for n in range(4000))
+    assert max(largest_files.values()) < 1.2 * SPLIT_BYTES
+
+
+def test_sql_finds_a_stretch_of_long_records_cut_into_splits(spark, tmp_path, largest_files):
+    datasets.sql_preview(spark, uneven_tables(spark, tmp_path, range(1100, 1300), 9000))
+    assert spark.table("bronzehealth.Immunization").count() == 4000
+    assert max(largest_files.values()) < 1.2 * SPLIT_BYTES
+
+
+@pytest.mark.parametrize(
+    ("wordy", "length", "expected"),
+    [(0, 0, 4096), (1000, 300, 256), (1, 2 * SPLIT_BYTES, 4096)],
+    ids=["even", "long stretch", "one huge value"],
+)
+def test_files_are_as_long_as_their_rows_allow(spark, tmp_path, wordy, length, expected):
+    note = F.when(F.col("id") < wordy, "x" * length)
+    notes = spark.range(40_000, numPartitions=4).withColumn("a.note", note)
+    notes.write.parquet(f"{tmp_path}/notes.parquet")
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": str(SPLIT_BYTES)}):
+        assert StoredTable(spark, str(tmp_path), "notes").rows_per_file == expected
