Read the stored rows of a merge once instead of twice

Symptom: Every batch of stream_upsert_staged read the silver buckets that it touches twice.
Evidence: The merge's range shuffle first scanned all stored rows to sample its boundaries. On 1.1 million input rows, those three scans made up 2.85 million of the 9,386,446 rows read.
Fix: merge_latest now shares the buckets among tasks by their stored and delivered sizes, which needs no sample. A large bucket is still split, and the number of tasks grows with the data. Batch merges and ingestion use the same step.
Effect: at 1 GB of input CPU 1204 -> 941 s, shuffle 5.37 -> 5.52 GB, spill 0.00 -> 0.00 GB, read 4.58 -> 3.08 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 4450 -> 3036 s, shuffle 32.42 -> 33.16 GB, spill 0.00 -> 0.00 GB, read 26.24 -> 18.04 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1102 -> 1176 s, shuffle 5.36 -> 5.49 GB, spill 0.00 -> 0.00 GB, read 4.51 -> 3.03 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -3,14 +3,17 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
+from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakestage import registry
 from lakestage.functions.text import as_text, quoted
 from lakestage.operators.columns import union_by_name
 from lakestage.operators.versions import latest_versions
+from lakestage.session import size_setting
 from lakestage.sources.datasets import Dataset, Lake
 from lakestage.sources.formats import PARQUET
 from lakestage.sources.scratch import ScratchTable
@@ -22,6 +25,8 @@ KEY_BUCKET = "key_bucket"
 _BUCKETS = 256
 _IGNORED_CHARACTERS = 4
 
+_TASK = "_merge_task"
+
 
 def merge_latest(
     dataset: Dataset, rows: DataFrame, keys: Sequence[str], order: Sequence[str]
@@ -36,36 +41,17 @@ def merge_latest(
     if dataset.partition_by not in (None, KEY_BUCKET):
         raise ValueError(f"Dataset {dataset} may be partitioned only by {KEY_BUCKET}")
 
-    def bucketed(table: DataFrame) -> DataFrame:
-        return table.withColumn(KEY_BUCKET, _bucket_of(keys[0]))
-
-    def latest(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-        stored, delivered = stored.drop(KEY_BUCKET), delivered.drop(KEY_BUCKET)
-        if dataset.partition_by is None:
-            return latest_versions(union_by_name(stored, delivered), keys, order)
-        # With one row per key on each side no key can crowd a task, so a single shuffle can both
-        # bring the versions of a key together and lay out the files.
-        newest = latest_versions(union_by_name(stored.limit(0), delivered), keys, order)
-        place = [KEY_BUCKET, *keys]
-        versions = bucketed(union_by_name(stored, newest)).repartitionByRange(*map(quoted, place))
-        return latest_versions(versions, place, order)
-
+    rows = rows.drop(KEY_BUCKET)
     dataset.recover()
     if not dataset.exists():
-        first = latest_versions(rows.drop(KEY_BUCKET), keys, order)
+        first = latest_versions(rows, keys, order)
         return dataset.replace(
-            bucketed(first).hint("rebalance", KEY_BUCKET) if dataset.partition_by else first
+            _bucketed(first, keys).hint("rebalance", KEY_BUCKET) if dataset.partition_by else first
         )
-    stored, delivery = dataset.read(), ScratchTable(rows)
-    merged = latest(stored, delivery.rows)
-    if dataset.partition_by and dataset.accepts(merged.schema):
-        buckets = [
-            bucket for (bucket,) in delivery.rows.select(_bucket_of(keys[0])).distinct().collect()
-        ]
-        touched = stored.where(F.col(KEY_BUCKET).isin(buckets))
-        written = dataset.replace_partitions(latest(touched, delivery.rows))
-    else:
-        written = dataset.replace(merged)
+    if dataset.partition_by:
+        return _merge_buckets(dataset, rows, keys, order)
+    stored, delivery = dataset.read().drop(KEY_BUCKET), ScratchTable(rows)
+    written = dataset.replace(latest_versions(union_by_name(stored, delivery.rows), keys, order))
     delivery.release()
     return written
 
@@ -119,6 +105,74 @@ class CurrentDoses:
         logger.info("Merged %s: %d rows written, %d set aside", delivery, written, set_aside)
 
 
+def _merge_buckets(
+    dataset: Dataset, rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> int:
+    """Merge into a dataset of key buckets, reading and shuffling its stored rows once."""
+    stored = dataset.read()
+    # With one row per key on each side no key can crowd a task, so a single shuffle can both
+    # bring the versions of a key together and lay out the files.
+    newest = latest_versions(union_by_name(stored.drop(KEY_BUCKET).limit(0), rows), keys, order)
+    delivery = ScratchTable(_bucketed(newest, keys))
+    sizes = _delivered_sizes(delivery)
+    if dataset.accepts(delivery.rows.schema):
+        buckets = [bucket for bucket, size in enumerate(sizes) if size]
+        stored, write = stored.where(F.col(KEY_BUCKET).isin(buckets)), dataset.replace_partitions
+    else:
+        buckets, write = range(_BUCKETS), dataset.replace
+    for bucket in buckets:
+        sizes[bucket] += _stored_size(dataset, bucket)
+    versions = _bucketed(union_by_name(stored, delivery.rows).drop(KEY_BUCKET), keys)
+    merged = latest_versions(_dealt_out(versions, keys, sizes), [KEY_BUCKET, *keys, _TASK], order)
+    written = write(merged.drop(_TASK))
+    delivery.release()
+    return written
+
+
+def _delivered_sizes(delivery: ScratchTable) -> list[int]:
+    """The delivery's bytes in each bucket, going by the bucket's share of its rows."""
+    counts = dict(delivery.rows.groupBy(KEY_BUCKET).count().collect())
+    row_bytes = ceil(delivery.size() / max(sum(counts.values()), 1))
+    return [counts.get(bucket, 0) * row_bytes for bucket in range(_BUCKETS)]
+
+
+def _stored_size(dataset: Dataset, bucket: int) -> int:
+    storage, folder = dataset.lake.storage, f"{dataset.path}/{KEY_BUCKET}={bucket}"
+    return storage.size(folder) if storage.exists(folder) else 0
+
+
+def _dealt_out(rows: DataFrame, keys: Sequence[str], sizes: Sequence[int]) -> DataFrame:
+    """The rows in equal shares, numbered in ``_TASK``, given the bytes of each bucket.
+
+    The buckets are laid end to end and cut into shares, and a key's hash places it in its bucket.
+    So a small bucket makes few files and a large one is split, as by a range shuffle, which would
+    read all rows once more to find its cuts.
+    """
+    # A key that changes its type can move to a bucket that was empty.
+    widths = [max(size, 1) for size in sizes]
+    start, width = _per_bucket([0, *accumulate(widths[:-1])]), _per_bucket(widths)
+    place = start + F.pmod(F.xxhash64(*map(quoted, keys)), width)
+    tasks = _task_count(rows.sparkSession, sum(widths))
+    share = sum(widths) / tasks
+    return rows.withColumn(_TASK, (place / share).cast("int")).repartitionById(tasks, _TASK)
+
+
+def _task_count(spark: SparkSession, size: int) -> int:
+    """The session's shuffle partitions; fewer if they would be tiny, more if over a file split."""
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    smallest = size_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize")
+    largest = size_setting(spark, "spark.sql.files.maxPartitionBytes")
+    return max(min(usual, ceil(size / smallest)), ceil(size / largest))
+
+
+def _per_bucket(numbers: Sequence[int]) -> Column:
+    return F.expr(f"array({', '.join(map(str, numbers))})[{KEY_BUCKET}]")
+
+
+def _bucketed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.withColumn(KEY_BUCKET, _bucket_of(keys[0]))
+
+
 def _bucket_of(key: str) -> Column:
     """Keys that differ only at their end share a bucket, so that recent ids lie in few of them."""
     text = as_text(key)

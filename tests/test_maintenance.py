@@ -7,12 +7,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from lakestage import Lake, registry
+from lakestage import Dataset, Lake, registry
 from lakestage.jobs import partitions
 from lakestage.jobs.exports import export_by_county
 from lakestage.jobs.maintenance import compact, purge, remove_repeats
 from lakestage.jobs.merging import KEY_BUCKET, CurrentDoses, merge_latest
 from lakestage.session import overridden
+from lakestage.sources.datasets import SOURCE_FILE
 from lakestage.sources.formats import CSV, PARQUET
 from lakestage.sources.storage import Storage
 from tests.support import bag, contents_of, doses, parse_csv, table
@@ -46,6 +47,65 @@ def test_a_merge_shuffles_the_stored_rows_once(spark, lake, written_plans):
     assert bag(dataset.read().select("k", "v")) == bag([(1, 5), (2, 3), (None, 2), (70_000, 1)])
 
 
+def test_a_merge_reads_the_stored_rows_once(spark, lake, monkeypatch):
+    dataset = lake.dataset("d", "keyed", PARQUET, KEY_BUCKET)
+    merge_latest(dataset, spark.range(100).selectExpr("id AS k", "1 AS v"), ["k"], ["v"])
+    rows_read, read = spark.sparkContext.accumulator(0), Dataset.read
+
+    @F.udf("int")
+    def counted(value):
+        rows_read.add(1)
+        return value
+
+    monkeypatch.setattr(Dataset, "read", lambda stored: read(stored).withColumn("v", counted("v")))
+    assert merge_latest(dataset, table(spark, "k bigint, v int", [(7, 2)]), ["k"], ["v"]) == 100
+    assert rows_read.value == 100
+
+
+@pytest.mark.parametrize("crowded", ["stored", "delivered"])
+def test_a_merge_splits_a_crowded_bucket_evenly_and_keeps_small_ones_whole(spark, lake, crowded):
+    dataset = lake.dataset("d", "keyed", PARQUET, KEY_BUCKET)
+    sparse = spark.range(1, 21).selectExpr("id * 10000 AS site", "id AS k", "1 AS v")
+    dense = spark.range(20_000).selectExpr("0L AS site", "id AS k", "1 AS v")
+    sides = [sparse.union(dense), sparse.union(dense.where("k = 0"))]
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        for rows in sides if crowded == "stored" else reversed(sides):
+            merge_latest(dataset, rows, ["site", "k"], ["v"])
+    files = bag(dataset.read_located().select(SOURCE_FILE))
+    assert max(files.values()) < 20_000 / 4
+    assert len(files) < 21 + 10
+    assert bag(dataset.read().drop(KEY_BUCKET)) == bag(sides[0])
+
+
+@pytest.mark.parametrize(
+    ("key_type", "delivered", "expected"),
+    [
+        ("int", [], [(None, 1, "a"), (1, 1, None), (70_000, 1, "")]),
+        (
+            "int",
+            [(None, 1, "b"), (None, 1, "b"), (1, None, "z"), (70_000, 1, None), (2, None, None)],
+            [(None, 1, "b"), (1, 1, None), (2, None, None), (70_000, 1, "")],
+        ),
+        ("double", [(1.0, 2, "c")], [(None, 1, "a"), (1.0, 2, "c"), (70_000.0, 1, "")]),
+        (
+            "string",
+            [("", 1, "d"), ("1", 2, "c")],
+            [(None, 1, "a"), ("", 1, "d"), ("1", 2, "c"), ("70000", 1, "")],
+        ),
+    ],
+    ids=["empty", "nulls and repeats", "keys become doubles", "keys become text"],
+)
+def test_a_merge_of_odd_rows_keeps_one_per_key(spark, lake, key_type, delivered, expected):
+    dataset = lake.dataset("d", "keyed", PARQUET, KEY_BUCKET)
+    stored = [(None, 1, "a"), (1, 1, None), (1, 1, None), (70_000, 1, "")]
+    merge_latest(dataset, table(spark, "k int, v int, note string", stored), ["k"], ["v"])
+    delivery = table(spark, f"k {key_type}, v int, note string", delivered)
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}):
+        merge_latest(dataset, delivery, ["k"], ["v"])
+    assert dataset.read().columns == ["k", "v", "note", KEY_BUCKET]
+    assert bag(dataset.read().drop(KEY_BUCKET)) == bag(expected)
+
+
 @pytest.mark.parametrize("job", ["compact", "purge", "merge"])
 def test_renames_do_not_grow_with_the_number_of_files(spark, lake, monkeypatch, job):
     moves = []
